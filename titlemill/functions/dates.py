@@ -1,55 +1,48 @@
 """Tolerant date parsing: text that doesn't name a real day in the expected form becomes null.
 
 Every form is stated, never guessed from the data, so a value parses alike in every task. Results are
-timestamps without a zone and don't depend on the session's time zone, locale or parser policy.
+timestamps without a zone and don't depend on the session's time zone or locale.
 """
 
-import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTHS = (
-    "january", "february", "march", "april", "may", "june",
-    "july", "august", "september", "october", "november", "december",
-)
-_SHORT_MONTHS = tuple(month[:3] for month in MONTHS)
+# The English months.
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
 _YEAR = r"(?!0000)\d{4}"
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_SECONDS_PER_DAY = 24 * 60 * 60
 
 
-def _midnight(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws("-", year, month, day).try_cast("date").cast("timestamp_ntz")
-
-
-def _parse_named_month(text: Column, months: Sequence[str]) -> Column:
-    abbreviation = F.translate(F.substring(text, 1, 3), string.ascii_uppercase, string.ascii_lowercase)
-    month = F.find_in_set(abbreviation, F.lit(",".join(_SHORT_MONTHS)))
-    fits = text.rlike(rf"(?i)\A(?:{'|'.join(months)}) \d\d?, {_YEAR}\z")
-    return F.when(fits, _midnight(F.substring(text, -4, 4), month, F.trim(F.substring(text, -8, 2))))
+def _parse_day(text: Column, shape: str, pattern: str) -> Column:
+    # Spark rejects a date by throwing an exception, which is slow, so text of another shape never gets there.
+    # The day is read in UTC, as some zones have skipped days.
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    day = F.date_from_unix_date((F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+    return F.when(text.rlike(rf"(?i)\A{shape}\z"), day.cast("timestamp_ntz"))
 
 
 def parse_long_date(text: Column) -> Column:
     """Read the export's own form, like 'March 4, 2021': any case, single spaces, no padding."""
-    return _parse_named_month(text, MONTHS)
+    return _parse_day(text, rf"(?:{_MONTHS}) \d\d?, {_YEAR}", "MMMM d, yyyy")
 
 
 def parse_short_date(text: Column) -> Column:
     """Read a day like 'Mar 4, 2021'."""
-    return _parse_named_month(text, _SHORT_MONTHS)
+    return _parse_day(text, rf"[a-z]{{3}} \d\d?, {_YEAR}", "MMM d, yyyy")
 
 
 def parse_iso_date(text: Column) -> Column:
     """Read a day like '2021-03-04'."""
-    return F.when(text.rlike(rf"\A{_YEAR}-\d\d-\d\d\z"), text.try_cast("timestamp_ntz"))
+    return _parse_day(text, rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd")
 
 
 def parse_day_first_date(text: Column) -> Column:
     """Read a day like '04/03/2021'."""
-    day = _midnight(F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
-    return F.when(text.rlike(rf"\A\d\d/\d\d/{_YEAR}\z"), day)
+    return _parse_day(text, rf"\d\d/\d\d/{_YEAR}", "dd/MM/yyyy")
 
 
 def parse_iso_timestamp(text: Column) -> Column:
@@ -60,7 +53,8 @@ def parse_iso_timestamp(text: Column) -> Column:
 
 def format_iso_timestamp(moment: Column) -> Column:
     """Write a zoneless timestamp in ISO form, with its time only if that isn't midnight."""
-    return F.regexp_replace(moment.cast("string"), r" 00:00:00\z", "")
+    day = moment.cast("date")
+    return F.when(moment == day.cast("timestamp_ntz"), day.cast("string")).otherwise(moment.cast("string"))
 
 
 # The known forms of a day, in the order in which they are tried.

@@ -6,21 +6,27 @@ from pyspark.sql import functions as F
 
 from titlemill.schemas import MISSING_MARKERS, UNKNOWN
 
+# As SQL text the list reaches the JVM in one call, where Column.isin makes several per value.
+_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
 
 def named(name: str) -> Column:
     """The column with exactly this name; CSV headers may hold dots and backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(_quoted(name))
 
 
-def is_marker(text: Column | str) -> Column:
-    """Whether the text is a missing-value marker; null for null."""
-    markers = F.split(F.lit(",".join(MISSING_MARKERS)), ",")
-    return F.array_contains(markers, F.col(text) if isinstance(text, str) else text)
+def is_marker(name: str) -> Column:
+    """Whether the column holds a missing-value marker; null for null."""
+    return F.expr(f"{_quoted(name)} IN ({_MARKER_LIST})")
 
 
-def null_if_marker(text: Column) -> Column:
-    """The text, or null if it is a missing-value marker."""
-    return F.when(~is_marker(text), text)
+def null_if_marker(name: str) -> Column:
+    """The column's text, or null if it is a missing-value marker."""
+    return F.expr(f"if({_quoted(name)} IN ({_MARKER_LIST}), NULL, {_quoted(name)})")
 
 
 def trimmed_or_unknown(text: Column | str) -> Column:
@@ -53,10 +59,9 @@ def words(text: Column | str) -> Column:
 def fold_spelling(text: Column) -> Column:
     """The text in Unicode form NFC and lower case, with runs of white space as one space and none outside."""
 
+    # Spark has no Unicode normalisation.
     @F.pandas_udf("string")
-    def compose(texts: pd.Series) -> pd.Series:
-        return texts.astype("string").str.normalize("NFC")
+    def composed_lower_case(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC").str.lower()
 
-    # Spark has no Unicode normalisation. Text below U+0300 is always composed, so it needn't leave the JVM.
-    composed = F.coalesce(compose(F.when(text.rlike(r"[^\x00-˿]"), text)), text)
-    return F.trim(F.regexp_replace(F.lower(composed), r"[ \t\r\n ]+", " "))
+    return F.trim(F.regexp_replace(composed_lower_case(text), r"[ \t\r\n ]+", " "))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from titlemill.errors import TableExistsError
 from titlemill.jobs import statements
 from titlemill.jobs.settings import Settings
-from titlemill.operators import breakdowns, cleaning, report, validation
+from titlemill.operators import breakdowns, cleaning, validation
+from titlemill.session import side_by_side
 from titlemill.sources.csv_files import write_csv
 from titlemill.sources.exports import SEQ, open_export
 from titlemill.sources.reports import write_reports
@@ -46,9 +47,12 @@ def run_batch(spark: SparkSession, settings: Settings, show_examples: bool = Fal
         table.staging(cleaning.clean(export), settings.if_exists, notes=[SEQ]) as load,
     ):
         columns = export.drop(SEQ).columns
-        validation.log_failures(load)
-        write_csv(load.sortWithinPartitions(SEQ), settings.cleaned_output, columns)
-        write_reports(report.tally(load), settings.report)
+        side_by_side(
+            spark,
+            lambda: write_reports(load, settings.report),
+            lambda: write_csv(load.orderBy(SEQ), settings.cleaned_output, columns),
+            lambda: validation.log_failures(load),
+        )
 
     stored = table.read()
     return BatchResult(

@@ -7,13 +7,15 @@ A step with a record is not done again, so a stopped run resumes where it was.
 import json
 import logging
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.errors import StepOrderError
 from titlemill.jobs.settings import Settings
-from titlemill.operators import cleaning, report, validation
+from titlemill.operators import cleaning, validation
 from titlemill.schemas import cleaned_schema
+from titlemill.session import side_by_side
 from titlemill.sources.csv_files import read_typed_csv, write_csv
 from titlemill.sources.exports import SEQ, open_export
 from titlemill.sources.reports import page_path, write_reports
@@ -29,14 +31,21 @@ RETRY_DELAY_SECONDS = 300
 
 
 class DailyRun:
-    """One run of the daily job. Starting it again under the same ``run_id`` continues it; a new id is a new run."""
+    """One run of the daily job. Starting it again under the same ``run_id`` continues it; a new id is a new run.
 
-    def __init__(self, spark: SparkSession, settings: Settings, run_id: str):
+    :param audit: is handed the rows when the store step has written them and nobody can see them yet. If it
+        raises an error they aren't published.
+    """
+
+    def __init__(
+        self, spark: SparkSession, settings: Settings, run_id: str, audit: Callable[[DataFrame], None] | None = None
+    ):
         check_load_id(run_id)
         self.spark = spark
         self.settings = settings
         self.run_id = run_id
         self.table = Table(spark, settings.table)
+        self._audit = audit
         self._records = self.table.location / f"_runs/{run_id}"
 
     def run(self, retries: int = RETRIES, retry_delay: float = RETRY_DELAY_SECONDS) -> dict:
@@ -78,19 +87,25 @@ class DailyRun:
     def _clean(self) -> dict:
         with open_export(self.spark, self.settings.input) as export:
             cleaned = materialize(cleaning.clean(export), "cleaned")
-        failures = validation.log_failures(cleaned)
         columns = cleaned.drop(SEQ).columns
-        # The file keeps the export's order, by which the report breaks ties.
-        write_csv(cleaned.orderBy(SEQ), self.settings.cleaned_output, columns)
-        return {"cleaned_rows": cleaned.count(), "validation_failures": failures, "columns": columns}
+        _, failures, rows = side_by_side(
+            self.spark,
+            # The file keeps the export's order, by which the report breaks ties.
+            lambda: write_csv(cleaned.orderBy(SEQ), self.settings.cleaned_output, columns),
+            lambda: validation.log_failures(cleaned),
+            cleaned.count,
+        )
+        return {"cleaned_rows": rows, "validation_failures": failures, "columns": columns}
 
     def _store(self) -> dict:
         # The load carries the run's id: if it was published just before a stop, it isn't written again.
-        self.table.write(self._cleaned_rows(), self.settings.if_exists, load_id=f"run-{self.run_id}")
+        with self.table.staging(self._cleaned_rows(), self.settings.if_exists, load_id=f"run-{self.run_id}") as load:
+            if self._audit:
+                self._audit(load)
         return {"table": self.settings.table, "mode": self.settings.if_exists}
 
     def _report(self) -> dict:
-        write_reports(report.tally(self._cleaned_rows(position=SEQ)), self.settings.report)
+        write_reports(self._cleaned_rows(position=SEQ), self.settings.report)
         return {"report": self.settings.report, "page": page_path(self.settings.report)}
 
     def _summary(self) -> dict:

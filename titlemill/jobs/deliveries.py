@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators import cleaning, file_checks, validation
+from titlemill.session import side_by_side
 from titlemill.sources.deliveries import delivered_records, parse_deliveries
 from titlemill.sources.scratch import cached
 from titlemill.sources.table import Table
@@ -13,16 +14,20 @@ def load_deliveries(files: DataFrame, store: Table, load_log: Table, load_id: st
     """Clean each file on its own and append its rows, with ``file_id`` and ``record_no``, to the store.
 
     A file that is unreadable or doesn't fit is refused whole, and the others still load. The load log gets one
-    row per file: ``file_id``, ``status``, ``reason`` and ``stored_rows``. Under one ``load_id`` both tables are
-    written once, however often the job is started.
+    row per file: ``file_id``, ``file_name``, ``status``, ``reason`` and ``stored_rows``. Under one ``load_id``
+    both tables are written once, however often the job is started.
     """
     with cached(file_checks.with_verdict(parse_deliveries(files))) as parsed:
         records = delivered_records(parsed.filter(F.col("verdict") == file_checks.LOADED))
-        stored = store.write(cleaning.clean(records, order=["record_no"], within=["file_id"]), "append", load_id=load_id)
-        validation.log_failures(stored)
+        cleaned = cleaning.clean(records, order=["record_no"], within=["file_id"])
+        stored = store.write(cleaned, "append", load_id=load_id)
         outcomes = (
-            parsed.select("file_id", F.col("verdict").alias("status"), "reason")
-            .join(stored.groupBy("file_id").count(), "file_id", "left")
-            .select("file_id", "status", "reason", F.zeroifnull("count").alias("stored_rows"))
+            parsed.select("file_id", "file_name", F.col("verdict").alias("status"), "reason")
+            .join(stored.groupBy("file_id").agg(F.count("*").alias("stored_rows")), "file_id", "left")
+            .fillna({"stored_rows": 0})
+        )
+        side_by_side(
+            files.sparkSession,
+            lambda: load_log.write(outcomes, "append", load_id=load_id),
+            lambda: validation.log_failures(stored),
         )
-        load_log.write(outcomes, "append", load_id=load_id)

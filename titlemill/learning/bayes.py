@@ -1,12 +1,15 @@
-"""Cross-fitted naive Bayes, made of aggregations and joins.
+"""Cross-fitted naive Bayes.
 
 Titles are dealt into folds, and a row is judged by the counts of the other folds, so no row's own title ever
-takes part in its model. All folds are trained in one pass, as a fold's counts are the total minus its own.
-The model is a table, so neither its vocabulary nor its labels have to fit on one machine.
+takes part in its model. MLlib would train once per fold; here one aggregation counts for all folds, and one
+pass without a shuffle judges all rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,10 @@ from titlemill.sources.scratch import materialize
 
 FOLDS = 4
 
+# The model's capacity. Every row is counted, and the weights with most support are selected from the counts.
+# This bounds what is sent to the executors, whatever the number of words and labels.
+MODEL_WEIGHTS = 1_000_000
+
 # A feature's counts are smoothed as if this many more rows had followed the prior.
 _SMOOTHING = 5.0
 
@@ -22,54 +29,48 @@ _SMOOTHING = 5.0
 _LEAST_GAIN = 2.0
 _LEAST_GAIN_PER_ROW = 0.02
 
-# Weights are whole millionths, so that their sum doesn't depend on the order of adding.
-_WEIGHT_UNIT = 1e-6
-
-# Every row has this feature. Its counts are the prior, which decides where no other feature tells anything.
+# Every row has this feature. It favours no label, and so leaves the choice to the prior where nothing else tells.
 _ANY = 0
 
+# Rows are judged in groups whose table of probabilities has about this many cells.
+_CELLS_AT_ONCE = 250_000
+
+# Picks a column for each row of a table of probabilities whose columns are the labels in ascending order.
+Decision = Callable[[np.ndarray], np.ndarray]
+
+
+def most_likely() -> Decision:
+    """The guess with the fewest errors."""
+    return lambda probabilities: probabilities.argmax(axis=1)
+
+
+def median() -> Decision:
+    """The guess with the least absolute error."""
+    return lambda probabilities: (probabilities.cumsum(axis=1) >= 0.5).argmax(axis=1)
+
 
 def cross_predict(
-    titles: DataFrame, label: Column, features: Column, decide: Callable[[DataFrame], DataFrame]
+    titles: DataFrame, label: Column, features: Column, decide: Decision, capacity: int = MODEL_WEIGHTS
 ) -> DataFrame:
-    """One row per ``row_id`` with its own ``label`` and the columns that ``decide`` makes of its posterior.
+    """One row per ``row_id``: its own ``label``, and the ``guess`` of a model that never saw its title.
+
+    ``guess`` and its ``probability`` are null for a row that has nothing to learn from.
 
     :param label: what to learn; null where it is unknown.
     :param features: an array of distinct texts.
-    :param decide: reduces rows of ``signature``, ``label`` and ``probability`` to one row per signature.
-        Its columns are null for a row that has nothing to learn from.
     """
     hashed = F.array_prepend(F.transform(features, lambda feature: F.xxhash64(feature)), F.lit(_ANY).cast("bigint"))
     fold = _fold(titles.filter(label.isNotNull()))
-    examples = materialize(
-        titles.select("row_id", fold.alias("fold"), label.alias("label"), hashed.alias("features")), "examples"
-    )
-    model = materialize(_train(examples.filter(F.isnotnull("label"))), "model")
-    signed = materialize(_with_signature(examples, model), "signatures")
-    decisions = materialize(decide(_posteriors(signed, model)), "decisions")
-    rows = signed.select("row_id", "label", "signature")
-    return lookup_join(rows, decisions, ["signature"], spread_by="row_id", how="left").drop("signature")
-
-
-def most_likely(posteriors: DataFrame) -> DataFrame:
-    """The ``best`` label of each signature and its ``probability``."""
-    best = F.max(F.struct("probability", "label"))
-    return posteriors.groupBy("signature").agg(best["label"].alias("best"), best["probability"].alias("probability"))
-
-
-def median(posteriors: DataFrame) -> DataFrame:
-    """The ``median`` label of each signature, which is the guess with the least absolute error."""
-    whole = Window.partitionBy("signature")
-    past_half = F.sum("probability").over(whole.orderBy("label")) * 2 >= F.sum("probability").over(whole)
-    upper_half = posteriors.withColumn("past_half", past_half).filter("past_half")
-    return upper_half.groupBy("signature").agg(F.min("label").alias("median"))
+    examples = titles.select("row_id", label.alias("label"), fold.alias("fold"), hashed.alias("features"))
+    return _judge(examples, _train(examples.filter(F.isnotnull("label")), capacity), decide)
 
 
 def _fold(labelled: DataFrame) -> Column:
     """A title's fold. If hashing puts all labelled titles into one, the first of them is set against the rest."""
-    hashed = F.pmod(F.xxhash64("title"), F.lit(FOLDS)).cast("int")
-    lowest, highest, first_title = labelled.agg(F.min(hashed), F.max(hashed), F.min("title")).first()
-    return hashed if lowest != highest else F.col("title").eqNullSafe(first_title).cast("int")
+    hashed = F.xxhash64("title")
+    fold = F.pmod(hashed, F.lit(FOLDS)).cast("int")
+    lowest, highest, first = labelled.agg(F.min(fold), F.max(fold), F.min(hashed)).first()
+    return fold if lowest != highest else hashed.eqNullSafe(first).cast("int")
 
 
 def _out_of_fold_counts(examples: DataFrame, *keys: str) -> DataFrame:
@@ -79,59 +80,82 @@ def _out_of_fold_counts(examples: DataFrame, *keys: str) -> DataFrame:
     return counts.select(*keys, F.posexplode("others").alias("fold", "n")).filter(F.col("n") > 0)
 
 
-def _train(examples: DataFrame) -> DataFrame:
+def _train(examples: DataFrame, capacity: int) -> pa.Table:
     """Per ``fold``, telling ``feature`` and ``label`` seen with it: the label's ``prior`` and the feature's ``weight``.
 
     Under Dirichlet smoothing all labels that a feature was never seen with get one and the same factor. It
     cancels out, so they need no rows.
     """
-    n, prior = F.col("n"), F.col("prior")
-    priors = _out_of_fold_counts(examples, "label").select(
-        "fold", "label", (n / F.sum(n).over(Window.partitionBy("fold"))).alias("prior")
+    n, prior, seen = F.col("n"), F.col("prior"), F.col("seen")
+    counts = materialize(
+        _out_of_fold_counts(examples.withColumn("feature", F.explode_outer("features")), "feature", "label"), "counts"
+    )
+    labels = materialize(counts.filter(F.col("feature") == _ANY).select("fold", "label", n.alias("rows")), "labels")
+    fold_rows = dict(labels.groupBy("fold").sum("rows").collect())
+    counts = lookup_join(counts, labels, ["fold", "label"], spread_by="feature").withColumn(
+        "prior", F.col("rows") / F.get(F.lit([fold_rows.get(fold, 1) for fold in range(FOLDS)]), "fold")
     )
-    counts = _out_of_fold_counts(examples.withColumn("feature", F.explode("features")), "feature", "label")
 
     per_feature = Window.partitionBy("feature", "fold")
-    seen = F.col("seen")
-    gain = F.sum(n * F.log((n - 1 + _SMOOTHING * prior) / ((seen - 1 + _SMOOTHING) * prior))).over(per_feature)
-    weight = F.round(F.log1p(n / (_SMOOTHING * prior)) / _WEIGHT_UNIT).cast("bigint")
+    gain = F.col("fit") - seen * F.log(seen - 1 + _SMOOTHING)
+    telling = gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)
+    sums = {"seen": F.sum(n), "fit": F.sum(n * F.log((n - 1) / prior + _SMOOTHING))}
     return (
-        lookup_join(counts, materialize(priors, "priors"), ["fold", "label"], spread_by="feature")
-        .withColumn("seen", F.sum(n).over(per_feature))
-        .withColumn("telling", gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW))
-        .filter(F.col("telling") | (F.col("feature") == _ANY))
-        .select("fold", "feature", "label", "prior", weight.alias("weight"))
+        counts.withColumns({name: total.over(per_feature) for name, total in sums.items()})
+        .filter(telling | (F.col("feature") == _ANY))
+        .orderBy(n.desc(), "feature", "label", "fold")
+        .limit(capacity)
+        .select("fold", "feature", "label", "prior", F.log1p(n / (_SMOOTHING * prior)).alias("weight"))
+        .toArrow()
     )
 
 
-def _with_signature(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """Each row with its telling ``features`` and their hash. Rows with one ``signature`` are judged once."""
-    telling = model.filter(F.col("feature") != _ANY).select("fold", "feature", F.col("feature").alias("telling"))
-    mentions = examples.select("row_id", "fold", "label", F.explode("features").alias("feature"))
-    found = F.sort_array(F.collect_list("telling"))
-    return (
-        lookup_join(mentions, telling.distinct(), ["fold", "feature"], spread_by="row_id", how="left")
-        .filter(F.isnotnull("telling") | (F.col("feature") == _ANY))
-        .groupBy("row_id", "fold", "label")
-        .agg(F.when(F.size(found) > 0, found).otherwise(F.lit([_ANY])).alias("features"))
-        .withColumn("signature", F.xxhash64("fold", "features"))
+def _judge(examples: DataFrame, model: pa.Table, decide: Decision) -> DataFrame:
+    shared = examples.sparkSession.sparkContext.broadcast(
+        {fold: _as_arrays(weights) for fold, weights in model.to_pandas().groupby("fold")}
     )
 
-
-def _posteriors(signed: DataFrame, model: DataFrame) -> DataFrame:
-    signatures = signed.select("signature", "fold", "features").distinct()
-    mentions = signatures.select("signature", "fold", F.explode("features").alias("feature"))
-    evidence = (
-        lookup_join(mentions, model, ["fold", "feature"], spread_by="signature")
-        .groupBy("signature", "label", "prior")
-        .agg((F.sum("weight") * _WEIGHT_UNIT).alias("evidence"))
-    )
-    labels = Window.partitionBy("signature").orderBy("label")
-    labels = labels.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The strongest evidence is factored out so that nothing overflows. Labels without evidence keep their prior.
-    unseen = F.greatest(1 - F.sum("prior").over(labels), F.lit(0.0)) * F.exp(-F.col("strongest"))
-    return (
-        evidence.withColumn("strongest", F.max("evidence").over(labels))
-        .withColumn("mass", F.col("prior") * F.exp(F.col("evidence") - F.col("strongest")))
-        .select("signature", "label", (F.col("mass") / (F.sum("mass").over(labels) + unseen)).alias("probability"))
-    )
+    def posterior(features: pa.ListArray, arrays: dict[str, np.ndarray]) -> np.ndarray:
+        mentioned = features.flatten().to_numpy()
+        first, end = (np.searchsorted(arrays["feature"], mentioned, side) for side in ("left", "right"))
+        found = end - first
+        weight = np.repeat(end - found.cumsum(), found) + np.arange(found.sum())
+        row = np.repeat(features.value_parent_indices().to_numpy(), found)
+        width = len(arrays["labels"])
+        sums = np.bincount(row * width + arrays["label_no"][weight], arrays["weight"][weight], len(features) * width)
+        evidence = sums.reshape(-1, width)
+        mass = arrays["priors"] * np.exp(evidence - evidence.max(axis=1, keepdims=True))
+        return mass / mass.sum(axis=1, keepdims=True)
+
+    def with_guess(rows: pa.RecordBatch, guess, probability) -> pa.RecordBatch:
+        found = {"guess": pa.array(guess, rows["label"].type), "probability": pa.array(probability, pa.float64())}
+        return pa.record_batch({"row_id": rows["row_id"], "label": rows["label"], **found})
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folds = batch["fold"].to_numpy()
+            for fold in np.unique(folds):
+                rows, arrays = batch.filter(pa.array(folds == fold)), shared.value.get(fold)
+                if arrays is None:
+                    yield with_guess(rows, [None] * len(rows), [None] * len(rows))
+                    continue
+                for group in pa.table(rows).to_batches(1 + _CELLS_AT_ONCE // len(arrays["labels"])):
+                    probabilities = posterior(group["features"], arrays)
+                    choice = decide(probabilities)
+                    yield with_guess(group, arrays["labels"][choice], probabilities[np.arange(len(group)), choice])
+
+    kind = examples.schema["label"].dataType.simpleString()
+    return examples.mapInArrow(judge, f"row_id bigint, label {kind}, guess {kind}, probability double")
+
+
+def _as_arrays(weights: pd.DataFrame) -> dict[str, np.ndarray]:
+    """One fold's model: its ascending ``labels`` with their ``priors``, and its weights sorted by ``feature``."""
+    weights = weights.sort_values("feature")
+    label_no, labels = pd.factorize(weights["label"], sort=True)
+    return {
+        "labels": labels.to_numpy(),
+        "priors": weights["prior"].groupby(label_no).first().to_numpy(),
+        "feature": weights["feature"].to_numpy(),
+        "label_no": label_no,
+        "weight": weights["weight"].to_numpy(),
+    }

@@ -7,47 +7,52 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.dates import DATE_FORMS, parse_long_date
 from titlemill.functions.numbers import parse_whole_number
-from titlemill.functions.text import is_marker, null_if_marker, trimmed_or_unknown
+from titlemill.functions.text import is_marker, named, null_if_marker, trimmed_or_unknown
 from titlemill.operators.cleaning import type_rows
-from titlemill.operators.skew import salted_join
+from titlemill.operators.skew import lookup_join
 from titlemill.schemas import CATALOGUE_COLUMNS, DUPLICATE_KEY
+from titlemill.sources.scratch import materialize
 
 
-def dropped_rows(raw: DataFrame) -> DataFrame:
-    """The export's rows that cleaning drops, unchanged, with the ``reason`` and the ``kept_seq`` of a duplicate."""
-    title = null_if_marker(F.col("title"))
-    key = {"_title": title, "_date": F.when(title.isNotNull(), parse_long_date(F.col("date_added")))}
-    keyed = raw.withColumns(key)
-    repeated = (
-        keyed.filter(F.isnotnull("_title"))
+def _with_duplicate_groups(rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join each row with the ``kept_seq`` and ``group_rows`` of its title and date, if that is repeated.
+
+    Only the keys are shuffled to find the repeated ones, which are usually few.
+    """
+    groups = (
+        rows.filter(F.isnotnull(key[0]))
         .groupBy(*key)
-        .agg(F.min("seq").alias("kept_seq"), F.count("*").alias("copies"))
-        .filter(F.col("copies") > 1)
+        .agg(F.min("seq").alias("kept_seq"), F.count("*").alias("group_rows"))
+        .filter(F.col("group_rows") > 1)
     )
+    return lookup_join(rows, materialize(groups, "duplicate-groups"), key, spread_by="seq", how=how)
+
+
+def dropped_rows(raw: DataFrame) -> DataFrame:
+    """The export's rows that cleaning drops, unchanged, with the ``reason`` and the ``kept_seq`` of a duplicate."""
+    key = {"_title": null_if_marker("title"), "_date": parse_long_date(F.col("date_added"))}
     reason = F.when(F.isnull("_title"), "no_title").when(F.col("seq") > F.col("kept_seq"), "duplicate")
     return (
-        salted_join(keyed, repeated, list(key), spread_by="seq", how="left")
-        .select("seq", reason.alias("reason"), "kept_seq", *raw.drop("seq").columns)
+        _with_duplicate_groups(raw.withColumns(key), list(key), "left")
+        .select("seq", reason.alias("reason"), "kept_seq", *map(named, raw.drop("seq").columns))
         .filter(F.isnotnull("reason"))
     )
 
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
-    """Per group of duplicates and column: how many of the group's rows disagree with the row that is kept."""
+    """Per group of duplicates and column: how many of the group's rows disagree with the row that is kept.
+
+    Rows are counted per value, and all that don't share the kept row's value disagree.
+    """
     rows = type_rows(raw)
-    compared = rows.drop("seq", *DUPLICATE_KEY).columns
-    groups = (
-        rows.groupBy(*DUPLICATE_KEY)
-        .agg(F.min_by(F.struct("seq", *compared), "seq").alias("kept"), F.count("*").alias("group_rows"))
-        .filter(F.col("group_rows") > 1)
-    )
-    differences = [F.count_if(~F.col(name).eqNullSafe(F.col(f"kept.{name}"))).alias(name) for name in compared]
+    values = [named(name).cast("string").alias(name) for name in rows.drop("seq", *DUPLICATE_KEY).columns]
+    group = ["kept_seq", "title", "group_rows"]
     return (
-        salted_join(rows, groups, DUPLICATE_KEY, spread_by="seq")
-        .groupBy(F.col("kept.seq").alias("kept_seq"), "title", "group_rows")
-        .agg(*differences)
-        .unpivot(["kept_seq", "title", "group_rows"], compared, "column_name", "differing_rows")
-        .filter(F.col("differing_rows") > 0)
+        _with_duplicate_groups(rows, DUPLICATE_KEY, "inner")
+        .unpivot([*group, "seq"], values, "column_name", "value")
+        .groupBy(*group, "column_name", "value")
+        .agg(F.min("seq").alias("first_seq"), (F.col("group_rows") - F.count("*")).alias("differing_rows"))
+        .filter((F.col("first_seq") == F.col("kept_seq")) & (F.col("differing_rows") > 0))
         .select("kept_seq", "column_name", "title", "group_rows", "differing_rows")
     )
 
@@ -78,7 +83,7 @@ def recover_dates(raw: DataFrame, forms: Sequence[str] = tuple(DATE_FORMS)) -> D
     readings = {f"_{form}": DATE_FORMS[form](F.trim(text)) for form in forms}
     form = F.coalesce(
         *[F.when(F.isnotnull(reading), name) for reading, name in zip(readings, forms)],
-        F.when(~is_marker(text), "unreadable").otherwise("missing"),
+        F.when(~is_marker("date_added"), "unreadable").otherwise("missing"),
     )
     recovered = {"date_added": F.coalesce(*readings), "date_form": form}
     return raw.withColumns(readings).withColumns(recovered).drop(*readings)
@@ -88,7 +93,7 @@ def profile_columns(raw: DataFrame, columns: Sequence[str] = CATALOGUE_COLUMNS)
     """One row per text column: its nulls, markers and exact distinct values, and its longest and commonest value."""
     counts = raw.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
     every_column = raw.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("column_name"))
-    rows, present = F.col("count"), null_if_marker(F.col("value"))
+    rows, present = F.col("count"), null_if_marker("value")
     commonest = F.min(F.when(present.isNotNull(), F.struct((-rows).alias("fewer"), "value")))
     null_rows = F.zeroifnull(F.sum(F.when(F.isnull("value"), rows)))
     marker_rows = F.zeroifnull(F.sum(F.when(is_marker("value"), rows)))

@@ -24,7 +24,7 @@ def require_columns(rows: DataFrame) -> DataFrame:
 def markers_to_null(rows: DataFrame) -> DataFrame:
     """Turn missing-value markers, such as 'NA' and the empty string, into null in every text column."""
     text_columns = [field.name for field in rows.schema if field.dataType == StringType()]
-    return rows.withColumns({name: null_if_marker(named(name)) for name in text_columns})
+    return rows.withColumns({name: null_if_marker(name) for name in text_columns})
 
 
 def drop_untitled(rows: DataFrame) -> DataFrame:

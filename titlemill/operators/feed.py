@@ -62,7 +62,7 @@ def run_ledger(raw: DataFrame, runs: Sequence[str] = ()) -> DataFrame:
     :param runs: the columns that tell runs apart; without any, all rows are one run.
     """
     typed = (
-        raw.withColumns({name: null_if_marker(F.col(name)) for name in ("title", "type")})
+        raw.withColumns({name: null_if_marker(name) for name in ("title", "type")})
         .transform(cleaning.parse_date_added)
         .transform(cleaning.parse_release_year)
         .transform(cleaning.fill_country)

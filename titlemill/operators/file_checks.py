@@ -73,7 +73,7 @@ def inferred_types(parsed: DataFrame) -> DataFrame:
         .select("file_id", "header", F.explode("records").alias("fields"))
         .select("file_id", "fields", F.posexplode("header").alias("index", "column_name"))
         .withColumn("text", unquote(F.get("fields", "index")))
-        .withColumn("value", null_if_marker(F.col("text")))
+        .withColumn("value", null_if_marker("text"))
     )
     value = F.col("value")
     is_float = value.isNull() | is_number(value) | value.rlike(r"(?i)\A[+-]?inf\z")
@@ -95,7 +95,7 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
         cleanable.alias("cleanable"),
         F.when(cleanable, F.col("records")).alias("records"),
     )
-    title = null_if_marker(F.col("title"))
+    title = null_if_marker("title")
     key = F.when(title.isNotNull(), F.struct("title", parse_long_date(F.col("date_added"))))
     return (
         explode_records(files, DUPLICATE_KEY, keep=["file_id", "raw_rows", "cleanable"])

@@ -119,22 +119,24 @@ def entry(
 def entries(counts: DataFrame) -> DataFrame:
     """The report of a tally, one row per entry: ``section``, ``place``, ``label``, and ``n`` or ``rate``.
 
-    The tally is read once per kind of section, so it is worth caching.
+    The tally is read once per kind of section, so it should come from a table.
     """
     single = F.array(
         entry(TITLES, n=F.col("titles")),
         entry(COUNTRIES, n=F.col("countries")),
         entry(MISSING_DATES, rate=F.col("missing_date_rate")),
     )
-    listed = (
-        type_counts(counts).fillna({"label": NULL_TYPE_LABEL}).withColumn("section", F.lit(BY_TYPE))
-        .unionByName(leading_countries(counts).drop("place").withColumn("section", F.lit(TOP_COUNTRIES)))
-        .unionByName(year_counts(counts).withColumn("section", F.lit(BY_YEAR)))
-    )
+    listed = {
+        BY_TYPE: type_counts(counts).fillna({"label": NULL_TYPE_LABEL}),
+        TOP_COUNTRIES: leading_countries(counts),
+        BY_YEAR: year_counts(counts),
+    }
+    rows = totals(counts).select(F.inline(single))
+    for section, part in listed.items():
+        rows = rows.unionByName(part.withColumn("section", F.lit(section)), allowMissingColumns=True)
     year = F.when(F.col("section") == BY_YEAR, F.col("label").try_cast("bigint"))
     place = F.row_number().over(Window.partitionBy("section").orderBy(year, F.desc("n"), "first_seen"))
-    placed = listed.select("section", place.alias("place"), "label", "n")
-    return totals(counts).select(F.inline(single)).unionByName(placed, allowMissingColumns=True)
+    return rows.select("section", place.alias("place"), "label", "n", "rate")
 
 
 def with_display(report: DataFrame) -> DataFrame:

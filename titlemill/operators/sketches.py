@@ -23,8 +23,8 @@ _QUANTILE_ACCURACY = 1000
 
 def daily_sketches(feed: DataFrame) -> DataFrame:
     """Per export day, HyperLogLog sketches of the ``titles`` and ``countries`` of the records that have a title."""
-    title = null_if_marker(F.col("title"))
-    country = F.when(title.isNotNull(), F.coalesce(null_if_marker(F.col("country")), F.lit(UNKNOWN)))
+    title = null_if_marker("title")
+    country = F.when(title.isNotNull(), F.coalesce(null_if_marker("country"), F.lit(UNKNOWN)))
     return with_export_day(feed).groupBy(EXPORT_DAY).agg(
         F.hll_sketch_agg(title, _HLL_PRECISION).alias("titles"),
         F.hll_sketch_agg(country, _HLL_PRECISION).alias("countries"),
@@ -58,7 +58,7 @@ def frequent_values(raw: DataFrame, columns: Sequence[str], share: float = 0.01)
     """
     listed = math.ceil(10 / share)
     lanes = (
-        raw.select(F.spark_partition_id().alias("task"), *[null_if_marker(F.col(c)).alias(c) for c in columns])
+        raw.select(F.spark_partition_id().alias("task"), *[null_if_marker(c).alias(c) for c in columns])
         .groupBy(F.pmod("task", F.lit(_MERGE_LANES)))
         .agg(
             F.count("*").alias("rows"),

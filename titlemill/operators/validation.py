@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from titlemill.schemas import MAX_YEAR, MIN_YEAR, REQUIRED_COLUMNS, TITLE_TYPES, cleaned_schema
+from titlemill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _VALUES_NAMED_IN_LOG = 20
+_CASE_TYPE = "struct<column_name: string, check_name: string, failure_case: string>"
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ CLEANED_CHECKS = (
 
 
 def fails_any(checks: Sequence[Check] = CLEANED_CHECKS) -> Column:
-    return reduce(or_, (check.fails() for check in checks))
+    return reduce(or_, (check.fails() for check in checks), F.lit(False))
 
 
 def wrong_types(rows: DataFrame, expected: StructType = CLEANED_TYPES) -> dict[str, str]:
@@ -66,16 +68,14 @@ def wrong_types(rows: DataFrame, expected: StructType = CLEANED_TYPES) -> dict[s
 
 
 def failure_cases(rows: DataFrame, keep: Sequence[str], checks: Sequence[Check] = CLEANED_CHECKS) -> DataFrame:
-    """One row per row and failed check: the ``keep`` columns, ``column_name``, ``check_name`` and ``failure_case``."""
-    cases = [
-        F.when(check.fails(), F.struct(*check.labels(), F.col(check.column).cast("string").alias("failure_case")))
-        for check in checks
-    ]
-    return (
-        rows.filter(fails_any(checks))
-        .select(*keep, F.inline(F.array(*cases)))
-        .filter(F.isnotnull("check_name"))
-    )
+    """One row per row and failed check: the ``keep`` columns, ``column_name``, ``check_name`` and ``failure_case``.
+
+    Checks on columns that the rows don't have are passed over.
+    """
+    checks = [check for check in checks if check.column in rows.columns]
+    cases = [F.when(check.fails(), F.struct(*check.labels(), F.col(check.column).cast("string"))) for check in checks]
+    typed = F.array(*[case.cast(_CASE_TYPE) for case in cases]).cast(f"array<{_CASE_TYPE}>")
+    return rows.filter(fails_any(checks)).select(*keep, F.inline(typed)).filter(F.isnotnull("check_name"))
 
 
 def summarize_checks(rows: DataFrame, checks: Sequence[Check] = CLEANED_CHECKS) -> DataFrame:
@@ -101,26 +101,35 @@ def summarize_checks(rows: DataFrame, checks: Sequence[Check] = CLEANED_CHECKS)
     )
 
 
+def validate(rows: DataFrame, keep: Sequence[str], checks: Sequence[Check] = CLEANED_CHECKS) -> DataFrame:
+    """Warn as :func:`log_failures` does and return the :func:`failure_cases`; the rows are read once for both."""
+    cases = materialize(failure_cases(_without_mistyped(rows), keep, checks), "failure-cases")
+    _log_cases(cases)
+    return cases
+
+
 def log_failures(rows: DataFrame, checks: Sequence[Check] = CLEANED_CHECKS) -> int:
     """Warn of every wrong type and failed check, and return the number of failures. No row is dropped.
 
-    A warning counts all failures of its check and names the commonest values; :func:`failure_cases` lists
-    the rows. Values in a column of the wrong type are neither converted nor checked.
+    A warning counts all failures of its check and names the commonest values; :func:`validate` also lists the rows.
     """
+    return len(wrong_types(rows)) + _log_cases(failure_cases(_without_mistyped(rows), (), checks))
+
+
+def _without_mistyped(rows: DataFrame) -> DataFrame:
+    """Warn of columns of the wrong type and leave them out, so that their values are neither converted nor checked."""
     mistyped = wrong_types(rows)
     for column, found in mistyped.items():
         log.warning("Validation: %s is %s, expected %s", column, found, CLEANED_TYPES[column].dataType.simpleString())
-    checks = [check for check in checks if check.column not in mistyped]
-    if not checks:
-        return len(mistyped)
-
-    commonest = F.expr(f"approx_top_k(failure_case, {_VALUES_NAMED_IN_LOG}, 1000)").alias("commonest")
-    by_check = failure_cases(rows, (), checks).groupBy("column_name", "check_name").agg(F.count("*"), commonest)
-    failures = len(mistyped)
-    for column, check, count, values in sorted(by_check.collect()):
+    return rows.drop(*mistyped)
+
+
+def _log_cases(cases: DataFrame) -> int:
+    commonest = F.expr(f"approx_top_k(failure_case, {_VALUES_NAMED_IN_LOG}, 1000)")
+    by_check = sorted(cases.groupBy("column_name", "check_name").agg(F.count("*").alias("n"), commonest).collect())
+    for column, check, count, values in by_check:
         named = ", ".join(f"{value!r} ({times})" for value, times in values)
         log.warning("Validation: %d rows fail %s on %s: %s", count, check, column, named)
-        failures += count
-    if not failures:
-        log.info("Validation passed")
-    return failures
+    if not by_check:
+        log.info("Validation: no value fails a check")
+    return sum(check.n for check in by_check)

@@ -9,13 +9,17 @@ from titlemill.sources.reports import read_report, write_reports
 from titlemill.sources.scratch import scratch_path
 
 
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean(read_dataset(spark, data_dir, "titles_raw"))
+
+
 def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.tally(cleaning.clean(read_dataset(spark, data_dir, "titles_raw")))
+    return report.tally(_cleaned(spark, data_dir))
 
 
 def _written_report(spark: SparkSession, data_dir: str, page: bool) -> DataFrame:
     path = f"{scratch_path(spark, 'reports')}/report.json"
-    write_reports(_tally(spark, data_dir), path, page=page)
+    write_reports(_cleaned(spark, data_dir), path, page=page)
     return read_report(spark, path)
 
 

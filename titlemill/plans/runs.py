@@ -1,7 +1,6 @@
 """Whole runs of the jobs, with ``titles_raw`` written out as their CSV export."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from titlemill.operators import report
 from titlemill.plans.workspace import job_settings, stored_catalogue
 from titlemill.sources.reports import read_report
 from titlemill.sources.scratch import scratch_path
-from titlemill.sources.table import Table
 
 
 def batch_job_replace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,23 +51,18 @@ class _Stop(BaseException):
     """Ends a run as a kill would: nothing retries it and nothing tidies up."""
 
 
-class _StoppingTable(Table):
-    """Stops at the worst moment, when all of a load's files are written but it isn't yet published."""
-
-    @contextmanager
-    def staging(self, *args, **options) -> Iterator[DataFrame]:
-        with super().staging(*args, **options) as written:
-            yield written
-            raise _Stop
+def _stop(_written: DataFrame) -> None:
+    raise _Stop
 
 
 def daily_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the stored table after an appending run was stopped while storing and started again."""
+    """A recovery drill: the stored table after an appending run was stopped while storing and started again.
+
+    The stop comes at the worst moment, when all of the run's rows are written but not yet published.
+    """
     settings = job_settings(spark, data_dir, "append", stored_catalogue(spark, data_dir))
-    stopped = DailyRun(spark, settings, run_id="drill")
-    stopped.table = _StoppingTable(spark, settings.table)
     with suppress(_Stop):
-        stopped.run(retry_delay=0)
+        DailyRun(spark, settings, run_id="drill", audit=_stop).run(retry_delay=0)
 
     resumed = DailyRun(spark, settings, run_id="drill")
     resumed.run(retry_delay=0)

@@ -1,10 +1,9 @@
 """Writing and maintaining the stored table, each time on a scratch copy of ``stored_titles``."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import product
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from titlemill.operators import cleaning, merging
 from titlemill.operators.ranking import first_per_key
 from titlemill.plans.workspace import scratch_table, stored_catalogue
 from titlemill.schemas import CATALOGUE_COLUMNS
+from titlemill.session import side_by_side
 from titlemill.sources.csv_files import read_typed_csv, write_csv
 from titlemill.sources.datasets import read_dataset
 from titlemill.sources.scratch import materialize, scratch_path
@@ -45,10 +45,8 @@ def table_write_modes(spark: SparkSession, data_dir: str) -> DataFrame:
         rows_after = table.read().count() if table.exists() else None
         return {"write_mode": mode, "table_existed": existed, "outcome": outcome, "rows_after": rows_after}
 
-    cases = list(product((*WRITE_MODES, "merge"), (True, False)))
-    with ThreadPoolExecutor(len(cases)) as pool:
-        attempts = [pool.submit(inheritable_thread_target(spark)(attempt), *case) for case in cases]
-    return spark.createDataFrame(pa.Table.from_pylist([done.result() for done in attempts]))
+    attempts = [partial(attempt, *case) for case in product((*WRITE_MODES, "merge"), (True, False))]
+    return spark.createDataFrame(pa.Table.from_pylist(side_by_side(spark, *attempts)))
 
 
 def append_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def _final_result(job: type[StreamJob], spark: SparkSession, data_dir: str) -> D
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log after every delivered file was loaded or refused on arrival."""
-    return _final_result(FileIngest, spark, data_dir).drop("reason")
+    return _final_result(FileIngest, spark, data_dir).select("file_id", "status", "stored_rows")
 
 
 def stream_clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:

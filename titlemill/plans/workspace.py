@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.jobs.settings import Settings
 from titlemill.schemas import CATALOGUE_COLUMNS
+from titlemill.session import side_by_side
 from titlemill.sources.csv_files import write_csv
 from titlemill.sources.datasets import read_dataset
 from titlemill.sources.scratch import scratch_path
@@ -33,7 +34,9 @@ def job_settings(spark: SparkSession, data_dir: str, if_exists: str, stored: Dat
         report=f"{folder}/reports/report.json",
         if_exists=if_exists,
     )
-    write_csv(read_dataset(spark, data_dir, "titles_raw").orderBy("seq").drop("seq"), settings.input)
+    export = read_dataset(spark, data_dir, "titles_raw").orderBy("seq")
+    writes = [lambda: write_csv(export, settings.input, CATALOGUE_COLUMNS)]
     if stored is not None:
-        Table(spark, settings.table).write(stored)
+        writes.append(lambda: Table(spark, settings.table).write(stored))
+    side_by_side(spark, *writes)
     return settings

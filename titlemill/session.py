@@ -1,8 +1,9 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session that the command line runs in, and a way to keep a session busy with several actions."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results depend on none of these, so the library works just as well in a session made elsewhere.
@@ -21,3 +22,13 @@ def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; master, memory and partition counts are left to ``spark-submit`` or ``settings``."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent actions at the same time and return their results; an error is raised once all have ended.
+
+    Executors that one action leaves idle then work on another. Job groups and tags are inherited.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

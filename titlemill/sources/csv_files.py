@@ -65,7 +65,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType, position:
         task, piece = (F.regexp_extract("_metadata.file_name", _PART_NAME, group).cast("bigint") for group in (1, 2))
         rows = rows.withColumn(position, F.shiftleft(F.shiftleft(task, 10) + piece, _ROW_BITS) + row_counter())
     text_columns = [field.name for field in schema if field.dataType == StringType()]
-    return rows.withColumns({name: null_if_marker(named(name)) for name in text_columns})
+    return rows.withColumns({name: null_if_marker(name) for name in text_columns})
 
 
 def row_counter() -> Column:

@@ -6,7 +6,7 @@ Files are cut into records where they are read, inside the JVM and without a shu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.csv_text import ends_inside_quotes, split_fields, split_records, unquote
@@ -17,17 +17,28 @@ OK = "ok"
 _BYTE_ORDER_MARK = "﻿"
 
 
+def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files in a folder as deliveries. A file gets a new ``file_id`` whenever it is written again."""
+    return spark.read.format("binaryFile").load(str(path)).select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        "content",
+    )
+
+
 def parse_deliveries(files: DataFrame) -> DataFrame:
     """Cut each file's ``content`` into a header and records, and tell whether it is readable.
 
-    One row per file: ``file_id``, ``status``, ``header`` (names) and ``records`` (arrays of fields that are
-    still quoted). The status is the first that applies of 'missing', 'bad_encoding', 'empty',
+    One row per file: ``file_id``, ``file_name``, ``status``, ``header`` (names) and ``records`` (arrays of
+    fields that are still quoted). The status is the first that applies of 'missing', 'bad_encoding', 'empty',
     'unclosed_quote', 'too_many_fields' and 'ok'.
     """
     text = F.col("content").cast("string")
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     grid = F.when(F.is_valid_utf8(text), F.transform(split_records(body), split_fields))
-    cut = files.select("file_id", F.isnull("content").alias("missing"), _computed_once(grid).alias("grid"))
+    missing = F.isnull("content").alias("missing")
+    cut = files.select("file_id", "file_name", missing, _computed_once(grid).alias("grid"))
 
     header = F.get("grid", 0)
     last_field = F.element_at(F.element_at("grid", -1), -1)
@@ -41,6 +52,7 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     )
     return cut.select(
         "file_id",
+        "file_name",
         status.alias("status"),
         F.transform(header, unquote).alias("header"),
         F.slice("grid", 2, F.array_size("grid")).alias("records"),
@@ -63,13 +75,14 @@ def explode_records(parsed: DataFrame, columns: Sequence[str], keep: Sequence[st
     short record are null. A file without records gives one row with a null ``record_no``.
     """
     places = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
+    values = F.transform("records", lambda fields: F.transform("places", lambda place: unquote(F.get(fields, place))))
     return (
         parsed.select(*keep, places.alias("places"), "records")
-        .select(*keep, "places", F.posexplode_outer("records").alias("index", "fields"))
+        .select(*keep, F.posexplode_outer(values).alias("index", "values"))
         .select(
             *keep,
             (F.col("index").cast("bigint") + 1).alias("record_no"),
-            *[unquote(F.get("fields", F.get("places", place))).alias(name) for place, name in enumerate(columns)],
+            *[F.get("values", place).alias(name) for place, name in enumerate(columns)],
         )
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from titlemill.operators import report
 from titlemill.sources.files import Location
-from titlemill.sources.scratch import cached
+from titlemill.sources.scratch import materialize
 
 # Up to this many entries are fetched at once. A longer report, as very dirty data can make it, is streamed.
 FETCHED_ENTRIES = 50_000
@@ -36,19 +36,23 @@ def page_path(json_path: str) -> str:
     return posixpath.splitext(str(json_path))[0] + ".html"
 
 
-def write_reports(tally: DataFrame, json_path: str, *, page: bool = True, fetched: int = FETCHED_ENTRIES) -> None:
-    """Write the JSON report of a :func:`~titlemill.operators.report.tally`, and the HTML page beside it.
+def write_reports(titles: DataFrame, json_path: str, *, page: bool = True) -> None:
+    """Write the JSON report on cleaned titles with their ``seq``, and the HTML page beside it.
 
     The folder is made if need be, and older reports are replaced.
     """
+    write_tally(materialize(report.tally(titles), "tally"), json_path, page=page)
+
+
+def write_tally(tally: DataFrame, json_path: str, *, page: bool = True, fetched: int = FETCHED_ENTRIES) -> None:
+    """Write the reports from a stored :func:`~titlemill.operators.report.tally`."""
     spark = tally.sparkSession
     if page and page_path(json_path) == str(json_path):
         raise ValueError(f"The HTML page would overwrite the JSON report at {json_path}")
-    with cached(tally):
-        section = _section_reader(report.with_display(report.entries(tally)), fetched)
-        Location(spark, json_path).write_text(_json_document(section))
-        if page:
-            Location(spark, page_path(json_path)).write_text(_html_page(section, datetime.now()))
+    section = _section_reader(report.with_display(report.entries(tally)), fetched)
+    Location(spark, json_path).write_text(_json_document(section))
+    if page:
+        Location(spark, page_path(json_path)).write_text(_html_page(section, datetime.now()))
 
 
 def read_report(spark: SparkSession, json_path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from titlemill.operators import feed, marts, report
 from titlemill.schemas import DUPLICATE_KEY
-from titlemill.sources.reports import read_report, write_reports
+from titlemill.sources.reports import read_report, write_tally
 from titlemill.streaming.job import StreamJob
 from titlemill.streaming.keyed import KeyedTable
 
@@ -87,7 +87,7 @@ class LiveReport(CleanedTitles):
         # Only when the very first row of a label was displaced do the titles have to be counted again.
         if not tally.filter(F.isnull("first_seen")).isEmpty():
             tally = self.tally.write(report.tally(self.titles.read()))
-        write_reports(tally, self.report_path, page=False)
+        write_tally(tally, self.report_path, page=False)
         self.tally.discard_own_expired()
 
     def result(self) -> DataFrame:

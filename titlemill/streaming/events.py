@@ -52,7 +52,7 @@ class DailyCounts(_RunningTotals):
     """Per export day: the feed's records, those without a title, those over a day late, and the last arrival."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        untitled = null_if_marker(F.col("title")).isNull()
+        untitled = null_if_marker("title").isNull()
         records = first_arrivals(stream.select("seq", "exported_at", "received_at", untitled.alias("untitled")), "seq")
         return feed.with_export_day(records).groupBy(feed.EXPORT_DAY).agg(
             F.count("*").alias("records"),

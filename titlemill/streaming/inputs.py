@@ -3,15 +3,21 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from titlemill.sources.datasets import SCHEMAS, dataset_path, read_dataset
 from titlemill.sources.files import Location
 from titlemill.sources.scratch import scratch_path
 
 # The order in which each dataset's rows came in.
-_ARRIVAL = {"title_feed": ("received_at", "seq"), "export_files": ("received_at", "file_id"), "score_entries": ("entry_id",)}
+_ARRIVAL = {
+    "title_feed": ("received_at", "seq"),
+    "export_files": ("received_at", "file_id"),
+    "score_entries": ("entry_id",),
+}
 
-_REPLAY_FILE_BYTES = 16 * 1024 * 1024
+# A batch gets a file for every core, as long as each file has about this much to read.
+_LEAST_FILE_BYTES = 1024 * 1024
 
 
 def watch_folder(spark: SparkSession, folder: str, dataset: str, files_per_batch: int = 1000) -> DataFrame:
@@ -28,7 +34,10 @@ def replay_dataset(spark: SparkSession, data_dir: str, dataset: str, batches: in
     rows = read_dataset(spark, data_dir, dataset)
     folder, files = dataset_path(data_dir, dataset), len(rows.inputFiles())
     if files < batches:
-        files = batches * math.ceil(max(Location(spark, folder).size(), 1) / (batches * _REPLAY_FILE_BYTES))
+        worthwhile = 1 + Location(spark, folder).size() // (batches * _LEAST_FILE_BYTES)
+        files = batches * min(worthwhile, spark.sparkContext.defaultParallelism)
         folder = scratch_path(spark, dataset)
-        rows.repartitionByRange(files, *_ARRIVAL[dataset]).write.parquet(folder)
+        # The row's place in its file lets the copies of one record be spread too.
+        placed = rows.withColumn("place", F.col("_metadata.row_index"))
+        placed.repartitionByRange(files, *_ARRIVAL[dataset], "place").drop("place").write.parquet(folder)
     return watch_folder(spark, folder, dataset, math.ceil(files / batches))
