@@ -31,7 +31,11 @@ class ExtraColumnsError(CatalogueError, ValueError):
         super().__init__(f"The table has no place for these columns: {', '.join(self.columns)}")
 
 
-class WriteModeError(CatalogueError, ValueError):
+class SettingsError(CatalogueError, ValueError):
+    """A path, id, range or setting can't be used as it is."""
+
+
+class WriteModeError(SettingsError):
     """The write mode is none of replace, append and fail."""
 
 

@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from titlemill.schemas import MISSING_MARKERS, UNKNOWN
+from titlemill.schemas import MISSING_MARKERS, PLACEHOLDER_TITLE, UNKNOWN
 
 # As SQL text the list reaches the JVM in one call, where Column.isin makes several per value.
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
@@ -29,6 +29,11 @@ def null_if_marker(name: str) -> Column:
     return F.expr(f"if({_quoted(name)} IN ({_MARKER_LIST}), NULL, {_quoted(name)})")
 
 
+def names_a_work(title: str) -> Column:
+    """Whether the column holds a real title, which blanks and the placeholder aren't."""
+    return (F.col(title) != PLACEHOLDER_TITLE) & (F.trim(title) != "")
+
+
 def trimmed_or_unknown(text: Column | str) -> Column:
     """The text without outer spaces, or 'Unknown' if it is null or nothing is left."""
     return F.coalesce(F.nullif(F.trim(text), F.lit("")), F.lit(UNKNOWN))
@@ -64,4 +69,4 @@ def fold_spelling(text: Column) -> Column:
     def composed_lower_case(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFC").str.lower()
 
-    return F.trim(F.regexp_replace(composed_lower_case(text), r"[ \t\r\n ]+", " "))
+    return F.trim(F.regexp_replace(composed_lower_case(text), r"[ \t\r\n\xa0]+", " "))

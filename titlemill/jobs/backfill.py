@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from titlemill.errors import SettingsError
 from titlemill.operators.feed import EXPORT_DAY, clean_by_day, zoneless
 from titlemill.schemas import CORE_COLUMNS, cleaned_schema
 from titlemill.sources.files import Location
 
-_SCHEMA = StructType([StructField(EXPORT_DAY, DateType()), StructField("seq", LongType()), *cleaned_schema(CORE_COLUMNS)])
+_SCHEMA = StructType(
+    [StructField(EXPORT_DAY, DateType()), StructField("seq", LongType()), *cleaned_schema(CORE_COLUMNS)]
+)
 
 
 def load_days(feed: DataFrame, path: str) -> set[date]:
@@ -31,7 +34,7 @@ def load_days(feed: DataFrame, path: str) -> set[date]:
 def backfill(feed: DataFrame, path: str, first_day: date, last_day: date) -> None:
     """Rerun the days from ``first_day`` to ``last_day`` from all their records, late ones included."""
     if last_day < first_day:
-        raise ValueError(f"The range ends on {last_day}, before it starts on {first_day}")
+        raise SettingsError(f"The range ends on {last_day}, before it starts on {first_day}")
     start, end = (zoneless(datetime.combine(day, time())) for day in (first_day, last_day + timedelta(days=1)))
     loaded = load_days(feed.filter((F.col("exported_at") >= start) & (F.col("exported_at") < end)), path)
 

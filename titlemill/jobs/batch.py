@@ -50,21 +50,17 @@ def run_batch(spark: SparkSession, settings: Settings, show_examples: bool = Fal
         side_by_side(
             spark,
             lambda: write_reports(load, settings.report),
-            lambda: write_csv(load.orderBy(SEQ), settings.cleaned_output, columns),
+            lambda: write_csv(load, settings.cleaned_output, columns),
             lambda: validation.log_failures(load),
         )
 
     stored = table.read()
-    return BatchResult(
-        columns,
-        table,
-        _shown("Top 10 countries of the stored table", breakdowns.top_countries(stored)),
-        _shown("Sample statements", statements.sample_counts(stored)) if show_examples else None,
-    )
+    top_countries = _fetched(breakdowns.top_countries(stored))
+    sample_counts = _fetched(statements.sample_counts(stored)) if show_examples else None
+    log.info("Wrote %s, %s and %s", settings.cleaned_output, settings.table, settings.report)
+    return BatchResult(columns, table, top_countries, sample_counts)
 
 
-def _shown(heading: str, result: DataFrame) -> DataFrame:
-    """Log a result of at most ten rows, and return it without its having to be computed again."""
-    rows = result.toArrow()
-    log.info("%s:\n%s", heading, "\n".join(map(str, rows.to_pylist())))
-    return result.sparkSession.createDataFrame(rows, result.schema)
+def _fetched(result: DataFrame) -> DataFrame:
+    """Compute a result of at most ten rows now, so that showing it later costs nothing."""
+    return result.sparkSession.createDataFrame(result.toArrow(), result.schema)

@@ -10,12 +10,12 @@ from titlemill.sources.scratch import cached
 from titlemill.sources.table import Table
 
 
-def load_deliveries(files: DataFrame, store: Table, load_log: Table, load_id: str | None = None) -> None:
+def load_deliveries(files: DataFrame, store: Table, load_log: Table, load_id: str | None = None) -> DataFrame:
     """Clean each file on its own and append its rows, with ``file_id`` and ``record_no``, to the store.
 
     A file that is unreadable or doesn't fit is refused whole, and the others still load. The load log gets one
-    row per file: ``file_id``, ``file_name``, ``status``, ``reason`` and ``stored_rows``. Under one ``load_id``
-    both tables are written once, however often the job is started.
+    row per file: ``file_id``, ``file_name``, ``status``, ``reason`` and ``stored_rows``; these rows are
+    returned. Under one ``load_id`` both tables are written once, however often the job is started.
     """
     with cached(file_checks.with_verdict(parse_deliveries(files))) as parsed:
         records = delivered_records(parsed.filter(F.col("verdict") == file_checks.LOADED))
@@ -26,8 +26,23 @@ def load_deliveries(files: DataFrame, store: Table, load_log: Table, load_id: st
             .join(stored.groupBy("file_id").agg(F.count("*").alias("stored_rows")), "file_id", "left")
             .fillna({"stored_rows": 0})
         )
-        side_by_side(
+        logged, _ = side_by_side(
             files.sparkSession,
             lambda: load_log.write(outcomes, "append", load_id=load_id),
             lambda: validation.log_failures(stored),
         )
+    return logged
+
+
+def load_new_deliveries(files: DataFrame, store: Table, load_log: Table) -> DataFrame:
+    """Load the files that the load log doesn't know yet, and return their outcomes.
+
+    The list of files is stored before they are loaded, so a run that was stopped is finished with the same files.
+    """
+    lists = Table(load_log.spark, load_log.location / "_file_lists")
+    load_id = f"delivery-{len(load_log.folders()) + 1}"
+    unseen = files.select("file_id")
+    if load_log.exists():
+        unseen = unseen.join(load_log.read(), "file_id", "left_anti")
+    chosen = lists.write(unseen, load_id=load_id)
+    return load_deliveries(files.join(chosen, "file_id", "left_semi"), store, load_log, load_id)

@@ -24,6 +24,7 @@ def compact(table: Table, order: str | None = None) -> DataFrame:
 
 
 def merge_feed(table: Table, records: DataFrame) -> DataFrame:
-    """Merge each show's latest feed record into a table with one row per show, and return it with each ``outcome``."""
+    """Merge each show's latest feed record into a table of shows, and return it with each row's ``outcome``."""
     updates = feed.latest_per_show(records).select(*CORE_COLUMNS)
-    return table.write(merging.upsert(table.read(), updates, "show_id"), notes=["outcome"])
+    target = table.read() if table.exists() else updates.filter("false")
+    return table.write(merging.upsert(target, updates, "show_id"), notes=["outcome"])

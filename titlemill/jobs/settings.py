@@ -4,6 +4,7 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from titlemill.errors import SettingsError
 from titlemill.sources.table import check_write_mode
 
 # The environment variable behind each setting.
@@ -32,7 +33,7 @@ class Settings:
         cleaned = os.path.abspath(self.cleaned_output)
         for name in ("input", "table", "report"):
             if os.path.commonpath([cleaned, os.path.abspath(getattr(self, name))]) == cleaned:
-                raise ValueError(f"Writing the cleaned output to {self.cleaned_output} would overwrite the {name}")
+                raise SettingsError(f"Writing the cleaned output to {self.cleaned_output} would overwrite the {name}")
 
     @classmethod
     def resolve(cls, environment: Mapping[str, str] = os.environ, **given: str | None) -> "Settings":

@@ -90,20 +90,23 @@ def _train(examples: DataFrame, capacity: int) -> pa.Table:
     counts = materialize(
         _out_of_fold_counts(examples.withColumn("feature", F.explode_outer("features")), "feature", "label"), "counts"
     )
-    labels = materialize(counts.filter(F.col("feature") == _ANY).select("fold", "label", n.alias("rows")), "labels")
-    fold_rows = dict(labels.groupBy("fold").sum("rows").collect())
-    counts = lookup_join(counts, labels, ["fold", "label"], spread_by="feature").withColumn(
-        "prior", F.col("rows") / F.get(F.lit([fold_rows.get(fold, 1) for fold in range(FOLDS)]), "fold")
+    is_prior = F.col("feature") == _ANY
+    folds = counts.filter(is_prior).groupBy("fold").agg(
+        F.sum(n).alias("rows"), F.max_by("label", F.struct(n, "label")).alias("commonest")
     )
+    priors = counts.filter(is_prior).join(F.broadcast(folds), "fold").withColumn("prior", n / F.col("rows"))
+    priors = materialize(priors.select("fold", "label", "prior", "commonest"), "priors")
 
     per_feature = Window.partitionBy("feature", "fold")
     gain = F.col("fit") - seen * F.log(seen - 1 + _SMOOTHING)
     telling = gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)
     sums = {"seen": F.sum(n), "fit": F.sum(n * F.log((n - 1) / prior + _SMOOTHING))}
     return (
-        counts.withColumns({name: total.over(per_feature) for name, total in sums.items()})
-        .filter(telling | (F.col("feature") == _ANY))
-        .orderBy(n.desc(), "feature", "label", "fold")
+        lookup_join(counts, priors, ["fold", "label"], spread_by="feature")
+        .withColumns({name: total.over(per_feature) for name, total in sums.items()})
+        .filter(telling | is_prior)
+        # Each fold's commonest label comes first, so that no fold is left without an answer.
+        .orderBy(F.desc(is_prior & (F.col("label") == F.col("commonest"))), n.desc(), "feature", "label", "fold")
         .limit(capacity)
         .select("fold", "feature", "label", "prior", F.log1p(n / (_SMOOTHING * prior)).alias("weight"))
         .toArrow()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType
 from titlemill.errors import MissingColumnsError
 from titlemill.functions.dates import parse_long_date
 from titlemill.functions.numbers import parse_whole_number
-from titlemill.functions.text import is_marker, named, null_if_marker
+from titlemill.functions.text import is_marker, named, names_a_work, null_if_marker
 from titlemill.operators.ranking import first_per_key
 from titlemill.schemas import DUPLICATE_KEY, REQUIRED_COLUMNS, UNKNOWN
 
@@ -75,3 +75,22 @@ def clean(rows: DataFrame, order: Sequence[str] = ("seq",), within: Sequence[str
     Dates are parsed first, so two rows with one title and different unreadable dates are duplicates.
     """
     return drop_duplicates(type_rows(rows), order, within)
+
+
+def clean_and_complete(rows: DataFrame) -> DataFrame:
+    """Clean as :func:`clean` does, but fill each kept row's gaps from the first of its duplicates that has a value.
+
+    ``filled_columns`` names the columns that were filled. Only rows with a date and a real title take part, as
+    undated rows of one title, or placeholders of one day, needn't be the same work.
+    """
+    typed = type_rows(rows).withColumn("country", F.nullif("country", F.lit(UNKNOWN)))
+    others = sorted(typed.drop("seq", *DUPLICATE_KEY).columns)
+    earliest = {name: F.when(named(name).isNotNull(), F.struct("seq", named(name).alias("value"))) for name in others}
+    groups = typed.groupBy(*DUPLICATE_KEY).agg(
+        F.min("seq").alias("seq"), *[F.min(source).alias(name) for name, source in earliest.items()]
+    )
+    one_work = F.isnotnull("date_added") & names_a_work("title")
+    values = {name: F.when(one_work | (named(name)["seq"] == F.col("seq")), named(name)["value"]) for name in others}
+    filled = [F.when(one_work & (named(name)["seq"] > F.col("seq")), name) for name in others]
+    completed = groups.withColumns({**values, "filled_columns": F.concat_ws(",", *filled)})
+    return fill_country(completed).select(*map(named, typed.columns), "filled_columns")

@@ -36,6 +36,34 @@ def clean_by_day(feed: DataFrame) -> DataFrame:
     return cleaning.clean(with_export_day(feed), within=[EXPORT_DAY]).select(EXPORT_DAY, "seq", *CORE_COLUMNS)
 
 
+def arrived_on_its_day() -> Column:
+    """Whether a record came in time for the run of its export day."""
+    return F.col("received_at").cast("date") <= F.col("exported_at").cast("date")
+
+
+def rerun_effects(feed: DataFrame) -> DataFrame:
+    """Per export day, what a rerun with the late records would change in a load that was made on the day itself.
+
+    Of the day's ``cleaned_rows``, the ``added_rows`` are new and the ``displaced_rows`` take the place of another
+    record of their title and date. ``settled_at`` is when the last of them all arrived.
+    """
+    winners = (
+        cleaning.type_rows(with_export_day(feed))
+        .groupBy(EXPORT_DAY, *DUPLICATE_KEY)
+        .agg(
+            F.min("seq").alias("final"),
+            F.min(F.when(arrived_on_its_day(), F.col("seq"))).alias("loaded"),
+            F.min_by("received_at", "seq").alias("received_at"),
+        )
+    )
+    return winners.groupBy(EXPORT_DAY).agg(
+        F.count("*").alias("cleaned_rows"),
+        F.count_if(F.isnull("loaded")).alias("added_rows"),
+        F.count_if(F.col("loaded") != F.col("final")).alias("displaced_rows"),
+        F.max("received_at").alias("settled_at"),
+    )
+
+
 def typed_records(feed: DataFrame) -> DataFrame:
     """The feed's records after the row rules of cleaning: ``seq``, ``exported_at`` and the core columns."""
     return cleaning.type_rows(feed).select("seq", "exported_at", *CORE_COLUMNS)

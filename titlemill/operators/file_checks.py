@@ -7,8 +7,10 @@ from titlemill.functions.csv_text import unquote
 from titlemill.functions.dates import parse_long_date
 from titlemill.functions.numbers import is_integer, is_number
 from titlemill.functions.text import null_if_marker
+from titlemill.operators.skew import lookup_join
 from titlemill.schemas import CATALOGUE_COLUMNS, DUPLICATE_KEY, REQUIRED_COLUMNS
 from titlemill.sources.deliveries import OK, explode_records, readable
+from titlemill.sources.scratch import materialize
 
 LOADED = "loaded"
 
@@ -104,3 +106,20 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
         .withColumn("dropped_rows", F.zeroifnull("raw_rows") - F.zeroifnull("cleaned_rows"))
         .drop("cleanable")
     )
+
+
+def resent_files(files: DataFrame) -> DataFrame:
+    """The unparsed deliveries whose bytes had already arrived, under whatever name, with that ``first_file_id``."""
+    present = files.filter(F.isnotnull("content"))
+    digests = materialize(present.withColumn("digest", F.sha2("content", 256)).drop("content"), "digests")
+    first = F.min_by("file_id", F.struct("received_at", "file_id"))
+    repeated = (
+        digests.groupBy("digest")
+        .agg(first.alias("first_file_id"), F.count("*").alias("deliveries"))
+        .filter(F.col("deliveries") > 1)
+    )
+    return (
+        lookup_join(digests, materialize(repeated, "repeated-digests"), ["digest"], spread_by="file_id")
+        .filter(F.col("file_id") != F.col("first_file_id"))
+        .drop("digest")
+    )

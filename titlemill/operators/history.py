@@ -59,7 +59,8 @@ def _join_slices(versions: DataFrame) -> DataFrame:
     # A slice that opens with what the one before closed with only carries that version on.
     carried = F.col("carried")
     first_change = F.when(carried == 1, F.col("second_start")).otherwise(F.col("first_start"))
-    seams = slices.withColumn("carried", F.col("opening").eqNullSafe(F.lag("closing").over(forward)).cast("int")).select(
+    carries_on = F.col("opening").eqNullSafe(F.lag("closing").over(forward))
+    seams = slices.withColumn("carried", carries_on.cast("int")).select(
         "show_id",
         "slice",
         "carried",

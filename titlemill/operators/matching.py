@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlemill.functions.text import fold_spelling
+from titlemill.functions.text import fold_spelling, names_a_work
 from titlemill.operators import graphs
-from titlemill.operators.skew import salted_join
-from titlemill.schemas import PLACEHOLDER_TITLE
+from titlemill.operators.skew import lookup_join
 from titlemill.sources.scratch import materialize
 
 # Titles are hashed in blocks of this many code points, so that a very long one isn't copied once per letter.
@@ -21,7 +20,7 @@ def spelling_variants(titles: DataFrame) -> DataFrame:
     spellings = titles.groupBy("title").agg(F.count("*").alias("rows"), F.min("row_id").alias("first_row"))
     return (
         spellings.withColumn("folded_title", fold_spelling(F.col("title")))
-        .filter(F.col("title").rlike(r"[^ \t\r\n ]"))
+        .filter(F.col("title").rlike(r"[^ \t\r\n\xa0]"))
         .groupBy("folded_title")
         .agg(
             F.count("*").alias("spellings"),
@@ -100,35 +99,31 @@ def identity_groups(titles: DataFrame, task_edges: int = graphs.TASK_EDGES) -> D
     All rows of a show id form one node from the start, so the graph only has edges where one title and
     year occurs under several ids.
     """
-    names_a_work = (F.col("title") != PLACEHOLDER_TITLE) & (F.trim("title") != "")
-    work = F.when(names_a_work, _tagged("title", "release_year", "title"))
+    work = F.when(names_a_work("title"), _tagged("title", "release_year", "title"))
     node = F.coalesce(_tagged("show", "show_id"), work, _tagged("row", "row_id"))
-    rows = titles.select("row_id", work.alias("work"), node.alias("node"), F.isnotnull("show_id").alias("is_show"))
+    rows = titles.select("row_id", "show_id", work.alias("work"), node.alias("node"))
 
     mentions = rows.filter(F.isnotnull("work"))
     shared = (
         mentions.groupBy("work")
         .agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
         .filter(F.col("anchor") != F.col("last"))
+        .drop("last")
     )
-    links = salted_join(mentions, shared, ["work"], spread_by="row_id").filter(F.col("node") != F.col("anchor"))
-    components = graphs.connected_components(links.select("anchor", "node").toDF("a", "b").distinct(), task_edges)
-
-    nodes = rows.groupBy("node").agg(_group(F.min("row_id"), F.count("*"), F.max("is_show").cast("bigint")).alias("own"))
-    groups = (
-        nodes.join(components, "node")
-        .groupBy("component")
-        .agg(_group(F.min("own.group_id"), F.sum("own.group_rows"), F.sum("own.group_show_ids")).alias("joint"))
+    links = lookup_join(mentions, materialize(shared, "shared-works"), ["work"], spread_by="row_id")
+    edges = links.filter(F.col("node") != F.col("anchor")).select("anchor", "node").toDF("a", "b").distinct()
+    components = graphs.connected_components(edges, task_edges)
+
+    placed = lookup_join(rows, components, ["node"], spread_by="row_id", how="left")
+    members = materialize(placed.select("row_id", "show_id", F.coalesce("component", "node").alias("group")), "members")
+    groups = members.groupBy("group").agg(
+        F.min("row_id").alias("group_id"),
+        F.count("*").alias("group_rows"),
+        F.count_distinct("show_id").alias("group_show_ids"),
     )
-    linked = salted_join(components, groups, ["component"], spread_by="node")
-    outcome = nodes.join(linked, "node", "left").select("node", F.coalesce("joint", "own").alias("group"))
-    return salted_join(rows.select("row_id", "node"), outcome, ["node"], spread_by="row_id").select("row_id", "group.*")
+    return lookup_join(members, materialize(groups, "groups"), ["group"], spread_by="row_id").drop("show_id", "group")
 
 
 def _tagged(kind: str, *columns: str) -> Column:
     """The columns as one text that no other kind of key can equal; null if any of them is."""
     return F.concat(F.lit(kind), *[part for name in columns for part in (F.lit(":"), F.col(name).cast("string"))])
-
-
-def _group(first_row: Column, rows: Column, show_ids: Column) -> Column:
-    return F.struct(first_row.alias("group_id"), rows.alias("group_rows"), show_ids.alias("group_show_ids"))

@@ -99,20 +99,37 @@ def leading_countries(counts: DataFrame) -> DataFrame:
     return top(_of(counts, "country").filter(F.isnotnull("label")), [F.desc("n"), "first_seen"], COUNTRIES_LISTED)
 
 
-def entry(
-    section: Column | str,
-    place: Column | int = 1,
-    label: Column | None = None,
-    n: Column | None = None,
-    rate: Column | None = None,
-) -> Column:
-    """One entry of the report as a struct."""
-    return F.struct(
-        F.lit(section).alias("section"),
-        F.lit(place).alias("place"),
-        F.lit(label).cast("string").alias("label"),
-        F.lit(n).cast("bigint").alias("n"),
-        F.lit(rate).cast("double").alias("rate"),
+def drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per dimension, how two tallies differ: in rows, in labels, and in the ``shift`` of the distribution.
+
+    The shift is the share of rows that would have to change their label to make the distributions equal (total
+    variation distance). It is null if either tally is empty. Both are read twice, so they should come from tables.
+    """
+    labels = (
+        before.select("dimension", "label", F.col("n").alias("old"), F.lit(0).alias("new"))
+        .union(after.select("dimension", "label", F.lit(0), "n"))
+        .groupBy("dimension", "label")
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    )
+    old_rows, new_rows = (totals(counts).select("titles").scalar() for counts in (before, after))
+    gap = F.abs(F.try_divide("new", new_rows) - F.try_divide("old", old_rows))
+    return labels.withColumn("gap", gap).groupBy(F.col("dimension").alias("column_name")).agg(
+        F.sum("old").alias("rows_before"),
+        F.sum("new").alias("rows_after"),
+        F.count_if(F.col("old") == 0).alias("new_values"),
+        F.count_if(F.col("new") == 0).alias("lost_values"),
+        (F.sum("gap") / 2).alias("shift"),
+    )
+
+
+def single_entries(figures: DataFrame) -> DataFrame:
+    """The entries of the three sections that hold one figure, from a row with a column named for each."""
+    return figures.selectExpr(
+        f"""stack(3,
+            '{TITLES}', 1, {TITLES}, NULL,
+            '{COUNTRIES}', 1, {COUNTRIES}, NULL,
+            '{MISSING_DATES}', 1, NULL, {MISSING_DATES}
+        ) AS (section, place, n, rate)"""
     )
 
 
@@ -121,17 +138,12 @@ def entries(counts: DataFrame) -> DataFrame:
 
     The tally is read once per kind of section, so it should come from a table.
     """
-    single = F.array(
-        entry(TITLES, n=F.col("titles")),
-        entry(COUNTRIES, n=F.col("countries")),
-        entry(MISSING_DATES, rate=F.col("missing_date_rate")),
-    )
     listed = {
         BY_TYPE: type_counts(counts).fillna({"label": NULL_TYPE_LABEL}),
         TOP_COUNTRIES: leading_countries(counts),
         BY_YEAR: year_counts(counts),
     }
-    rows = totals(counts).select(F.inline(single))
+    rows = single_entries(totals(counts).toDF(TITLES, COUNTRIES, MISSING_DATES))
     for section, part in listed.items():
         rows = rows.unionByName(part.withColumn("section", F.lit(section)), allowMissingColumns=True)
     year = F.when(F.col("section") == BY_YEAR, F.col("label").try_cast("bigint"))
@@ -157,7 +169,7 @@ def page_figures(report: DataFrame) -> DataFrame:
     tables = {BY_TYPE: "types", TOP_COUNTRIES: "countries", BY_YEAR: "years"}
 
     def renamed(names: dict[str, object]) -> Column:
-        return F.coalesce(*[F.when(F.col("section") == section, name) for section, name in names.items()])
+        return F.expr(f"CASE section {' '.join(f'WHEN {old!r} THEN {new!r}' for old, new in names.items())} END")
 
     return with_display(report).select(
         F.coalesce(renamed(tables), F.lit("cards")).alias("section"),

@@ -48,3 +48,14 @@ def grades_by_country(entries: DataFrame, titles: DataFrame) -> DataFrame:
             F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("mean_score"),
         )
     )
+
+
+def unknown_shows(entries: DataFrame, titles: DataFrame) -> DataFrame:
+    """The show ids that were scored but aren't stored, with their ``entries`` and when these were typed in."""
+    shows = entries.filter(F.isnotnull("show_id")).groupBy("show_id").agg(
+        F.count_distinct("entry_id").alias("entries"),
+        F.min("entered_at").alias("first_entered_at"),
+        F.max("entered_at").alias("last_entered_at"),
+    )
+    # Spark could push an anti join below the aggregation, where a much-rated show is a hot key.
+    return shows.join(titles.groupBy("show_id").count(), "show_id", "left").filter(F.isnull("count")).drop("count")

@@ -3,3 +3,22 @@
 Queries that write do so in scratch space and return what they read back, so the datasets are never changed.
 A module's ``_sql`` twin states the same results in DuckDB's SQL, for the tests to compare with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public function of this package's query modules, by its name."""
+    names = [found.name for found in pkgutil.iter_modules(__path__) if not found.name.endswith("_sql")]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names if name != "workspace"]
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -43,6 +43,11 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_conflicts(_export(spark, data_dir))
 
 
+def completed_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned export with each kept row's missing values filled in from the duplicates that were dropped."""
+    return cleaning.clean_and_complete(_export(spark, data_dir))
+
+
 def parse_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and year texts that tolerant parsing turns into null."""
     return audits.parse_losses(_export(spark, data_dir))

@@ -30,6 +30,24 @@ DUPLICATE_CONFLICTS = f"WITH typed AS {sql.TYPED_EXPORT}, kept AS {sql.CLEANED_E
     for name in _COMPARED
 )
 
+_FIRST_PRESENT = ", ".join(f"first_value({name} IGNORE NULLS) OVER duplicates AS any_{name}" for name in _COMPARED)
+_COMPLETED = ", ".join(f"if(one_work, any_{name}, {name}) AS {name}" for name in _COMPARED)
+_FILLED = ", ".join(
+    f"CASE WHEN one_work AND kept.{name} IS NULL AND any_{name} IS NOT NULL THEN '{name}' END"
+    for name in sorted(_COMPARED)
+)
+
+COMPLETED_TITLES = f"""
+    WITH kept AS (
+        SELECT *, date_added IS NOT NULL AND title <> 'Untitled' AND trim(title, ' ') <> '' AS one_work,
+               {_FIRST_PRESENT}
+        FROM (SELECT * REPLACE (nullif(country, 'Unknown') AS country) FROM {sql.TYPED_EXPORT})
+        WINDOW duplicates AS (
+            PARTITION BY title, date_added ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+        QUALIFY seq = min(seq) OVER duplicates)
+    SELECT * REPLACE (coalesce(country, 'Unknown') AS country)
+    FROM (SELECT seq, title, date_added, {_COMPLETED}, concat_ws(',', {_FILLED}) AS filled_columns FROM kept)"""
+
 PARSE_LOSS_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, {name} AS raw_value, count(*) AS row_count, min(seq) AS first_seq

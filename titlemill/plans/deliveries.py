@@ -38,6 +38,11 @@ def file_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.file_ledger(_parsed(spark, data_dir))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that repeat an earlier one byte for byte, and so would be stored twice."""
+    return file_checks.resent_files(read_dataset(spark, data_dir, "export_files"))
+
+
 def export_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files into an empty table, refusing those that can't be read or don't fit, and return the table."""
     store = scratch_table(spark, "titles")

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from titlemill.jobs import backfill
 from titlemill.operators import feed, history, trends
@@ -33,11 +32,16 @@ def daily_backfill(
 ) -> DataFrame:
     """A table by export day, loaded from what arrived on the day itself, after rerunning a range of days."""
     records, path = _feed(spark, data_dir), scratch_path(spark, "days")
-    backfill.load_days(records.filter(F.col("received_at").cast("date") <= F.col("exported_at").cast("date")), path)
+    backfill.load_days(records.filter(feed.arrived_on_its_day()), path)
     backfill.backfill(records, path, first_day, last_day)
     return backfill.read_days(spark, path)
 
 
+def backfill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What late records would add to and displace in each export day, to choose the days worth rerunning."""
+    return feed.rerun_effects(_feed(spark, data_dir))
+
+
 def daily_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw, dropped, cleaned and invalid rows and the rate of missing dates of every daily export."""
     return feed.run_ledger(feed.with_export_day(_feed(spark, data_dir)), runs=[feed.EXPORT_DAY])

@@ -17,6 +17,16 @@ _LOADED = f"CAST(received_at AS DATE) <= {_DAY} OR {_DAY} BETWEEN DATE '2025-01-
 
 DAILY_BACKFILL = f"SELECT * FROM {_cleaned_days(_LOADED)}"
 
+BACKFILL_IMPACT = f"""
+    SELECT rerun.export_day, count(*) AS cleaned_rows, count(*) - count(loaded.seq) AS added_rows,
+           count(*) FILTER (loaded.seq <> rerun.seq) AS displaced_rows, max(received_at) AS settled_at
+    FROM {_cleaned_days()} AS rerun
+    JOIN (SELECT DISTINCT seq, received_at FROM title_feed) AS arrivals ON arrivals.seq = rerun.seq
+    LEFT JOIN {_cleaned_days(f"CAST(received_at AS DATE) <= {_DAY}")} AS loaded
+        ON loaded.export_day = rerun.export_day AND loaded.title = rerun.title
+        AND loaded.date_added IS NOT DISTINCT FROM rerun.date_added
+    GROUP BY rerun.export_day"""
+
 DAILY_RUN_LEDGER = f"SELECT run AS export_day, * EXCLUDE (run) FROM ({sql.ledger('title_feed', _DAY)})"
 
 DAILY_VOLUME_ALERTS = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from titlemill.operators import cleaning, report
 from titlemill.sources.datasets import read_dataset
 from titlemill.sources.reports import read_report, write_reports
-from titlemill.sources.scratch import scratch_path
+from titlemill.sources.scratch import materialize, scratch_path
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,9 @@ def titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     years = report.year_counts(_tally(spark, data_dir))
     year = F.col("label").cast("bigint").alias("release_year")
     return years.select(year, F.col("n").alias("title_count")).orderBy("release_year")
+
+
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the cleaned export's types, countries and years stray from the stored ones, to catch a broken export."""
+    stored = report.tally(read_dataset(spark, data_dir, "stored_titles"), order="row_id")
+    return report.drift(materialize(stored, "tally"), materialize(_tally(spark, data_dir), "tally"))

@@ -29,3 +29,16 @@ TOP_COUNTRIES = f"SELECT * FROM {sql.ten_countries(sql.CLEANED_EXPORT, 'min(seq)
 TITLES_BY_YEAR = f"""
     SELECT release_year, count(*) AS title_count FROM {sql.CLEANED_EXPORT}
     WHERE release_year IS NOT NULL GROUP BY release_year"""
+
+EXPORT_DRIFT = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name,
+           CAST(sum(stored) AS BIGINT) AS rows_before, CAST(sum(exported) AS BIGINT) AS rows_after,
+           count(*) FILTER (stored = 0) AS new_values, count(*) FILTER (exported = 0) AS lost_values,
+           sum(gap) / 2 AS shift
+    FROM (SELECT *, abs(stored / nullif(sum(stored) OVER (), 0) - exported / nullif(sum(exported) OVER (), 0)) AS gap
+          FROM (SELECT count(row_id) AS stored, count(seq) AS exported
+                FROM (FROM stored_titles UNION ALL BY NAME FROM {sql.CLEANED_EXPORT}) GROUP BY {name}))
+    HAVING count(*) > 0"""
+    for name in ("type", "country", "release_year")
+)

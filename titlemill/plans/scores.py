@@ -20,3 +20,9 @@ def grades_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grades and mean score of each country's shows."""
     entries = read_dataset(spark, data_dir, "score_entries")
     return scores.grades_by_country(entries, read_dataset(spark, data_dir, "stored_titles"))
+
+
+def orphan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shows that were scored but aren't in the catalogue, whose scores no country gets."""
+    entries = read_dataset(spark, data_dir, "score_entries")
+    return scores.unknown_shows(entries, read_dataset(spark, data_dir, "stored_titles"))

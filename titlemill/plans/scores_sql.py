@@ -17,3 +17,8 @@ GRADES_BY_COUNTRY = f"""
            avg(valid_score) AS mean_score
     FROM {sql.GRADED_ENTRIES} LEFT JOIN {sql.first_rows("stored_titles", "show_id", "row_id DESC")} USING (show_id)
     GROUP BY country"""
+
+ORPHAN_SCORES = """
+    SELECT show_id, count(DISTINCT entry_id) AS entries,
+           min(entered_at) AS first_entered_at, max(entered_at) AS last_entered_at
+    FROM score_entries ANTI JOIN stored_titles USING (show_id) WHERE show_id IS NOT NULL GROUP BY show_id"""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
-from titlemill.errors import MissingInputError
+from titlemill.errors import MissingInputError, SettingsError
 from titlemill.functions.dates import format_iso_timestamp
 from titlemill.functions.text import named, null_if_marker
 from titlemill.sources.files import Location
@@ -39,7 +39,7 @@ def write_csv(rows: DataFrame, path: str, columns: Sequence[str] | None = None)
     """
     folder = Location(rows.sparkSession, path)
     if folder.is_folder() and not all(name.startswith(("part-", "_", ".part-", "._")) for name in folder.names()):
-        raise FileExistsError(f"{path} holds files that aren't earlier CSV output")
+        raise SettingsError(f"{path} holds files that aren't earlier CSV output")
     dates = {field.name for field in rows.schema if field.dataType == TimestampNTZType()}
     fields = [
         format_iso_timestamp(named(name)).alias(name) if name in dates else named(name)

@@ -14,7 +14,7 @@ from titlemill.schemas import CATALOGUE_COLUMNS
 
 OK = "ok"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -52,7 +52,7 @@ def open_export(spark: SparkSession, path: str, single_task_bytes: int = SINGLE_
     standard = [file for file in files if file.standard and file.file_size <= single_task_bytes]
     others = [file for file in files if not file.standard or file.file_size > single_task_bytes]
     parts = [
-        read(spark, [unescape_uri(file.file) for file in group], len(names))
+        read(spark, [_literal_path(file.file) for file in group], names)
         for read, group in ((_read_whole_files, standard), (_read_by_lines, others))
         if group
     ]
@@ -135,6 +135,11 @@ def _checked_files(lines: DataFrame) -> list[Row]:
     return files
 
 
+def _literal_path(uri: str) -> str:
+    """The path of a listed file, with everything escaped that Spark would take for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unescape_uri(uri))
+
+
 def _field_names(width: int) -> list[str]:
     return [f"field_{place}" for place in range(width)]
 
@@ -145,28 +150,25 @@ def _refuse(reason: str, detail: Column | None = None) -> Column:
 
 def _fits_header(fields: Column, width: int, first_field: Column) -> Column:
     refusal = _refuse("more fields than the header in the record that starts with ", first_field)
-    return F.when(F.array_size(fields) > width, refusal).otherwise(True)
+    # The counter is always true, but Spark moves no later filter past it, so no record escapes the check.
+    return F.when(F.array_size(fields) > width, refusal).otherwise(row_counter() >= 0)
 
 
-def _read_whole_files(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
-    fields = _field_names(width)
-    # Spark keeps the text of a record that is shorter or longer than the schema.
-    reader = spark.read.schema(text_schema([*fields, "uneven"])).option("columnNameOfCorruptRecord", "uneven")
+def _read_whole_files(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
+    # Spark keeps the text of a record that is shorter or longer than the schema, here under the one free name.
+    reader = spark.read.schema(text_schema([*names, SEQ])).option("columnNameOfCorruptRecord", SEQ)
+    records = reader.options(**CSV_DIALECT, multiLine=True, columnPruning=False).csv(paths)
+    fields = _field_names(len(names))
     return (
-        reader.options(**CSV_DIALECT, multiLine=True, columnPruning=False)
-        .csv(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            row_counter().alias("record_no"),
-            *fields,
-            "uneven",
-        )
-        .filter(_fits_header(split_fields(F.col("uneven")), width, F.col(fields[0])))
+        records.select(records.metadataColumn("_metadata")["file_path"], row_counter(), "*")
+        .toDF("file", "record_no", *fields, "uneven")
+        .filter(_fits_header(split_fields(F.col("uneven")), len(names), F.col(fields[0])))
         .drop("uneven")
     )
 
 
-def _read_by_lines(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+def _read_by_lines(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
+    width = len(names)
     records = join_lines(read_lines(spark, paths), _refuse("a quote is never closed"))
     values = {name: unquote(F.get("fields", place)) for place, name in enumerate(_field_names(width))}
     return (

@@ -5,7 +5,7 @@ import io
 import uuid
 from collections.abc import Iterable
 
-from py4j.java_gateway import is_instance_of
+from py4j.java_gateway import JavaClass, is_instance_of
 from pyspark.sql import SparkSession
 
 _BUFFER_CHARACTERS = 1 << 20
@@ -15,12 +15,12 @@ class Location:
     """A path on a Hadoop file system; ``location / "name"`` is a child and ``str(location)`` suits Spark."""
 
     def __init__(self, spark: SparkSession, path: object):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._jvm = spark._jvm
         self._text = str(path)
-        self._path = self._hadoop.Path(self._text)
+        self._path = self._hadoop("fs.Path")(self._text)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._is_local = self._system.getUri().getScheme() == "file"
-        if is_instance_of(spark.sparkContext._gateway, self._system, self._hadoop.LocalFileSystem):
+        if is_instance_of(spark.sparkContext._gateway, self._system, self._hadoop("fs.LocalFileSystem")):
             # The raw file system leaves no checksum files beside what it writes.
             self._system = self._system.getRaw()
 
@@ -45,7 +45,12 @@ class Location:
 
     def names(self) -> list[str]:
         """The names in this folder; none if it isn't there."""
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)] if self.exists() else []
+        if not self.exists():
+            return []
+        # As one text, '{folder/a,folder/b}', the listing takes a few calls into the JVM however long it is.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -67,6 +72,9 @@ class Location:
         """Delete this file or folder. Only for paths that the caller has itself created in this run."""
         self._system.delete(self._path, True)
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.{name}")
+
     def _write(self, pieces: Iterable[str]) -> None:
         stream = self._system.create(self._path, False)
         try:
@@ -88,6 +96,7 @@ class Location:
         if self._is_local or not target.exists():
             moved = system.rename(self._path, target._path)
         else:
-            moved = self._hadoop.FileUtil.copy(system, self._path, system, target._path, False, True, system.getConf())
+            copy_over = self._hadoop("fs.FileUtil").copy
+            moved = copy_over(system, self._path, system, target._path, False, True, system.getConf())
         if not moved:
             raise OSError(f"Can't write {target}")

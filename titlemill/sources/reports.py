@@ -10,6 +10,7 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from titlemill.errors import SettingsError
 from titlemill.operators import report
 from titlemill.sources.files import Location
 from titlemill.sources.scratch import materialize
@@ -48,7 +49,7 @@ def write_tally(tally: DataFrame, json_path: str, *, page: bool = True, fetched:
     """Write the reports from a stored :func:`~titlemill.operators.report.tally`."""
     spark = tally.sparkSession
     if page and page_path(json_path) == str(json_path):
-        raise ValueError(f"The HTML page would overwrite the JSON report at {json_path}")
+        raise SettingsError(f"The HTML page would overwrite the JSON report at {json_path}")
     section = _section_reader(report.with_display(report.entries(tally)), fetched)
     Location(spark, json_path).write_text(_json_document(section))
     if page:
@@ -59,15 +60,13 @@ def read_report(spark: SparkSession, json_path: str) -> DataFrame:
     """A written JSON report as the rows of :func:`~titlemill.operators.report.entries`."""
     types = {report.TITLES: "bigint", report.COUNTRIES: "bigint", report.MISSING_DATES: "double"}
     schema = ", ".join(f"{name} {types.get(name, 'map<string, bigint>')}" for name in report.SECTIONS)
-
-    def entries_of(name: str) -> Column:
-        if name in report.LIST_SECTIONS:
-            return F.transform(F.map_entries(name), lambda e, i: report.entry(name, i + 1, e["key"], n=e["value"]))
-        figure = "rate" if name == report.MISSING_DATES else "n"
-        return F.array(report.entry(name, **{figure: F.col(name)}))
-
     document = spark.read.schema(schema).json(str(json_path), multiLine=True, mode="FAILFAST")
-    return document.select(F.inline(F.concat(*map(entries_of, report.SECTIONS))))
+    listed = (
+        document.unpivot([], list(report.LIST_SECTIONS), "section", "counts")
+        .select("section", F.posexplode("counts").alias("place", "label", "n"))
+        .withColumn("place", F.col("place") + 1)
+    )
+    return listed.unionByName(report.single_entries(document), allowMissingColumns=True)
 
 
 def _section_reader(entries: DataFrame, fetched: int) -> _Sections:

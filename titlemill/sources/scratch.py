@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.errors import CatalogueError
+from titlemill.errors import SettingsError
 from titlemill.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -55,7 +55,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
-        raise CatalogueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        raise SettingsError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"file://{tempfile.gettempdir()}"
 
 

@@ -1,15 +1,17 @@
 """Parquet tables that are written first and published afterwards.
 
 Spark's own overwrite deletes before it writes, and its append can't be repeated safely. So each write is
-an ordinary Parquet write to a new subfolder, a *load*, which counts only once a marker file is put in it::
+an ordinary Parquet write to a new subfolder, a *load*, which counts only once it has a marker::
 
-    catalogue/000001-replace-4f0c2a9be1d3/    part files and _PUBLISHED
-    catalogue/000002-append-2025-01-02/       part files and _PUBLISHED
-    catalogue/000003-append-2025-01-03/       stopped midway: no marker, so nobody reads it
+    catalogue/000001-replace-4f0c2a9be1d3/
+    catalogue/000002-append-2025-01-02/
+    catalogue/000003-append-2025-01-03/        stopped midway: no marker, so nobody reads it
+    catalogue/_published/000001-replace-4f0c2a9be1d3
+    catalogue/_published/000002-append-2025-01-02
 
-The table is its latest published replace together with the published appends after it. Nothing is
-renamed or deleted on the way, which makes it as safe on an object store as on HDFS. A table takes one
-writer at a time and any number of readers.
+The table is its latest published replace together with the published appends after it. Publishing moves no
+data, which makes it as safe on an object store as on HDFS. A table takes one writer at a time and any number
+of readers.
 """
 
 import json
@@ -23,14 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from titlemill.errors import ExtraColumnsError, MissingInputError, TableExistsError, WriteModeError
+from titlemill.errors import ExtraColumnsError, MissingInputError, SettingsError, TableExistsError, WriteModeError
 from titlemill.sources.files import Location
 
 WRITE_MODES = ("replace", "append", "fail")
 
-_MARKER = "_PUBLISHED"
 _LOAD_ID = r"\w[\w.-]*"
-_LOAD_FOLDER = re.compile(rf"(\d+)-(replace|append)-({_LOAD_ID})")
+_LOAD_NAME = re.compile(rf"(\d+)-(replace|append)-({_LOAD_ID})")
 
 
 def check_write_mode(mode: str) -> None:
@@ -40,7 +41,7 @@ def check_write_mode(mode: str) -> None:
 
 def check_load_id(load_id: str) -> None:
     if not re.fullmatch(_LOAD_ID, load_id):
-        raise ValueError(f"An id holds letters, digits, '_', '.' and '-', and starts with neither sign: {load_id!r}")
+        raise SettingsError(f"An id is a letter, digit or '_', followed by any of these, '.' and '-': {load_id!r}")
 
 
 class _Load(NamedTuple):
@@ -53,32 +54,43 @@ class _Load(NamedTuple):
         return f"{self.number:06d}-{self.kind}-{self.load_id}"
 
 
+def _loads_in(folder: Location) -> list[_Load]:
+    """The loads that are named in a folder, oldest first."""
+    matches = filter(None, map(_LOAD_NAME.fullmatch, folder.names()))
+    return sorted(_Load(int(match[1]), match[2], match[3]) for match in matches)
+
+
 class Table:
     """A table at a path, with all-or-nothing writes that can be repeated."""
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.location = Location(spark, path)
+        self._markers = self.location / "_published"
         self._own_loads: list[_Load] = []
 
     def exists(self) -> bool:
-        return any(self._is_published(load) for load in self._loads())
+        return bool(_loads_in(self._markers))
 
     def holds(self, load_id: str) -> bool:
         """Whether a write under this id has been published."""
-        return any(load.load_id == load_id and self._is_published(load) for load in self._loads())
+        return any(load.load_id == load_id for load in _loads_in(self._markers))
 
-    def load_count(self) -> int:
-        """The number of loads that make up the table now."""
-        return len(self._live_loads())
+    def folders(self) -> list[str]:
+        """The plain Parquet folders that make up the table now, for other tools to read."""
+        return [self._folder(load) for load in self._live_loads()]
+
+    def expired_folders(self) -> list[str]:
+        """The folders that a later write has superseded, for a retention policy to remove."""
+        loads, live = _loads_in(self.location), self._live_loads()
+        return [self._folder(load) for load in loads if live and load not in live and load < live[-1]]
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the returned DataFrame."""
         loads = self._live_loads()
         if not loads:
             raise MissingInputError(f"There is no table at {self.location}")
-        schema = StructType.fromJson(json.loads(self._marker(loads[0]).read_text()))
-        return self.spark.read.schema(schema).parquet(*[self._folder(load) for load in loads])
+        return self.spark.read.schema(self._columns(loads[-1])).parquet(*map(self._folder, loads))
 
     def write(
         self, rows: DataFrame, mode: str = "replace", *, load_id: str | None = None, notes: Sequence[str] = ()
@@ -103,65 +115,49 @@ class Table:
         check_write_mode(mode)
         load_id = load_id or uuid.uuid4().hex[:12]
         check_load_id(load_id)
-        loads = self._loads()
-        for load in loads:
-            if load.load_id == load_id and self._is_published(load):
-                yield self.spark.read.parquet(self._folder(load))
+        published = _loads_in(self._markers)
+        for load in published:
+            if load.load_id == load_id:
+                retained = (self.location / load.name).exists()
+                yield self.spark.read.parquet(self._folder(load)) if retained else rows.filter(F.lit(False))
                 return
 
-        kind = "replace"
-        if mode != "replace" and self.exists():
-            if mode == "fail":
-                raise TableExistsError(f"The table at {self.location} already exists")
-            kind, rows = "append", self._fit(rows, notes)
-        load = _Load(loads[0].number + 1 if loads else 1, kind, load_id)
+        if published and mode == "fail":
+            raise TableExistsError(f"The table at {self.location} already exists")
+        kind = mode if published else "replace"
+        if kind == "append":
+            rows = _fitted(rows, self._columns(published[-1]), notes)
+        load = _Load(1 + max((load.number for load in _loads_in(self.location)), default=0), kind, load_id)
         columns = StructType([StructField(f.name, f.dataType) for f in rows.schema if f.name not in notes])
 
         rows.write.parquet(self._folder(load))
-        try:
-            yield self.spark.read.schema(rows.schema).parquet(self._folder(load))
-        except Exception:
-            (self.location / load.name).remove()
-            raise
-        self._marker(load).write_text([columns.json()])
+        yield self.spark.read.schema(rows.schema).parquet(self._folder(load))
+        (self._markers / load.name).write_text([columns.json()])
         self._own_loads.append(load)
 
-    def expired_folders(self) -> list[str]:
-        """The folders of loads that a later replace has superseded, for a retention policy to remove."""
-        live = self._live_loads()
-        return [self._folder(load) for load in reversed(self._loads()) if live and load.number < live[-1].number]
-
     def discard_own_expired(self, keep: int = 2) -> None:
         """Remove what this object wrote before its last ``keep`` replaces, so that a stream doesn't fill the disk."""
         replaces = [load for load in self._own_loads if load.kind == "replace"][-keep:]
         while len(replaces) == keep and self._own_loads[0] != replaces[0]:
-            (self.location / self._own_loads.pop(0).name).remove()
-
-    def _fit(self, rows: DataFrame, notes: Sequence[str]) -> DataFrame:
-        target = StructType([*self.read().schema, *(StructField(name, rows.schema[name].dataType) for name in notes)])
-        if extra := set(rows.columns) - set(target.names):
-            raise ExtraColumnsError(extra)
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in target if field.name not in rows.columns}
-        return rows.withColumns(absent).to(target)
-
-    def _loads(self) -> list[_Load]:
-        """Every load, published or not, newest first."""
-        matches = filter(None, map(_LOAD_FOLDER.fullmatch, self.location.names()))
-        return sorted((_Load(int(match[1]), match[2], match[3]) for match in matches), reverse=True)
+            name = self._own_loads.pop(0).name
+            (self._markers / name).remove()
+            (self.location / name).remove()
 
     def _live_loads(self) -> list[_Load]:
-        live = []
-        for load in filter(self._is_published, self._loads()):
-            live.append(load)
-            if load.kind == "replace":
-                break
-        return live
+        published = _loads_in(self._markers)
+        start = max((place for place, load in enumerate(published) if load.kind == "replace"), default=0)
+        return published[start:]
 
     def _folder(self, load: _Load) -> str:
         return f"{self.location}/{load.name}"
 
-    def _marker(self, load: _Load) -> Location:
-        return self.location / f"{load.name}/{_MARKER}"
+    def _columns(self, load: _Load) -> StructType:
+        return StructType.fromJson(json.loads((self._markers / load.name).read_text()))
+
 
-    def _is_published(self, load: _Load) -> bool:
-        return self._marker(load).exists()
+def _fitted(rows: DataFrame, columns: StructType, notes: Sequence[str]) -> DataFrame:
+    target = StructType([*columns, *(StructField(name, rows.schema[name].dataType) for name in notes)])
+    if extra := set(rows.columns) - set(target.names):
+        raise ExtraColumnsError(extra)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in target if field.name not in rows.columns}
+    return rows.withColumns(absent).to(target)

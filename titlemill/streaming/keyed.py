@@ -65,6 +65,6 @@ class KeyedTable:
         return first_per_key(records, self._key, latest_first() if self._latest_wins else EXPORT_ORDER)
 
     def _compact_if_due(self) -> None:
-        if self.table.load_count() >= self._compact_after:
+        if len(self.table.folders()) >= self._compact_after:
             self.table.write(self.read())
             self.table.discard_own_expired()
