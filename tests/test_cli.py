@@ -63,6 +63,7 @@ def test_the_feed_commands(command, awkward_dir, tmp_path):
     assert [day.name for day in (tmp_path / "days").glob("export_day=*")] == ["export_day=2025-01-02"]
     command("stream", "mart", feed, tmp_path / "live")
     assert "Japan" in command("sql", "--table", tmp_path / "live" / "mart_by_country")
+    assert "Japan" in command("stream-result", "mart", tmp_path / "live")
 
 
 def test_named_queries_are_listed_and_run(command, spark, awkward_dir, tmp_path):

@@ -8,15 +8,28 @@ from datetime import datetime
 
 import pytest
 
-from tests import awkward
+from tests import awkward, brute_force
 from tests.support import assert_same_rows, frame, session_with, tuples
 from titlemill.errors import MissingInputError, SettingsError, UnreadableInputError
 from titlemill.schemas import cleaned_schema
 from titlemill.sources.csv_files import read_typed_csv, write_csv
+from titlemill.sources.deliveries import explode_records, parse_deliveries, readable
 from titlemill.sources.exports import SEQ, SINGLE_TASK_BYTES, open_export
 
 BOTH_READERS = pytest.mark.parametrize("limit", [SINGLE_TASK_BYTES, 0], ids=["whole", "by-lines"])
 
+CSV_SYNTAX = '""",,\n\r a\\'
+CONTROL_CHARACTERS = "\0\t\x1a\x85#\N{BYTE ORDER MARK}\N{LINE SEPARATOR}"
+RANDOM_HEADER = ("file", "a", "b", "c", "d")
+MANY_SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": 1000,
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+}
+
+
+def scramble(dice: random.Random, alphabet: str, longest: int) -> str:
+    return "".join(dice.choices(alphabet, k=dice.randint(0, longest)))
+
 
 def read(spark, path, limit=SINGLE_TASK_BYTES) -> list[tuple]:
     """The header, then the records in their order."""
@@ -55,6 +68,56 @@ def test_one_file_is_shared_between_tasks_even_where_quotes_span_them(spark, fil
     assert read(session, file(text.getvalue().encode()), limit=0) == records
 
 
+@pytest.fixture(scope="module")
+def random_files() -> list[bytes]:
+    dice = random.Random(11)
+    files = [f"{','.join(RANDOM_HEADER)}\n{n},{scramble(dice, CSV_SYNTAX, 12)}".encode() for n in range(1500)]
+    return files + [(content + b"\n").replace(b"\n", b"\r\n") for content in files]
+
+
+def padded_records(files: list[brute_force.Delivery]) -> list[tuple]:
+    return [(*record, *[None] * (len(found.header) - len(record))) for found in files for record in found.records]
+
+
+def test_random_deliveries_are_read_as_python_reads_them(spark, random_files):
+    files = [brute_force.read_delivery(number, content) for number, content in enumerate(random_files)]
+    rows = [{"file_id": number, "content": content} for number, content in enumerate(random_files)]
+    parsed = parse_deliveries(frame(spark, "export_files", rows))
+    assert_same_rows(parsed.select("file_id", "status"), [(found.file_id, found.status) for found in files])
+    assert_same_rows(explode_records(readable(parsed), RANDOM_HEADER, []).drop("record_no"), padded_records(files))
+
+
+def test_random_exports_are_read_as_python_reads_them(spark, random_files, file, tmp_path):
+    files = [brute_force.read_delivery(number, content + b"\n") for number, content in enumerate(random_files)]
+    for found in files:
+        if found.status == "ok":
+            file(random_files[found.file_id], f"{found.file_id}.csv")
+    records = [tuple(value or None for value in record) for record in padded_records(files)]
+    assert read(session_with(spark, MANY_SMALL_FILES), tmp_path) == [RANDOM_HEADER, *records]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_regular_file_is_read_without_a_shuffle(spark, file, capsys, line_end):
+    records = [("title", "type"), *[("a,\n\n" * 9 + '"b"\n', "Movie")] * 40]
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows(records)
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 300})
+    with open_export(session, str(file(text.getvalue().encode()))) as export:
+        assert_same_rows(export.drop(SEQ), records[1:])
+        export.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("alphabet", [CSV_SYNTAX, CSV_SYNTAX + CONTROL_CHARACTERS], ids=["syntax", "control"])
+def test_random_text_survives_the_cleaned_file(spark, tmp_path, alphabet):
+    dice = random.Random(13)
+    rows = [tuple(scramble(dice, alphabet, 5) or None for _ in range(3)) for _ in range(20_000)]
+    written = frame(spark, "title string, type string, description string", rows)
+    write_csv(written, tmp_path)
+    assert_same_rows(read_typed_csv(spark, tmp_path, written.schema), rows)
+    assert read(spark, tmp_path)[1:] == rows
+
+
 def test_part_files_are_read_in_the_order_of_their_numbers(spark, file, tmp_path):
     file(b"title\nten\n", "part 10.csv")
     file(gzip.compress(b"title\ntwo\n"), "part 2.csv.gz")

@@ -16,15 +16,15 @@ def stored(spark, rows: list[dict]):
     return frame(spark, "stored_titles", filled)
 
 
-def test_no_row_is_judged_by_a_model_that_saw_its_title(spark):
+def test_no_row_is_scored_by_a_model_that_saw_its_title(spark):
     others = [{"type": "Movie", "listed_in": "Drama"}, {"type": "TV Show", "listed_in": "Talk"}] * 30
 
-    def judged(own_type: str):
+    def scored(own_type: str):
         copies = [{"title": "Kite", "type": own_type, "listed_in": "Drama", "description": "giveaway"}] * 100
         return proposals.propose_type(stored(spark, copies + others)).filter("row_id < 100").drop("known_type")
 
-    as_series = tuples(judged("TV Show"))
-    assert_same_rows(judged("Movie"), as_series)
+    as_series = tuples(scored("TV Show"))
+    assert_same_rows(scored("Movie"), as_series)
     assert {guess for _, guess, _ in as_series} == {"Movie"}
 
 
@@ -37,10 +37,10 @@ def test_without_labels_both_types_are_equally_likely(spark):
     assert_same_rows(proposals.propose_type(stored(spark, [{"type": "Clip"}])), [(0, None, "Movie", 0.5)])
 
 
-def test_a_model_at_its_capacity_still_judges_every_row(spark):
+def test_a_model_at_its_capacity_still_scores_every_row(spark):
     titles = stored(spark, [{"country": "Peru", "listed_in": "Drama"}] * 30 + [{"country": "Chad"}] * 28)
     features = F.array_compact(F.array("listed_in"))
-    guesses = bayes.cross_predict(titles, F.col("country"), features, bayes.most_likely(), capacity=bayes.FOLDS)
+    guesses = bayes.cross_predict(titles, F.col("country"), features, bayes.most_likely, capacity=bayes.FOLDS)
     assert guesses.filter("guess IN ('Peru', 'Chad')").count() == 58
 
 

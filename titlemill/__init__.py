@@ -1 +1,8 @@
 """Clean, store, test and report on a catalogue of films and series with Apache Spark."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few Python functions that run inside tasks travel with them, so executors needn't have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

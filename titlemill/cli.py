@@ -136,9 +136,15 @@ def _folders(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Keep a table or report current from a folder that Parquet files keep arriving in."""
-    spark, job = create_session(), STREAMS[options.job]
-    stream = watch_folder(spark, options.source, job.dataset, options.files_per_batch)
-    job(spark, options.folder).start(stream, options.every).awaitTermination()
+    job = STREAMS[options.job](create_session(), options.folder)
+    stream = watch_folder(job.spark, options.source, job.dataset, options.files_per_batch)
+    job.start(stream, options.every).awaitTermination()
+    _deliver(job.result(), options)
+
+
+def _stream_result(options: argparse.Namespace) -> None:
+    """Give a stream's result as of its last batch, also while it is running."""
+    _deliver(STREAMS[options.job](create_session(), options.folder).result(), options)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -231,13 +237,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch as often as '1 minute' (default: catch up and end)")
     stream.add_argument("--files-per-batch", type=int, default=1000)
 
+    stream_result = command("stream-result", _stream_result)
+    stream_result.add_argument("job", choices=STREAMS)
+    stream_result.add_argument("folder", help="the folder that the stream was started with")
+
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the command 'queries'")
     query.add_argument("data", help="the folder of the datasets")
 
     command("queries", _queries)
 
-    for answering in (sql, query):
+    for answering in (sql, stream, stream_result, query):
         answering.add_argument("--output", help="write the whole result as Parquet to this new folder")
         answering.add_argument("--rows", type=int, default=20, help="rows to show otherwise (default: %(default)s)")
     return parser

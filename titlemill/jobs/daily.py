@@ -70,7 +70,8 @@ class DailyRun:
             return record
         if earlier and self.record(earlier[-1]) is None:
             raise StepOrderError(f"Step {step} of run {self.run_id} has to wait for step {earlier[-1]}")
-        record = getattr(self, f"_{step}")()
+        work = dict(zip(STEPS, (self._load, self._clean, self._store, self._report, self._summary)))
+        record = work[step]()
         (self._records / f"{step}.json").write_text([json.dumps(record, indent=2)])
         log.info("Step %s of run %s: %s", step, self.run_id, record)
         return record

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from titlemill.operators import cleaning, file_checks, validation
 from titlemill.session import side_by_side
 from titlemill.sources.deliveries import delivered_records, parse_deliveries
-from titlemill.sources.scratch import cached
 from titlemill.sources.table import Table
 
 
@@ -17,20 +16,20 @@ def load_deliveries(files: DataFrame, store: Table, load_log: Table, load_id: st
     row per file: ``file_id``, ``file_name``, ``status``, ``reason`` and ``stored_rows``; these rows are
     returned. Under one ``load_id`` both tables are written once, however often the job is started.
     """
-    with cached(file_checks.with_verdict(parse_deliveries(files))) as parsed:
-        records = delivered_records(parsed.filter(F.col("verdict") == file_checks.LOADED))
-        cleaned = cleaning.clean(records, order=["record_no"], within=["file_id"])
-        stored = store.write(cleaned, "append", load_id=load_id)
-        outcomes = (
-            parsed.select("file_id", "file_name", F.col("verdict").alias("status"), "reason")
-            .join(stored.groupBy("file_id").agg(F.count("*").alias("stored_rows")), "file_id", "left")
-            .fillna({"stored_rows": 0})
-        )
-        logged, _ = side_by_side(
-            files.sparkSession,
-            lambda: load_log.write(outcomes, "append", load_id=load_id),
-            lambda: validation.log_failures(stored),
-        )
+    parsed = file_checks.with_verdict(parse_deliveries(files))
+    records = delivered_records(parsed.filter(F.col("verdict") == file_checks.LOADED))
+    stored = store.write(cleaning.clean(records, order=["record_no"], within=["file_id"]), "append", load_id=load_id)
+    # Cutting the files up a second time is cheaper than keeping all their records.
+    outcomes = (
+        parsed.select("file_id", "file_name", F.col("verdict").alias("status"), "reason")
+        .join(stored.groupBy("file_id").agg(F.count("*").alias("stored_rows")), "file_id", "left")
+        .fillna({"stored_rows": 0})
+    )
+    logged, _ = side_by_side(
+        files.sparkSession,
+        lambda: load_log.write(outcomes, "append", load_id=load_id),
+        lambda: validation.log_failures(stored),
+    )
     return logged
 
 
@@ -41,8 +40,9 @@ def load_new_deliveries(files: DataFrame, store: Table, load_log: Table) -> Data
     """
     lists = Table(load_log.spark, load_log.location / "_file_lists")
     load_id = f"delivery-{len(load_log.folders()) + 1}"
-    unseen = files.select("file_id")
+    unseen = files.select("file_id", "received_at")
     if load_log.exists():
         unseen = unseen.join(load_log.read(), "file_id", "left_anti")
     chosen = lists.write(unseen, load_id=load_id)
-    return load_deliveries(files.join(chosen, "file_id", "left_semi"), store, load_log, load_id)
+    recent = files.filter(F.col("received_at") >= chosen.agg(F.min("received_at")).scalar())
+    return load_deliveries(recent.join(chosen, "file_id", "left_semi"), store, load_log, load_id)

@@ -1,11 +1,11 @@
 """Cross-fitted naive Bayes.
 
-Titles are dealt into folds, and a row is judged by the counts of the other folds, so no row's own title ever
+Titles are dealt into folds, and a row is scored by the counts of the other folds, so no row's own title ever
 takes part in its model. MLlib would train once per fold; here one aggregation counts for all folds, and one
-pass without a shuffle judges all rows.
+pass without a shuffle scores all rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from titlemill.operators.ranking import best_supported
 from titlemill.operators.skew import lookup_join
 from titlemill.sources.scratch import materialize
 
 FOLDS = 4
 
 # The model's capacity. Every row is counted, and the weights with most support are selected from the counts.
-# This bounds what is sent to the executors, whatever the number of words and labels.
+# That bounds what is sent to the executors, whatever the number of words and labels.
 MODEL_WEIGHTS = 1_000_000
 
 # A feature's counts are smoothed as if this many more rows had followed the prior.
@@ -38,15 +39,17 @@ _CELLS_AT_ONCE = 250_000
 # Picks a column for each row of a table of probabilities whose columns are the labels in ascending order.
 Decision = Callable[[np.ndarray], np.ndarray]
 
+_Model = dict[str, np.ndarray]
 
-def most_likely() -> Decision:
+
+def most_likely(probabilities: np.ndarray) -> np.ndarray:
     """The guess with the fewest errors."""
-    return lambda probabilities: probabilities.argmax(axis=1)
+    return probabilities.argmax(axis=1)
 
 
-def median() -> Decision:
+def median(probabilities: np.ndarray) -> np.ndarray:
     """The guess with the least absolute error."""
-    return lambda probabilities: (probabilities.cumsum(axis=1) >= 0.5).argmax(axis=1)
+    return (probabilities.cumsum(axis=1) >= 0.5).argmax(axis=1)
 
 
 def cross_predict(
@@ -60,17 +63,26 @@ def cross_predict(
     :param features: an array of distinct texts.
     """
     hashed = F.array_prepend(F.transform(features, lambda feature: F.xxhash64(feature)), F.lit(_ANY).cast("bigint"))
-    fold = _fold(titles.filter(label.isNotNull()))
-    examples = titles.select("row_id", label.alias("label"), fold.alias("fold"), hashed.alias("features"))
-    return _judge(examples, _train(examples.filter(F.isnotnull("label")), capacity), decide)
+    labelled = titles.withColumn("label", label)
+    fold, sizes = _deal_folds(labelled.filter(F.isnotnull("label")))
+    examples = labelled.select("row_id", "label", fold.alias("fold"), hashed.alias("features"))
+    return _predict(examples, _train(examples.filter(F.isnotnull("label")), sizes, capacity), decide)
+
+
+def _deal_folds(labelled: DataFrame) -> tuple[Column, list[int]]:
+    """A title's fold, and the labelled rows in each fold.
 
+    If hashing puts all labelled titles into one fold, the first of them is set against the rest.
+    """
+
+    def with_sizes(fold: Column) -> tuple[Column, list[int]]:
+        return fold, list(labelled.agg(*[F.count_if(fold == number) for number in range(FOLDS)]).first())
 
-def _fold(labelled: DataFrame) -> Column:
-    """A title's fold. If hashing puts all labelled titles into one, the first of them is set against the rest."""
-    hashed = F.xxhash64("title")
-    fold = F.pmod(hashed, F.lit(FOLDS)).cast("int")
-    lowest, highest, first = labelled.agg(F.min(fold), F.max(fold), F.min(hashed)).first()
-    return fold if lowest != highest else hashed.eqNullSafe(first).cast("int")
+    fold, sizes = with_sizes(F.pmod(F.xxhash64("title"), F.lit(FOLDS)).cast("int"))
+    if sum(sizes) > max(sizes):
+        return fold, sizes
+    (first_title,) = labelled.agg(F.min("title")).first()
+    return with_sizes(F.col("title").eqNullSafe(first_title).cast("int"))
 
 
 def _out_of_fold_counts(examples: DataFrame, *keys: str) -> DataFrame:
@@ -80,78 +92,78 @@ def _out_of_fold_counts(examples: DataFrame, *keys: str) -> DataFrame:
     return counts.select(*keys, F.posexplode("others").alias("fold", "n")).filter(F.col("n") > 0)
 
 
-def _train(examples: DataFrame, capacity: int) -> pa.Table:
+def _train(examples: DataFrame, sizes: list[int], capacity: int) -> pd.DataFrame:
     """Per ``fold``, telling ``feature`` and ``label`` seen with it: the label's ``prior`` and the feature's ``weight``.
 
     Under Dirichlet smoothing all labels that a feature was never seen with get one and the same factor. It
     cancels out, so they need no rows.
     """
     n, prior, seen = F.col("n"), F.col("prior"), F.col("seen")
-    counts = materialize(
-        _out_of_fold_counts(examples.withColumn("feature", F.explode_outer("features")), "feature", "label"), "counts"
-    )
-    is_prior = F.col("feature") == _ANY
-    folds = counts.filter(is_prior).groupBy("fold").agg(
-        F.sum(n).alias("rows"), F.max_by("label", F.struct(n, "label")).alias("commonest")
-    )
-    priors = counts.filter(is_prior).join(F.broadcast(folds), "fold").withColumn("prior", n / F.col("rows"))
-    priors = materialize(priors.select("fold", "label", "prior", "commonest"), "priors")
+    taught_by = F.get(F.lit([sum(sizes) - size for size in sizes]), "fold")
+    priors = materialize(_out_of_fold_counts(examples, "label").withColumn("prior", n / taught_by), "priors")
+    counts = _out_of_fold_counts(examples.withColumn("feature", F.explode_outer("features")), "feature", "label")
 
     per_feature = Window.partitionBy("feature", "fold")
-    gain = F.col("fit") - seen * F.log(seen - 1 + _SMOOTHING)
-    telling = gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)
     sums = {"seen": F.sum(n), "fit": F.sum(n * F.log((n - 1) / prior + _SMOOTHING))}
-    return (
-        lookup_join(counts, priors, ["fold", "label"], spread_by="feature")
+    gain = F.col("fit") - seen * F.log(seen - 1 + _SMOOTHING)
+    weights = (
+        lookup_join(counts, priors.drop("n"), ["fold", "label"], spread_by="feature")
         .withColumns({name: total.over(per_feature) for name, total in sums.items()})
-        .filter(telling | is_prior)
-        # Each fold's commonest label comes first, so that no fold is left without an answer.
-        .orderBy(F.desc(is_prior & (F.col("label") == F.col("commonest"))), n.desc(), "feature", "label", "fold")
-        .limit(capacity)
-        .select("fold", "feature", "label", "prior", F.log1p(n / (_SMOOTHING * prior)).alias("weight"))
-        .toArrow()
+        .filter((gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)) | (F.col("feature") == _ANY))
+        .withColumn("weight", F.log1p(n / (_SMOOTHING * prior)))
     )
+    # Each fold's commonest label is kept whatever its support, so that no fold is left without an answer.
+    leads = (F.col("feature") == _ANY) & (F.row_number().over(per_feature.orderBy(n.desc(), "label")) == 1)
+    support = F.when(leads, 2 * sum(sizes)).otherwise(n)
+    model = weights.select("fold", "feature", "label", "prior", "weight", support.alias("support"))
+    return best_supported(model, F.col("support"), capacity).toArrow().to_pandas()
 
 
-def _judge(examples: DataFrame, model: pa.Table, decide: Decision) -> DataFrame:
-    shared = examples.sparkSession.sparkContext.broadcast(
-        {fold: _as_arrays(weights) for fold, weights in model.to_pandas().groupby("fold")}
-    )
+def _predict(examples: DataFrame, model: pd.DataFrame, decide: Decision) -> DataFrame:
+    by_fold = {fold: _as_arrays(weights) for fold, weights in model.groupby("fold")}
+    models = examples.sparkSession.sparkContext.broadcast(by_fold)
 
-    def posterior(features: pa.ListArray, arrays: dict[str, np.ndarray]) -> np.ndarray:
-        mentioned = features.flatten().to_numpy()
-        first, end = (np.searchsorted(arrays["feature"], mentioned, side) for side in ("left", "right"))
-        found = end - first
-        weight = np.repeat(end - found.cumsum(), found) + np.arange(found.sum())
-        row = np.repeat(features.value_parent_indices().to_numpy(), found)
-        width = len(arrays["labels"])
-        sums = np.bincount(row * width + arrays["label_no"][weight], arrays["weight"][weight], len(features) * width)
-        evidence = sums.reshape(-1, width)
-        mass = arrays["priors"] * np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        return mass / mass.sum(axis=1, keepdims=True)
-
-    def with_guess(rows: pa.RecordBatch, guess, probability) -> pa.RecordBatch:
-        found = {"guess": pa.array(guess, rows["label"].type), "probability": pa.array(probability, pa.float64())}
-        return pa.record_batch({"row_id": rows["row_id"], "label": rows["label"], **found})
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             folds = batch["fold"].to_numpy()
             for fold in np.unique(folds):
-                rows, arrays = batch.filter(pa.array(folds == fold)), shared.value.get(fold)
-                if arrays is None:
-                    yield with_guess(rows, [None] * len(rows), [None] * len(rows))
-                    continue
-                for group in pa.table(rows).to_batches(1 + _CELLS_AT_ONCE // len(arrays["labels"])):
-                    probabilities = posterior(group["features"], arrays)
-                    choice = decide(probabilities)
-                    yield with_guess(group, arrays["labels"][choice], probabilities[np.arange(len(group)), choice])
+                rows = batch.filter(pa.array(folds == fold))
+                guess, probability = _guesses(rows["features"], models.value.get(fold), decide)
+                found = {"guess": pa.array(guess, rows["label"].type), "probability": pa.array(probability, "double")}
+                yield pa.record_batch({"row_id": rows["row_id"], "label": rows["label"], **found})
 
     kind = examples.schema["label"].dataType.simpleString()
-    return examples.mapInArrow(judge, f"row_id bigint, label {kind}, guess {kind}, probability double")
-
-
-def _as_arrays(weights: pd.DataFrame) -> dict[str, np.ndarray]:
+    return examples.mapInArrow(predict, f"row_id bigint, label {kind}, guess {kind}, probability double")
+
+
+def _guesses(features: pa.ListArray, model: _Model | None, decide: Decision) -> tuple[Sequence, Sequence]:
+    """Each row's guess and its probability."""
+    if model is None:
+        return [None] * len(features), [None] * len(features)
+    step = 1 + _CELLS_AT_ONCE // len(model["labels"])
+    choices, chances = [], []
+    for start in range(0, len(features), step):
+        probabilities = _posteriors(features[start : start + step], model)
+        choices.append(decide(probabilities))
+        chances.append(probabilities[np.arange(len(probabilities)), choices[-1]])
+    return model["labels"][np.concatenate(choices)], np.concatenate(chances)
+
+
+def _posteriors(features: pa.ListArray, model: _Model) -> np.ndarray:
+    """At [row, label]: the label's probability given the row's features."""
+    mentioned = features.flatten().to_numpy()
+    first, end = (np.searchsorted(model["feature"], mentioned, side) for side in ("left", "right"))
+    # Every mention is followed to all the model's entries for its feature, from ``first`` to ``end``.
+    found = end - first
+    entry = np.repeat(end - found.cumsum(), found) + np.arange(found.sum())
+    row = np.repeat(features.value_parent_indices().to_numpy(), found)
+    evidence = np.zeros((len(features), len(model["labels"])))
+    np.add.at(evidence.ravel(), row * len(model["labels"]) + model["label_no"][entry], model["weight"][entry])
+    mass = model["priors"] * np.exp(evidence - evidence.max(axis=1, keepdims=True))
+    return mass / mass.sum(axis=1, keepdims=True)
+
+
+def _as_arrays(weights: pd.DataFrame) -> _Model:
     """One fold's model: its ascending ``labels`` with their ``priors``, and its weights sorted by ``feature``."""
     weights = weights.sort_values("feature")
     label_no, labels = pd.factorize(weights["label"], sort=True)

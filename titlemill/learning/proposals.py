@@ -24,7 +24,7 @@ def propose_type(titles: DataFrame) -> DataFrame:
     known = F.when(F.trim("type").isin(*TITLE_TYPES), F.trim("type"))
     probability = F.col("probability")
     movie = F.coalesce(F.when(F.col("guess") == MOVIE, probability).otherwise(1 - probability), F.lit(0.5))
-    return bayes.cross_predict(titles, known, _features(), bayes.most_likely()).select(
+    return bayes.cross_predict(titles, known, _features(), bayes.most_likely).select(
         "row_id",
         F.col("label").alias("known_type"),
         F.when(movie >= 0.5, MOVIE).otherwise(TV_SHOW).alias("predicted_type"),
@@ -35,7 +35,7 @@ def propose_type(titles: DataFrame) -> DataFrame:
 def propose_country(titles: DataFrame) -> DataFrame:
     """Per ``row_id``: the first ``known_country``, and a ``predicted_country`` from director, genres and text."""
     known = F.get(named_countries("country"), 0)
-    predictions = bayes.cross_predict(titles, known, _features(director=F.col("director")), bayes.most_likely())
+    predictions = bayes.cross_predict(titles, known, _features(director=F.col("director")), bayes.most_likely)
     return predictions.toDF("row_id", "known_country", "predicted_country", "confidence")
 
 
@@ -43,5 +43,5 @@ def propose_release_year(titles: DataFrame) -> DataFrame:
     """Per ``row_id``: a plausible ``known_year``, and a ``predicted_year`` from type, date added, genres and text."""
     known = F.when(F.col("release_year").between(MIN_YEAR, MAX_YEAR), F.col("release_year"))
     features = _features(type=F.col("type"), added=F.year("date_added"))
-    predictions = bayes.cross_predict(titles, known, features, bayes.median())
+    predictions = bayes.cross_predict(titles, known, features, bayes.median)
     return predictions.drop("probability").toDF("row_id", "known_year", "predicted_year")

@@ -25,7 +25,7 @@ def _shared_titles(lists: DataFrame) -> DataFrame:
 
 
 def country_pairs(titles: DataFrame) -> DataFrame:
-    """Every two countries that share a title: their ``shared_titles``, and the ``overlap`` (Jaccard) of their titles."""
+    """Every two countries that share a title: their ``shared_titles``, and their titles' ``overlap`` (Jaccard)."""
     lists = _country_lists(titles)
     totals = lists.select(F.explode_outer("countries").alias("country"), "count").groupBy("country").sum("count")
     either = F.col("titles_a") + F.col("titles_b") - F.col("shared_titles")

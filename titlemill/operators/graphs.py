@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         edges = materialize(_contract(edges, leaders), "edges")
         merges.append(leaders)
 
-    labels = materialize(_label_in_one_task(edges), "components")
+    kind = edges.schema["a"].dataType.simpleString()
+    labels = materialize(edges.groupBy().applyInPandas(_union_find, f"node {kind}, component {kind}"), "components")
     for leaders in reversed(merges):
         joined = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "node", "left")
         labels = materialize(joined.select("node", F.coalesce("component", "leader").alias("component")), "components")
@@ -61,22 +62,19 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).filter("a != b").distinct()
 
 
-def _label_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(pairs: pd.DataFrame) -> pd.DataFrame:
-        parents = {}
+def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
+    parents = {}
 
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = node = parents[parents[node]]
-            return node
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
 
-        for a, b in zip(pairs["a"], pairs["b"]):
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-        return pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.groupBy().applyInPandas(label, f"node {node_type}, component {node_type}")
+    for a, b in zip(edges["a"], edges["b"]):
+        low, high = sorted((root(a), root(b)))
+        parents[high] = low
+    return pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, task_edges: int = TASK_EDGES) -> DataFrame:

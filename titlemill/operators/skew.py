@@ -6,11 +6,9 @@ The helpers here plan from a sample of bounded size, which decides where rows ar
 """
 
 import json
-import math
 from collections import Counter
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -53,12 +51,12 @@ def salted_join(
     :param how: ``inner`` or ``left``.
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sampled = Counter(row[0] for row in _sample(rows.select(key_hash)).collect())
-    salts = {key: math.ceil(n / _SAMPLES_PER_PIECE) for key, n in sampled.items() if n > _SAMPLES_PER_PIECE}
-    if not salts:
+    sampled = _sample(rows.select(key_hash)).groupBy("_key_hash")
+    salts = sampled.agg(F.ceil(F.count("*") / _SAMPLES_PER_PIECE).alias("_salts")).filter("_salts > 1").toArrow()
+    if not salts.num_rows:
         return null_safe_join(rows, lookup, keys, how)
 
-    hot = rows.sparkSession.createDataFrame(pa.table({"_key_hash": list(salts), "_salts": list(salts.values())}))
+    hot = rows.sparkSession.createDataFrame(salts)
     salt_count = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from titlemill.operators import audits, cleaning, feed, validation
 from titlemill.plans.workspace import scratch_table
 from titlemill.sources.datasets import read_dataset
+from titlemill.sources.scratch import materialize
 
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +14,7 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export with missing values, dates, years, countries and duplicates cleaned; failed checks are logged."""
-    cleaned = cleaning.clean(_export(spark, data_dir))
+    cleaned = materialize(cleaning.clean(_export(spark, data_dir)), "cleaned")
     validation.log_failures(cleaned)
     return cleaned
 

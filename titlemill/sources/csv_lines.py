@@ -6,11 +6,23 @@ record are then put back together.
 """
 
 from collections.abc import Sequence
+from enum import IntFlag, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from titlemill.functions.csv_text import continuing_quotes, ends_inside_quotes
+from titlemill.functions.csv_text import continuing_quotes, ends_inside_quotes, is_standard_line
+
+
+class Trait(IntFlag):
+    """What a file can have that decides how it must be read."""
+
+    INVALID_UTF8 = auto()
+    # Quotes that don't enclose whole fields, or NUL characters.
+    IRREGULAR = auto()
+    LF_AFTER_RECORD = auto()
+    CRLF_AFTER_RECORD = auto()
+    CRLF_IN_VALUE = auto()
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -32,6 +44,52 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def inspect_files(lines: DataFrame, header: str) -> DataFrame:
+    """One row per ``file`` that isn't blank: its ``file_size``, its ``traits``, and whether it ``has_header``.
+
+    Only a few flags per line are shuffled. Until the first irregular line, the quotes before a line tell
+    whether it starts inside a value.
+    """
+    line = F.col("line")
+    flips = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+    def traits(text: Column, ends_inside: Column) -> Column:
+        line_end = F.when(
+            line.endswith("\r"), F.when(ends_inside, Trait.CRLF_IN_VALUE.value).otherwise(Trait.CRLF_AFTER_RECORD.value)
+        ).when(~ends_inside, Trait.LF_AFTER_RECORD.value)
+        return (
+            F.when(~F.is_valid_utf8(line), Trait.INVALID_UTF8.value)
+            .when(~is_standard_line(text), Trait.IRREGULAR.value)
+            .otherwise(line_end.otherwise(0))
+        )
+
+    flags = {
+        "has_header": F.when(~F.col("blank"), line.isin(header, f"{header}\r")),
+        "flips": flips,
+        "if_outside": traits(line, flips),
+        "if_inside": traits(continuing_quotes(line), ~flips),
+    }
+    splits = _sum_up(lines.withColumns(flags), ["file", "file_size", "split"], "line_id")
+    files = _sum_up(splits, ["file", "file_size"], "split").filter(F.isnotnull("has_header"))
+    left_open = F.col("flips").cast("int") * Trait.IRREGULAR.value
+    return files.select("file", "file_size", F.col("if_outside").bitwiseOR(left_open).alias("traits"), "has_header")
+
+
+def _sum_up(pieces: DataFrame, whole: Sequence[str], order: str) -> DataFrame:
+    """Restate the flags of :func:`inspect_files` for all pieces of each ``whole`` taken together."""
+    before = Window.partitionBy(*whole).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        pieces.withColumn("flipped", F.count_if("flips").over(before) % 2 == 1)
+        .groupBy(*whole)
+        .agg(
+            F.expr(f"min_by(has_header, {order}) FILTER (WHERE has_header IS NOT NULL) AS has_header"),
+            F.expr("count_if(flips) % 2 = 1 AS flips"),
+            F.expr("bit_or(if(flipped, if_inside, if_outside)) AS if_outside"),
+            F.expr("bit_or(if(flipped, if_outside, if_inside)) AS if_inside"),
+        )
+    )
+
+
 def join_lines(lines: DataFrame, on_unclosed_quote: Column) -> DataFrame:
     """Put the rows of :func:`read_lines` together as ``file``, ``record_no`` (0 is the header) and ``record``.
 

@@ -22,7 +22,7 @@ def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(str(path)).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("modificationTime").alias("received_at"),
         "content",
     )
 

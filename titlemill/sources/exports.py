@@ -7,6 +7,7 @@ moderate size then go to Spark's reader; very large or irregular ones are put to
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -19,10 +20,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.errors import MissingInputError, UnreadableInputError
-from titlemill.functions.csv_text import continuing_quotes, is_standard_line, split_fields, unquote
+from titlemill.functions.csv_text import split_fields, unquote
 from titlemill.schemas import CATALOGUE_COLUMNS, text_schema
 from titlemill.sources.csv_files import CSV_DIALECT, row_counter
-from titlemill.sources.csv_lines import join_lines, read_lines
+from titlemill.sources.csv_lines import Trait, inspect_files, join_lines, read_lines
 
 SEQ = "seq"
 
@@ -38,23 +39,25 @@ _COMPLAINT = "Can't read the CSV"
 def open_export(spark: SparkSession, path: str, single_task_bytes: int = SINGLE_TASK_BYTES) -> Iterator[DataFrame]:
     """The export as text columns named by its header, and ``seq``, which ascends in the order of the records.
 
-    Short records are padded with null, and empty fields are null. Run actions inside the ``with`` block:
-    a record with too many fields is found when it is read.
+    Records end in LF or CRLF. Short records are padded with null, and empty fields are null. Run actions inside
+    the ``with`` block: a record with too many fields is found when it is read.
 
     :raises MissingInputError: if nothing is at the path.
     :raises UnreadableInputError: for an empty file, invalid UTF-8, part files with different headers, an
         unclosed quote, or a record with more fields than the header.
     """
     lines = _existing_lines(spark, path)
-    names = _column_names(_header(lines, path))
-    files = _checked_files(lines)
+    header = _header_line(lines, path)
+    names = _column_names(next(csv.reader([header])))
+    files = _checked_files(lines, header)
 
-    standard = [file for file in files if file.standard and file.file_size <= single_task_bytes]
-    others = [file for file in files if not file.standard or file.file_size > single_task_bytes]
+    by_line_end = defaultdict(list)
+    for file in files:
+        line_end = _line_end(Trait(file.traits)) if file.file_size <= single_task_bytes else None
+        by_line_end[line_end].append(_literal_path(file.file))
     parts = [
-        read(spark, [_literal_path(file.file) for file in group], names)
-        for read, group in ((_read_whole_files, standard), (_read_by_lines, others))
-        if group
+        _read_whole_files(spark, paths, names, line_end) if line_end else _read_by_lines(spark, paths, names)
+        for line_end, paths in by_line_end.items()
     ]
     numbers = spark.createDataFrame(pa.table({"file": [file.file for file in files], "file_no": range(len(files))}))
     export = (
@@ -80,12 +83,12 @@ def _existing_lines(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def _header(lines: DataFrame, path: str) -> list[str]:
+def _header_line(lines: DataFrame, path: str) -> str:
     text = F.make_valid_utf8("line").alias("text")
     first = lines.filter((F.col("split") == 0) & ~F.col("blank")).select(text, "opens").first()
     if first is None or first.opens or "\r" in first.text[:-1]:
         raise UnreadableInputError(f"{_COMPLAINT} {path}: it has no header line")
-    return next(csv.reader([first.text]))
+    return first.text.removesuffix("\r")
 
 
 def _column_names(header: Sequence[str]) -> list[str]:
@@ -104,37 +107,25 @@ def _column_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def _checked_files(lines: DataFrame) -> list[Row]:
+def _checked_files(lines: DataFrame, header: str) -> list[Row]:
     """One row per file that isn't blank, in the order of the part numbers; as many as Spark has just listed."""
-    line, line_id, opens = F.col("line"), F.col("line_id"), F.col("opens")
-    ends_in_crlf = line.endswith("\r") & ~opens
-    splits = lines.groupBy("file", "file_size", "split").agg(
-        F.bool_and(F.is_valid_utf8(line)).alias("utf8"),
-        F.bool_and(~ends_in_crlf & (is_standard_line(line) | is_standard_line(continuing_quotes(line)))).alias("tidy"),
-        F.min_by(F.xxhash64(F.rtrim(line, F.lit("\r"))), F.when(~F.col("blank"), line_id)).alias("first_line"),
-        # A line that ends outside quotes whichever way it starts proves that all quotes before it are closed.
-        F.max_by(~opens, F.when(opens | ~F.col("stays"), line_id)).alias("closed"),
-    )
-    closed = F.coalesce(F.max_by("closed", F.when(F.isnotnull("closed"), F.col("split"))), F.lit(True))
-    files = (
-        splits.groupBy("file", "file_size")
-        .agg(
-            F.bool_and("utf8").alias("utf8"),
-            (F.bool_and("tidy") & closed).alias("standard"),
-            F.min_by("first_line", F.when(F.isnotnull("first_line"), F.col("split"))).alias("header"),
-        )
-        .filter(F.isnotnull("header"))
-        .collect()
-    )
+    files = inspect_files(lines, header).collect()
     files.sort(key=lambda file: re.sub(r"\d+", lambda digits: digits[0].zfill(20), unescape_uri(file.file)))
     for file in files:
-        if not file.utf8:
+        if file.traits & Trait.INVALID_UTF8:
             raise UnreadableInputError(f"{_COMPLAINT} {file.file}: it isn't valid UTF-8")
-        if file.header != files[0].header:
-            raise UnreadableInputError(f"{_COMPLAINT} {file.file}: its header differs from that of {files[0].file}")
+        if not file.has_header:
+            raise UnreadableInputError(f"{_COMPLAINT} {file.file}: its header differs from another part's, {header}")
     return files
 
 
+def _line_end(traits: Trait) -> str | None:
+    """The line end with which Spark's reader reads such a file exactly, if there is one."""
+    if not traits & (Trait.IRREGULAR | Trait.CRLF_AFTER_RECORD):
+        return "\n"
+    return "\r\n" if traits == Trait.CRLF_AFTER_RECORD else None
+
+
 def _literal_path(uri: str) -> str:
     """The path of a listed file, with everything escaped that Spark would take for a wildcard."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unescape_uri(uri))
@@ -154,10 +145,10 @@ def _fits_header(fields: Column, width: int, first_field: Column) -> Column:
     return F.when(F.array_size(fields) > width, refusal).otherwise(row_counter() >= 0)
 
 
-def _read_whole_files(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
+def _read_whole_files(spark: SparkSession, paths: list[str], names: list[str], line_end: str) -> DataFrame:
     # Spark keeps the text of a record that is shorter or longer than the schema, here under the one free name.
     reader = spark.read.schema(text_schema([*names, SEQ])).option("columnNameOfCorruptRecord", SEQ)
-    records = reader.options(**CSV_DIALECT, multiLine=True, columnPruning=False).csv(paths)
+    records = reader.options(**CSV_DIALECT, multiLine=True, columnPruning=False).csv(paths, lineSep=line_end)
     fields = _field_names(len(names))
     return (
         records.select(records.metadataColumn("_metadata")["file_path"], row_counter(), "*")

@@ -1,10 +1,9 @@
-"""Scratch space that every executor can reach, and two ways to compute a DataFrame only once."""
+"""Scratch space that every executor can reach, for DataFrames that are to be computed only once."""
 
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import suppress
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -39,16 +38,6 @@ def fits_in(rows: DataFrame, limit: int) -> bool:
     return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the length of a ``with`` block; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

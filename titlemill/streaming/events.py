@@ -1,12 +1,11 @@
 """Streams in which every event counts once, however often and however late it arrives.
 
-Spark's state store remembers the ids. There is no watermark, as it would drop what comes too late; the state
-is one long per event, on disk.
+Spark's state store remembers the events. There is no watermark, as it would drop what comes too late; the
+state is a few narrow columns per event, on disk.
 """
 
-from collections.abc import Iterator
+from abc import abstractmethod
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,80 +15,99 @@ from titlemill.operators import feed, validation
 from titlemill.streaming.job import StreamJob
 
 
-def first_arrivals(stream: DataFrame, *identity: str) -> DataFrame:
-    """Each event of the stream once; rows with one ``identity`` are copies of each other.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of the stream once, in the batch in which it first arrives. Needs output mode 'update'.
 
-    Spark sends all copies of an event to one task without combining them first, so they are thinned out
-    beforehand, one Arrow batch at a time.
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation combines them first.
+    In a stream the current timestamp names the batch, and is the same when a batch is repeated.
     """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .filter("_is_new")
+        .drop("_is_new")
+    )
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.cast(batch.schema).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(identity))
+class _EventJob(StreamJob):
+    """A table that takes in the new events of every batch."""
 
-
-class _RunningTotals(StreamJob):
-    """A streaming aggregate with a few rows per day, written whole after every batch."""
-
-    output_mode = "complete"
+    output_mode = "update"
+    table_name = "totals"
 
     def __init__(self, spark: SparkSession, folder: object):
         super().__init__(spark, folder)
-        self.totals = self._table("totals")
+        self.table = self._table(self.table_name)
+
+    @abstractmethod
+    def events(self, stream: DataFrame) -> DataFrame:
+        """Each event's id and whatever else the table needs of it."""
+
+    @abstractmethod
+    def store(self, events: DataFrame, load_id: str) -> None:
+        """Write events that have never been stored."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(self.events(stream))
 
     def take(self, batch: DataFrame, load_id: str) -> None:
-        self.totals.write(batch)
-        self.totals.discard_own_expired()
+        if self.table.holds(load_id):
+            # The state only moves on if the batch is read.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.store(batch, load_id)
+            self.table.discard_own_expired()
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.table.read()
 
+    def _with_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(self.table.read()) if self.table.exists() else rows
 
-class DailyCounts(_RunningTotals):
+
+class DailyCounts(_EventJob):
     """Per export day: the feed's records, those without a title, those over a day late, and the last arrival."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        untitled = null_if_marker("title").isNull()
-        records = first_arrivals(stream.select("seq", "exported_at", "received_at", untitled.alias("untitled")), "seq")
-        return feed.with_export_day(records).groupBy(feed.EXPORT_DAY).agg(
-            F.count("*").alias("records"),
-            F.count_if("untitled").alias("no_title_records"),
-            F.count_if(F.expr("received_at > exported_at + INTERVAL 24 HOURS")).alias("late_records"),
-            F.max("received_at").alias("last_received_at"),
+    def events(self, stream: DataFrame) -> DataFrame:
+        return stream.select("seq", "exported_at", "received_at", null_if_marker("title").isNull().alias("untitled"))
+
+    def store(self, events: DataFrame, load_id: str) -> None:
+        counts = feed.with_export_day(events).selectExpr(
+            feed.EXPORT_DAY,
+            "1 AS records",
+            "int(untitled) AS no_title_records",
+            "int(received_at > exported_at + INTERVAL 24 HOURS) AS late_records",
+            "received_at AS last_received_at",
         )
+        totals = self._with_stored(counts).groupBy(feed.EXPORT_DAY).agg(
+            *[F.sum(name).alias(name) for name in ("records", "no_title_records", "late_records")],
+            F.max("last_received_at").alias("last_received_at"),
+        )
+        self.table.write(totals, load_id=load_id)
 
 
-class GradeCounts(_RunningTotals):
+class GradeCounts(_EventJob):
     """Per day of entry and grade: the number of typed-in scores."""
 
     dataset = "score_entries"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def events(self, stream: DataFrame) -> DataFrame:
         day = F.col("entered_at").cast("date")
-        entries = stream.select("entry_id", day.alias("entry_day"), grade(F.col("score")).alias("grade"))
-        return first_arrivals(entries, "entry_id").groupBy("entry_day", "grade").agg(F.count("*").alias("entries"))
+        return stream.select("entry_id", day.alias("entry_day"), grade(F.col("score")).alias("grade"))
 
+    def store(self, events: DataFrame, load_id: str) -> None:
+        counts = self._with_stored(events.selectExpr("entry_day", "grade", "1 AS entries"))
+        self.table.write(counts.groupBy("entry_day", "grade").agg(F.sum("entries").alias("entries")), load_id=load_id)
 
-class ValidationLog(StreamJob):
-    """Every failed check of a feed record, once. Only failures enter the state, and none stops the stream."""
 
-    def __init__(self, spark: SparkSession, folder: object):
-        super().__init__(spark, folder)
-        self.failures = self._table("failures")
+class ValidationLog(_EventJob):
+    """Every failed check of a feed record, once. Only failures enter the state, and none stops the stream."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        failures = validation.failure_cases(feed.typed_records(stream), keep=["seq", "exported_at"])
-        return first_arrivals(failures, "seq", "column_name")
+    table_name = "failures"
 
-    def take(self, batch: DataFrame, load_id: str) -> None:
-        if self.failures.holds(load_id):
-            # The state only moves on if the batch is read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.failures.write(batch, "append", load_id=load_id)
+    def events(self, stream: DataFrame) -> DataFrame:
+        return validation.failure_cases(feed.typed_records(stream), keep=["seq", "exported_at"])
 
-    def result(self) -> DataFrame:
-        return self.failures.read()
+    def store(self, events: DataFrame, load_id: str) -> None:
+        self.table.write(events, "append", load_id=load_id)
