@@ -17,7 +17,7 @@ from titlemill.jobs.deliveries import load_new_deliveries
 from titlemill.jobs.models import STAGING_VIEW, Models
 from titlemill.jobs.settings import Settings
 from titlemill.operators.feed import arrived_on_its_day
-from titlemill.sources.csv_files import read_typed_csv
+from titlemill.sources.csv_files import read_typed_csv, write_csv
 from titlemill.sources.deliveries import read_delivery_folder
 from titlemill.sources.table import Table
 
@@ -115,6 +115,15 @@ def test_a_daily_run_retries_once_and_resumes_without_redoing_steps(spark, setti
     assert failing.table.read().count() == 2
 
 
+def test_a_resumed_run_does_not_store_what_another_has_cleaned(spark, settings):
+    monday = DailyRun(spark, settings, "monday")
+    for step in ("load", "clean"):
+        monday.run_step(step)
+    write_csv(frame(spark, "title string", [("Tuesday's",)]), settings.cleaned_output)
+    with pytest.raises(errors.MissingInputError, match="no longer holds"):
+        monday.run_step("store")
+
+
 def test_a_build_records_whether_it_finished_and_passed(spark, tmp_path):
     def seed(year: int | None):
         return frame(spark, "title_handover", [{"title": " Kite ", "type": "Movie", "release_year": year}])

@@ -49,3 +49,8 @@ def continuing_quotes(line: Column) -> Column:
 def is_standard_line(line: Column) -> Column:
     """Whether quotes enclose whole fields only and the line is free of NUL characters."""
     return line.rlike(_STANDARD_LINE)
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a generated column, which Spark doesn't copy into every filter that uses it."""
+    return F.explode(F.array(value))

@@ -11,13 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.errors import StepOrderError
+from titlemill.errors import MissingInputError, StepOrderError
 from titlemill.jobs.settings import Settings
 from titlemill.operators import cleaning, validation
 from titlemill.schemas import cleaned_schema
 from titlemill.session import side_by_side
 from titlemill.sources.csv_files import read_typed_csv, write_csv
 from titlemill.sources.exports import SEQ, open_export
+from titlemill.sources.files import Location
 from titlemill.sources.reports import page_path, write_reports
 from titlemill.sources.scratch import materialize
 from titlemill.sources.table import Table, check_load_id
@@ -96,7 +97,7 @@ class DailyRun:
             lambda: validation.log_failures(cleaned),
             cleaned.count,
         )
-        return {"cleaned_rows": rows, "validation_failures": failures, "columns": columns}
+        return {"cleaned_rows": rows, "validation_failures": failures, "columns": columns, "part": self._first_part()}
 
     def _store(self) -> dict:
         # The load carries the run's id: if it was published just before a stop, it isn't written again.
@@ -115,5 +116,12 @@ class DailyRun:
         return counts | {"cleaned_output": self.settings.cleaned_output} | self.record("store") | self.record("report")
 
     def _cleaned_rows(self, position: str | None = None) -> DataFrame:
-        schema = cleaned_schema(self.record("clean")["columns"])
-        return read_typed_csv(self.spark, self.settings.cleaned_output, schema, position)
+        written, path = self.record("clean"), self.settings.cleaned_output
+        if self._first_part() != written["part"]:
+            raise MissingInputError(f"{path} no longer holds what run {self.run_id} has cleaned; start a new run")
+        return read_typed_csv(self.spark, path, cleaned_schema(written["columns"]), position)
+
+    def _first_part(self) -> str | None:
+        """Spark names part files anew on every write, so this name tells one cleaned CSV from another."""
+        names = Location(self.spark, self.settings.cleaned_output).names()
+        return min((name for name in names if name.startswith("part-")), default=None)

@@ -9,14 +9,18 @@ from titlemill.sources.deliveries import delivered_records, parse_deliveries
 from titlemill.sources.table import Table
 
 
-def load_deliveries(files: DataFrame, store: Table, load_log: Table, load_id: str | None = None) -> DataFrame:
-    """Clean each file on its own and append its rows, with ``file_id`` and ``record_no``, to the store.
+def inspect_deliveries(files: DataFrame) -> DataFrame:
+    """Cut up each file and decide whether it can be loaded; this works on streams too."""
+    return file_checks.with_verdict(parse_deliveries(files))
+
+
+def load_deliveries(parsed: DataFrame, store: Table, load_log: Table, load_id: str | None = None) -> DataFrame:
+    """Clean each inspected file on its own and append its rows, with ``file_id`` and ``record_no``, to the store.
 
     A file that is unreadable or doesn't fit is refused whole, and the others still load. The load log gets one
     row per file: ``file_id``, ``file_name``, ``status``, ``reason`` and ``stored_rows``; these rows are
     returned. Under one ``load_id`` both tables are written once, however often the job is started.
     """
-    parsed = file_checks.with_verdict(parse_deliveries(files))
     records = delivered_records(parsed.filter(F.col("verdict") == file_checks.LOADED))
     stored = store.write(cleaning.clean(records, order=["record_no"], within=["file_id"]), "append", load_id=load_id)
     # Cutting the files up a second time is cheaper than keeping all their records.
@@ -26,7 +30,7 @@ def load_deliveries(files: DataFrame, store: Table, load_log: Table, load_id: st
         .fillna({"stored_rows": 0})
     )
     logged, _ = side_by_side(
-        files.sparkSession,
+        parsed.sparkSession,
         lambda: load_log.write(outcomes, "append", load_id=load_id),
         lambda: validation.log_failures(stored),
     )
@@ -45,4 +49,4 @@ def load_new_deliveries(files: DataFrame, store: Table, load_log: Table) -> Data
         unseen = unseen.join(load_log.read(), "file_id", "left_anti")
     chosen = lists.write(unseen, load_id=load_id)
     recent = files.filter(F.col("received_at") >= chosen.agg(F.min("received_at")).scalar())
-    return load_deliveries(recent.join(chosen, "file_id", "left_semi"), store, load_log, load_id)
+    return load_deliveries(inspect_deliveries(recent.join(chosen, "file_id", "left_semi")), store, load_log, load_id)

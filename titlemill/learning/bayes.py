@@ -13,14 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.operators.ranking import best_supported
-from titlemill.operators.skew import lookup_join
-from titlemill.sources.scratch import materialize
+from titlemill.operators.ranking import best_supported, top_per_key
 
 FOLDS = 4
 
-# The model's capacity. Every row is counted, and the weights with most support are selected from the counts.
-# That bounds what is sent to the executors, whatever the number of words and labels.
+# The model's capacity: the labels that it tells apart, and its weights. Every row is counted, and those with
+# most support are selected from the counts. That bounds what is sent to the executors, however dirty the data is.
+MODEL_LABELS = 1000
 MODEL_WEIGHTS = 1_000_000
 
 # A feature's counts are smoothed as if this many more rows had followed the prior.
@@ -100,21 +99,22 @@ def _train(examples: DataFrame, sizes: list[int], capacity: int) -> pd.DataFrame
     """
     n, prior, seen = F.col("n"), F.col("prior"), F.col("seen")
     taught_by = F.get(F.lit([sum(sizes) - size for size in sizes]), "fold")
-    priors = materialize(_out_of_fold_counts(examples, "label").withColumn("prior", n / taught_by), "priors")
+    labels = top_per_key(_out_of_fold_counts(examples, "label"), ["fold"], [n.desc(), "label"], MODEL_LABELS)
+    # Nothing can be learned about a label that was seen once.
+    priors = labels.filter("n > 1 OR place = 1").withColumn("prior", n / taught_by).drop("n")
     counts = _out_of_fold_counts(examples.withColumn("feature", F.explode_outer("features")), "feature", "label")
 
     per_feature = Window.partitionBy("feature", "fold")
     sums = {"seen": F.sum(n), "fit": F.sum(n * F.log((n - 1) / prior + _SMOOTHING))}
     gain = F.col("fit") - seen * F.log(seen - 1 + _SMOOTHING)
     weights = (
-        lookup_join(counts, priors.drop("n"), ["fold", "label"], spread_by="feature")
+        counts.join(F.broadcast(priors), ["fold", "label"])
         .withColumns({name: total.over(per_feature) for name, total in sums.items()})
         .filter((gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)) | (F.col("feature") == _ANY))
         .withColumn("weight", F.log1p(n / (_SMOOTHING * prior)))
     )
     # Each fold's commonest label is kept whatever its support, so that no fold is left without an answer.
-    leads = (F.col("feature") == _ANY) & (F.row_number().over(per_feature.orderBy(n.desc(), "label")) == 1)
-    support = F.when(leads, 2 * sum(sizes)).otherwise(n)
+    support = F.when((F.col("feature") == _ANY) & (F.col("place") == 1), 2 * sum(sizes)).otherwise(n)
     model = weights.select("fold", "feature", "label", "prior", "weight", support.alias("support"))
     return best_supported(model, F.col("support"), capacity).toArrow().to_pandas()
 

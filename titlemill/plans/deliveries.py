@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.jobs.deliveries import load_deliveries
+from titlemill.jobs.deliveries import inspect_deliveries, load_deliveries
 from titlemill.operators import cleaning, file_checks
 from titlemill.plans.workspace import scratch_table
 from titlemill.sources.datasets import read_dataset
@@ -45,6 +45,6 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all files into an empty table, refusing those that can't be read or don't fit, and return the table."""
-    store = scratch_table(spark, "titles")
-    load_deliveries(read_dataset(spark, data_dir, "export_files"), store, scratch_table(spark, "load-log"))
+    files, store = read_dataset(spark, data_dir, "export_files"), scratch_table(spark, "titles")
+    load_deliveries(inspect_deliveries(files), store, scratch_table(spark, "load-log"))
     return store.read()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.functions.csv_text import ends_inside_quotes, split_fields, split_records, unquote
+from titlemill.functions.csv_text import computed_once, ends_inside_quotes, split_fields, split_records, unquote
 from titlemill.schemas import CATALOGUE_COLUMNS
 
 OK = "ok"
@@ -38,7 +38,7 @@ def parse_deliveries(files: DataFrame) -> DataFrame:
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     grid = F.when(F.is_valid_utf8(text), F.transform(split_records(body), split_fields))
     missing = F.isnull("content").alias("missing")
-    cut = files.select("file_id", "file_name", missing, _computed_once(grid).alias("grid"))
+    cut = files.select("file_id", "file_name", missing, computed_once(grid).alias("grid"))
 
     header = F.get("grid", 0)
     last_field = F.element_at(F.element_at("grid", -1), -1)
@@ -85,8 +85,3 @@ def explode_records(parsed: DataFrame, columns: Sequence[str], keep: Sequence[st
             *[F.get("values", place).alias(name) for place, name in enumerate(columns)],
         )
     )
-
-
-def _computed_once(value: Column) -> Column:
-    # Spark copies a projected expression into every filter that uses it, but never a generated one.
-    return F.explode(F.array(value))

@@ -20,15 +20,17 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.errors import MissingInputError, UnreadableInputError
-from titlemill.functions.csv_text import split_fields, unquote
+from titlemill.functions.csv_text import computed_once, split_fields, unquote
 from titlemill.schemas import CATALOGUE_COLUMNS, text_schema
 from titlemill.sources.csv_files import CSV_DIALECT, row_counter
 from titlemill.sources.csv_lines import Trait, inspect_files, join_lines, read_lines
 
 SEQ = "seq"
 
-# A file above this size is shared between tasks.
+# Sharing a file between tasks takes several times the work. It is done for a file that would hold the job up:
+# one that is above this size and also above this part of the whole export.
 SINGLE_TASK_BYTES = 512 * 1024 * 1024
+_SINGLE_TASK_SHARE = 1e-4
 
 _BROADCAST_FILES = 200_000
 _RECORD_BITS = 40
@@ -51,9 +53,10 @@ def open_export(spark: SparkSession, path: str, single_task_bytes: int = SINGLE_
     names = _column_names(next(csv.reader([header])))
     files = _checked_files(lines, header)
 
+    limit = max(single_task_bytes, _SINGLE_TASK_SHARE * sum(file.file_size for file in files))
     by_line_end = defaultdict(list)
     for file in files:
-        line_end = _line_end(Trait(file.traits)) if file.file_size <= single_task_bytes else None
+        line_end = _line_end(Trait(file.traits)) if file.file_size <= limit else None
         by_line_end[line_end].append(_literal_path(file.file))
     parts = [
         _read_whole_files(spark, paths, names, line_end) if line_end else _read_by_lines(spark, paths, names)
@@ -159,14 +162,13 @@ def _read_whole_files(spark: SparkSession, paths: list[str], names: list[str], l
 
 
 def _read_by_lines(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
-    width = len(names)
     records = join_lines(read_lines(spark, paths), _refuse("a quote is never closed"))
-    values = {name: unquote(F.get("fields", place)) for place, name in enumerate(_field_names(width))}
+    values = F.transform(split_fields(F.col("record")), unquote)
+    fields = {name: F.nullif(F.get("values", place), F.lit("")) for place, name in enumerate(_field_names(len(names)))}
     return (
         records.filter(F.col("record_no") > 0)
-        .select("file", "record_no", F.explode(F.array(split_fields(F.col("record")))).alias("fields"))
-        .filter(_fits_header(F.col("fields"), width, F.get("fields", 0)))
-        .withColumns(values)
-        .withColumns({name: F.nullif(name, F.lit("")) for name in values})
-        .drop("fields")
+        .select("file", "record_no", computed_once(values).alias("values"))
+        .filter(_fits_header(F.col("values"), len(names), F.get("values", 0)))
+        .withColumns(fields)
+        .drop("values")
     )

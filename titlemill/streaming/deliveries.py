@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.jobs.deliveries import load_deliveries
+from titlemill.jobs.deliveries import inspect_deliveries, load_deliveries
 from titlemill.streaming.job import StreamJob
 
 
@@ -16,6 +16,9 @@ class FileIngest(StreamJob):
         self.store = self._table("titles")
         self.load_log = self._table("load_log")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return inspect_deliveries(stream)
+
     def take(self, batch: DataFrame, load_id: str) -> None:
         load_deliveries(batch, self.store, self.load_log, load_id)
 
