@@ -1,9 +1,9 @@
 """Arrival order, batch boundaries and restarts don't change what a stream ends with."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -93,10 +93,24 @@ def test_a_stop_between_two_tables_of_one_batch_loses_nothing(spark, tmp_path, j
     resumed = job(spark, tmp_path)
     resumed.take(batch, "batch-1")
 
-    result: pa.Table = resumed.result().toArrow()
+    result = resumed.result().toArrow()
     assert {"Peru", "Chad", "Fiji"} & {value for row in result.to_pylist() for value in row.values()} == {winner}
 
 
+def test_the_live_report_reorders_a_tie_when_a_first_row_is_displaced(spark, tmp_path):
+    job = LiveReport(spark, tmp_path)
+
+    def countries_after(load_id: str, day: int, *rows: tuple[int, str, str]) -> list[str]:
+        exported = {"exported_at": datetime(2025, 1, day)}
+        batch = frame(spark, "title_feed", [dict(zip(("seq", "title", "country"), row), **exported) for row in rows])
+        job.take(job.prepare(batch), load_id)
+        return list(json.loads((tmp_path / "report.json").read_text())["top_10_pays"])
+
+    on_time = [(1, "Kite", "Peru"), (2, "Sea", "Chad"), (3, "Hill", "Peru"), (4, "Moon", "Chad")]
+    assert countries_after("batch-0", 5, *on_time) == ["Peru", "Chad"]
+    assert countries_after("batch-1", 4, (9, "Kite", "Peru")) == ["Chad", "Peru"]
+
+
 def test_a_keyed_table_compacts_itself_and_ignores_late_rows(spark, tmp_path):
     shows = KeyedTable(Table(spark, tmp_path), ["show_id"], latest_wins=True, compact_after=3)
     for seq, day in enumerate([2, 9, 9, 1, 3]):

@@ -186,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         for setting in settings:
             added.add_argument(
-                f"--{setting.replace('_', '-')}",
+                *(["--table", "--db"] if setting == "table" else [f"--{setting.replace('_', '-')}"]),
                 choices=WRITE_MODES if setting == "if_exists" else None,
                 help=f"{_SETTING_HELP[setting]} (default: ${ENVIRONMENT[setting]}, else {getattr(Settings, setting)})",
             )

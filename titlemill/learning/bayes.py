@@ -32,7 +32,7 @@ _LEAST_GAIN_PER_ROW = 0.02
 # Every row has this feature. It favours no label, and so leaves the choice to the prior where nothing else tells.
 _ANY = 0
 
-# Rows are judged in groups whose table of probabilities has about this many cells.
+# Rows are scored in groups whose table of probabilities has about this many cells.
 _CELLS_AT_ONCE = 250_000
 
 # Picks a column for each row of a table of probabilities whose columns are the labels in ascending order.

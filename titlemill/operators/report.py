@@ -48,7 +48,7 @@ def tally(titles: DataFrame, order: str = "seq") -> DataFrame:
 def moved_tally(earlier: DataFrame | None, changes: DataFrame, order: str = "seq") -> DataFrame:
     """A tally after titles have joined (``sign`` 1) and left (``sign`` -1).
 
-    ``first_seen`` is null for a label whose first row has left while others stay; only a new count can tell it.
+    Once a label's first row has left while others stay, its ``first_seen`` is null until titles are tallied anew.
     """
     sign, position = F.col("sign"), F.col(order)
     moves = _by_dimension(
@@ -63,7 +63,8 @@ def moved_tally(earlier: DataFrame | None, changes: DataFrame, order: str = "seq
     if earlier is not None:
         moves = moves.unionByName(earlier, allowMissingColumns=True)
     staying = F.sum("n")
-    first = F.least(F.when(staying > 0, F.min("first_seen")), F.min("first_joined"))
+    seen, joined = F.min("first_seen"), F.min("first_joined")
+    first = F.when(staying == 0, joined).when(seen.isNotNull(), F.least(seen, joined))
     return (
         moves.groupBy("dimension", "label")
         .agg(
@@ -99,6 +100,13 @@ def leading_countries(counts: DataFrame) -> DataFrame:
     return top(_of(counts, "country").filter(F.isnotnull("label")), [F.desc("n"), "first_seen"], COUNTRIES_LISTED)
 
 
+def can_break_ties(counts: DataFrame) -> bool:
+    """Whether a :func:`moved_tally` still knows the first row of every type and country that the report lists."""
+    listed = type_counts(counts).unionByName(leading_countries(counts).drop("place"))
+    # An unknown first row wins a tie, so a country that might take the last place is among those looked at.
+    return listed.filter(F.isnull("first_seen")).isEmpty()
+
+
 def drift(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per dimension, how two tallies differ: in rows, in labels, and in the ``shift`` of the distribution.
 

@@ -32,8 +32,12 @@ SEQ = "seq"
 SINGLE_TASK_BYTES = 512 * 1024 * 1024
 _SINGLE_TASK_SHARE = 1e-4
 
+# The files' numbers are broadcast while there are no more than this.
 _BROADCAST_FILES = 200_000
+
+# A record's seq is its file's number followed by this many bits for its place in the file.
 _RECORD_BITS = 40
+
 _COMPLAINT = "Can't read the CSV"
 
 

@@ -84,8 +84,7 @@ class LiveReport(CleanedTitles):
         with self.titles.upserting(batch, load_id, report.TALLIED_COLUMNS) as changes:
             earlier = self.tally.read() if self.tally.exists() else None
             tally = self.tally.write(report.moved_tally(earlier, changes), load_id=load_id)
-        # Only when the very first row of a label was displaced do the titles have to be counted again.
-        if not tally.filter(F.isnull("first_seen")).isEmpty():
+        if not report.can_break_ties(tally):
             tally = self.tally.write(report.tally(self.titles.read()))
         write_tally(tally, self.report_path, page=False)
         self.tally.discard_own_expired()
