@@ -35,6 +35,12 @@ def test_the_first_duplicate_wins_however_rows_are_partitioned(spark, partitions
     assert_same_rows(cleaning.clean(shuffled).select("seq"), [(1,), (3,), (4,)])
 
 
+def test_only_the_named_forms_of_dates_are_read(spark):
+    rows = export(spark, *({"title": "Kite", "date_added": day} for day in ("2021-03-04", DAY, "04/03/2021")))
+    cleaned = cleaning.clean(rows, date_forms=["long", "iso"])
+    assert_same_rows(cleaned.select("seq", "date_added"), [(1, datetime(2021, 3, 4)), (3, None)])
+
+
 def test_cleaning_twice_changes_nothing(spark):
     once = cleaning.clean(export(spark, {"title": "Kite", "date_added": DAY, "release_year": "1850"}))
     assert_same_rows(cleaning.clean(once), once)

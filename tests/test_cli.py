@@ -21,7 +21,7 @@ def command(spark, tmp_path, monkeypatch, capsys):
     """Runs a command with all paths set in the environment, checks its exit status and returns its output."""
     (tmp_path / "input").write_text(EXPORT)
     for setting, variable in ENVIRONMENT.items():
-        monkeypatch.setenv(variable, "append" if setting == "if_exists" else str(tmp_path / setting))
+        monkeypatch.setenv(variable, {"if_exists": "append", "dates": "long"}.get(setting, str(tmp_path / setting)))
 
     def run(*arguments: object, status: int = 0) -> str:
         assert cli.main([str(argument) for argument in arguments]) == status
@@ -51,6 +51,18 @@ def test_failed_data_tests_fail_the_command(command, tmp_path):
     assert "Japan" in command("models", "--folder", tmp_path / "models", status=cli.TESTS_FAILED)
 
 
+def test_models_are_built_from_a_cleaned_file(command, tmp_path):
+    (tmp_path / "seed.csv").write_text(EXPORT.replace("Peru,,", "Peru,1999,"))
+    assert "1999" in command("models", "--folder", tmp_path / "models", "--seed", tmp_path / "seed.csv")
+    assert not (tmp_path / "table").exists()
+
+
+def test_an_export_with_another_form_of_dates(command, tmp_path):
+    (tmp_path / "input").write_text(EXPORT.replace("March 4, 2021", "04/03/2021"))
+    command("append-new", "--dates", "iso, day_first", "--db", tmp_path / "other")
+    assert "2021-03-04 00:00:00" in command("sql", "--table", tmp_path / "other")
+
+
 def test_a_missing_export_is_reported_in_one_line(command, tmp_path):
     message = command("run", "--input", tmp_path / "absent.csv", status=cli.REFUSED)
     assert message == f"titlemill: There is no CSV at {tmp_path}/absent.csv\n"

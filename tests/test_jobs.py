@@ -46,7 +46,9 @@ def test_given_settings_beat_the_environment_which_beats_the_defaults():
     assert (settings.input, settings.table, settings.if_exists) == ("c.csv", "b", "replace")
 
 
-@pytest.mark.parametrize("given", [{"if_exists": "merge"}, {"cleaned_output": "data"}, {"cleaned_output": "outputs/"}])
+@pytest.mark.parametrize(
+    "given", [{"if_exists": "merge"}, {"dates": "long,any"}, {"cleaned_output": "data"}, {"cleaned_output": "outputs/"}]
+)
 def test_harmful_settings_are_refused_before_anything_is_read(given):
     with pytest.raises(errors.SettingsError):
         Settings(**given)

@@ -119,6 +119,15 @@ def test_a_keyed_table_compacts_itself_and_ignores_late_rows(spark, tmp_path):
     assert_same_rows(shows.read().select("seq"), [(2,)])
 
 
+def test_a_large_keyed_table_is_not_rewritten_for_a_few_rows(spark, tmp_path):
+    shows = KeyedTable(Table(spark, tmp_path), ["show_id"], latest_wins=True, compact_after=2)
+    many = spark.range(20_000).selectExpr("id AS seq", "TIMESTAMP_NTZ '2025-01-01' AS exported_at", "id AS show_id")
+    shows.upsert(many, "batch-0")
+    shows.upsert(many.filter("seq = 7"), "batch-1")
+    assert len(shows.table.folders()) == 2
+    assert shows.read().count() == 20_000
+
+
 def test_a_single_file_is_replayed_whole_in_several_batches(spark, supplied_dir, tmp_path):
     writer = replay_dataset(spark, str(supplied_dir), "score_entries").writeStream.format("noop")
     stream = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))

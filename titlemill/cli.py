@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from titlemill.errors import CatalogueError
+from titlemill.functions.dates import DATE_FORMS
 from titlemill.jobs import backfill, daily, maintenance, statements
 from titlemill.jobs.batch import run_batch
 from titlemill.jobs.deliveries import load_new_deliveries
@@ -48,6 +49,7 @@ _SETTING_HELP = {
     "table": "the folder of the stored table",
     "report": "the JSON report; the HTML page goes beside it",
     "if_exists": "what to do if the table exists",
+    "dates": f"the forms of date_added, separated by commas: {', '.join(DATE_FORMS)}",
 }
 
 
@@ -83,7 +85,8 @@ def _daily(options: argparse.Namespace) -> None:
 def _models(options: argparse.Namespace) -> int:
     """Run the main job, then build and test the seed table, the staging view and the country mart."""
     settings = _settings(options)
-    build = Models(create_session(), options.folder).build_from_export(settings)
+    models = Models(create_session(), options.folder)
+    build = models.build_from_file(options.seed) if options.seed else models.build_from_export(settings)
     build.mart.show(10, truncate=False)
     build.test_results.show(truncate=False)
     return 0 if build.passed else TESTS_FAILED
@@ -104,9 +107,9 @@ def _load_files(options: argparse.Namespace) -> None:
 
 def _append_new(options: argparse.Namespace) -> None:
     """Clean the export and store only the titles that the table lacks."""
-    table = _table(options)
-    with open_export(table.spark, _settings(options).input) as export:
-        added = maintenance.append_new(table, cleaning.clean(export).drop(SEQ))
+    settings, table = _settings(options), _table(options)
+    with open_export(table.spark, settings.input) as export:
+        added = maintenance.append_new(table, cleaning.clean(export, date_forms=settings.date_forms).drop(SEQ))
     print(f"Rows added: {added.count()}")
 
 
@@ -200,7 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     steps.add_argument("--step", choices=daily.STEPS, help="do only this step, and leave retries to the scheduler")
     steps.add_argument("--retry-delay", type=float, default=daily.RETRY_DELAY_SECONDS, help="seconds before a retry")
 
-    models = command("models", _models, "input", "table", "report", "if_exists")
+    models = command("models", _models, "input", "table", "report", "if_exists", "dates")
+    models.add_argument("--seed", help="build from this cleaned CSV instead of running the main job")
     models.add_argument("--folder", default="data/models", help="where the models lie (default: %(default)s)")
 
     sql = command("sql", _sql, "table")
@@ -212,7 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     load_files.add_argument("--table", required=True, help="the table of the files' rows")
     load_files.add_argument("--log", required=True, help="the table that records every file's outcome")
 
-    command("append-new", _append_new, "input", "table")
+    command("append-new", _append_new, "input", "table", "dates")
 
     compact = command("compact", _compact, "table")
     compact.add_argument("--order", help="the column whose lowest value stays (default: the row stored first)")

@@ -64,3 +64,6 @@ DATE_FORMS: dict[str, Callable[[Column], Column]] = {
     "iso": parse_iso_date,
     "day_first": parse_day_first_date,
 }
+
+# Unless told otherwise, cleaning reads the export's own form and no other.
+EXPORT_FORMS = ("long",)

@@ -42,17 +42,16 @@ def run_batch(spark: SparkSession, settings: Settings, show_examples: bool = Fal
         raise TableExistsError(f"The table at {settings.table} already exists")
 
     log.info("Cleaning %s into %s (%s)", settings.input, settings.table, settings.if_exists)
-    with (
-        open_export(spark, settings.input) as export,
-        table.staging(cleaning.clean(export), settings.if_exists, notes=[SEQ]) as load,
-    ):
+    with open_export(spark, settings.input) as export:
         columns = export.drop(SEQ).columns
-        side_by_side(
-            spark,
-            lambda: write_reports(load, settings.report),
-            lambda: write_csv(load, settings.cleaned_output, columns),
-            lambda: validation.log_failures(load),
-        )
+        cleaned = cleaning.clean(export, date_forms=settings.date_forms)
+        with table.staging(cleaned, settings.if_exists, notes=[SEQ]) as load:
+            side_by_side(
+                spark,
+                lambda: write_reports(load, settings.report),
+                lambda: write_csv(load, settings.cleaned_output, columns),
+                lambda: validation.log_failures(load),
+            )
 
     stored = table.read()
     top_countries = _fetched(breakdowns.top_countries(stored))

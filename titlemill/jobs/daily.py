@@ -88,7 +88,7 @@ class DailyRun:
 
     def _clean(self) -> dict:
         with open_export(self.spark, self.settings.input) as export:
-            cleaned = materialize(cleaning.clean(export), "cleaned")
+            cleaned = materialize(cleaning.clean(export, date_forms=self.settings.date_forms), "cleaned")
         columns = cleaned.drop(SEQ).columns
         _, failures, rows = side_by_side(
             self.spark,

@@ -11,6 +11,7 @@ from titlemill.jobs.settings import Settings
 from titlemill.operators import data_tests, marts
 from titlemill.schemas import seed_schema
 from titlemill.sources.csv_files import read_typed_csv
+from titlemill.sources.exports import SEQ, open_export
 from titlemill.sources.files import Location
 from titlemill.sources.table import Table
 
@@ -71,6 +72,12 @@ class Models:
         batch = run_batch(self.spark, replace(settings, cleaned_output=seed_file))
         return self.build(read_typed_csv(self.spark, seed_file, seed_schema(batch.columns)))
 
+    def build_from_file(self, seed_file: str) -> ModelRun:
+        """Build the models from a cleaned CSV as it was handed over. Only its empty fields are null."""
+        self._record({"status": "unfinished"})
+        with open_export(self.spark, seed_file) as rows:
+            return self.build(rows.drop(SEQ))
+
     def last_run(self) -> dict:
         """The last build's ``status``, 'passed', 'failed' or 'unfinished', and the ``tests`` of a finished one."""
         return json.loads((self.folder / "run.json").read_text())

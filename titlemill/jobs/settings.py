@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from titlemill.errors import SettingsError
+from titlemill.functions.dates import DATE_FORMS, EXPORT_FORMS
 from titlemill.sources.table import check_write_mode
 
 # The environment variable behind each setting.
@@ -14,27 +15,35 @@ ENVIRONMENT = {
     "table": "DB_PATH",
     "report": "REPORT_PATH",
     "if_exists": "IF_EXISTS",
+    "dates": "DATE_FORMS",
 }
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The paths and write mode of a run. An unknown mode is refused here, before anything is read."""
+    """The paths, write mode and date forms of a run. What can't work is refused here, before anything is read."""
 
     input: str = "data/titles.csv"
     cleaned_output: str = "outputs/cleaned_data.csv"
     table: str = "data/catalogue"
     report: str = "outputs/report.json"
     if_exists: str = "replace"
+    dates: str = ",".join(EXPORT_FORMS)
 
     def __post_init__(self) -> None:
         check_write_mode(self.if_exists)
+        if not set(self.date_forms) <= set(DATE_FORMS):
+            raise SettingsError(f"The forms of dates must be among {', '.join(DATE_FORMS)}, not {self.dates!r}")
         # The cleaned output is a folder that each run overwrites as a whole.
         cleaned = os.path.abspath(self.cleaned_output)
         for name in ("input", "table", "report"):
             if os.path.commonpath([cleaned, os.path.abspath(getattr(self, name))]) == cleaned:
                 raise SettingsError(f"Writing the cleaned output to {self.cleaned_output} would overwrite the {name}")
 
+    @property
+    def date_forms(self) -> list[str]:
+        return [form.strip() for form in self.dates.split(",")]
+
     @classmethod
     def resolve(cls, environment: Mapping[str, str] = os.environ, **given: str | None) -> "Settings":
         """Settings from the ``given`` values that aren't None, then from the environment, then the defaults."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from titlemill.errors import MissingColumnsError
-from titlemill.functions.dates import parse_long_date
+from titlemill.functions.dates import DATE_FORMS, EXPORT_FORMS
 from titlemill.functions.numbers import parse_whole_number
 from titlemill.functions.text import is_marker, named, names_a_work, null_if_marker
 from titlemill.operators.ranking import first_per_key
@@ -32,11 +32,12 @@ def drop_untitled(rows: DataFrame) -> DataFrame:
     return rows.filter(F.isnotnull("title") & ~is_marker("title"))
 
 
-def parse_date_added(rows: DataFrame) -> DataFrame:
-    """Type ``date_added``; text that isn't a day like 'March 4, 2021' becomes null."""
+def parse_date_added(rows: DataFrame, forms: Sequence[str] = EXPORT_FORMS) -> DataFrame:
+    """Type ``date_added`` by the first of the named ``forms`` that fits; other text becomes null."""
     date = F.col("date_added")
-    is_text = rows.schema["date_added"].dataType == StringType()
-    return rows.withColumn("date_added", parse_long_date(date) if is_text else date.cast("timestamp_ntz"))
+    if rows.schema["date_added"].dataType != StringType():
+        return rows.withColumn("date_added", date.cast("timestamp_ntz"))
+    return rows.withColumn("date_added", F.coalesce(*[DATE_FORMS[form](date) for form in forms]))
 
 
 def parse_release_year(rows: DataFrame) -> DataFrame:
@@ -49,12 +50,12 @@ def fill_country(rows: DataFrame) -> DataFrame:
     return rows.withColumn("country", F.coalesce("country", F.lit(UNKNOWN)))
 
 
-def type_rows(rows: DataFrame) -> DataFrame:
+def type_rows(rows: DataFrame, date_forms: Sequence[str] = EXPORT_FORMS) -> DataFrame:
     """Apply every rule that looks at one row at a time; this works on streams too."""
     return (
         require_columns(rows)
         .transform(drop_untitled)
-        .transform(parse_date_added)
+        .transform(parse_date_added, date_forms)
         .transform(parse_release_year)
         .transform(markers_to_null)
         .transform(fill_country)
@@ -69,12 +70,17 @@ def drop_duplicates(rows: DataFrame, order: Sequence[str] = ("seq",), within: Se
     return first_per_key(rows, [*DUPLICATE_KEY, *within], order)
 
 
-def clean(rows: DataFrame, order: Sequence[str] = ("seq",), within: Sequence[str] = ()) -> DataFrame:
+def clean(
+    rows: DataFrame,
+    order: Sequence[str] = ("seq",),
+    within: Sequence[str] = (),
+    date_forms: Sequence[str] = EXPORT_FORMS,
+) -> DataFrame:
     """Type the rows and then drop duplicates, in one shuffle. Nothing is trimmed, and other columns pass through.
 
     Dates are parsed first, so two rows with one title and different unreadable dates are duplicates.
     """
-    return drop_duplicates(type_rows(rows), order, within)
+    return drop_duplicates(type_rows(rows, date_forms), order, within)
 
 
 def clean_and_complete(rows: DataFrame) -> DataFrame:

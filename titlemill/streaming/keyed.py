@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from titlemill.operators.feed import EXPORT_ORDER, latest_first
 from titlemill.operators.ranking import first_per_key
 from titlemill.operators.skew import null_safe_join
+from titlemill.sources.files import Location
 from titlemill.sources.table import Table
 
+# After every so many loads a table is rewritten, if its appends have reached this share of the rest.
 COMPACT_AFTER_LOADS = 32
+_COMPACT_AT_SHARE = 0.1
 
 
 class KeyedTable:
     """Per key, the record that was exported first or last, whenever it arrived.
 
     An upsert appends the batch's own winners, so its cost is that of the batch and not of the table. Reading
-    settles the winners among the appends, and every ``compact_after`` loads they are written back as one.
+    settles the winners among the appends, and they are written back as one when that is worth the work.
     """
 
     def __init__(self, table: Table, key: Sequence[str], latest_wins: bool, compact_after: int = COMPACT_AFTER_LOADS):
@@ -65,6 +68,10 @@ class KeyedTable:
         return first_per_key(records, self._key, latest_first() if self._latest_wins else EXPORT_ORDER)
 
     def _compact_if_due(self) -> None:
-        if len(self.table.folders()) >= self._compact_after:
+        folders = self.table.folders()
+        if len(folders) % self._compact_after:
+            return
+        settled, *appends = (Location(self.table.spark, folder).size() for folder in folders)
+        if sum(appends) >= settled * _COMPACT_AT_SHARE:
             self.table.write(self.read())
             self.table.discard_own_expired()
