@@ -85,6 +85,13 @@ def test_a_refused_export_leaves_no_table_and_no_report(spark, settings, export,
     assert not Path(settings.report).parent.exists()
 
 
+def test_no_report_is_written_for_a_run_whose_cleaned_file_fails(spark, settings):
+    Path(settings.cleaned_output, "something else").mkdir(parents=True)
+    with pytest.raises(errors.SettingsError):
+        run_batch(spark, settings)
+    assert not Path(settings.report).exists()
+
+
 def test_a_step_waits_for_the_one_before(spark, settings):
     with pytest.raises(errors.StepOrderError):
         DailyRun(spark, settings, "monday").run_step("store")
@@ -174,3 +181,12 @@ def test_each_file_of_a_folder_loads_once_even_across_a_stop(spark, tmp_path):
     assert_same_rows(load(), [("unreadable", "bad_encoding", 0)])
     assert_same_rows(load(), [])
     assert store.read().count() == 2
+
+
+def test_folders_with_logs_of_their_own_can_share_a_store(spark, tmp_path):
+    store = Table(spark, tmp_path / "store")
+    for inbox in (tmp_path / "east", tmp_path / "west"):
+        inbox.mkdir()
+        (inbox / "titles.csv").write_text(EXPORT.replace("cast", "director"))
+        load_new_deliveries(read_delivery_folder(spark, inbox), store, Table(spark, f"{inbox}-log"))
+    assert store.read().count() == 4

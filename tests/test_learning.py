@@ -33,6 +33,13 @@ def test_a_lone_labelled_title_teaches_the_others_but_not_itself(spark):
     assert_same_rows(guesses, [(0, "Peru", None, None), *((row_id, None, "Peru", 1.0) for row_id in range(1, 21))])
 
 
+def test_labels_too_rare_to_learn_still_lower_the_confidence(spark):
+    countries = ["Peru"] * 40 + [f"Land {number}" for number in range(60)]
+    guesses = proposals.propose_country(stored(spark, [{"country": country} for country in countries]))
+    assert {row[2] for row in tuples(guesses)} == {"Peru"}
+    assert guesses.filter("confidence NOT BETWEEN 0.3 AND 0.5").isEmpty()
+
+
 def test_without_labels_both_types_are_equally_likely(spark):
     assert_same_rows(proposals.propose_type(stored(spark, [{"type": "Clip"}])), [(0, None, "Movie", 0.5)])
 

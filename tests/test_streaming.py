@@ -128,6 +128,26 @@ def test_a_large_keyed_table_is_not_rewritten_for_a_few_rows(spark, tmp_path):
     assert shows.read().count() == 20_000
 
 
+def test_a_stream_gets_its_own_settings_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 200})
+    before = session.conf.getAll
+    entries = watch_folder(session, dataset_path(awkward_dir, "score_entries"), "score_entries")
+    stream = GradeCounts(session, tmp_path).start(entries, partitions=2)
+    stream.awaitTermination()
+    (state,) = stream.lastProgress["stateOperators"]
+    assert (state["numShufflePartitions"], state["numRowsTotal"]) == (2, 200)
+    assert session.conf.getAll == before
+
+
+@pytest.mark.parametrize("job", [GradeCounts, ValidationLog])
+def test_a_new_checkpoint_does_not_count_events_again(spark, awkward_dir, tmp_path, job):
+    stream = watch_folder(spark, dataset_path(awkward_dir, job.dataset), job.dataset)
+    earlier, later = job(spark, tmp_path / "earlier"), job(spark, tmp_path / "later")
+    later.table = earlier.table
+    earlier.catch_up(stream, partitions=1)
+    assert_matches_sql(later.catch_up(stream, partitions=1).toArrow(), FINAL_RESULTS[job], awkward_dir)
+
+
 def test_a_single_file_is_replayed_whole_in_several_batches(spark, supplied_dir, tmp_path):
     writer = replay_dataset(spark, str(supplied_dir), "score_entries").writeStream.format("noop")
     stream = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path))

@@ -10,6 +10,7 @@ from titlemill.errors import ExtraColumnsError, MissingInputError, SettingsError
 from titlemill.jobs import maintenance
 from titlemill.jobs.models import refresh_mart
 from titlemill.operators import marts
+from titlemill.sources.files import Location
 from titlemill.sources.table import Table
 
 KITE = ("Kite", 2020)
@@ -33,6 +34,11 @@ def test_a_table_that_was_never_written_is_missing(spark, tmp_path):
         Table(spark, tmp_path).read()
 
 
+def test_the_root_of_a_file_system_can_be_listed(spark, tmp_path):
+    assert tmp_path.parts[1] in Location(spark, tmp_path.anchor).names()
+    assert Location(spark, tmp_path).names() == []
+
+
 def test_an_append_matches_columns_by_name_and_fills_absent_ones(table, rows):
     table.write(rows(KITE).select("release_year", "title"), "append")
     table.write(rows(("Sea", 1)).select("title"), "append")

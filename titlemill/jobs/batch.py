@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from titlemill.errors import TableExistsError
 from titlemill.jobs import statements
 from titlemill.jobs.settings import Settings
-from titlemill.operators import breakdowns, cleaning, validation
+from titlemill.operators import breakdowns, cleaning, report, validation
 from titlemill.session import side_by_side
 from titlemill.sources.csv_files import write_csv
 from titlemill.sources.exports import SEQ, open_export
-from titlemill.sources.reports import write_reports
+from titlemill.sources.reports import write_tally
+from titlemill.sources.scratch import materialize
 from titlemill.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -46,12 +47,13 @@ def run_batch(spark: SparkSession, settings: Settings, show_examples: bool = Fal
         columns = export.drop(SEQ).columns
         cleaned = cleaning.clean(export, date_forms=settings.date_forms)
         with table.staging(cleaned, settings.if_exists, notes=[SEQ]) as load:
-            side_by_side(
+            tally, *_ = side_by_side(
                 spark,
-                lambda: write_reports(load, settings.report),
-                lambda: write_csv(load, settings.cleaned_output, columns),
+                lambda: materialize(report.tally(load), "tally"),
+                lambda: write_csv(load.sortWithinPartitions(SEQ), settings.cleaned_output, columns),
                 lambda: validation.log_failures(load),
             )
+            write_tally(tally, settings.report)
 
     stored = table.read()
     top_countries = _fetched(breakdowns.top_countries(stored))

@@ -101,9 +101,11 @@ class DailyRun:
 
     def _store(self) -> dict:
         # The load carries the run's id: if it was published just before a stop, it isn't written again.
-        with self.table.staging(self._cleaned_rows(), self.settings.if_exists, load_id=f"run-{self.run_id}") as load:
-            if self._audit:
-                self._audit(load)
+        load_id = f"run-{self.run_id}"
+        if not self.table.holds(load_id):
+            with self.table.staging(self._cleaned_rows(), self.settings.if_exists, load_id=load_id) as load:
+                if self._audit:
+                    self._audit(load)
         return {"table": self.settings.table, "mode": self.settings.if_exists}
 
     def _report(self) -> dict:
@@ -118,7 +120,7 @@ class DailyRun:
     def _cleaned_rows(self, position: str | None = None) -> DataFrame:
         written, path = self.record("clean"), self.settings.cleaned_output
         if self._first_part() != written["part"]:
-            raise MissingInputError(f"{path} no longer holds what run {self.run_id} has cleaned; start a new run")
+            raise MissingInputError(f"{path} no longer holds what run {self.run_id} has cleaned")
         return read_typed_csv(self.spark, path, cleaned_schema(written["columns"]), position)
 
     def _first_part(self) -> str | None:

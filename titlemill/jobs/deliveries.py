@@ -43,10 +43,14 @@ def load_new_deliveries(files: DataFrame, store: Table, load_log: Table) -> Data
     The list of files is stored before they are loaded, so a run that was stopped is finished with the same files.
     """
     lists = Table(load_log.spark, load_log.location / "_file_lists")
-    load_id = f"delivery-{len(load_log.folders()) + 1}"
     unseen = files.select("file_id", "received_at")
     if load_log.exists():
         unseen = unseen.join(load_log.read(), "file_id", "left_anti")
-    chosen = lists.write(unseen, load_id=load_id)
+    run = f"delivery-{len(load_log.folders()) + 1}"
+    chosen = lists.write(unseen, load_id=run)
+
     recent = files.filter(F.col("received_at") >= chosen.agg(F.min("received_at")).scalar())
-    return load_deliveries(inspect_deliveries(recent.join(chosen, "file_id", "left_semi")), store, load_log, load_id)
+    parsed = inspect_deliveries(recent.join(chosen, "file_id", "left_semi"))
+    # Runs with other logs may load into the same store, so the id also stands for the files.
+    (fingerprint,) = chosen.agg(F.hex(F.zeroifnull(F.bit_xor("file_id")))).first()
+    return load_deliveries(parsed, store, load_log, f"{run}-{fingerprint}")

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemill.functions.numbers import strict_int
 from titlemill.jobs.batch import run_batch
 from titlemill.jobs.settings import Settings
 from titlemill.operators import data_tests, marts
@@ -76,7 +77,8 @@ class Models:
         """Build the models from a cleaned CSV as it was handed over. Only its empty fields are null."""
         self._record({"status": "unfinished"})
         with open_export(self.spark, seed_file) as rows:
-            return self.build(rows.drop(SEQ))
+            year = strict_int(rows["release_year"], "release_year").cast("bigint")
+            return self.build(rows.drop(SEQ).withColumn("release_year", year))
 
     def last_run(self) -> dict:
         """The last build's ``status``, 'passed', 'failed' or 'unfinished', and the ``tests`` of a finished one."""

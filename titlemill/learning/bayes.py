@@ -48,7 +48,7 @@ def most_likely(probabilities: np.ndarray) -> np.ndarray:
 
 def median(probabilities: np.ndarray) -> np.ndarray:
     """The guess with the least absolute error."""
-    return (probabilities.cumsum(axis=1) >= 0.5).argmax(axis=1)
+    return (probabilities.cumsum(axis=1) >= probabilities.sum(axis=1, keepdims=True) / 2).argmax(axis=1)
 
 
 def cross_predict(
@@ -97,7 +97,7 @@ def _train(examples: DataFrame, sizes: list[int], capacity: int) -> pd.DataFrame
     Under Dirichlet smoothing all labels that a feature was never seen with get one and the same factor. It
     cancels out, so they need no rows.
     """
-    n, prior, seen = F.col("n"), F.col("prior"), F.col("seen")
+    n, prior, seen, is_any = F.col("n"), F.col("prior"), F.col("seen"), F.col("feature") == _ANY
     taught_by = F.get(F.lit([sum(sizes) - size for size in sizes]), "fold")
     labels = top_per_key(_out_of_fold_counts(examples, "label"), ["fold"], [n.desc(), "label"], MODEL_LABELS)
     # Nothing can be learned about a label that was seen once.
@@ -110,11 +110,11 @@ def _train(examples: DataFrame, sizes: list[int], capacity: int) -> pd.DataFrame
     weights = (
         counts.join(F.broadcast(priors), ["fold", "label"])
         .withColumns({name: total.over(per_feature) for name, total in sums.items()})
-        .filter((gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)) | (F.col("feature") == _ANY))
-        .withColumn("weight", F.log1p(n / (_SMOOTHING * prior)))
+        .filter((gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)) | is_any)
+        .withColumn("weight", F.when(is_any, 0.0).otherwise(F.log1p(n / (_SMOOTHING * prior))))
     )
     # Each fold's commonest label is kept whatever its support, so that no fold is left without an answer.
-    support = F.when((F.col("feature") == _ANY) & (F.col("place") == 1), 2 * sum(sizes)).otherwise(n)
+    support = F.when(is_any & (F.col("place") == 1), 2 * sum(sizes)).otherwise(n)
     model = weights.select("fold", "feature", "label", "prior", "weight", support.alias("support"))
     return best_supported(model, F.col("support"), capacity).toArrow().to_pandas()
 
@@ -159,8 +159,11 @@ def _posteriors(features: pa.ListArray, model: _Model) -> np.ndarray:
     row = np.repeat(features.value_parent_indices().to_numpy(), found)
     evidence = np.zeros((len(features), len(model["labels"])))
     np.add.at(evidence.ravel(), row * len(model["labels"]) + model["label_no"][entry], model["weight"][entry])
-    mass = model["priors"] * np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    return mass / mass.sum(axis=1, keepdims=True)
+    # The strongest evidence is factored out so that nothing overflows. Labels outside the model keep their prior.
+    strongest = evidence.max(axis=1, keepdims=True)
+    mass = model["priors"] * np.exp(evidence - strongest)
+    outside = max(1 - model["priors"].sum(), 0) * np.exp(-strongest)
+    return mass / (mass.sum(axis=1, keepdims=True) + outside)
 
 
 def _as_arrays(weights: pd.DataFrame) -> _Model:

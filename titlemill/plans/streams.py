@@ -6,12 +6,13 @@ from titlemill.sources.scratch import scratch_path
 from titlemill.streaming.catalogue import CleanedTitles, CountryMart, CurrentShows, LiveReport
 from titlemill.streaming.deliveries import FileIngest
 from titlemill.streaming.events import DailyCounts, GradeCounts, ValidationLog
-from titlemill.streaming.inputs import replay_dataset
+from titlemill.streaming.inputs import replay_dataset, replay_partitions
 from titlemill.streaming.job import StreamJob
 
 
 def _final_result(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(spark, scratch_path(spark, "stream")).catch_up(replay_dataset(spark, data_dir, job.dataset))
+    stream = replay_dataset(spark, data_dir, job.dataset)
+    return job(spark, scratch_path(spark, "stream")).catch_up(stream, replay_partitions(spark, data_dir, job.dataset))
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,10 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder as deliveries. A file gets a new ``file_id`` whenever it is written again."""
+    """The files in a folder as deliveries. A file gets a new ``file_id`` whenever it is written again.
+
+    Spark doesn't list a file of no bytes, so that counts as not yet delivered.
+    """
     return spark.read.format("binaryFile").load(str(path)).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_name"),

@@ -50,7 +50,8 @@ class Location:
         # As one text, '{folder/a,folder/b}', the listing takes a few calls into the JVM however long it is.
         paths = self._hadoop("fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
+        folder = str(paths[0]).rpartition("/")[0] if len(paths) else ""
+        return f",{listing[1:-1]}".split(f",{folder}/")[1:]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from titlemill.functions.grades import grade
 from titlemill.functions.text import null_if_marker
 from titlemill.operators import feed, validation
-from titlemill.streaming.job import StreamJob
+from titlemill.streaming.job import StreamJob, is_first_batch
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 class _EventJob(StreamJob):
-    """A table that takes in the new events of every batch."""
+    """A table that takes in each batch's new events. Like the state, it starts afresh with a new checkpoint."""
 
     output_mode = "update"
     table_name = "totals"
@@ -62,8 +62,8 @@ class _EventJob(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def _with_stored(self, rows: DataFrame) -> DataFrame:
-        return rows.unionByName(self.table.read()) if self.table.exists() else rows
+    def _with_stored(self, rows: DataFrame, load_id: str) -> DataFrame:
+        return rows if is_first_batch(load_id) else rows.unionByName(self.table.read())
 
 
 class DailyCounts(_EventJob):
@@ -80,7 +80,7 @@ class DailyCounts(_EventJob):
             "int(received_at > exported_at + INTERVAL 24 HOURS) AS late_records",
             "received_at AS last_received_at",
         )
-        totals = self._with_stored(counts).groupBy(feed.EXPORT_DAY).agg(
+        totals = self._with_stored(counts, load_id).groupBy(feed.EXPORT_DAY).agg(
             *[F.sum(name).alias(name) for name in ("records", "no_title_records", "late_records")],
             F.max("last_received_at").alias("last_received_at"),
         )
@@ -97,7 +97,7 @@ class GradeCounts(_EventJob):
         return stream.select("entry_id", day.alias("entry_day"), grade(F.col("score")).alias("grade"))
 
     def store(self, events: DataFrame, load_id: str) -> None:
-        counts = self._with_stored(events.selectExpr("entry_day", "grade", "1 AS entries"))
+        counts = self._with_stored(events.selectExpr("entry_day", "grade", "1 AS entries"), load_id)
         self.table.write(counts.groupBy("entry_day", "grade").agg(F.sum("entries").alias("entries")), load_id=load_id)
 
 
@@ -110,4 +110,4 @@ class ValidationLog(_EventJob):
         return validation.failure_cases(feed.typed_records(stream), keep=["seq", "exported_at"])
 
     def store(self, events: DataFrame, load_id: str) -> None:
-        self.table.write(events, "append", load_id=load_id)
+        self.table.write(events, "replace" if is_first_batch(load_id) else "append", load_id=load_id)

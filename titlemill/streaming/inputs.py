@@ -19,6 +19,8 @@ _ARRIVAL = {
 # A batch gets a file for every core, as long as each file has about this much to read.
 _LEAST_FILE_BYTES = 1024 * 1024
 
+_BYTES_PER_PARTITION = 32 * 1024 * 1024
+
 
 def watch_folder(spark: SparkSession, folder: str, dataset: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files in a folder, present and future, with the declared schema of ``dataset``."""
@@ -41,3 +43,10 @@ def replay_dataset(spark: SparkSession, data_dir: str, dataset: str, batches: in
         placed = rows.withColumn("place", F.col("_metadata.row_index"))
         placed.repartitionByRange(files, *_ARRIVAL[dataset], "place").drop("place").write.parquet(folder)
     return watch_folder(spark, folder, dataset, math.ceil(files / batches))
+
+
+def replay_partitions(spark: SparkSession, data_dir: str, dataset: str) -> int:
+    """The session's shuffle partitions, or fewer if neither the cores nor a finished dataset's size need them."""
+    for_size = math.ceil(Location(spark, dataset_path(data_dir, dataset)).size() / _BYTES_PER_PARTITION)
+    needed = max(for_size, spark.sparkContext.defaultParallelism)
+    return min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))

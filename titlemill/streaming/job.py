@@ -42,8 +42,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last batch taken."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take a batch ``every`` so often, like '1 minute'; without that, stop once all present input is taken."""
+    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Take a batch ``every`` so often, like '1 minute'; without that, stop once all present input is taken.
+
+        :param partitions: the stream's shuffle partitions, if not the session's. A stream with state keeps the
+            number that it was first started with, and pays for each partition in every batch.
+        """
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
@@ -51,18 +55,26 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(lambda batch, number: self.take(batch, _load_id(batch, number)))
         )
-        with _defaults(self.spark, _STATE_SETTINGS):
+        settings = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _configured(self.spark, settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Take all present input and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.result()
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, self.folder / name)
 
 
+def is_first_batch(load_id: str) -> bool:
+    """Whether the batch is the first of its checkpoint, and so has no state behind it."""
+    return load_id.endswith("-0")
+
+
 def _load_id(batch: DataFrame, number: int) -> str:
     # Batch numbers start again with a new checkpoint; the query's id is new then, and the same after a restart.
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -70,13 +82,16 @@ def _load_id(batch: DataFrame, number: int) -> str:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need only hold for that moment."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
