@@ -68,6 +68,14 @@ def test_a_missing_export_is_reported_in_one_line(command, tmp_path):
     assert message == f"titlemill: There is no CSV at {tmp_path}/absent.csv\n"
 
 
+def test_delivered_files_are_counted_by_outcome(command, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/fits.csv").write_text(EXPORT)
+    (tmp_path / "inbox/narrow.csv").write_text("title\nKite\n")
+    shown = command("load-files", tmp_path / "inbox", "--table", tmp_path / "store", "--log", tmp_path / "log")
+    assert "|loaded|1|\n|missing_columns|1|" in shown.replace(" ", "")
+
+
 def test_the_feed_commands(command, awkward_dir, tmp_path):
     feed = awkward_dir / "title_feed.parquet"
     assert "inserted" in command("merge-feed", feed, "--table", tmp_path / "shows")

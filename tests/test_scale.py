@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, frame, session_with, tuples
 from titlemill.errors import SettingsError
 from titlemill.operators import cleaning, graphs, skew
-from titlemill.plans import cleaning_sql, deliveries_sql, matching_sql, named_queries
+from titlemill.plans import analytics_sql, cleaning_sql, deliveries_sql, matching_sql, named_queries
 from titlemill.sources.datasets import read_dataset
 from titlemill.sources.scratch import materialize, scratch_path
 
@@ -69,8 +69,9 @@ def test_slices_follow_the_order_and_split_hot_keys(skewed):
         ("duplicate_conflicts", cleaning_sql.DUPLICATE_CONFLICTS),
         ("resent_files", deliveries_sql.RESENT_FILES),
         ("title_identity_groups", matching_sql.TITLE_IDENTITY_GROUPS),
+        ("coproduction_pairs", analytics_sql.COPRODUCTION_PAIRS),
     ],
-    ids=["quarantine", "conflicts", "resent", "identity"],
+    ids=["quarantine", "conflicts", "resent", "identity", "coproductions"],
 )
 def test_results_are_the_same_when_lookups_are_too_large_to_broadcast(cluster, awkward_dir, monkeypatch, name, sql):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)

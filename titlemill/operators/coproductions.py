@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.text import named_countries
 from titlemill.operators import graphs
+from titlemill.operators.skew import lookup_join
+from titlemill.sources.scratch import materialize
 
 
 def _country_lists(titles: DataFrame) -> DataFrame:
@@ -28,13 +30,14 @@ def country_pairs(titles: DataFrame) -> DataFrame:
     """Every two countries that share a title: their ``shared_titles``, and their titles' ``overlap`` (Jaccard)."""
     lists = _country_lists(titles)
     totals = lists.select(F.explode_outer("countries").alias("country"), "count").groupBy("country").sum("count")
+    totals = materialize(totals.toDF("country", "titles"), "country-totals")
+    # A country that produces with all others is in a large share of the pairs.
+    pairs = _shared_titles(lists)
+    for end, opposite in ("ab", "ba"):
+        key = f"country_{end}"
+        pairs = lookup_join(pairs, totals.toDF(key, f"titles_{end}"), [key], spread_by=f"country_{opposite}")
     either = F.col("titles_a") + F.col("titles_b") - F.col("shared_titles")
-    return (
-        _shared_titles(lists)
-        .join(totals.toDF("country_a", "titles_a"), "country_a")
-        .join(totals.toDF("country_b", "titles_b"), "country_b")
-        .select("country_a", "country_b", "shared_titles", (F.col("shared_titles") / either).alias("overlap"))
-    )
+    return pairs.select("country_a", "country_b", "shared_titles", (F.col("shared_titles") / either).alias("overlap"))
 
 
 def country_centrality(titles: DataFrame) -> DataFrame:
