@@ -52,11 +52,11 @@ def salted_join(
     """
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     sampled = _sample(rows.select(key_hash)).groupBy("_key_hash")
-    salts = sampled.agg(F.ceil(F.count("*") / _SAMPLES_PER_PIECE).alias("_salts")).filter("_salts > 1").toArrow()
-    if not salts.num_rows:
+    salts = sampled.agg(F.ceil(F.count("*") / _SAMPLES_PER_PIECE).alias("_salts"))
+    hot = materialize(salts.filter("_salts > 1"), "hot-keys")
+    if hot.isEmpty():
         return null_safe_join(rows, lookup, keys, how)
 
-    hot = rows.sparkSession.createDataFrame(salts)
     salt_count = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from contextlib import suppress
 from itertools import accumulate
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from titlemill.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared checkpoint folder; what is put there lasts until Python exits."""
@@ -28,11 +31,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of results of :func:`materialize` that nothing will read again; others are left alone."""
+    for table in tables:
+        if table in _written:
+            Location(table.sparkSession, _written.pop(table)).remove()
 
 
 def fits_in(rows: DataFrame, limit: int) -> bool:
     """Whether the rows are read from files that together have at most ``limit`` bytes."""
+    if rows in _written:
+        return Location(rows.sparkSession, _written[rows]).size() <= limit
     files = rows.inputFiles()
     sizes = (Location(rows.sparkSession, unquote(file)).size() for file in files)
     return bool(files) and all(total <= limit for total in accumulate(sizes))
