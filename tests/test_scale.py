@@ -78,11 +78,11 @@ def test_results_are_the_same_when_lookups_are_too_large_to_broadcast(cluster, a
     assert_matches_sql(named_queries()[name](cluster, str(awkward_dir)).toArrow(), sql, awkward_dir)
 
 
-def test_components_of_a_graph_too_large_for_one_task(spark):
+def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(5).sample(range(300), 300)
     edges = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(301, 500)), (500, 501)]
     members = defaultdict(list)
-    for node, component in sorted(tuples(graphs.connected_components(frame(spark, "a int, b int", edges), 40))):
+    for node, component in sorted(tuples(graphs.connected_components(frame(spark, "a int, b int", edges)))):
         members[component].append(node)
     assert list(members.values()) == [list(range(300)), list(range(300, 500)), [500, 501]]
 

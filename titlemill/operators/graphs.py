@@ -12,32 +12,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.skew import lookup_join
-from titlemill.sources.scratch import materialize
+from titlemill.sources.scratch import materialize, release
 
 TASK_EDGES = 200_000
 
 _RANK_TOLERANCE = 1e-12
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` of the edges ``(a, b)``, a ``component`` that it shares with all nodes it can reach.
 
-    The graph is contracted: each node merges into the neighbour with the lowest hash, with a new hash every
-    time. That removes a constant share of the nodes whatever the graph's shape, so even a chain needs only a
-    logarithmic number of iterations (Bögeholz, Brand and Todor, "In-database connected component analysis").
+    The graph is contracted until no edge is left: each node merges into its lowest neighbour. Nodes are ranked in
+    turn by their value, which closes a star around its lowest node at once, and by a new hash. The hash removes a
+    constant share of the nodes whatever the graph's shape, so even a chain needs only a logarithmic number of
+    iterations (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
     merges = []
     edges = materialize(edges, "edges")
-    while edges.count() > task_edges:
-        leaders = materialize(_leaders(edges, seed=len(merges)), "leaders")
-        edges = materialize(_contract(edges, leaders), "edges")
-        merges.append(leaders)
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_leaders(edges, iteration=len(merges)), "leaders"))
+        edges, spent = materialize(_contract(edges, merges[-1]), "edges"), edges
+        release(spent)
+    release(edges)
 
-    kind = edges.schema["a"].dataType.simpleString()
-    labels = materialize(edges.groupBy().applyInPandas(_union_find, f"node {kind}, component {kind}"), "components")
+    labels = merges.pop()
     for leaders in reversed(merges):
-        joined = lookup_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "node", "left")
-        labels = materialize(joined.select("node", F.coalesce("component", "leader").alias("component")), "components")
+        joined = lookup_join(leaders, labels.toDF("component", "merged"), ["component"], "node", "left")
+        relabelled = joined.select("node", F.coalesce("merged", "component").alias("component"))
+        labels, spent = materialize(relabelled, "components"), labels
+        release(spent, leaders)
     return labels
 
 
@@ -47,12 +50,13 @@ def both_ways(edges: DataFrame, a: str, b: str, *carried: str) -> DataFrame:
     return edges.select(F.inline(F.array(*ends)), *carried)
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, iteration: int) -> DataFrame:
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("rank"), F.col(node).alias("id"))
+        rank = F.xxhash64(node, F.lit(iteration)) if iteration % 2 else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("id"))
 
     leader = F.least(F.min(ranked("other")), ranked("node"))["id"]
-    return both_ways(edges, "a", "b").groupBy("node").agg(leader.alias("leader"))
+    return both_ways(edges, "a", "b").groupBy("node").agg(leader.alias("component"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -62,21 +66,6 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).filter("a != b").distinct()
 
 
-def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
-    parents = {}
-
-    def root(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for a, b in zip(edges["a"], edges["b"]):
-        low, high = sorted((root(a), root(b)))
-        parents[high] = low
-    return pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
-
-
 def page_rank(links: DataFrame, damping: float = 0.85, task_edges: int = TASK_EDGES) -> DataFrame:
     """The ``degree``, ``strength`` and weighted PageRank ``rank`` of every ``node`` of an undirected graph.
 

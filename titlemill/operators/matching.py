@@ -90,7 +90,7 @@ def _deletion_keys(works: DataFrame) -> DataFrame:
     )
 
 
-def identity_groups(titles: DataFrame, task_edges: int = graphs.TASK_EDGES) -> DataFrame:
+def identity_groups(titles: DataFrame) -> DataFrame:
     """For every ``row_id``, the group of rows that describe the same work, through chains of any length.
 
     Rows are linked by their show id, and by title and release year unless the title is blank or the
@@ -112,7 +112,7 @@ def identity_groups(titles: DataFrame, task_edges: int = graphs.TASK_EDGES) -> D
     )
     links = lookup_join(mentions, materialize(shared, "shared-works"), ["work"], spread_by="row_id")
     edges = links.filter(F.col("node") != F.col("anchor")).select("anchor", "node").toDF("a", "b").distinct()
-    components = graphs.connected_components(edges, task_edges)
+    components = graphs.connected_components(edges)
 
     placed = lookup_join(rows, components, ["node"], spread_by="row_id", how="left")
     members = materialize(placed.select("row_id", "show_id", F.coalesce("component", "node").alias("group")), "members")

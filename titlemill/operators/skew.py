@@ -108,10 +108,14 @@ class Slicing:
         """The number of cuts at or before a row, found by binary search; it never falls along the order."""
         # As one constant the cuts are the same in every task and aren't copied into every row.
         cuts = F.sort_array(F.from_json(F.lit(self._cuts_json), self._schema))
-        position = F.struct(*self._order)
-        steps = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length() or 1))])
+        return count_at_most(cuts, len(self._cuts), F.struct(*self._order))
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
 
-        return F.aggregate(steps, F.lit(0), advance)
+def count_at_most(ordered: Column, length: int, value: Column) -> Column:
+    """How many of the ``length`` entries of a sorted array are at most ``value``, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length() or 1))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
