@@ -1,5 +1,6 @@
 """Helpers that keep an operator's working columns apart from the caller's."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,3 +23,8 @@ def fingerprint(*values: Column | str) -> Column:
     """16 bytes that tell values apart even among trillions of rows, where 64 bits would not."""
     halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in range(2)]
     return F.unhex(F.concat(*halves))
+
+
+def ascii_lower(text: Column | str) -> Column:
+    """A to Z in lower case, and no other letter."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

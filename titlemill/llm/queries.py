@@ -6,13 +6,19 @@ Texts and token ids are reduced to digests, so that two runs or two copies of a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlemill.llm import language, packing, pieces, secret_scan
+from titlemill.llm import embeddings, jaccard, language, packing, pieces, quality, secret_scan, sharding, urls
 from titlemill.llm.chunks import vocabulary_path
 from titlemill.sources.datasets import dataset_path
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_ID = 1
+URL_RULES = [
+    (urls.BLOCK, "net", "/"),
+    (urls.ALLOW, "example.net", "/en/"),
+    (urls.BLOCK, "example.com", "/de/"),
+    (urls.ALLOW, "org", "/fr/"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,3 +72,38 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
         listed("findings").alias("spans"),
     )
+
+
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to those of its label with a cosine of 0.93 or more, its class, and whether it is kept."""
+    return embeddings.link_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 16 shards that are balanced by bytes and keep equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    sized = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    sharded = sharding.assign_shards(sized, 16, group="text_hash", size="size")
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest of ``URL_RULES`` that fits, and its verdict; no rule allows a page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages, urls.rule_table(spark, URL_RULES)).drop("url")
+
+
+def shingle_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class when sets of three-word shingles link from a Jaccard similarity of 0.9."""
+    return jaccard.similar_classes(read_table(spark, data_dir, "documents"), jaccard.Similarity(words=3, threshold=0.9))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the fixed rules and is usual for its language and source."""
+    return quality.score_quality(read_table(spark, data_dir, "documents"))
