@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from titlemill.sources.scratch import fits_in
+from titlemill.sources.scratch import fits_in, materialize
 
 # A lookup table is broadcast if its Parquet files are no larger than this.
 BROADCAST_BYTES = 8 * 1024 * 1024
