@@ -24,9 +24,8 @@ _TARGET = re.compile(
 )
 _TERM = re.compile(
     r"""
-      [rbuf]{0,2} (?P<quote>"{3}|'{3}|["'`])
-      (?P<quoted> (?: \\. | (?!(?P=quote))[^\\\n] )*+ ) (?P=quote)
-    | (?P<fence>"{3}|'{3}) (?P<fenced> (?s:.*?) ) (?P=fence)
+      [rbuf]{0,2} (?P<fence>"{3}|'{3}) (?P<fenced> (?s:.*?) ) (?P=fence)
+    | [rbuf]{0,2} (?P<quote>["'`]) (?P<quoted> (?: \\. | (?!(?P=quote))[^\\\n] )*+ ) (?P=quote)
     | (?P<bare> (?: \$\{\w++\} | [^\s"'`,;&<>()\[\]{}] )++ ) (?P<called>[(\[])?
     """,
     re.VERBOSE | re.ASCII,
