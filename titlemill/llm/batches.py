@@ -5,11 +5,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
-SLICE_SIZE = 4 << 20
+SLICE_SIZE = 3 << 20
+
+# Spark closes a batch after the row that passes this, so most batches are one slice.
+_BATCH_BYTES = 2 << 20
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
@@ -24,7 +28,10 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
 
 
 def batch_function(
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: DataType | str, size: int = SLICE_SIZE
+    spark: SparkSession,
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    result_type: DataType | str,
+    size: int = SLICE_SIZE,
 ) -> Callable[[Column | str], Column]:
     """A column function. Each task calls ``prepare`` once and applies what it returns to slices of the column."""
 
@@ -34,10 +41,42 @@ def batch_function(
             convert = convert or prepare()
             yield from map(convert, slices(values, size))
 
+    _bound_batches(spark)
     # Spark copies a deterministic function into every filter on its result, and so would run it twice.
     return F.arrow_udf(apply, result_type).asNondeterministic()
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over small batches."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(work, schema)
+
+
+def map_to_rows(
+    rows: DataFrame,
+    work: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple]],
+    schema: str,
+    row_bytes: Callable[[tuple], int] = lambda _: 256,
+) -> DataFrame:
+    """Like :func:`map_batches` for ``work`` that yields tuples, of about ``row_bytes`` each."""
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+
+    def batched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(work(batches), SLICE_SIZE, row_bytes):
+            yield pa.record_batch(list(map(list, zip(*run))), schema=fields)
+
+    return map_batches(rows, batched, struct)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size if need be; batches of texts lie outside the heap, in the JVM and in Python."""
+    current = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", min(current, _BATCH_BYTES))
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
@@ -60,10 +99,6 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield from zip(*(list_rows(c) if pa.types.is_list(c.type) else c.to_pylist() for c in batch.columns))
 
 
-def record_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([[row[index] for row in rows] for index in range(len(schema))], schema=schema)
-
-
 def runs(items: Iterable, limit: int, weight: Callable[..., int] = lambda _: 1) -> Iterator[list]:
     """Consecutive items whose weights add up to at most ``limit``; a heavier item is alone in its run."""
     run, total = [], 0

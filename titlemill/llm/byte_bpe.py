@@ -1,6 +1,7 @@
 """The ids that a byte-level BPE of the ``tokenizers`` library gives, with each distinct word encoded only once."""
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -19,6 +20,8 @@ _LINES_PER_CALL = 64
 
 def load_byte_bpe(definition: bytes) -> Tokenizer:
     """The tokenizer of a JSON file's bytes. One that would alter a text is refused, as its ids don't spell it."""
+    # A task has one core; the library's own threads would only add a cache and a heap each.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     splitter = tokenizer.pre_tokenizer
     lossless = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
@@ -29,31 +32,28 @@ def load_byte_bpe(definition: bytes) -> Tokenizer:
     return tokenizer
 
 
-class ByteBpeEncoder:
-    """Encodes batches of texts in one task.
+def byte_bpe_encoder(definition: bytes) -> Callable[[pa.StringArray], pa.ListArray]:
+    """A function that encodes batches of texts in one task.
 
     No token of such a tokenizer runs from a word into the space after it, so texts can be cut there.
     """
+    tokenizer = load_byte_bpe(definition)
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    # The vocabulary spells each byte as one character; added tokens are spelled as they are.
+    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        token_bytes[number] = len(token.content.encode())
 
-    def __init__(self, definition: bytes):
-        self._tokenizer = load_byte_bpe(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        # The vocabulary spells each byte as one character; added tokens are spelled as they are.
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[number] = len(token.content.encode())
-        self._table = ChunkTable(self._segment)
-
-    def __call__(self, texts: pa.StringArray) -> pa.ListArray:
-        return self._table.encode(*cut_at_spaces(texts, not_after=_WHITE_SPACE))
-
-    def _segment(self, chunks: list[str]) -> pa.ListArray:
+    def segment(chunks: list[str]) -> pa.ListArray:
         calls = runs(_lines(chunks), _LINES_PER_CALL)
-        encoded = chain.from_iterable(self._tokenizer.encode_batch_fast(c, add_special_tokens=False) for c in calls)
+        encoded = chain.from_iterable(tokenizer.encode_batch_fast(lines, add_special_tokens=False) for lines in calls)
         ids = np.fromiter(chain.from_iterable(line.ids for line in encoded), np.int32)
         chunk_offsets = offsets_of([len(chunk.encode()) for chunk in chunks])
-        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), chunk_offsets))
+        return list_array(ids, np.searchsorted(offsets_of(token_bytes[ids]), chunk_offsets))
+
+    table = ChunkTable(segment)
+    return lambda texts: table.encode(*cut_at_spaces(texts, not_after=_WHITE_SPACE))
 
 
 def _lines(chunks: list[str]) -> Iterator[str]:

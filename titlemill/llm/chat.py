@@ -14,18 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from titlemill.errors import SettingsError
-from titlemill.llm.batches import record_batch, rows_of, runs
+from titlemill.llm.batches import map_to_rows, rows_of, runs
 from titlemill.llm.byte_bpe import load_byte_bpe
 from titlemill.llm.chunks import share_vocabulary
 
-_FORMATTED_SCHEMA = pa.schema(
-    [(name, pa.int64()) for name in ("conv_id", "section", "part")]
-    + [("text", pa.string()), ("token_ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_()))]
-)
+_FORMATTED_SCHEMA = "conv_id long, section long, part long, text string, token_ids array<int>, loss_mask array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -107,9 +103,9 @@ def format_conversations(
     """
     vocabulary = share_vocabulary(turns.sparkSession, tokenizer_path)
 
-    def formatted(rows: Iterable[tuple]) -> Iterator[tuple]:
+    def formatted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer = None
-        for key, section in groupby(rows, lambda row: row[:2]):
+        for key, section in groupby(rows_of(batches), lambda row: row[:2]):
             tokenizer = tokenizer or template.tokenizer(vocabulary.value)
             said = (row[2:] for row in section)
             for number, part in enumerate(runs(said, part_characters, lambda turn: 32 + sum(map(len, turn)))):
@@ -117,18 +113,14 @@ def format_conversations(
                 encoding = tokenizer.encode(text, add_special_tokens=False)
                 yield *key, number, text, np.array(encoding.ids, np.int32), span_mask(encoding.offsets, spans)
 
-    def format_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = formatted(rows_of(batches))
-        return (record_batch(run, _FORMATTED_SCHEMA) for run in runs(rows, 2 << 20, lambda row: len(row[3])))
-
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
-    return (
+    ordered = (
         turns.select("conv_id", F.floor(F.col("turn") / section_turns).alias("section"), "turn", *texts)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
         .drop("turn")
-        .mapInArrow(format_batches, from_arrow_schema(_FORMATTED_SCHEMA))
     )
+    return map_to_rows(ordered, formatted, _FORMATTED_SCHEMA, row_bytes=lambda row: 256 + 3 * len(row[3]))
 
 
 def span_mask(token_spans: Sequence[tuple[int, int]], spans: Sequence[tuple[int, int]]) -> np.ndarray:

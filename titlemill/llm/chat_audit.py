@@ -8,21 +8,13 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from titlemill.llm.batches import record_batch, rows_of, runs
+from titlemill.llm.batches import map_to_rows, rows_of
 from titlemill.llm.chat import ChatTemplate, masked_texts
 from titlemill.llm.chunks import share_vocabulary
 
-_DIGEST_SCHEMA = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-    }
+_DIGEST_SCHEMA = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
 
 
@@ -34,9 +26,9 @@ def read_back(formatted: DataFrame, tokenizer_path: Path | str, template: ChatTe
     """
     vocabulary = share_vocabulary(formatted.sparkSession, tokenizer_path)
 
-    def digests(rows: Iterable[tuple]) -> Iterator[tuple]:
+    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer = None
-        for conv_id, parts in groupby(rows, lambda row: row[0]):
+        for conv_id, parts in groupby(rows_of(batches), lambda row: row[0]):
             tokenizer = tokenizer or template.tokenizer(vocabulary.value)
             turn_digest, loss_digest, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
             for _, text, ids, mask in parts:
@@ -48,12 +40,5 @@ def read_back(formatted: DataFrame, tokenizer_path: Path | str, template: ChatTe
                 formatted_chars += len(text)
             yield conv_id, n_turns, turn_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
 
-    def digest_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(run, _DIGEST_SCHEMA) for run in runs(digests(rows_of(batches)), 10_000))
-
-    return (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-        .select("conv_id", "text", "token_ids", "loss_mask")
-        .mapInArrow(digest_batches, from_arrow_schema(_DIGEST_SCHEMA))
-    )
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
+    return map_to_rows(ordered.select("conv_id", "text", "token_ids", "loss_mask"), digests, _DIGEST_SCHEMA)

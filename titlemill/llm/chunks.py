@@ -64,7 +64,7 @@ class ChunkTable:
     """
 
     def __init__(
-        self, segment: Callable[[list[str]], pa.ListArray], known: pa.Table | None = None, memory_bytes: int = 48 << 20
+        self, segment: Callable[[list[str]], pa.ListArray], known: pa.Table | None = None, memory_bytes: int = 32 << 20
     ):
         self._segment = segment
         self._known = CHUNK_SCHEMA.empty_table() if known is None else known

@@ -12,12 +12,12 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from titlemill.errors import SettingsError
-from titlemill.llm.batches import batch_function, list_array, offsets_of, rows_of, runs
+from titlemill.llm.batches import batch_function, list_array, map_batches, offsets_of, rows_of, runs
 from titlemill.llm.cap_filters import CapFilters
 from titlemill.llm.classes import with_leaders
 from titlemill.llm.columns import fingerprint
@@ -57,7 +57,7 @@ def link_embeddings(
         F.count("*").alias("copies"),
         *[F.first(name).alias(name) for name in ("label", "embedding")],
     )
-    filters = _passed_filters(threshold, codes, seed)
+    filters = _passed_filters(embeddings.sparkSession, threshold, codes, seed)
     vectors = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "filters": filters}), "vectors")
 
     found = materialize(_verify(_tiles(vectors, block_rows), threshold), "links")
@@ -84,7 +84,7 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _passed_filters(threshold: float, codes: int, seed: int) -> Column:
+def _passed_filters(spark: SparkSession, threshold: float, codes: int, seed: int) -> Column:
     def prepare():
         filters_for = cache(lambda dimensions: CapFilters(dimensions, threshold, codes, seed))
 
@@ -101,7 +101,7 @@ def _passed_filters(threshold: float, codes: int, seed: int) -> Column:
 
         return decode
 
-    return batch_function(prepare, "array<long>", size=1 << 16)("embedding")
+    return batch_function(spark, prepare, "array<long>", size=1 << 16)("embedding")
 
 
 def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
@@ -153,7 +153,7 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
             yield pa.record_batch(list(np.concatenate(run, axis=1)), schema=_FOUND_SCHEMA)
 
     ordered = tiles.repartition(*key).sortWithinPartitions(*key, "node")
-    return ordered.mapInArrow(verify_batches, from_arrow_schema(_FOUND_SCHEMA))
+    return map_batches(ordered, verify_batches, from_arrow_schema(_FOUND_SCHEMA))
 
 
 def _links(vectors: np.ndarray, earlier: tuple, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:

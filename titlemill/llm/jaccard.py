@@ -101,7 +101,7 @@ def _signature(docs: DataFrame, similarity: Similarity) -> Column:
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    return batch_function(lambda: sign, "size long, rarest array<long>, payload binary")("text")
+    return batch_function(docs.sparkSession, lambda: sign, "size long, rarest array<long>, payload binary")("text")
 
 
 def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.errors import SettingsError
-from titlemill.llm.batches import batch_function, offsets_of, slices
+from titlemill.llm.batches import batch_function, map_batches, offsets_of, slices
 from titlemill.llm.columns import with_fields
 
 UNDETERMINED = "und"
@@ -107,7 +107,7 @@ def train_language_model(docs: DataFrame, hasher: NgramHasher = NgramHasher(), s
             seen = np.flatnonzero(tally)
             yield pa.record_batch({"cell": seen * len(languages) + languages.index(language), "n": tally[seen]})
 
-    cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = map_batches(labelled, count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((1 << hasher.bits, len(languages)), np.float32)
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
 
@@ -143,5 +143,5 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     # Plain arrays are broadcast, as executors may not be able to import this module.
     matrix = spark.sparkContext.broadcast(model.log_likelihoods)
     small_parts = model.hasher, model.languages, model.log_priors
-    predict = batch_function(lambda: LanguageModel(*small_parts, matrix.value).predict, "lang_pred string, score double")
-    return predict("text")
+    result_type = "lang_pred string, score double"
+    return batch_function(spark, lambda: LanguageModel(*small_parts, matrix.value).predict, result_type)("text")

@@ -19,19 +19,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from titlemill.errors import SettingsError
-from titlemill.llm.batches import list_rows, record_batch, runs, slices
-from titlemill.llm.byte_bpe import ByteBpeEncoder
+from titlemill.llm.batches import list_rows, map_to_rows, slices
+from titlemill.llm.byte_bpe import byte_bpe_encoder
 from titlemill.llm.chunks import share_vocabulary
 
 _TOKEN = np.dtype("<u4")
 _SEQUENCE_BITS = 33
-_PIECE_SCHEMA = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
-    + [("token_ids", pa.binary())]
-)
+_PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 
 class _Piece(NamedTuple):
@@ -42,7 +38,7 @@ class _Piece(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: Path | str, end_id: int, window: int = 2048, pool_tokens: int = 16_000_000
+    docs: DataFrame, tokenizer_path: Path | str, end_id: int, window: int = 2048, pool_tokens: int = 4_000_000
 ) -> DataFrame:
     """Tokenize ``text``, end each document with ``end_id``, and place every token in a sequence of ``window``.
 
@@ -61,19 +57,18 @@ def pack_documents(
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         encode, end = None, np.array([end_id], _TOKEN)
         for batch in batches:
-            encode = encode or ByteBpeEncoder(vocabulary.value)
+            encode = encode or byte_bpe_encoder(vocabulary.value)
             encoded = (ids for texts in slices(batch["text"]) for ids in list_rows(encode(texts)))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 yield doc_id, np.concatenate((ids, end), dtype=_TOKEN, casting="unsafe")
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        rows = _placed(_sequences(tokenized(batches), window, pool_tokens), first_id)
-        return (record_batch(run, _PIECE_SCHEMA) for run in runs(rows, 4 << 20, lambda row: len(row[-1]) + 64))
+        return _placed(_sequences(tokenized(batches), window, pool_tokens), first_id)
 
     # In a fixed order, a task that is run again makes the same sequences.
     ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    return ordered.mapInArrow(pack, from_arrow_schema(_PIECE_SCHEMA))
+    return map_to_rows(ordered, pack, _PIECE_SCHEMA, row_bytes=lambda row: 256 + len(row[-1]))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from titlemill.errors import SettingsError
-from titlemill.llm.batches import batch_function, list_array, list_rows, offsets_of, runs, slices
+from titlemill.llm.batches import batch_function, list_array, list_rows, map_batches, offsets_of, runs, slices
 from titlemill.llm.chunks import CHUNK_SCHEMA, ChunkTable, cut_at_spaces, share_vocabulary
 from titlemill.sources.scratch import materialize, release
 
@@ -48,7 +48,7 @@ def encode_pieces(docs: DataFrame, model_path: Path | str, table_bytes: int = 64
         words = ChunkTable(partial(_segment, _load(model)), table.value, table.value.nbytes + _LISTING_BYTES)
         return lambda texts: words.encode(*_marked_words(texts))
 
-    return docs.withColumn("token_ids", batch_function(encoder, "array<int>")("text"))
+    return docs.withColumn("token_ids", batch_function(docs.sparkSession, encoder, "array<int>")("text"))
 
 
 def decode_pieces(encoded: DataFrame, model_path: Path | str) -> DataFrame:
@@ -59,7 +59,7 @@ def decode_pieces(encoded: DataFrame, model_path: Path | str) -> DataFrame:
         processor = _load(model)
         return lambda lists: pa.array([processor.decode(ids.tolist()) or "" for ids in list_rows(lists)], pa.string())
 
-    return encoded.withColumn("decoded", batch_function(decoder, "string", size=1 << 20)("token_ids"))
+    return encoded.withColumn("decoded", batch_function(encoded.sparkSession, decoder, "string")("token_ids"))
 
 
 def _load(model: Broadcast) -> SentencePieceProcessor:
@@ -96,7 +96,7 @@ def _list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shared_words(docs: DataFrame, model: Broadcast, table_bytes: int) -> pa.Table:
     """The ids of the words that several batches hold, as far down their spread as fits in ``table_bytes``."""
-    listed = docs.select("text").mapInArrow(_list_words, "chunk string")
+    listed = map_batches(docs.select("text"), _list_words, "chunk string")
     spread = listed.groupBy("chunk").count().filter("count > 1")
     # Eight levels to each doubling make at most 500 levels.
     words = materialize(spread.select("chunk", F.floor(8 * F.log2("count")).alias("level")), "words")
@@ -107,7 +107,7 @@ def _shared_words(docs: DataFrame, model: Broadcast, table_bytes: int) -> pa.Tab
     totals = np.cumsum([size for _, size in levels])
     fitting = [level for (level, _), total in zip(levels, totals) if total <= table_bytes]
 
-    segment = batch_function(lambda: partial(_segment_array, _load(model)), "array<int>")
+    segment = batch_function(docs.sparkSession, lambda: partial(_segment_array, _load(model)), "array<int>")
     table = words.filter(F.col("level").isin(fitting)).select("chunk", segment("chunk").alias("ids")).toArrow()
     release(words)
     return table.cast(CHUNK_SCHEMA).combine_chunks()

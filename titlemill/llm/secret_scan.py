@@ -77,13 +77,14 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     scanned alone, so repeated rows get equal findings.
     """
     scan_all = partial(_on_suspects, lambda text: scan(text, min_score), [], _FINDINGS_TYPE)
-    return docs.withColumn("findings", batch_function(lambda: scan_all, from_arrow_type(_FINDINGS_TYPE))("text"))
+    findings = batch_function(docs.sparkSession, lambda: scan_all, from_arrow_type(_FINDINGS_TYPE))("text")
+    return docs.withColumn("findings", findings)
 
 
 def redact_secrets(docs: DataFrame, replacement: str = "[REDACTED]", min_score: float = 0.5) -> DataFrame:
     """Replace the secrets in ``text``, overlapping ones as one. All rows stay, and so do other texts and nulls."""
     redact_all = partial(_on_suspects, lambda text: _redacted(text, replacement, min_score), None, pa.string())
-    redacted = batch_function(lambda: redact_all, "string")("text")
+    redacted = batch_function(docs.sparkSession, lambda: redact_all, "string")("text")
     return docs.withColumn("text", F.coalesce(redacted, "text"))
 
 

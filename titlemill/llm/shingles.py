@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from titlemill.llm.batches import offsets_of, rows_of, slices
+from titlemill.llm.batches import map_to_rows, offsets_of, rows_of, slices
 
 # The odd number nearest to 2^64 over the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -45,23 +45,20 @@ def count_shingles(docs: DataFrame, width: int, bits: int = 21) -> np.ndarray:
     Every task sends its own sketch in stripes, and the stripes are added up in parallel.
     """
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         sketch = np.zeros(1 << bits, np.float32)
-        for batch in batches:
-            for texts in slices(batch["text"]):
-                sketch += np.bincount(_counters(np.concatenate(shingle_sets(texts, width)), sketch), minlength=1 << bits)
-        if sketch.any():
-            stripes = [stripe.tobytes() for stripe in np.split(sketch, _STRIPES)]
-            yield pa.record_batch({"stripe": range(_STRIPES), "counts": stripes})
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (texts for batch in batches for texts in slices(batch["text"])):
+            np.add.at(sketch, _counters(np.concatenate(shingle_sets(texts, width)), sketch), np.float32(1))
+        return ((stripe, counts.tobytes()) for stripe, counts in enumerate(np.split(sketch, _STRIPES)) if counts.any())
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for stripe, rows in groupby(rows_of(batches), lambda row: row[0]):
             total = sum(np.frombuffer(counts, np.float32).astype(np.float64) for _, counts in rows)
-            yield pa.record_batch({"stripe": [stripe], "counts": [total.astype(np.float32).tobytes()]})
+            yield stripe, total.astype(np.float32).tobytes()
 
-    stripes = docs.select("text").mapInArrow(count, _STRIPE_SCHEMA).repartition("stripe").sortWithinPartitions("stripe")
+    stripes = map_to_rows(docs.select("text"), count, _STRIPE_SCHEMA).repartition("stripe")
     sketch = np.zeros((_STRIPES, (1 << bits) // _STRIPES), np.float32)
-    for stripe, counts in stripes.mapInArrow(add_up, _STRIPE_SCHEMA).collect():
+    for stripe, counts in map_to_rows(stripes.sortWithinPartitions("stripe"), add_up, _STRIPE_SCHEMA).collect():
         sketch[stripe] = np.frombuffer(counts, np.float32)
     return sketch.ravel()
 

@@ -12,9 +12,8 @@ from itertools import groupby
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from titlemill.llm.batches import record_batch, rows_of, runs
+from titlemill.llm.batches import map_to_rows, rows_of
 from titlemill.llm.signature_tree import Traversal, build_tree, leaf
 from titlemill.operators.skew import lookup_join
 from titlemill.sources.scratch import materialize
@@ -25,7 +24,6 @@ Reader = Callable[[Sequence], tuple[Sequence[bytes], Callable[[int, int], bool]]
 # A member weighs its elements and this much, which bounds the number of members in a block too.
 _MEMBER_WEIGHT = 1000
 _TILE = ["group", "block", "guest_block"]
-_ROOT_SCHEMA = pa.schema([(name, pa.int64()) for name in ("group", "node", "root", "size")] + [("loose", pa.bool_())])
 
 
 def block_count(block_weight: int) -> Column:
@@ -65,8 +63,8 @@ def _all_of(count: str) -> Column:
 def _traverse(tiles: DataFrame, threshold: Fraction, read: Reader) -> DataFrame:
     """The ``root`` of each member that has one, and the ``loose`` members of split groups, which miss their pivot."""
 
-    def roots(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for (group, _, guest_block, pivot, blocks), tile in groupby(rows, lambda row: row[:5]):
+    def roots(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for (group, _, guest_block, pivot, blocks), tile in groupby(rows_of(batches), lambda row: row[:5]):
             nodes, sizes, guests, payloads = zip(*(row[5:] for row in tile))
             signatures, confirm = read(payloads)
             sides = [], []
@@ -83,9 +81,6 @@ def _traverse(tiles: DataFrame, threshold: Fraction, read: Reader) -> DataFrame:
                 if loose or root != node:
                     yield group, node, root, sizes[member], loose
 
-    def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(run, _ROOT_SCHEMA) for run in runs(roots(rows_of(batches)), 10_000))
-
     ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
     columns = [*_TILE, "pivot", "blocks", "node", "size", "guest", "payload"]
-    return ordered.select(columns).mapInArrow(traverse, from_arrow_schema(_ROOT_SCHEMA))
+    return map_to_rows(ordered.select(columns), roots, "group long, node long, root long, size long, loose boolean")
