@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -87,12 +88,15 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert list(members.values()) == [list(range(300)), list(range(300, 500)), [500, 501]]
 
 
-def test_ranks_of_a_graph_too_large_for_one_task(spark):
-    edges = [("a", "b", 3), ("a", "c", 1), ("a", "d", 1), ("c", "d", 2), ("x", "y", 1)]
-    links = graphs.both_ways(frame(spark, "one string, two string, weight bigint", edges), "one", "two", "weight")
+def test_ranks_of_a_chain_and_a_salted_hub_leave_one_table_behind(cluster):
+    edges = [(0, leaf, 1 + leaf % 3) for leaf in range(1, 60)] + [(node, node + 1, 1) for node in range(59, 75)]
+    edges.append((80, 81, 1))
+    links = graphs.both_ways(frame(cluster, "one int, two int, weight bigint", edges), "one", "two", "weight")
     groups = [[one, two] for one, two, weight in edges for _ in range(weight)]
-    # The iterations, each a Spark job on this route, are fewer the lower the damping is.
-    assert_same_rows(graphs.page_rank(links, damping=0.2, task_edges=0), brute_force.page_rank(groups, damping=0.2))
+    scratch = Path(scratch_path(cluster, "any")).parent
+    before = set(scratch.glob("*"))
+    assert_same_rows(graphs.page_rank(links, damping=0.85, hub_links=10), brute_force.page_rank(groups, damping=0.85))
+    assert len(set(scratch.glob("*")) - before) == 1
 
 
 def test_cleaning_takes_one_shuffle_and_thins_out_duplicates_before_it(spark, supplied_dir, plan):

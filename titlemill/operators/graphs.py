@@ -1,23 +1,15 @@
 """Connected components and PageRank on DataFrames of edges.
 
-Both iterate with joins and write every iteration to shared scratch space. A Spark job per iteration only
-pays while the graph is large, so one that is counted at no more than ``task_edges`` is finished in a task.
+Both iterate with joins, whatever the graph's size. Every iteration is written to shared scratch space, and frees
+the tables that it has superseded.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlemill.operators.skew import lookup_join
 from titlemill.sources.scratch import materialize, release
 
-TASK_EDGES = 200_000
-
-_RANK_TOLERANCE = 1e-12
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every ``node`` of the edges ``(a, b)``, a ``component`` that it shares with all nodes it can reach.
@@ -66,41 +58,52 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).filter("a != b").distinct()
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, task_edges: int = TASK_EDGES) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, hub_links: int = 100_000) -> DataFrame:
     """The ``degree``, ``strength`` and weighted PageRank ``rank`` of every ``node`` of an undirected graph.
 
-    ``links`` holds every edge from both ends, as ``node``, ``other`` and ``weight``. Such a graph has real
-    eigenvalues, so a momentum term (second-order Richardson iteration) cuts the iterations to under a third.
+    ``links`` holds every edge from both ends, as ``node``, ``other`` and ``weight``. Divided by the strengths, the
+    equations of such a graph are symmetric. So conjugate gradients solve them, in a fraction of the steps that power
+    iteration takes, with one pass over the links per step (Chronopoulos and Gear, 1989).
+
+    :param tolerance: steps end once the residual proves that the errors of all ranks add up to less than this.
+    :param hub_links: a node's links are spread over tasks in shares of about this many.
     """
     links = materialize(links, "links")
     nodes = links.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
-    momentum = 2 / (1 + math.sqrt(1 - damping**2)) - 1
-    iterations = math.ceil(2 * math.log(_RANK_TOLERANCE) / math.log(momentum))
-    if links.count() <= task_edges:
-        return nodes.join(_rank_in_one_task(links, damping, momentum, iterations), "node")
-
     nodes = materialize(nodes, "nodes")
-    even = 1 / nodes.count()
-    ranks = nodes.withColumns({"rank": F.lit(even), "previous": F.lit(even)})
-    sent = F.col("rank") * F.col("weight") / F.col("strength")
-    step = (1 - damping) * even + damping * F.col("received")
-    moved = {"rank": step + momentum * (step - F.col("previous")), "previous": F.col("rank")}
-    for _ in range(iterations):
-        received = links.join(ranks, "node").groupBy(F.col("other").alias("node")).agg(F.sum(sent).alias("received"))
-        ranks = materialize(ranks.join(received, "node").withColumns(moved).drop("received"), "ranks")
-    return ranks.drop("previous")
-
-
-def _rank_in_one_task(links: DataFrame, damping: float, momentum: float, iterations: int) -> DataFrame:
-    def rank(edges: pd.DataFrame) -> pd.DataFrame:
-        source, nodes = pd.factorize(edges["node"], sort=True)
-        target = nodes.get_indexer(edges["other"])
-        weight = edges["weight"].to_numpy(float)
-        share = weight / np.bincount(source, weight)[source]
-        ranks = previous = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(iterations):
-            step = (1 - damping) / len(nodes) + damping * np.bincount(target, ranks[source] * share)
-            ranks, previous = step + momentum * (step - previous), ranks
-        return pd.DataFrame({"node": nodes, "rank": ranks})
-
-    return links.groupBy().applyInPandas(rank, f"node {links.schema['node'].dataType.simpleString()}, rank double")
+    salts = F.ceil(F.col("degree") / hub_links)
+    shares = (
+        lookup_join(links, nodes, ["node"], spread_by="other")
+        .select("node", F.pmod(F.xxhash64("other"), salts).alias("salt"), "other", F.expr("weight / strength AS share"))
+        .repartition("node", "salt")
+        .sortWithinPartitions("node", "salt")
+        .persist()
+    )
+
+    def with_image(state: DataFrame) -> DataFrame:
+        """Add the ``image`` of the ``residual`` under the equations: itself, less what the links bring in."""
+        senders = state.select("node", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"), "residual")
+        sent = shares.join(senders, ["node", "salt"]).selectExpr("other AS node", "share * residual AS sent")
+        merged = state.unionByName(sent, allowMissingColumns=True).groupBy("node")
+        image = F.max("residual") - damping * F.sum("sent")
+        return merged.agg(*[F.max(name).alias(name) for name in state.columns[1:]], image.alias("image"))
+
+    start = {"rank": 0.0, "direction": 0.0, "change": 0.0, "residual": (1 - damping) / max(nodes.count(), 1)}
+    state, stored = nodes.withColumns({name: F.lit(value) for name, value in start.items()}), []
+    norm = step = None
+    try:
+        while True:
+            spent, stored = stored, [materialize(with_image(state), "ranks")]
+            release(*spent)
+            sums = "abs(residual)", "residual * residual / strength", "residual * image / strength"
+            error, new_norm, curvature = stored[0].selectExpr(*[f"sum({term})" for term in sums]).first()
+            if (error or 0) <= tolerance * (1 - damping):
+                return stored[0].select("node", "degree", "strength", "rank")
+            carried = new_norm / norm if norm else 0.0
+            norm, step = new_norm, new_norm / (curvature - (carried * new_norm / step if step else 0))
+            direction, change = F.col("residual") + carried * F.col("direction"), F.col("image") + carried * F.col("change")
+            moved = {"rank": F.col("rank") + step * direction, "residual": F.col("residual") - step * change}
+            state = stored[0].withColumns({**moved, "direction": direction, "change": change}).drop("image")
+    finally:
+        shares.unpersist()
+        release(links, nodes)
