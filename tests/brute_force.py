@@ -3,7 +3,7 @@
 import csv
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import permutations
 from typing import NamedTuple
@@ -127,15 +127,23 @@ def page_rank(groups: list[list], damping: float = 0.85) -> list[tuple]:
     return list(zip(nodes, (matrix > 0).sum(axis=0).tolist(), matrix.sum(axis=0).tolist(), ranks.tolist()))
 
 
-def likeness(works: list[dict]) -> np.ndarray:
-    """The likeness of all works with all others: the mean of the cosines of their genres and of their words."""
+def likeness(works: list[dict], asked: list[int] | None = None) -> np.ndarray:
+    """The likeness of all works, or those ``asked``, with all: the mean of the cosines of their genres and words."""
+    asked = range(len(works)) if asked is None else asked
 
     def cosines(term_sets: list[set[str]], least_works: int) -> np.ndarray:
-        counts = {term: n for term, n in Counter(t for terms in term_sets for t in terms).items() if n >= least_works}
-        rarity = np.array([math.log((len(works) + 1) / n) for n in counts.values()])
-        vectors = np.array([[term in terms for term in counts] for terms in term_sets]) * rarity
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-        return vectors @ vectors.T
+        holders = defaultdict(list)
+        for place, terms in enumerate(term_sets):
+            for term in terms:
+                holders[term].append(place)
+        holders = {term: np.array(held) for term, held in holders.items() if len(held) >= least_works}
+        squared = {term: math.log((len(works) + 1) / len(held)) ** 2 for term, held in holders.items()}
+        lengths = np.sqrt([sum(squared.get(term, 0) for term in terms) or 1 for terms in term_sets])
+        products = np.zeros((len(asked), len(works)))
+        for row, place in enumerate(asked):
+            for term in term_sets[place] & holders.keys():
+                products[row, holders[term]] += squared[term] / lengths[place]
+        return products / lengths
 
     genres = [set(entries(work["listed_in"]) or ["Unknown"]) for work in works]
     words = [set(re.findall(r"[^\W_]+", (work["description"] or "").lower())) for work in works]

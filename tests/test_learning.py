@@ -1,12 +1,16 @@
 """What the models may and may not learn from. Their accuracy is tested with the named queries."""
 
+import random
+from collections import Counter
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.support import assert_same_rows, frame, session_with, tuples
-from titlemill.learning import bayes, forecast, proposals, similar
+from titlemill.learning import forecast, proposals, similar
 from titlemill.operators import sketches
 from titlemill.sources.datasets import read_dataset
 
@@ -44,15 +48,31 @@ def test_without_labels_both_types_are_equally_likely(spark):
     assert_same_rows(proposals.propose_type(stored(spark, [{"type": "Clip"}])), [(0, None, "Movie", 0.5)])
 
 
-def test_a_model_at_its_capacity_still_scores_every_row(spark):
-    titles = stored(spark, [{"country": "Peru", "listed_in": "Drama"}] * 30 + [{"country": "Chad"}] * 28)
-    features = F.array_compact(F.array("listed_in"))
-    guesses = bayes.cross_predict(titles, F.col("country"), features, bayes.most_likely, capacity=bayes.FOLDS)
-    assert guesses.filter("guess IN ('Peru', 'Chad')").count() == 58
+def test_thousands_of_countries_are_all_learned(spark):
+    rows = [{"country": f"Land {number}", "director": f"Director {number}"} for number in range(3000)] * 8
+    guesses = proposals.propose_country(stored(spark, rows))
+    assert guesses.filter("predicted_country = known_country").count() >= 0.95 * len(rows)
 
 
-def test_suggestions_do_not_depend_on_partitions_or_batches(spark, supplied_dir, monkeypatch):
-    monkeypatch.setattr(similar, "_SLICE_ROWS", 400)
+def test_nine_in_ten_of_the_best_suggestions_are_found_in_a_larger_catalogue(spark, supplied_dir):
+    titles = read_dataset(spark, supplied_dir.with_name("sf0.1"), "stored_titles")
+    works = brute_force.first_rows(titles.toArrow().to_pylist(), "title")
+    asked = random.Random(0).sample(range(len(works)), 300)
+    exact = brute_force.likeness(works, asked)
+    exact[range(len(asked)), asked] = -1
+    fifth_best = {works[place]["row_id"]: value for place, value in zip(asked, np.sort(exact)[:, -5])}
+    found = tuples(similar.similar_titles(titles).filter(F.col("row_id").isin(*fifth_best)).select("row_id", "likeness"))
+    assert sum(likeness >= fifth_best[row_id] - 1e-6 for row_id, likeness in found) >= 0.9 * 5 * len(asked)
+
+
+def test_titles_with_one_description_suggest_each_other(spark):
+    rows = [{"listed_in": "Drama", "description": "the same"}] * 2000 + [{"listed_in": f"Kind {n}"} for n in range(50)]
+    found = similar.similar_titles(stored(spark, rows), bucket_rows=20)
+    assert found.count() == 5 * len(rows)
+    assert found.filter("row_id < 2000 AND likeness = 1 AND similar_row_id <= 5").count() == 5 * 2000
+
+
+def test_suggestions_do_not_depend_on_partitions_or_batches(spark, supplied_dir):
     other = session_with(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 70})
     one, two = (similar.similar_titles(read_dataset(s, supplied_dir, "stored_titles")) for s in (spark, other))
     assert sorted(tuples(one)) == sorted(tuples(two))
@@ -73,6 +93,15 @@ def test_a_forecast_follows_the_past_and_never_the_held_back_months(spark):
     assert sorted(forecasts(40)) == expected
 
 
+def test_with_enough_rows_the_forecast_beats_last_years_counts_by_a_tenth(spark, supplied_dir):
+    titles = read_dataset(spark, supplied_dir.with_name("sf0.1"), "stored_titles")
+    dated = [row for row in brute_force.first_rows(titles.toArrow().to_pylist(), "title", "date_added") if row["date_added"]]
+    added = Counter((row["date_added"].year, row["date_added"].month, row["type"]) for row in dated)
+    rows = tuples(forecast.backtest_additions(titles))
+    naive = sum(abs(actual - added[month.year - 1, month.month, kind]) for month, kind, actual, _ in rows)
+    assert sum(abs(actual - predicted) for *_, actual, predicted in rows) <= 0.9 * naive
+
+
 def test_daily_sketches_answer_for_any_range_of_days(spark):
     rows = [
         {"seq": n, "exported_at": datetime(2025, 1, day), "title": f"Work {n + 1000 * day}", "country": f"Land {day}"}

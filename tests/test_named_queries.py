@@ -32,6 +32,14 @@ UNUSUAL_SETTINGS = {
 }
 SETTINGS = {"supplied": {}, "awkward": UNUSUAL_SETTINGS, "empty": {"spark.sql.shuffle.partitions": 1}}
 
+# The column that a query's rows are sorted by, and whether it descends.
+ROW_ORDERS = {
+    "mart_by_country": ("title_count", True),
+    "model_build_job": ("title_count", True),
+    "count_by_type": ("title_count", True),
+    "titles_by_year": ("release_year", False),
+}
+
 
 def sql_of(name: str) -> str | None:
     twin = f"{QUERIES[name].__module__}_sql"
@@ -90,6 +98,12 @@ def test_result_matches_sql(data, name, result):
     assert_matches_sql(result, sql_of(name), data.folder)
 
 
+@query(*ROW_ORDERS)
+def test_rows_are_presented_in_order(name, result):
+    column, descending = ROW_ORDERS[name]
+    assert result[column].to_pylist() == sorted(result[column].to_pylist(), reverse=descending)
+
+
 def test_every_query_without_sql_has_a_test_of_its_own():
     assert [name for name in QUERIES if not sql_of(name) and f"test_{name}" not in globals()] == []
 
@@ -245,7 +259,7 @@ def test_similar_titles(result, stored):
     found, best = exact[own, other], np.sort(exact)[:, -5:]
     assert len(set(zip(own, other))) == len(own)
     assert result["likeness"].to_pylist() == pytest.approx(found, abs=1e-5)
-    assert np.mean(found >= best[own, 0] - 1e-6) >= 0.8
+    assert np.mean(found >= best[own, 0] - 1e-6) >= 0.9
     assert found.sum() >= 0.98 * best.sum()
 
 

@@ -1,27 +1,22 @@
 """Cross-fitted naive Bayes.
 
 Titles are dealt into folds, and a row is scored by the counts of the other folds, so no row's own title ever
-takes part in its model. MLlib would train once per fold; here one aggregation counts for all folds, and one
-pass without a shuffle scores all rows.
+takes part in its model. MLlib would train once per fold; here one aggregation counts for all folds.
+
+The model is a table of weights that is joined to the rows' features, so it may have any number of labels and features.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.operators.ranking import best_supported, top_per_key
+from titlemill.operators.ranking import first_per_key
+from titlemill.operators.skew import lookup_join
+from titlemill.sources.scratch import materialize, release
 
 FOLDS = 4
 
-# The model's capacity: the labels that it tells apart, and its weights. Every row is counted, and those with
-# most support are selected from the counts. That bounds what is sent to the executors, however dirty the data is.
-MODEL_LABELS = 1000
-MODEL_WEIGHTS = 1_000_000
-
 # A feature's counts are smoothed as if this many more rows had followed the prior.
 _SMOOTHING = 5.0
 
@@ -32,28 +27,29 @@ _LEAST_GAIN_PER_ROW = 0.02
 # Every row has this feature. It favours no label, and so leaves the choice to the prior where nothing else tells.
 _ANY = 0
 
-# Rows are scored in groups whose table of probabilities has about this many cells.
-_CELLS_AT_ONCE = 250_000
-
-# Picks a column for each row of a table of probabilities whose columns are the labels in ascending order.
-Decision = Callable[[np.ndarray], np.ndarray]
-
-_Model = dict[str, np.ndarray]
+# Reduces the rows of ``row_id``, ``label``, ``prior`` and ``evidence`` to each row's ``guess`` and its ``probability``.
+Decision = Callable[[DataFrame], DataFrame]
 
 
-def most_likely(probabilities: np.ndarray) -> np.ndarray:
-    """The guess with the fewest errors."""
-    return probabilities.argmax(axis=1)
+def most_likely(candidates: DataFrame) -> DataFrame:
+    """The guess with the fewest errors; a tie goes to the lowest label."""
+    # A label without evidence keeps its prior, and can't beat the commonest label, which is always a candidate.
+    others = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("evidence"))
+    best = F.min(F.struct(-F.col("mass"), "label"))["label"]
+    rows = _with_mass(candidates).groupBy("row_id")
+    return rows.agg(best.alias("guess"), (F.max("mass") / (F.sum("mass") + others)).alias("probability"))
 
 
-def median(probabilities: np.ndarray) -> np.ndarray:
-    """The guess with the least absolute error."""
-    return (probabilities.cumsum(axis=1) >= probabilities.sum(axis=1, keepdims=True) / 2).argmax(axis=1)
+def median(candidates: DataFrame) -> DataFrame:
+    """The guess with the least absolute error. Every label is a candidate, so there should be few."""
+    row = Window.partitionBy("row_id")
+    total, so_far = F.sum("mass").over(row), F.sum("mass").over(row.orderBy("label"))
+    upper_half = _with_mass(candidates).withColumns({"total": total, "so_far": so_far}).filter("so_far >= total / 2")
+    probability = F.min_by(F.col("mass") / F.col("total"), "label")
+    return upper_half.groupBy("row_id").agg(F.min("label").alias("guess"), probability.alias("probability"))
 
 
-def cross_predict(
-    titles: DataFrame, label: Column, features: Column, decide: Decision, capacity: int = MODEL_WEIGHTS
-) -> DataFrame:
+def cross_predict(titles: DataFrame, label: Column, features: Column, decide: Decision) -> DataFrame:
     """One row per ``row_id``: its own ``label``, and the ``guess`` of a model that never saw its title.
 
     ``guess`` and its ``probability`` are null for a row that has nothing to learn from.
@@ -61,11 +57,28 @@ def cross_predict(
     :param label: what to learn; null where it is unknown.
     :param features: an array of distinct texts.
     """
-    hashed = F.array_prepend(F.transform(features, lambda feature: F.xxhash64(feature)), F.lit(_ANY).cast("bigint"))
+    hashed = F.transform(features, lambda feature: F.xxhash64(feature))
     labelled = titles.withColumn("label", label)
     fold, sizes = _deal_folds(labelled.filter(F.isnotnull("label")))
-    examples = labelled.select("row_id", "label", fold.alias("fold"), hashed.alias("features"))
-    return _predict(examples, _train(examples.filter(F.isnotnull("label")), sizes, capacity), decide)
+    # Scoring multiplies the rows, so they are spread over more tasks than their bytes call for.
+    tasks = max(titles.sparkSession.sparkContext.defaultParallelism, len(titles.inputFiles()))
+    examples = labelled.repartition(tasks, "row_id").select("row_id", "label", fold.alias("fold"), hashed.alias("features"))
+    examples = materialize(examples, "examples")
+    weights = _train(examples.filter(F.isnotnull("label")), sizes, all_labels=decide is not most_likely)
+
+    mentions = examples.select("row_id", "fold", F.explode(F.array_append("features", _ANY)).alias("feature"))
+    candidates = (
+        lookup_join(mentions, weights, ["fold", "feature"], spread_by="row_id")
+        .groupBy("row_id", "label", "prior")
+        .agg(F.sum("weight").alias("evidence"))
+    )
+    return examples.select("row_id", "label").join(decide(candidates), "row_id", "left")
+
+
+def _with_mass(candidates: DataFrame) -> DataFrame:
+    """Add each label's probability up to a factor; the strongest evidence is taken out so that nothing overflows."""
+    strongest = F.max("evidence").over(Window.partitionBy("row_id"))
+    return candidates.withColumn("mass", F.col("prior") * F.exp(F.col("evidence") - strongest))
 
 
 def _deal_folds(labelled: DataFrame) -> tuple[Column, list[int]]:
@@ -91,89 +104,25 @@ def _out_of_fold_counts(examples: DataFrame, *keys: str) -> DataFrame:
     return counts.select(*keys, F.posexplode("others").alias("fold", "n")).filter(F.col("n") > 0)
 
 
-def _train(examples: DataFrame, sizes: list[int], capacity: int) -> pd.DataFrame:
+def _train(examples: DataFrame, sizes: list[int], all_labels: bool) -> DataFrame:
     """Per ``fold``, telling ``feature`` and ``label`` seen with it: the label's ``prior`` and the feature's ``weight``.
 
     Under Dirichlet smoothing all labels that a feature was never seen with get one and the same factor. It
-    cancels out, so they need no rows.
+    cancels out, so they need no rows. The feature that every row has lists the commonest label, or ``all_labels``.
     """
-    n, prior, seen, is_any = F.col("n"), F.col("prior"), F.col("seen"), F.col("feature") == _ANY
+    n, prior, key = F.col("n"), F.col("prior"), ["fold", "feature"]
     taught_by = F.get(F.lit([sum(sizes) - size for size in sizes]), "fold")
-    labels = top_per_key(_out_of_fold_counts(examples, "label"), ["fold"], [n.desc(), "label"], MODEL_LABELS)
-    # Nothing can be learned about a label that was seen once.
-    priors = labels.filter("n > 1 OR place = 1").withColumn("prior", n / taught_by).drop("n")
-    counts = _out_of_fold_counts(examples.withColumn("feature", F.explode_outer("features")), "feature", "label")
-
-    per_feature = Window.partitionBy("feature", "fold")
-    sums = {"seen": F.sum(n), "fit": F.sum(n * F.log((n - 1) / prior + _SMOOTHING))}
-    gain = F.col("fit") - seen * F.log(seen - 1 + _SMOOTHING)
-    weights = (
-        counts.join(F.broadcast(priors), ["fold", "label"])
-        .withColumns({name: total.over(per_feature) for name, total in sums.items()})
-        .filter((gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)) | is_any)
-        .withColumn("weight", F.when(is_any, 0.0).otherwise(F.log1p(n / (_SMOOTHING * prior))))
-    )
-    # Each fold's commonest label is kept whatever its support, so that no fold is left without an answer.
-    support = F.when(is_any & (F.col("place") == 1), 2 * sum(sizes)).otherwise(n)
-    model = weights.select("fold", "feature", "label", "prior", "weight", support.alias("support"))
-    return best_supported(model, F.col("support"), capacity).toArrow().to_pandas()
-
-
-def _predict(examples: DataFrame, model: pd.DataFrame, decide: Decision) -> DataFrame:
-    by_fold = {fold: _as_arrays(weights) for fold, weights in model.groupby("fold")}
-    models = examples.sparkSession.sparkContext.broadcast(by_fold)
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            folds = batch["fold"].to_numpy()
-            for fold in np.unique(folds):
-                rows = batch.filter(pa.array(folds == fold))
-                guess, probability = _guesses(rows["features"], models.value.get(fold), decide)
-                found = {"guess": pa.array(guess, rows["label"].type), "probability": pa.array(probability, "double")}
-                yield pa.record_batch({"row_id": rows["row_id"], "label": rows["label"], **found})
-
-    kind = examples.schema["label"].dataType.simpleString()
-    return examples.mapInArrow(predict, f"row_id bigint, label {kind}, guess {kind}, probability double")
-
-
-def _guesses(features: pa.ListArray, model: _Model | None, decide: Decision) -> tuple[Sequence, Sequence]:
-    """Each row's guess and its probability."""
-    if model is None:
-        return [None] * len(features), [None] * len(features)
-    step = 1 + _CELLS_AT_ONCE // len(model["labels"])
-    choices, chances = [], []
-    for start in range(0, len(features), step):
-        probabilities = _posteriors(features[start : start + step], model)
-        choices.append(decide(probabilities))
-        chances.append(probabilities[np.arange(len(probabilities)), choices[-1]])
-    return model["labels"][np.concatenate(choices)], np.concatenate(chances)
-
-
-def _posteriors(features: pa.ListArray, model: _Model) -> np.ndarray:
-    """At [row, label]: the label's probability given the row's features."""
-    mentioned = features.flatten().to_numpy()
-    first, end = (np.searchsorted(model["feature"], mentioned, side) for side in ("left", "right"))
-    # Every mention is followed to all the model's entries for its feature, from ``first`` to ``end``.
-    found = end - first
-    entry = np.repeat(end - found.cumsum(), found) + np.arange(found.sum())
-    row = np.repeat(features.value_parent_indices().to_numpy(), found)
-    evidence = np.zeros((len(features), len(model["labels"])))
-    np.add.at(evidence.ravel(), row * len(model["labels"]) + model["label_no"][entry], model["weight"][entry])
-    # The strongest evidence is factored out so that nothing overflows. Labels outside the model keep their prior.
-    strongest = evidence.max(axis=1, keepdims=True)
-    mass = model["priors"] * np.exp(evidence - strongest)
-    outside = max(1 - model["priors"].sum(), 0) * np.exp(-strongest)
-    return mass / (mass.sum(axis=1, keepdims=True) + outside)
-
-
-def _as_arrays(weights: pd.DataFrame) -> _Model:
-    """One fold's model: its ascending ``labels`` with their ``priors``, and its weights sorted by ``feature``."""
-    weights = weights.sort_values("feature")
-    label_no, labels = pd.factorize(weights["label"], sort=True)
-    return {
-        "labels": labels.to_numpy(),
-        "priors": weights["prior"].groupby(label_no).first().to_numpy(),
-        "feature": weights["feature"].to_numpy(),
-        "label_no": label_no,
-        "weight": weights["weight"].to_numpy(),
-    }
+    priors = materialize(_out_of_fold_counts(examples, "label").withColumn("prior", n / taught_by).drop("n"), "priors")
+    counts = _out_of_fold_counts(examples.withColumn("feature", F.explode("features")), "feature", "label")
+    counts = materialize(lookup_join(counts, priors, ["fold", "label"], spread_by="feature"), "counts")
+
+    seen = F.sum(n)
+    gain = F.sum(n * F.log((n - 1) / prior + _SMOOTHING)) - seen * F.log(seen - 1 + _SMOOTHING)
+    tells = gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)
+    telling = materialize(counts.groupBy(key).agg(tells.alias("tells")).filter("tells").select(key), "features")
+    learned = lookup_join(counts, telling, key, spread_by="label").withColumn("weight", F.log1p(n / (_SMOOTHING * prior)))
+    always = priors if all_labels else first_per_key(priors, ["fold"], [prior.desc(), "label"])
+    neutral = always.withColumns({"feature": F.lit(_ANY), "weight": F.lit(0.0)})
+    weights = materialize(learned.drop("n").unionByName(neutral), "weights")
+    release(priors, counts, telling)
+    return weights

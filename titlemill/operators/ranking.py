@@ -5,13 +5,10 @@ that holds a third of the rows therefore sends only ``k`` rows per task, and unu
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from titlemill.sources.scratch import materialize
-
 Columns = Sequence[Column | str]
 
 
@@ -30,15 +27,3 @@ def top(rows: DataFrame, order: Columns, k: int) -> DataFrame:
     """The first ``k`` rows in the given order, led by their ``place`` from 1."""
     leaders = rows.orderBy(*order).limit(k)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
-
-
-def best_supported(rows: DataFrame, support: Column, capacity: int) -> DataFrame:
-    """The terms of a model: all rows above the lowest bar on the count ``support`` that leaves ``capacity`` or fewer.
-
-    A limit of millions would gather that many rows from every task in one. The bar is read off a histogram
-    of at most 256 levels instead.
-    """
-    levelled = materialize(rows.withColumn("_level", F.floor(F.log2(support) * 4)), "supported")
-    sizes = dict(sorted(levelled.groupBy("_level").count().collect(), reverse=True))
-    too_low = (level for level, kept in zip(sizes, accumulate(sizes.values())) if kept > capacity)
-    return levelled.filter(F.col("_level") > next(too_low, -1)).drop("_level")

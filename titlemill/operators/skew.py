@@ -93,12 +93,6 @@ class Slicing:
         """A few slices per shuffle partition."""
         return cls(_sample(rows.select(*order)))
 
-    @classmethod
-    def by_size(cls, rows: DataFrame, order: Sequence[str], slice_rows: int) -> "Slicing":
-        """Slices of about ``slice_rows`` of an order without ties. The cuts depend on nothing but the rows."""
-        step = max(slice_rows, rows.count() // _MOST_PIECES) // _SAMPLES_PER_PIECE
-        return cls(rows.select(*order).filter(F.pmod(F.xxhash64(*order), F.lit(step)) == 0))
-
     def hot_values(self) -> list:
         """The values of the order's first column that fill a whole slice or more."""
         spanned = Counter(cut.get(self._order[0]) for cut in self._cuts)
