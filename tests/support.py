@@ -64,3 +64,19 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
 def files_below(folder: Path) -> dict[Path, int]:
     """Every file with the time it was written, to show that nothing has touched a folder."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def metric_values(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """Run the query and read one metric from each operator of its final plan whose name starts with ``operator``."""
+    rows.collect()
+    values, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().startswith(operator):
+            values.append(node.metrics().apply(metric).value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return values

@@ -67,17 +67,16 @@ def test_a_moved_tally_knows_when_it_has_lost_a_first_row(spark):
     moved = report.moved_tally(report.tally(frame(spark, SCHEMA, TITLES)), changes)
     countries = moved.filter("dimension = 'country'").drop("dimension")
     assert_same_rows(countries, [("Per\xfa", 2, 0, 1), ('A & "B"', 1, 0, None)])
-    assert not report.can_break_ties(moved)
+    assert ("country", 'A & "B"') not in report.unsettled_ties(moved)
 
     latecomer = frame(spark, f"{SCHEMA}, sign int", [(10, *TITLES[2][1:], 1)])
-    assert not report.can_break_ties(report.moved_tally(moved, latecomer))
+    assert ("country", 'A & "B"') in report.unsettled_ties(report.moved_tally(moved, latecomer))
 
 
-def test_only_countries_that_may_be_listed_need_their_first_row(spark):
+def test_only_countries_that_tie_for_a_listed_place_need_their_first_row(spark):
     def tally(rows_of_unsettled: int):
         leaders = [("country", f"Land {number}", 5, 0, number) for number in range(10)]
         rows = [*leaders, ("country", "Peru", rows_of_unsettled, 0, None), ("release_year", "2020", 9, 0, None)]
         return frame(spark, "dimension string, label string, n bigint, undated bigint, first_seen bigint", rows)
 
-    assert report.can_break_ties(tally(4))
-    assert not report.can_break_ties(tally(5))
+    assert [report.unsettled_ties(tally(rows)) for rows in (4, 5, 6)] == [[], [("country", "Peru")], []]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, frame, session_with
+from tests.support import assert_matches_sql, assert_same_rows, frame, metric_values, session_with
 from titlemill.plans import streams_sql
 from titlemill.sources.datasets import dataset_path
 from titlemill.sources.table import Table
@@ -128,6 +128,23 @@ def test_a_large_keyed_table_is_not_rewritten_for_a_few_rows(spark, tmp_path):
     assert shows.read().count() == 20_000
 
 
+def test_every_reader_of_a_keyed_table_sees_one_row_per_key_after_each_batch(spark, tmp_path):
+    shows = KeyedTable(Table(spark, tmp_path), ["show_id"], latest_wins=True)
+    for seq, (day, winner) in enumerate([(5, 0), (6, 1), (4, 1)]):
+        shows.upsert(records(spark, (seq, day, "Peru")), f"batch-{seq}")
+        assert_same_rows(Table(spark, tmp_path).read().select("seq"), [(winner,)])
+    assert Table(spark, tmp_path).has_superseded_rows()
+
+
+def test_a_small_batch_reads_a_small_part_of_a_keyed_table(spark, tmp_path):
+    shows = KeyedTable(Table(spark, tmp_path), ["show_id"], latest_wins=True)
+    many = spark.range(600_000).selectExpr("id AS seq", "TIMESTAMP_NTZ '2025-01-01' AS exported_at", "id AS show_id")
+    shows.upsert(many, "batch-0")
+    with shows.upserting(many.filter("seq = 7").replace(7, 700_000, "seq"), "batch-1", []) as changes:
+        assert_same_rows(changes.select("seq", "sign"), [(7, -1), (700_000, 1)])
+        assert sum(metric_values(changes, "Scan", "numOutputRows")) < 600_000 / 3
+
+
 def test_a_stream_gets_its_own_settings_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
     session = session_with(spark, {"spark.sql.shuffle.partitions": 200})
     before = session.conf.getAll

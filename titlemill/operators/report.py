@@ -4,6 +4,10 @@ One pass over the titles makes a small *tally* of rows per type, country and yea
 derived from the tally, so a stream that maintains one gets the same report.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,19 +30,23 @@ LONGEST_BAR_PX = 300
 _DIMENSIONS = ("type", "country", "release_year")
 TALLIED_COLUMNS = (*_DIMENSIONS, "date_added")
 
+# A dimension and one of its values.
+Label = tuple[str, str | None]
+
 
-def _by_dimension(titles: DataFrame, *measures: Column) -> DataFrame:
-    """Aggregate per type, per country and per year in one pass: ``dimension``, ``label`` and the measures."""
-    groups = titles.groupingSets([[name] for name in _DIMENSIONS], *_DIMENSIONS)
-    dimension = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in _DIMENSIONS])
-    label = F.coalesce(*[F.col(name).cast("string") for name in _DIMENSIONS])
-    return groups.agg(dimension.alias("dimension"), label.alias("label"), *measures).drop(*_DIMENSIONS)
+def _by_dimension(titles: DataFrame, dimensions: Sequence[str], *measures: Column) -> DataFrame:
+    """Aggregate per value of each dimension in one pass: ``dimension``, ``label`` and the measures."""
+    groups = titles.groupingSets([[name] for name in dimensions], *dimensions)
+    dimension = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in dimensions])
+    label = F.coalesce(*[F.col(name).cast("string") for name in dimensions])
+    return groups.agg(dimension.alias("dimension"), label.alias("label"), *measures).drop(*dimensions)
 
 
-def tally(titles: DataFrame, order: str = "seq") -> DataFrame:
+def tally(titles: DataFrame, order: str = "seq", dimensions: Sequence[str] = _DIMENSIONS) -> DataFrame:
     """Per dimension and label: the rows ``n``, those that are ``undated``, and where the label is ``first_seen``."""
     return _by_dimension(
         titles,
+        dimensions,
         F.count("*").alias("n"),
         F.count_if(F.isnull("date_added")).alias("undated"),
         F.min(order).alias("first_seen"),
@@ -53,6 +61,7 @@ def moved_tally(earlier: DataFrame | None, changes: DataFrame, order: str = "seq
     sign, position = F.col("sign"), F.col(order)
     moves = _by_dimension(
         changes,
+        _DIMENSIONS,
         F.count_if(sign > 0).alias("joined"),
         (-F.count_if(sign < 0)).alias("n"),
         F.sum(F.when(F.isnull("date_added"), sign).otherwise(0)).alias("undated"),
@@ -100,11 +109,31 @@ def leading_countries(counts: DataFrame) -> DataFrame:
     return top(_of(counts, "country").filter(F.isnotnull("label")), [F.desc("n"), "first_seen"], COUNTRIES_LISTED)
 
 
-def can_break_ties(counts: DataFrame) -> bool:
-    """Whether a :func:`moved_tally` still knows the first row of every type and country that the report lists."""
-    listed = type_counts(counts).unionByName(leading_countries(counts).drop("place"))
+def unsettled_ties(counts: DataFrame) -> list[Label]:
+    """The listed types and countries of a :func:`moved_tally` that tie with another and have lost their first row."""
     # An unknown first row wins a tie, so a country that might take the last place is among those looked at.
-    return listed.filter(F.isnull("first_seen")).isEmpty()
+    countries = top(_of(counts, "country"), [F.desc("n"), "first_seen"], COUNTRIES_LISTED + 1)
+    listed = type_counts(counts).withColumn("place", F.lit(0)).unionByName(countries)
+    tied = listed.withColumn("equals", F.count("*").over(Window.partitionBy("dimension", "n")))
+    unsettled = tied.filter((F.col("equals") > 1) & F.isnull("first_seen") & (F.col("place") <= COUNTRIES_LISTED))
+    return [tuple(row) for row in unsettled.select("dimension", "label").collect()]
+
+
+def has_label(labels: Sequence[Label]) -> Column:
+    """Whether a title has one of these types or countries."""
+    return reduce(or_, (_is_among(F.col(dimension), dimension, labels) for dimension in dict(labels)))
+
+
+def settled_tally(counts: DataFrame, labels: Sequence[Label], titles: DataFrame) -> DataFrame:
+    """The tally with the rows of some labels counted anew from ``titles``, which must hold all titles with those."""
+    label = F.col("label")
+    renewed = reduce(or_, ((F.col("dimension") == name) & _is_among(label, name, labels) for name in dict(labels)))
+    return counts.filter(~renewed.eqNullSafe(True)).unionByName(tally(titles).filter(renewed))
+
+
+def _is_among(value: Column, dimension: str, labels: Sequence[Label]) -> Column:
+    own = [label for name, label in labels if name == dimension]
+    return value.isin([label for label in own if label is not None]) | (value.isNull() & F.lit(None in own))
 
 
 def drift(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean(read_dataset(spark, data_dir, "titles_raw"))
 
 
-def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.tally(_cleaned(spark, data_dir))
+def _tally(spark: SparkSession, data_dir: str, dimension: str) -> DataFrame:
+    return report.tally(_cleaned(spark, data_dir), dimensions=[dimension])
 
 
 def _written_report(spark: SparkSession, data_dir: str, page: bool) -> DataFrame:
@@ -35,24 +35,24 @@ def report_html(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's three totals in one row."""
-    return report.totals(_tally(spark, data_dir))
+    return report.totals(_tally(spark, data_dir, "country"))
 
 
 def count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per type, the largest first; a missing type stays null."""
-    types = report.type_counts(_tally(spark, data_dir)).orderBy(F.desc("n"), "first_seen")
+    types = report.type_counts(_tally(spark, data_dir, "type")).orderBy(F.desc("n"), "first_seen")
     return types.select(F.col("label").alias("type"), F.col("n").alias("title_count"))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten countries with most titles; a tie goes to the one that comes first in the export."""
-    leaders = report.leading_countries(_tally(spark, data_dir))
+    leaders = report.leading_countries(_tally(spark, data_dir, "country"))
     return leaders.select("place", F.col("label").alias("country"), F.col("n").alias("title_count"))
 
 
 def titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per known release year, the oldest first."""
-    years = report.year_counts(_tally(spark, data_dir))
+    years = report.year_counts(_tally(spark, data_dir, "release_year"))
     year = F.col("label").cast("bigint").alias("release_year")
     return years.select(year, F.col("n").alias("title_count")).orderBy("release_year")
 
@@ -60,4 +60,4 @@ def titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the cleaned export's types, countries and years stray from the stored ones, to catch a broken export."""
     stored = report.tally(read_dataset(spark, data_dir, "stored_titles"), order="row_id")
-    return report.drift(materialize(stored, "tally"), materialize(_tally(spark, data_dir), "tally"))
+    return report.drift(materialize(stored, "tally"), materialize(report.tally(_cleaned(spark, data_dir)), "tally"))

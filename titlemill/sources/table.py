@@ -12,6 +12,8 @@ an ordinary Parquet write to a new subfolder, a *load*, which counts only once i
 The table is its latest published replace together with the published appends after it. Publishing moves no
 data, which makes it as safe on an object store as on HDFS. A table takes one writer at a time and any number
 of readers.
+
+A table may have a key, which its markers record. An append is then an upsert: every reader sees one row per key.
 """
 
 import json
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from titlemill.errors import ExtraColumnsError, MissingInputError, SettingsError, TableExistsError, WriteModeError
+from titlemill.operators.ranking import first_per_key
 from titlemill.sources.files import Location
 
 WRITE_MODES = ("replace", "append", "fail")
@@ -44,6 +47,17 @@ def check_load_id(load_id: str) -> None:
         raise SettingsError(f"An id is a letter, digit or '_', followed by any of these, '.' and '-': {load_id!r}")
 
 
+class Key(NamedTuple):
+    """Of the rows that are equal in ``columns``, the first by ``order`` counts, or the last if ``latest_wins``."""
+
+    columns: Sequence[str]
+    order: Sequence[str]
+    latest_wins: bool
+
+    def winners(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.columns, list(map(F.desc if self.latest_wins else F.asc, self.order)))
+
+
 class _Load(NamedTuple):
     number: int
     kind: str
@@ -61,10 +75,14 @@ def _loads_in(folder: Location) -> list[_Load]:
 
 
 class Table:
-    """A table at a path, with all-or-nothing writes that can be repeated."""
+    """A table at a path, with all-or-nothing writes that can be repeated.
+
+    :param key: is recorded with what this object writes. Readers and later appends needn't name it.
+    """
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: object, key: Key | None = None):
         self.spark = spark
+        self._key = key
         self.location = Location(spark, path)
         self._markers = self.location / "_published"
         self._own_loads: list[_Load] = []
@@ -85,12 +103,19 @@ class Table:
         loads, live = _loads_in(self.location), self._live_loads()
         return [self._folder(load) for load in loads if live and load not in live and load < live[-1]]
 
+    def has_superseded_rows(self) -> bool:
+        """Whether :meth:`folders` may hold several rows for a key, of which :meth:`read` shows one."""
+        loads = self._live_loads()
+        return len(loads) > 1 and self._layout(loads[-1])[1] is not None
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the returned DataFrame."""
-        loads = self._live_loads()
-        if not loads:
-            raise MissingInputError(f"There is no table at {self.location}")
-        return self.spark.read.schema(self._columns(loads[-1])).parquet(*map(self._folder, loads))
+        rows, key = self._scan()
+        return key.winners(rows) if key else rows
+
+    def read_versions(self, *notes: StructField) -> DataFrame:
+        """All rows of the table's files, those that a key has superseded too, with some of their ``notes``."""
+        return self._scan(*notes)[0]
 
     def write(
         self, rows: DataFrame, mode: str = "replace", *, load_id: str | None = None, notes: Sequence[str] = ()
@@ -125,14 +150,16 @@ class Table:
         if published and mode == "fail":
             raise TableExistsError(f"The table at {self.location} already exists")
         kind = mode if published else "replace"
+        key = self._key
         if kind == "append":
-            rows = _fitted(rows, self._columns(published[-1]), notes)
+            columns, recorded_key = self._layout(published[-1])
+            rows, key = _fitted(rows, columns, notes), key or recorded_key
         load = _Load(1 + max((load.number for load in _loads_in(self.location)), default=0), kind, load_id)
         columns = StructType([StructField(f.name, f.dataType) for f in rows.schema if f.name not in notes])
 
         rows.write.parquet(self._folder(load))
         yield self.spark.read.schema(rows.schema).parquet(self._folder(load))
-        (self._markers / load.name).write_text([columns.json()])
+        (self._markers / load.name).write_text([json.dumps(columns.jsonValue() | {"key": key})])
         self._own_loads.append(load)
 
     def discard_own_expired(self, keep: int = 2) -> None:
@@ -151,8 +178,16 @@ class Table:
     def _folder(self, load: _Load) -> str:
         return f"{self.location}/{load.name}"
 
-    def _columns(self, load: _Load) -> StructType:
-        return StructType.fromJson(json.loads((self._markers / load.name).read_text()))
+    def _scan(self, *notes: StructField) -> tuple[DataFrame, Key | None]:
+        loads = self._live_loads()
+        if not loads:
+            raise MissingInputError(f"There is no table at {self.location}")
+        columns, key = self._layout(loads[-1])
+        return self.spark.read.schema(StructType([*columns, *notes])).parquet(*map(self._folder, loads)), key
+
+    def _layout(self, load: _Load) -> tuple[StructType, Key | None]:
+        marker = json.loads((self._markers / load.name).read_text())
+        return StructType.fromJson(marker), Key(*marker["key"]) if marker.get("key") else None
 
 
 def _fitted(rows: DataFrame, columns: StructType, notes: Sequence[str]) -> DataFrame:

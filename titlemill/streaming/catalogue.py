@@ -84,8 +84,8 @@ class LiveReport(CleanedTitles):
         with self.titles.upserting(batch, load_id, report.TALLIED_COLUMNS) as changes:
             earlier = self.tally.read() if self.tally.exists() else None
             tally = self.tally.write(report.moved_tally(earlier, changes), load_id=load_id)
-        if not report.can_break_ties(tally):
-            tally = self.tally.write(report.tally(self.titles.read()))
+        while tied := report.unsettled_ties(tally):
+            tally = self.tally.write(report.settled_tally(tally, tied, self.titles.read_where(report.has_label(tied))))
         write_tally(tally, self.report_path, page=False)
         self.tally.discard_own_expired()
 

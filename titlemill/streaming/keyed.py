@@ -3,38 +3,50 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField
 
-from titlemill.operators.feed import EXPORT_ORDER, latest_first
-from titlemill.operators.ranking import first_per_key
+from titlemill.operators.feed import EXPORT_ORDER
 from titlemill.operators.skew import null_safe_join
 from titlemill.sources.files import Location
-from titlemill.sources.table import Table
+from titlemill.sources.table import Key, Table
 
 # After every so many loads a table is rewritten, if its appends have reached this share of the rest.
 COMPACT_AFTER_LOADS = 32
 _COMPACT_AT_SHARE = 0.1
 
+_BUCKET = StructField("key_bucket", IntegerType())
+# A batch that touches more buckets would need most pages of the files anyway, so it doesn't list them.
+_LISTED_BUCKETS = 5000
+
 
 class KeyedTable:
     """Per key, the record that was exported first or last, whenever it arrived.
 
-    An upsert appends the batch's own winners, so its cost is that of the batch and not of the table. Reading
-    settles the winners among the appends, and they are written back as one when that is worth the work.
+    An upsert appends the batch's own winners, so its cost is that of the batch and not of the table. The key is
+    recorded with the table, so every reader sees the winners alone; they are written back as one when that is worth
+    the work.
+
+    Files are sorted by a hash of the key, its bucket. To find the records that a batch displaces, its buckets are
+    pushed down to Parquet, which skips the row groups and pages that hold none of them.
     """
 
     def __init__(self, table: Table, key: Sequence[str], latest_wins: bool, compact_after: int = COMPACT_AFTER_LOADS):
-        self.table = table
-        self._key = list(key)
-        self._latest_wins = latest_wins
+        self._key = Key(list(key), EXPORT_ORDER, latest_wins)
+        self.table = Table(table.spark, table.location, self._key)
         self._compact_after = compact_after
 
     def read(self) -> DataFrame:
-        return self._winners(self.table.read())
+        return self.table.read()
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """The winners that meet a condition. Only the keys that have such a record are settled."""
+        candidates = self.table.read_versions(_BUCKET).filter(condition)
+        return self._key.winners(self._rivals(candidates)).filter(condition)
 
     def upsert(self, batch: DataFrame, load_id: str) -> None:
-        self.table.write(self._winners(batch), "append", load_id=load_id)
+        self.table.write(self._bucketed(self._key.winners(batch)), "append", load_id=load_id, notes=[_BUCKET.name])
         self._compact_if_due()
 
     @contextmanager
@@ -44,28 +56,38 @@ class KeyedTable:
         The changes have ``seq``, the ``columns``, and a ``sign``: 1 for a new winner and -1 for the record that
         it displaces. A batch that is already in the table makes none.
         """
-        with self.table.staging(self._winners(batch), "append", load_id=load_id) as incoming:
+        winners = self._bucketed(self._key.winners(batch))
+        with self.table.staging(winners, "append", load_id=load_id, notes=[_BUCKET.name]) as incoming:
             yield self._changes(incoming, columns)
         self._compact_if_due()
 
     def _changes(self, incoming: DataFrame, columns: Sequence[str]) -> DataFrame:
-        stored = self.table.read() if self.table.exists() else incoming.limit(0)
-        rivals = null_safe_join(stored, incoming.select(*self._key), self._key, "left_semi")
+        rivals = self._rivals(incoming) if self.table.exists() else incoming.limit(0)
         record = F.struct(*EXPORT_ORDER, *columns)
-        best = F.max if self._latest_wins else F.min
+        best = F.max if self._key.latest_wins else F.min
         signed = [F.col(name).withField("sign", F.lit(sign)) for name, sign in (("before", -1), ("after", 1))]
         return (
             rivals.withColumn("stored", F.lit(True))
             .unionByName(incoming, allowMissingColumns=True)
-            .groupBy(*self._key)
+            .groupBy(*self._key.columns)
             .agg(best(F.when(F.col("stored"), record)).alias("before"), best(record).alias("after"))
             .filter(~F.equal_null("before", "after"))
             .select(F.inline(F.array(*signed)))
             .filter(F.isnotnull("sign"))
         )
 
-    def _winners(self, records: DataFrame) -> DataFrame:
-        return first_per_key(records, self._key, latest_first() if self._latest_wins else EXPORT_ORDER)
+    def _rivals(self, records: DataFrame) -> DataFrame:
+        """The stored records that have the key of one of these bucketed ``records``."""
+        stored = self.table.read_versions(_BUCKET)
+        touched = [str(bucket) for (bucket,) in records.select(_BUCKET.name).take(_LISTED_BUCKETS + 1)]
+        if len(touched) <= _LISTED_BUCKETS:
+            stored = stored.filter(f"{_BUCKET.name} IN ({', '.join(touched) or 'NULL'})")
+        return null_safe_join(stored, records.select(*self._key.columns), self._key.columns, "left_semi")
+
+    def _bucketed(self, records: DataFrame, across_files: bool = False) -> DataFrame:
+        bucketed = records.withColumn(_BUCKET.name, F.hash(*self._key.columns))
+        spread = bucketed.repartitionByRange(_BUCKET.name) if across_files else bucketed
+        return spread.sortWithinPartitions(_BUCKET.name)
 
     def _compact_if_due(self) -> None:
         folders = self.table.folders()
@@ -73,5 +95,5 @@ class KeyedTable:
             return
         settled, *appends = (Location(self.table.spark, folder).size() for folder in folders)
         if sum(appends) >= settled * _COMPACT_AT_SHARE:
-            self.table.write(self.read())
+            self.table.write(self._bucketed(self.read(), across_files=True), notes=[_BUCKET.name])
             self.table.discard_own_expired()
