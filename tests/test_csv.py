@@ -9,10 +9,11 @@ from datetime import datetime
 import pytest
 
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, frame, session_with, tuples
+from tests.support import assert_same_rows, frame, metric_values, session_with, tuples
 from titlemill.errors import MissingInputError, SettingsError, UnreadableInputError
 from titlemill.schemas import cleaned_schema
 from titlemill.sources.csv_files import read_typed_csv, write_csv
+from titlemill.sources.csv_lines import inspect_files, read_lines
 from titlemill.sources.deliveries import explode_records, parse_deliveries, readable
 from titlemill.sources.exports import SEQ, SINGLE_TASK_BYTES, open_export
 
@@ -108,6 +109,12 @@ def test_a_regular_file_is_read_without_a_shuffle(spark, file, capsys, line_end)
     assert "hashpartitioning" not in capsys.readouterr().out
 
 
+def test_inspecting_a_file_shuffles_one_row_per_split(spark, file):
+    settings = {"spark.sql.files.maxPartitionBytes": 10_000, "spark.sql.execution.arrow.maxRecordsPerBatch": 77}
+    lines = read_lines(session_with(spark, settings), [str(file(b"title\n" + b'"a\nb"\n' * 4999))])
+    assert metric_values(inspect_files(lines, "title"), "Exchange", "shuffleRecordsWritten") == [3]
+
+
 @pytest.mark.parametrize("alphabet", [CSV_SYNTAX, CSV_SYNTAX + CONTROL_CHARACTERS], ids=["syntax", "control"])
 def test_random_text_survives_the_cleaned_file(spark, tmp_path, alphabet):
     dice = random.Random(13)

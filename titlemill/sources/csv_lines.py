@@ -5,9 +5,12 @@ followed through both cases, one small row per file split settles which case is
 record are then put back together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from enum import IntFlag, auto
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -47,8 +50,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def inspect_files(lines: DataFrame, header: str) -> DataFrame:
     """One row per ``file`` that isn't blank: its ``file_size``, its ``traits``, and whether it ``has_header``.
 
-    Only a few flags per line are shuffled. Until the first irregular line, the quotes before a line tell
-    whether it starts inside a value.
+    Until the first irregular line, the quotes before a line tell whether it starts inside a value. A split's lines
+    lie in order in one task, which folds their flags, so only one row per split is shuffled.
     """
     line = F.col("line")
     flips = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
@@ -69,27 +72,42 @@ def inspect_files(lines: DataFrame, header: str) -> DataFrame:
         "if_outside": traits(line, flips),
         "if_inside": traits(continuing_quotes(line), ~flips),
     }
-    splits = _sum_up(lines.withColumns(flags), ["file", "file_size", "split"], "line_id")
-    files = _sum_up(splits, ["file", "file_size"], "split").filter(F.isnotnull("has_header"))
-    left_open = F.col("flips").cast("int") * Trait.IRREGULAR.value
-    return files.select("file", "file_size", F.col("if_outside").bitwiseOR(left_open).alias("traits"), "has_header")
-
-
-def _sum_up(pieces: DataFrame, whole: Sequence[str], order: str) -> DataFrame:
-    """Restate the flags of :func:`inspect_files` for all pieces of each ``whole`` taken together."""
-    before = Window.partitionBy(*whole).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flagged = lines.select("file", "file_size", "split", *[flag.alias(name) for name, flag in flags.items()])
+    before = Window.partitionBy("file", "file_size").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        pieces.withColumn("flipped", F.count_if("flips").over(before) % 2 == 1)
-        .groupBy(*whole)
+        flagged.mapInArrow(_fold_splits, flagged.schema)
+        .withColumn("flipped", F.count_if("flips").over(before) % 2 == 1)
+        .groupBy("file", "file_size")
         .agg(
-            F.expr(f"min_by(has_header, {order}) FILTER (WHERE has_header IS NOT NULL) AS has_header"),
-            F.expr("count_if(flips) % 2 = 1 AS flips"),
-            F.expr("bit_or(if(flipped, if_inside, if_outside)) AS if_outside"),
-            F.expr("bit_or(if(flipped, if_outside, if_inside)) AS if_inside"),
+            F.expr(f"bit_or(if(flipped, if_inside, if_outside)) | count_if(flips) % 2 * {Trait.IRREGULAR:d} AS traits"),
+            F.expr("min_by(has_header, split) FILTER (WHERE has_header IS NOT NULL) AS has_header"),
         )
+        .filter(F.isnotnull("has_header"))
     )
 
 
+def _fold_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Restate the flags of :func:`inspect_files` for all lines of each split taken together."""
+    splits, schema = {}, None
+    for batch in batches:
+        schema = batch.schema
+        changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")))
+        borders = [0, *(np.flatnonzero(changes) + 1), len(batch)]
+        for lines in (batch[start:end] for start, end in zip(borders, borders[1:])):
+            (first,) = lines[:1].to_pylist()
+            empty = first | {"has_header": None, "flips": False, "if_outside": 0, "if_inside": 0}
+            split = splits.setdefault((first["file"], first["split"]), empty)
+            flips, outside, inside = (np.asarray(lines[name]) for name in ("flips", "if_outside", "if_inside"))
+            flipped = np.logical_xor.accumulate(flips) ^ flips ^ split["flips"]
+            split["if_outside"] |= int(np.bitwise_or.reduce(np.where(flipped, inside, outside)))
+            split["if_inside"] |= int(np.bitwise_or.reduce(np.where(flipped, outside, inside)))
+            split["flips"] = bool(flipped[-1] ^ flips[-1])
+            if split["has_header"] is None:
+                split["has_header"] = pc.first(lines["has_header"]).as_py()
+    if splits:
+        yield pa.RecordBatch.from_pylist(list(splits.values()), schema)
+
+
 def join_lines(lines: DataFrame, on_unclosed_quote: Column) -> DataFrame:
     """Put the rows of :func:`read_lines` together as ``file``, ``record_no`` (0 is the header) and ``record``.
 

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote as unescape_uri
 
 import pyarrow as pa
@@ -27,10 +28,8 @@ from titlemill.sources.csv_lines import Trait, inspect_files, join_lines, read_l
 
 SEQ = "seq"
 
-# Sharing a file between tasks takes several times the work. It is done for a file that would hold the job up:
-# one that is above this size and also above this part of the whole export.
+# Sharing a file between tasks takes several times the work, so it is done only above this size.
 SINGLE_TASK_BYTES = 512 * 1024 * 1024
-_SINGLE_TASK_SHARE = 1e-4
 
 # The files' numbers are broadcast while there are no more than this.
 _BROADCAST_FILES = 200_000
@@ -41,32 +40,48 @@ _RECORD_BITS = 40
 _COMPLAINT = "Can't read the CSV"
 
 
+class Inspection(NamedTuple):
+    """An export's ``header`` line, and the URI, size and traits of its ``files`` while they had this ``signature``."""
+
+    signature: str
+    header: str
+    files: Sequence[tuple[str, int, int]]
+
+
+def inspect_export(spark: SparkSession, path: str, known: Inspection | None = None) -> Inspection:
+    """Look through the export's lines, unless no file has come, gone or changed since the ``known`` inspection."""
+    lines = _existing_lines(spark, path)
+    signature = _signature(spark, path)
+    if known and known.signature == signature:
+        return known
+    header = _header_line(lines, path)
+    return Inspection(signature, header, [file[:3] for file in _checked_files(lines, header)])
+
+
 @contextmanager
-def open_export(spark: SparkSession, path: str, single_task_bytes: int = SINGLE_TASK_BYTES) -> Iterator[DataFrame]:
+def open_export(
+    spark: SparkSession, path: str, single_task_bytes: int = SINGLE_TASK_BYTES, known: Inspection | None = None
+) -> Iterator[DataFrame]:
     """The export as text columns named by its header, and ``seq``, which ascends in the order of the records.
 
     Records end in LF or CRLF. Short records are padded with null, and empty fields are null. Run actions inside
     the ``with`` block: a record with too many fields is found when it is read.
 
+    :param known: an earlier inspection, which saves a pass over the files if they are unchanged.
     :raises MissingInputError: if nothing is at the path.
     :raises UnreadableInputError: for an empty file, invalid UTF-8, part files with different headers, an
         unclosed quote, or a record with more fields than the header.
     """
-    lines = _existing_lines(spark, path)
-    header = _header_line(lines, path)
+    _, header, files = inspect_export(spark, path, known)
     names = _column_names(next(csv.reader([header])))
-    files = _checked_files(lines, header)
-
-    limit = max(single_task_bytes, _SINGLE_TASK_SHARE * sum(file.file_size for file in files))
     by_line_end = defaultdict(list)
-    for file in files:
-        line_end = _line_end(Trait(file.traits)) if file.file_size <= limit else None
-        by_line_end[line_end].append(_literal_path(file.file))
+    for uri, size, traits in files:
+        by_line_end[_line_end(Trait(traits)) if size <= single_task_bytes else None].append(_literal_path(uri))
     parts = [
         _read_whole_files(spark, paths, names, line_end) if line_end else _read_by_lines(spark, paths, names)
         for line_end, paths in by_line_end.items()
     ]
-    numbers = spark.createDataFrame(pa.table({"file": [file.file for file in files], "file_no": range(len(files))}))
+    numbers = spark.createDataFrame(pa.table({"file": [uri for uri, *_ in files], "file_no": range(len(files))}))
     export = (
         reduce(DataFrame.unionByName, parts)
         .join(F.broadcast(numbers) if len(files) <= _BROADCAST_FILES else numbers, "file", "left")
@@ -90,6 +105,12 @@ def _existing_lines(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
+def _signature(spark: SparkSession, path: str) -> str:
+    """A hash of the files' names, sizes and times of writing; none of them is opened."""
+    listed = spark.read.format("binaryFile").load(str(path))
+    return listed.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def _header_line(lines: DataFrame, path: str) -> str:
     text = F.make_valid_utf8("line").alias("text")
     first = lines.filter((F.col("split") == 0) & ~F.col("blank")).select(text, "opens").first()
