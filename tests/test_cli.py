@@ -51,10 +51,13 @@ def test_failed_data_tests_fail_the_command(command, tmp_path):
     assert "Japan" in command("models", "--folder", tmp_path / "models", status=cli.TESTS_FAILED)
 
 
-def test_models_are_built_from_a_cleaned_file(command, tmp_path):
+def test_models_are_built_from_a_cleaned_file_and_can_be_queried_later(command, spark, tmp_path):
     (tmp_path / "seed.csv").write_text(EXPORT.replace("Peru,,", "Peru,1999,"))
     assert "1999" in command("models", "--folder", tmp_path / "models", "--seed", tmp_path / "seed.csv")
     assert not (tmp_path / "table").exists()
+    spark.catalog.dropTempView("stg_titles")
+    statement = "SELECT s.title FROM seed JOIN stg_titles s USING (country) JOIN mart_by_country USING (country)"
+    assert "|Kite |" in command("sql", statement, "--models", tmp_path / "models")
 
 
 def test_an_export_with_another_form_of_dates(command, tmp_path):

@@ -25,6 +25,8 @@ def test_no_statement_reads_the_whole_table(table, statement):
         "SELECT title FROM titles WHERE title LIKE '%{1}';",
         "WITH ranked AS (SELECT max(title) FROM titles) SELECT * FROM ranked -- the last one",
         "SELECT a.title FROM titles a JOIN titles b ON a.title > b.title ORDER BY 1",
+        "SELECT max(title) FROM titles; -- it's the last\n /* really; */ ;",
+        """SELECT "title" AS "a ""b"" `c`" FROM "titles" WHERE "country" NOT IN ('Peru', '"; --')""",
     ],
 )
 def test_any_query_can_be_run(table, statement):
@@ -40,7 +42,9 @@ def test_values_are_bound_and_not_pasted_in(table):
     assert_same_rows(statements.count_of_country(table, "C\xf4te d'Ivoire"), [(1,)])
 
 
-@pytest.mark.parametrize("statement", ["DROP TABLE titles", "INSERT INTO titles SELECT * FROM titles", "SET a=b"])
+@pytest.mark.parametrize(
+    "statement", ["DROP TABLE titles", "INSERT INTO titles SELECT * FROM titles", "SET a=b", "SELECT 1; SET a=b"]
+)
 def test_only_queries_are_accepted(table, statement):
     with pytest.raises(ParseException):
         statements.run_query(table, statement)

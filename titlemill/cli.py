@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from titlemill.errors import CatalogueError
+from titlemill.errors import CatalogueError, SettingsError
 from titlemill.functions.dates import DATE_FORMS
 from titlemill.jobs import backfill, daily, maintenance, statements
 from titlemill.jobs.batch import run_batch
@@ -43,6 +43,8 @@ STREAMS = {
     "grades": events.GradeCounts,
 }
 
+_MODELS_FOLDER = "data/models"
+
 _SETTING_HELP = {
     "input": "the CSV export: a file or a folder of part files",
     "cleaned_output": "the folder for the cleaned CSV",
@@ -93,8 +95,12 @@ def _models(options: argparse.Namespace) -> int:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Query a table, which the statement calls 'titles'; without a statement, read all of it."""
-    _deliver(statements.run_query(_table(options).read(), options.statement, name=options.table_name), options)
+    """Query a table as 'titles', and built models as 'seed', 'stg_titles' and 'mart_by_country'."""
+    table = _table(options)
+    tables = Models(table.spark, options.models).relations() if options.statement else {}
+    if table.exists() or not tables:
+        tables[options.table_name] = table.read()
+    _deliver(statements.query_tables(tables, options.statement), options)
 
 
 def _load_files(options: argparse.Namespace) -> None:
@@ -133,6 +139,8 @@ def _backfill(options: argparse.Namespace) -> None:
 def _folders(options: argparse.Namespace) -> None:
     """List the Parquet folders that make up a table, or those that it no longer needs."""
     table = _table(options)
+    if not options.expired and table.has_superseded_rows():
+        raise SettingsError("This table's folders hold superseded rows; export it with 'sql --output' instead")
     for folder in table.expired_folders() if options.expired else table.folders():
         print(folder)
 
@@ -205,10 +213,11 @@ def _parser() -> argparse.ArgumentParser:
 
     models = command("models", _models, "input", "table", "report", "if_exists", "dates")
     models.add_argument("--seed", help="build from this cleaned CSV instead of running the main job")
-    models.add_argument("--folder", default="data/models", help="where the models lie (default: %(default)s)")
+    models.add_argument("--folder", default=_MODELS_FOLDER, help="where the models lie (default: %(default)s)")
 
     sql = command("sql", _sql, "table")
-    sql.add_argument("statement", nargs="?", help="a Spark SQL query")
+    sql.add_argument("statement", nargs="?", help="a Spark SQL query, with names in double quotes (default: all rows)")
+    sql.add_argument("--models", default=_MODELS_FOLDER, help="where the models lie (default: %(default)s)")
     sql.add_argument("--table-name", default=statements.TABLE_NAME, help="another name for the table in the statement")
 
     load_files = command("load-files", _load_files)

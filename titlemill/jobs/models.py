@@ -80,6 +80,15 @@ class Models:
             year = strict_int(rows["release_year"], "release_year").cast("bigint")
             return self.build(rows.drop(SEQ).withColumn("release_year", year))
 
+    def relations(self) -> dict[str, DataFrame]:
+        """What earlier builds have left, by name. The staging view is defined anew over the stored seed."""
+        found = {}
+        if self.seed.exists():
+            found |= {"seed": self.seed.read(), STAGING_VIEW: marts.stage(self.seed.read())}
+        if self.mart.exists():
+            found["mart_by_country"] = self.mart.read()
+        return found
+
     def last_run(self) -> dict:
         """The last build's ``status``, 'passed', 'failed' or 'unfinished', and the ``tests`` of a finished one."""
         return json.loads((self.folder / "run.json").read_text())

@@ -1,5 +1,8 @@
 """SQL against the stored table: any query that a user brings, and the four sample statements."""
 
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,19 +11,41 @@ TABLE_NAME = "titles"
 SAMPLE_YEAR = 2020
 SAMPLE_COUNTRY = "Japan"
 
+_TOKEN = re.compile(
+    r"""(?P<filler> \s+ | ; | --[^\n]* | /\*.*?\*/ )
+      | "(?P<quoted_name> (?:[^"]|"")*+ )"
+      | [rR]'[^']*' | '(?:\\.|[^'\\])*+' | `[^`]*` | \w+ | .""",
+    re.VERBOSE | re.DOTALL,
+)
+
 
 def run_query(table: DataFrame, statement: str | None = None, *, name: str = TABLE_NAME, **parameters) -> DataFrame:
-    """Run a Spark SQL query in which ``name`` is the table; without a statement, read the whole table.
+    """Run a query in which ``name`` is the table, as :func:`query_tables` does."""
+    return query_tables({name: table}, statement, **parameters)
+
 
-    ``parameters`` are bound to markers such as ``:year``. The name holds for this statement alone. It is run
-    in parentheses, where Spark's grammar allows queries only, so it can't change this table or any other.
+def query_tables(tables: Mapping[str, DataFrame], statement: str | None = None, **parameters) -> DataFrame:
+    """Run a Spark SQL query on named tables; without a statement, read the whole of the first.
+
+    ``parameters`` are bound to markers such as ``:year``. As in standard SQL, double quotes enclose names and single
+    quotes texts. The tables' names hold for this statement alone. It is run in parentheses, where Spark's grammar
+    allows queries only, so it can't change these tables or any other.
     """
-    query = (statement or "").strip().rstrip(";")
-    if not query:
-        return table
+    tokens = list(_TOKEN.finditer(statement or ""))
+    while tokens and tokens[-1]["filler"]:
+        tokens.pop()
+    first = next(iter(tables.values()))
+    if not tokens:
+        return first
+    query = "".join(_quoted(t["quoted_name"].replace('""', '"')) if t["quoted_name"] else t[0] for t in tokens)
     escaped = query.replace("{", "{{").replace("}", "}}")
-    text = f"WITH `{name.replace('`', '``')}` AS (SELECT * FROM {{table}}) (\n{escaped}\n)"
-    return table.sparkSession.sql(text, args=parameters or None, table=table)
+    bound = {f"table_{number}": table for number, table in enumerate(tables.values())}
+    definitions = ", ".join(f"{_quoted(name)} AS (SELECT * FROM {{{marker}}})" for name, marker in zip(tables, bound))
+    return first.sparkSession.sql(f"WITH {definitions} (\n{escaped}\n)", args=parameters or None, **bound)
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def titles_of_year(table: DataFrame, year: int = SAMPLE_YEAR) -> DataFrame:
