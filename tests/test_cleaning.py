@@ -81,14 +81,14 @@ def test_all_failures_are_listed_and_logged(spark, caplog):
         {"title": "Sea", "type": "Movie", "release_year": "2030"},
         {"title": "Harbour"},
     )
-    cases = validation.validate(cleaning.clean(rows), keep=["seq"])
+    cases = validation.validate(cleaning.clean(rows), keep=["seq"]).cases
     assert_same_rows(cases, [(1, "type", "accepted_values", "movie"), (1, "release_year", "in_range", "1899")])
     assert [record.levelname for record in caplog.records] == ["WARNING", "WARNING"]
-    assert "'movie' (1)" in caplog.text and "'1899' (1)" in caplog.text
+    assert "1 rows fail accepted_values on type" in caplog.text and "1 rows fail in_range on release_year" in caplog.text
 
 
 def test_columns_of_the_wrong_type_are_reported_and_not_converted(spark, caplog):
     uncleaned = export(spark, {"title": "Kite", "country": "Peru", "release_year": "soon"})
-    assert validation.log_failures(uncleaned) == 2
+    assert validation.validate(uncleaned, ["seq"]).total == 2
     assert "release_year is string, expected bigint" in caplog.text
-    assert validation.log_failures(uncleaned.select("seq")) == 5
+    assert validation.validate(uncleaned.select("seq"), ["seq"]).total == 5

@@ -17,6 +17,8 @@ from titlemill.jobs.deliveries import load_new_deliveries
 from titlemill.jobs.models import STAGING_VIEW, Models
 from titlemill.jobs.settings import Settings
 from titlemill.operators.feed import arrived_on_its_day
+from titlemill.operators.validation import failures_of
+from titlemill.sources import exports
 from titlemill.sources.csv_files import read_typed_csv, write_csv
 from titlemill.sources.deliveries import read_delivery_folder
 from titlemill.sources.table import Table
@@ -67,7 +69,8 @@ def test_after_an_append_the_report_covers_the_batch_and_the_top_ten_the_table(s
     assert list(written_report(settings)["top_10_pays"].items()) == [("Peru", 1), ("Japan", 1)]
     assert_same_rows(result.top_countries, [(1, "Japan", 2), (2, "Peru", 2)])
     assert result.sample_counts is None
-    assert "'Clip' (1)" in caplog.text
+    assert "1 rows fail accepted_values on type" in caplog.text
+    assert_same_rows(failures_of(result.table).read().select("title", "failure_case"), [("Sea", "Clip")])
     with pytest.raises(errors.TableExistsError):
         run_batch(spark, replace(settings, if_exists="fail"))
 
@@ -190,3 +193,45 @@ def test_folders_with_logs_of_their_own_can_share_a_store(spark, tmp_path):
         (inbox / "titles.csv").write_text(EXPORT.replace("cast", "director"))
         load_new_deliveries(read_delivery_folder(spark, inbox), store, Table(spark, f"{inbox}-log"))
     assert store.read().count() == 4
+
+
+BOTH_JOBS = pytest.mark.parametrize(
+    "job", [run_batch, lambda spark, settings: DailyRun(spark, settings, "monday").run(0)], ids=["batch", "daily"]
+)
+
+
+@BOTH_JOBS
+def test_every_failure_is_stored_and_lost_dates_are_counted(spark, settings, caplog, job):
+    rows = [f"Work {n},Kind {n},Peru,2020,2021-03-0{day}" for n in range(100) for day in (4, 5)] + ["Sea,Movie,,,NA"]
+    Path(settings.input).write_text("\n".join(["title,type,country,release_year,date_added", *rows]))
+    job(spark, settings)
+    failures = failures_of(Table(spark, settings.table))
+    assert_same_rows(failures.read().select("title", "failure_case"), [(f"Work {n}", f"Kind {n}") for n in range(100)])
+    assert f"100 rows fail accepted_values on type; see the table {failures.location}" in caplog.text
+    assert "200 dates such as '2021-03-05'" in caplog.text and "--dates" in caplog.text
+
+
+def test_a_run_id_is_not_reused_with_other_settings(spark, settings):
+    DailyRun(spark, settings, "monday").run_step("load")
+    with pytest.raises(errors.SettingsError, match=f"started with input={settings.input}"):
+        DailyRun(spark, replace(settings, input="other.csv"), "monday").run()
+
+
+@pytest.mark.parametrize(("appended", "inspections"), [("", 1), ("Moon,Movie,Fiji,,,\n", 2)])
+def test_a_daily_run_inspects_its_export_again_only_if_that_has_changed(spark, settings, appended, inspections):
+    with patch.object(exports, "inspect_files", wraps=exports.inspect_files) as inspect_files:
+        DailyRun(spark, settings, "monday").run_step("load")
+        if appended:
+            Path(settings.input).write_text(EXPORT + appended)
+        assert DailyRun(spark, settings, "monday").run_step("clean")["cleaned_rows"] == 2 + bool(appended)
+    assert inspect_files.call_count == inspections
+
+
+def test_a_file_of_no_bytes_is_logged_as_refused(spark, tmp_path):
+    inbox, log = tmp_path / "in box", Table(spark, tmp_path / "log")
+    inbox.mkdir()
+    (inbox / "fits 50%.csv").write_text(EXPORT.replace("cast", "director"))
+    (inbox / "nothing 50%.csv").touch()
+    for _ in range(2):
+        load_new_deliveries(read_delivery_folder(spark, inbox), Table(spark, tmp_path / "store"), log)
+    assert_same_rows(log.read().select("status", "reason"), [("loaded", None), ("unreadable", "empty")])

@@ -3,12 +3,13 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from titlemill.errors import TableExistsError
 from titlemill.jobs import statements
 from titlemill.jobs.settings import Settings
 from titlemill.operators import breakdowns, cleaning, report, validation
+from titlemill.schemas import DUPLICATE_KEY
 from titlemill.session import side_by_side
 from titlemill.sources.csv_files import write_csv
 from titlemill.sources.exports import SEQ, open_export
@@ -33,7 +34,7 @@ def run_batch(spark: SparkSession, settings: Settings, show_examples: bool = Fal
     """Clean the export, validate it, write it as CSV, store it and report on it.
 
     The reports cover this run's rows; the closing top 10 covers the whole table, which is more after an append.
-    Rows that fail validation are logged and kept.
+    Rows that fail validation are kept, and listed in the table ``_failures`` inside the stored one.
 
     The export is cleaned once, straight into a new load of the table, and every other output is made from
     those Parquet files. The load is published last, so a run that fails can simply be started again.
@@ -44,14 +45,15 @@ def run_batch(spark: SparkSession, settings: Settings, show_examples: bool = Fal
 
     log.info("Cleaning %s into %s (%s)", settings.input, settings.table, settings.if_exists)
     with open_export(spark, settings.input) as export:
-        columns = export.drop(SEQ).columns
-        cleaned = cleaning.clean(export, date_forms=settings.date_forms)
+        columns, dates = export.drop(SEQ).columns, Observation()
+        cleaned = cleaning.clean(export, date_forms=settings.date_forms, dates=dates)
         with table.staging(cleaned, settings.if_exists, notes=[SEQ]) as load:
             tally, *_ = side_by_side(
                 spark,
                 lambda: materialize(report.tally(load), "tally"),
                 lambda: write_csv(load.sortWithinPartitions(SEQ), settings.cleaned_output, columns),
-                lambda: validation.log_failures(load),
+                lambda: validation.validate(load, [SEQ, *DUPLICATE_KEY], validation.failures_of(table)),
+                lambda: cleaning.warn_of_lost_dates(dates, load),
             )
             write_tally(tally, settings.report)
 

@@ -8,16 +8,17 @@ import json
 import logging
 import time
 from collections.abc import Callable
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from titlemill.errors import MissingInputError, StepOrderError
+from titlemill.errors import MissingInputError, SettingsError, StepOrderError
 from titlemill.jobs.settings import Settings
 from titlemill.operators import cleaning, validation
-from titlemill.schemas import cleaned_schema
+from titlemill.schemas import DUPLICATE_KEY, cleaned_schema
 from titlemill.session import side_by_side
 from titlemill.sources.csv_files import read_typed_csv, write_csv
-from titlemill.sources.exports import SEQ, open_export
+from titlemill.sources.exports import SEQ, Inspection, inspect_export, open_export
 from titlemill.sources.files import Location
 from titlemill.sources.reports import page_path, write_reports
 from titlemill.sources.scratch import materialize
@@ -34,6 +35,8 @@ RETRY_DELAY_SECONDS = 300
 class DailyRun:
     """One run of the daily job. Starting it again under the same ``run_id`` continues it; a new id is a new run.
 
+    An id stays tied to the settings that its first step ran with, and other settings are refused.
+
     :param audit: is handed the rows when the store step has written them and nobody can see them yet. If it
         raises an error they aren't published.
     """
@@ -51,6 +54,7 @@ class DailyRun:
 
     def run(self, retries: int = RETRIES, retry_delay: float = RETRY_DELAY_SECONDS) -> dict:
         """Do all unfinished steps in order, trying a failed one again after a pause, and return the summary."""
+        self._require_same_settings()
         for step in STEPS:
             for retries_left in reversed(range(retries + 1)):
                 try:
@@ -65,6 +69,7 @@ class DailyRun:
 
     def run_step(self, step: str) -> dict:
         """Do one step unless it is finished, and return its record. The step before it must be finished."""
+        self._require_same_settings()
         earlier = STEPS[: STEPS.index(step)]
         if (record := self.record(step)) is not None:
             log.info("Step %s of run %s is already finished", step, self.run_id)
@@ -82,20 +87,31 @@ class DailyRun:
         file = self._records / f"{step}.json"
         return json.loads(file.read_text()) if file.exists() else None
 
+    def _require_same_settings(self) -> None:
+        recorded = (self.record("load") or {}).get("settings", {})
+        changed = [f"{name}={value}" for name, value in recorded.items() if getattr(self.settings, name) != value]
+        if changed:
+            raise SettingsError(f"Run {self.run_id} was started with {', '.join(changed)}; use another run id")
+
     def _load(self) -> dict:
-        with open_export(self.spark, self.settings.input) as export:
-            return {"raw_rows": export.count()}
+        inspection = inspect_export(self.spark, self.settings.input)
+        with open_export(self.spark, self.settings.input, known=inspection) as export:
+            raw_rows = export.count()
+        (self._records / "inspection.json").write_text([json.dumps(inspection)])
+        return {"raw_rows": raw_rows, "settings": asdict(self.settings)}
 
     def _clean(self) -> dict:
-        with open_export(self.spark, self.settings.input) as export:
-            cleaned = materialize(cleaning.clean(export, date_forms=self.settings.date_forms), "cleaned")
+        known, dates = Inspection(*json.loads((self._records / "inspection.json").read_text())), Observation()
+        with open_export(self.spark, self.settings.input, known=known) as export:
+            cleaned = materialize(cleaning.clean(export, date_forms=self.settings.date_forms, dates=dates), "cleaned")
         columns = cleaned.drop(SEQ).columns
-        _, failures, rows = side_by_side(
+        rows, failures, *_ = side_by_side(
             self.spark,
+            cleaned.count,
+            lambda: validation.validate(cleaned, [SEQ, *DUPLICATE_KEY], validation.failures_of(self.table)).total,
             # The file keeps the export's order, by which the report breaks ties.
             lambda: write_csv(cleaned.orderBy(SEQ), self.settings.cleaned_output, columns),
-            lambda: validation.log_failures(cleaned),
-            cleaned.count,
+            lambda: cleaning.warn_of_lost_dates(dates, cleaned),
         )
         return {"cleaned_rows": rows, "validation_failures": failures, "columns": columns, "part": self._first_part()}
 

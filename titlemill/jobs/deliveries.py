@@ -19,7 +19,8 @@ def load_deliveries(parsed: DataFrame, store: Table, load_log: Table, load_id: s
 
     A file that is unreadable or doesn't fit is refused whole, and the others still load. The load log gets one
     row per file: ``file_id``, ``file_name``, ``status``, ``reason`` and ``stored_rows``; these rows are
-    returned. Under one ``load_id`` both tables are written once, however often the job is started.
+    returned. Rows that fail validation are kept, and listed in the table ``_failures`` inside the store. Under one
+    ``load_id`` each table is written once, however often the job is started.
     """
     records = delivered_records(parsed.filter(F.col("verdict") == file_checks.LOADED))
     stored = store.write(cleaning.clean(records, order=["record_no"], within=["file_id"]), "append", load_id=load_id)
@@ -32,7 +33,7 @@ def load_deliveries(parsed: DataFrame, store: Table, load_log: Table, load_id: s
     logged, _ = side_by_side(
         parsed.sparkSession,
         lambda: load_log.write(outcomes, "append", load_id=load_id),
-        lambda: validation.log_failures(stored),
+        lambda: validation.validate(stored, ["file_id", "record_no"], validation.failures_of(store), "append", load_id),
     )
     return logged
 

@@ -1,8 +1,9 @@
 """Cleaning: from an export's text to typed rows without duplicates."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -11,7 +12,9 @@ from titlemill.functions.dates import DATE_FORMS, EXPORT_FORMS
 from titlemill.functions.numbers import parse_whole_number
 from titlemill.functions.text import is_marker, named, names_a_work, null_if_marker
 from titlemill.operators.ranking import first_per_key
-from titlemill.schemas import DUPLICATE_KEY, REQUIRED_COLUMNS, UNKNOWN
+from titlemill.schemas import DUPLICATE_KEY, MISSING_MARKERS, REQUIRED_COLUMNS, UNKNOWN
+
+log = logging.getLogger(__name__)
 
 
 def require_columns(rows: DataFrame) -> DataFrame:
@@ -32,12 +35,30 @@ def drop_untitled(rows: DataFrame) -> DataFrame:
     return rows.filter(F.isnotnull("title") & ~is_marker("title"))
 
 
-def parse_date_added(rows: DataFrame, forms: Sequence[str] = EXPORT_FORMS) -> DataFrame:
+def parse_date_added(
+    rows: DataFrame, forms: Sequence[str] = EXPORT_FORMS, dates: Observation | None = None
+) -> DataFrame:
     """Type ``date_added`` by the first of the named ``forms`` that fits; other text becomes null."""
     date = F.col("date_added")
-    if rows.schema["date_added"].dataType != StringType():
-        return rows.withColumn("date_added", date.cast("timestamp_ntz"))
-    return rows.withColumn("date_added", F.coalesce(*[DATE_FORMS[form](date) for form in forms]))
+    is_text = rows.schema["date_added"].dataType == StringType()
+    day = F.coalesce(*[DATE_FORMS[form](date) for form in forms]) if is_text else date.cast("timestamp_ntz")
+    if dates is None:
+        return rows.withColumn("date_added", day)
+    both = rows.withColumn("date_added", F.struct(date.cast("string").alias("text"), day.alias("day")))
+    lost = F.when(date["day"].isNull() & ~date["text"].isin(*MISSING_MARKERS), date["text"])
+    observed = both.observe(dates, F.count(lost).alias("lost"), F.max(lost).alias("example"))
+    return observed.withColumn("date_added", date["day"])
+
+
+def warn_of_lost_dates(dates: Observation, cleaned: DataFrame) -> None:
+    """Once the ``cleaned`` rows are stored, warn if dates were in none of the named forms."""
+    # An empty result may have been found without running the step that counts.
+    if not cleaned.isEmpty() and dates.get["lost"]:
+        log.warning(
+            "%(lost)d dates such as %(example)r were in none of the named forms and are now null, so rows that differ "
+            "only in them count as duplicates; name other forms with --dates",
+            dates.get,
+        )
 
 
 def parse_release_year(rows: DataFrame) -> DataFrame:
@@ -50,12 +71,12 @@ def fill_country(rows: DataFrame) -> DataFrame:
     return rows.withColumn("country", F.coalesce("country", F.lit(UNKNOWN)))
 
 
-def type_rows(rows: DataFrame, date_forms: Sequence[str] = EXPORT_FORMS) -> DataFrame:
+def type_rows(rows: DataFrame, date_forms: Sequence[str] = EXPORT_FORMS, dates: Observation | None = None) -> DataFrame:
     """Apply every rule that looks at one row at a time; this works on streams too."""
     return (
         require_columns(rows)
         .transform(drop_untitled)
-        .transform(parse_date_added, date_forms)
+        .transform(parse_date_added, date_forms, dates)
         .transform(parse_release_year)
         .transform(markers_to_null)
         .transform(fill_country)
@@ -75,12 +96,15 @@ def clean(
     order: Sequence[str] = ("seq",),
     within: Sequence[str] = (),
     date_forms: Sequence[str] = EXPORT_FORMS,
+    dates: Observation | None = None,
 ) -> DataFrame:
     """Type the rows and then drop duplicates, in one shuffle. Nothing is trimmed, and other columns pass through.
 
     Dates are parsed first, so two rows with one title and different unreadable dates are duplicates.
+
+    :param dates: counts the unreadable dates on the way, for :func:`warn_of_lost_dates`.
     """
-    return drop_duplicates(type_rows(rows, date_forms), order, within)
+    return drop_duplicates(type_rows(rows, date_forms, dates), order, within)
 
 
 def clean_and_complete(rows: DataFrame) -> DataFrame:

@@ -5,17 +5,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from titlemill.schemas import MAX_YEAR, MIN_YEAR, REQUIRED_COLUMNS, TITLE_TYPES, cleaned_schema
-from titlemill.sources.scratch import materialize
+from titlemill.sources.scratch import scratch_path
+from titlemill.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-_VALUES_NAMED_IN_LOG = 20
 _CASE_TYPE = "struct<column_name: string, check_name: string, failure_case: string>"
 
 
@@ -101,35 +102,42 @@ def summarize_checks(rows: DataFrame, checks: Sequence[Check] = CLEANED_CHECKS)
     )
 
 
-def validate(rows: DataFrame, keep: Sequence[str], checks: Sequence[Check] = CLEANED_CHECKS) -> DataFrame:
-    """Warn as :func:`log_failures` does and return the :func:`failure_cases`; the rows are read once for both."""
-    cases = materialize(failure_cases(_without_mistyped(rows), keep, checks), "failure-cases")
-    _log_cases(cases)
-    return cases
+class Failures(NamedTuple):
+    """The stored :func:`failure_cases`, and their number together with that of the columns of a wrong type."""
 
+    cases: DataFrame
+    total: int
 
-def log_failures(rows: DataFrame, checks: Sequence[Check] = CLEANED_CHECKS) -> int:
-    """Warn of every wrong type and failed check, and return the number of failures. No row is dropped.
 
-    A warning counts all failures of its check and names the commonest values; :func:`validate` also lists the rows.
-    """
-    return len(wrong_types(rows)) + _log_cases(failure_cases(_without_mistyped(rows), (), checks))
+def validate(
+    rows: DataFrame,
+    keep: Sequence[str],
+    table: Table | None = None,
+    mode: str = "replace",
+    load_id: str | None = None,
+    checks: Sequence[Check] = CLEANED_CHECKS,
+) -> Failures:
+    """Store every failure with its row's ``keep`` columns, and warn of each failed check. No row is dropped.
 
+    A warning gives the exact number of failing rows and the table that lists them. A column of the wrong type gets a
+    warning too; its values are neither converted nor checked.
 
-def _without_mistyped(rows: DataFrame) -> DataFrame:
-    """Warn of columns of the wrong type and leave them out, so that their values are neither converted nor checked."""
+    :param table: where the failures go, by ``mode`` and ``load_id``; by default a new table in scratch space.
+    """
     mistyped = wrong_types(rows)
     for column, found in mistyped.items():
         log.warning("Validation: %s is %s, expected %s", column, found, CLEANED_TYPES[column].dataType.simpleString())
-    return rows.drop(*mistyped)
-
-
-def _log_cases(cases: DataFrame) -> int:
-    commonest = F.expr(f"approx_top_k(failure_case, {_VALUES_NAMED_IN_LOG}, 1000)")
-    by_check = sorted(cases.groupBy("column_name", "check_name").agg(F.count("*").alias("n"), commonest).collect())
-    for column, check, count, values in by_check:
-        named = ", ".join(f"{value!r} ({times})" for value, times in values)
-        log.warning("Validation: %d rows fail %s on %s: %s", count, check, column, named)
+    table = table or Table(rows.sparkSession, scratch_path(rows.sparkSession, "failures"))
+    usable = [check for check in checks if check.column not in mistyped]
+    cases = table.write(failure_cases(rows, keep, usable), mode, load_id=load_id)
+    by_check = sorted(cases.groupBy("column_name", "check_name").count().collect())
+    for column, check, count in by_check:
+        log.warning("Validation: %d rows fail %s on %s; see the table %s", count, check, column, table.location)
     if not by_check:
         log.info("Validation: no value fails a check")
-    return sum(check.n for check in by_check)
+    return Failures(cases, len(mistyped) + sum(count for *_, count in by_check))
+
+
+def failures_of(table: Table) -> Table:
+    """Where the jobs that load a table list the rows that failed validation."""
+    return Table(table.spark, table.location / "_failures")

@@ -15,7 +15,7 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export with missing values, dates, years, countries and duplicates cleaned; failed checks are logged."""
     cleaned = materialize(cleaning.clean(_export(spark, data_dir)), "cleaned")
-    validation.log_failures(cleaned)
+    validation.validate(cleaned, keep=["seq"])
     return cleaned
 
 

@@ -10,7 +10,7 @@ from titlemill.sources.scratch import scratch_path
 
 def validation_failure_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check that a cleaned row of the export fails; the failures are also logged as warnings."""
-    return validation.validate(cleaning.clean(read_dataset(spark, data_dir, "titles_raw")), keep=["seq"])
+    return validation.validate(cleaning.clean(read_dataset(spark, data_dir, "titles_raw")), keep=["seq"]).cases
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:

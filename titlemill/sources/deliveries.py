@@ -5,12 +5,15 @@ Files are cut into records where they are read, inside the JVM and without a shu
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote as unescape_uri
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.functions.csv_text import computed_once, ends_inside_quotes, split_fields, split_records, unquote
 from titlemill.schemas import CATALOGUE_COLUMNS
+from titlemill.sources.files import Location
 
 OK = "ok"
 
@@ -18,11 +21,9 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder as deliveries. A file gets a new ``file_id`` whenever it is written again.
-
-    Spark doesn't list a file of no bytes, so that counts as not yet delivered.
-    """
-    return spark.read.format("binaryFile").load(str(path)).select(
+    """The files in a folder as deliveries. A file gets a new ``file_id`` whenever it is written again."""
+    files = spark.read.format("binaryFile").load(str(path)).select("path", "modificationTime", "content")
+    return files.union(_empty_files(files)).select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").alias("received_at"),
@@ -30,6 +31,17 @@ def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists the files of no bytes, but its reader gives no row for them."""
+    spark = files.sparkSession
+    paths = [unescape_uri(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    empty = listed.join(files, "path", "left_anti").toArrow()
+    written = [Location(spark, path).modified_ms() for path in empty["path"].to_pylist()]
+    stamped = empty.append_column("modificationTime", pa.array(written, pa.timestamp("ms", "UTC")))
+    return spark.createDataFrame(stamped).withColumn("content", F.lit(b""))
+
+
 def parse_deliveries(files: DataFrame) -> DataFrame:
     """Cut each file's ``content`` into a header and records, and tell whether it is readable.
 

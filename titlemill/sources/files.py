@@ -43,6 +43,10 @@ class Location:
         """The bytes in this file, or in everything below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified_ms(self) -> int:
+        """When this was last written, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The names in this folder; none if it isn't there."""
         if not self.exists():
