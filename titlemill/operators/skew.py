@@ -7,9 +7,9 @@ The helpers here plan from a sample of bounded size, which decides where rows ar
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
@@ -50,22 +50,32 @@ def salted_join(
         when its task is retried.
     :param how: ``inner`` or ``left``.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    sampled = _sample(rows.select(key_hash)).groupBy("_key_hash")
-    salts = sampled.agg(F.ceil(F.count("*") / _SAMPLES_PER_PIECE).alias("_salts"))
-    hot = materialize(salts.filter("_salts > 1"), "hot-keys")
+    hot = _hot_keys(rows, keys)
     if hot.isEmpty():
         return null_safe_join(rows, lookup, keys, how)
+    spread = _salted(rows, keys, hot, lambda salts: F.pmod(F.xxhash64(spread_by), salts))
+    repeated = _salted(lookup, keys, hot, lambda salts: F.explode(F.sequence(F.lit(0), salts - 1)))
+    return null_safe_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
-    salt_count = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
-        return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+def sharing_a_key(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The rows whose key another row has too, in one shuffle. A hot key is known to be shared, so it is spread."""
+    salted = _salted(rows, keys, _hot_keys(rows, keys), lambda n: F.when(n > 1, F.pmod(F.xxhash64(spread_by), n)))
+    counted = salted.withColumn("_rows", F.count("*").over(Window.partitionBy(*keys, "_salt")))
+    return counted.filter("_rows > 1 OR _salt IS NOT NULL").drop("_rows", "_salt")
 
-    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salt_count))
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return null_safe_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``_key_hash`` of each key that is too large for one piece, and the ``_salts`` that it needs."""
+    sampled = _sample(rows.select(F.xxhash64(*keys).alias("_key_hash"))).groupBy("_key_hash")
+    salts = sampled.agg(F.ceil(F.count("*") / _SAMPLES_PER_PIECE).alias("_salts"))
+    return materialize(salts.filter("_salts > 1"), "hot-keys")
+
+
+def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+    """Add ``_salt``, made from the number of salts that a row's key has."""
+    marked = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_key_hash", "left")
+    return marked.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1)))).drop("_key_hash", "_salts")
 
 
 def lookup_join(
