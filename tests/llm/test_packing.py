@@ -56,14 +56,25 @@ def test_the_fill_is_the_fullest_there_is(stock, room):
     assert taken <= Counter(stock)
 
 
-def test_minimum_slack_beats_first_fit_decreasing():
-    assert list(packing.minimum_slack_bins({4: 2, 3: 4}, 10)) == [[4, 3, 3], [4, 3, 3]]
+@pytest.mark.parametrize(
+    ("lengths", "max_padding", "expected"),
+    [
+        ([4, 4, 3, 3, 3, 3], 10, [[4, 3, 3], [4, 3, 3]]),
+        ([6] * 5, 10, [[6]] * 5),
+        ([6] * 5, 1, [[6, 4], [6, 2, 2], [6, 4]]),
+    ],
+    ids=["better than first fit", "uncut copies", "cut copies"],
+)
+def test_sequences_are_filled_as_far_as_the_lengths_allow(spark, path, lengths, max_padding, expected):
+    docs = documents(spark, [" a" * (length - 1) for length in lengths]).coalesce(1)
+    pieces = packing.pack_documents(docs, path, end_id=1, window=10, max_padding=max_padding)
+    assert [row[-1] for row in sorted(tuples(packing.assemble_sequences(pieces, 0, window=10)))] == expected
 
 
 def test_every_token_lies_in_exactly_one_piece(spark, path, ids_of):
     texts = [*ODD_TEXTS, *(prose(seed, random.Random(seed).randint(1, 90)) for seed in range(200))]
     docs = with_clashes(documents(spark, texts)).coalesce(2)
-    pieces = packing.pack_documents(docs, path, end_id=1, window=64, pool_tokens=4000)
+    pieces = packing.pack_documents(docs, path, end_id=1, window=64, max_padding=1, pool_tokens=4000)
     by_document, by_sequence = defaultdict(list), defaultdict(list)
     rows = tuples(pieces)
     for doc_id, start, length, doc_tokens, _, _, ids in sorted(rows):

@@ -1,16 +1,16 @@
 """Packing documents into training sequences by minimum bin slack (Gupta and Ho, 1999; Fleszar and Hindi, 2002).
 
-A document is cut only where it is longer than a sequence. Its full windows are sequences of their own, and its
-rest joins a pool. Each further sequence takes the pool's longest rest, and then the multiset of lengths that a
-subset-sum search finds to fill it best.
+A document's full windows are sequences of their own, and its rest joins a pool. Each further sequence takes the
+pool's longest rest, and then the multiset of lengths that a subset-sum search finds to fill it best. Only where even
+that leaves a wide gap, as among many copies of one length, is another rest cut to close it.
 
 A pool of thousands of rests already fills nearly every sequence exactly. So each task packs the documents that it
-reads, pool after pool, and no token is shuffled.
+reads through a pool of bounded size, and no token is shuffled.
 """
 
-from bisect import bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,6 +27,8 @@ from titlemill.llm.chunks import share_vocabulary
 
 _TOKEN = np.dtype("<u4")
 _SEQUENCE_BITS = 33
+# Beside its ids, a waiting rest takes about the memory of this many tokens.
+_PIECE_WEIGHT = 64
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 
@@ -38,7 +40,12 @@ class _Piece(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: Path | str, end_id: int, window: int = 2048, pool_tokens: int = 4_000_000
+    docs: DataFrame,
+    tokenizer_path: Path | str,
+    end_id: int,
+    window: int = 2048,
+    max_padding: int = 16,
+    pool_tokens: int = 4_000_000,
 ) -> DataFrame:
     """Tokenize ``text``, end each document with ``end_id``, and place every token in a sequence of ``window``.
 
@@ -48,7 +55,8 @@ def pack_documents(
     A null or empty text is the end token alone. Every row is packed, also a repeated one or one with a null id;
     equal lengths are taken in the order of ``doc_id``. No documents give no pieces. Other columns are ignored.
 
-    :param pool_tokens: the tokens that a task holds before it packs them.
+    :param max_padding: no sequence but a task's last has more padding. At ``window`` or more, no rest is ever cut.
+    :param pool_tokens: about how many tokens a task holds back to choose from.
     """
     if window < 1:
         raise SettingsError("A sequence must hold at least one token")
@@ -64,7 +72,7 @@ def pack_documents(
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        return _placed(_sequences(tokenized(batches), window, pool_tokens), first_id)
+        return _placed(_sequences(tokenized(batches), window, max_padding, pool_tokens), first_id)
 
     # In a fixed order, a task that is run again makes the same sequences.
     ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
@@ -72,7 +80,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
-    """A row per ``sequence_id``: its ``token_ids`` padded to ``window``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id``: its ``token_ids`` padded to ``window``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "token_ids")))
     joined = F.aggregate("parts.token_ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padded = F.rpad(joined, window * _TOKEN.itemsize, F.lit(np.array(pad_id, _TOKEN).tobytes()))
@@ -109,45 +117,55 @@ def fullest_fill(stock: Iterable[tuple[int, int]], room: int) -> Counter:
     return taken
 
 
-def minimum_slack_bins(counts: Mapping[int, int], window: int) -> Iterator[list[int]]:
-    """The lengths in each bin, for items whose ``counts`` are given by length."""
-    counts, lengths = dict(counts), sorted(counts)
-    while lengths:
-        longest = lengths[-1]
-        fitting = reversed(lengths[: bisect_right(lengths, window - longest)])
-        pattern = fullest_fill(((n, counts[n] - (n == longest)) for n in fitting), window - longest)
-        pattern[longest] += 1
-        repeats = min(counts[length] // needed for length, needed in pattern.items())
-        for length, needed in pattern.items():
-            counts[length] -= needed * repeats
-            if not counts[length]:
-                del lengths[bisect_right(lengths, length) - 1]
-        yield from [sorted(pattern.elements(), reverse=True)] * repeats
-
-
-def _sequences(documents: Iterable[tuple], window: int, pool_tokens: int) -> Iterator[list[_Piece]]:
-    pool, pooled = [], 0
+class _Pool:
+    """The rests that wait for a sequence, by length."""
+
+    def __init__(self):
+        self._by_length: dict[int, deque[_Piece]] = {}
+        self._lengths: list[int] = []
+        self.weight = 0
+
+    def add(self, piece: _Piece) -> None:
+        if len(piece.ids) not in self._by_length:
+            insort(self._lengths, len(piece.ids))
+        self._by_length.setdefault(len(piece.ids), deque()).append(piece)
+        self.weight += len(piece.ids) + _PIECE_WEIGHT
+
+    def next_sequence(self, window: int, max_padding: int) -> list[_Piece]:
+        pieces = [self._take(self._lengths[-1])]
+        room = window - len(pieces[0].ids)
+        fitting = reversed(self._lengths[: bisect_right(self._lengths, room)])
+        lengths = sorted(fullest_fill(((n, len(self._by_length[n])) for n in fitting), room).elements(), reverse=True)
+        pieces += map(self._take, lengths)
+        slack = room - sum(lengths)
+        if slack > max_padding and self._lengths:
+            # Every rest is longer than the slack, or the search would have taken it.
+            cut = self._take(self._lengths[-1])
+            pieces.append(cut._replace(ids=cut.ids[:slack]))
+            self.add(cut._replace(start=cut.start + slack, ids=cut.ids[slack:]))
+        return pieces
+
+    def _take(self, length: int) -> _Piece:
+        piece = self._by_length[length].popleft()
+        if not self._by_length[length]:
+            del self._by_length[length], self._lengths[bisect_left(self._lengths, length)]
+        self.weight -= length + _PIECE_WEIGHT
+        return piece
+
+
+def _sequences(documents: Iterable[tuple], window: int, max_padding: int, pool_tokens: int) -> Iterator[list[_Piece]]:
+    pool = _Pool()
     for doc_id, ids in documents:
         for start in range(0, len(ids), window):
             piece = _Piece(doc_id, start, len(ids), ids[start : start + window].copy())
             if len(piece.ids) == window:
                 yield [piece]
             else:
-                pool.append(piece)
-                # A short rest costs about as much memory as 64 tokens.
-                pooled += max(len(piece.ids), 64)
-        if pooled >= pool_tokens:
-            yield from _pack_pool(pool, window)
-            pool, pooled = [], 0
-    yield from _pack_pool(pool, window)
-
-
-def _pack_pool(pool: list[_Piece], window: int) -> Iterator[list[_Piece]]:
-    by_length = defaultdict(list)
-    for piece in reversed(pool):
-        by_length[len(piece.ids)].append(piece)
-    for lengths in minimum_slack_bins({length: len(pieces) for length, pieces in by_length.items()}, window):
-        yield [by_length[length].pop() for length in lengths]
+                pool.add(piece)
+        while pool.weight > pool_tokens:
+            yield pool.next_sequence(window, max_padding)
+    while pool.weight:
+        yield pool.next_sequence(window, max_padding)
 
 
 def _placed(sequences: Iterable[list[_Piece]], first_id: int) -> Iterator[tuple]:
