@@ -84,7 +84,8 @@ def test_all_failures_are_listed_and_logged(spark, caplog):
     cases = validation.validate(cleaning.clean(rows), keep=["seq"]).cases
     assert_same_rows(cases, [(1, "type", "accepted_values", "movie"), (1, "release_year", "in_range", "1899")])
     assert [record.levelname for record in caplog.records] == ["WARNING", "WARNING"]
-    assert "1 rows fail accepted_values on type" in caplog.text and "1 rows fail in_range on release_year" in caplog.text
+    assert "1 rows fail accepted_values on type" in caplog.text
+    assert "1 rows fail in_range on release_year" in caplog.text
 
 
 def test_columns_of_the_wrong_type_are_reported_and_not_converted(spark, caplog):

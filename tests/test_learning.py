@@ -61,7 +61,8 @@ def test_nine_in_ten_of_the_best_suggestions_are_found_in_a_larger_catalogue(spa
     exact = brute_force.likeness(works, asked)
     exact[range(len(asked)), asked] = -1
     fifth_best = {works[place]["row_id"]: value for place, value in zip(asked, np.sort(exact)[:, -5])}
-    found = tuples(similar.similar_titles(titles).filter(F.col("row_id").isin(*fifth_best)).select("row_id", "likeness"))
+    suggested = similar.similar_titles(titles).filter(F.col("row_id").isin(*fifth_best))
+    found = tuples(suggested.select("row_id", "likeness"))
     assert sum(likeness >= fifth_best[row_id] - 1e-6 for row_id, likeness in found) >= 0.9 * 5 * len(asked)
 
 
@@ -95,7 +96,8 @@ def test_a_forecast_follows_the_past_and_never_the_held_back_months(spark):
 
 def test_with_enough_rows_the_forecast_beats_last_years_counts_by_a_tenth(spark, supplied_dir):
     titles = read_dataset(spark, supplied_dir.with_name("sf0.1"), "stored_titles")
-    dated = [row for row in brute_force.first_rows(titles.toArrow().to_pylist(), "title", "date_added") if row["date_added"]]
+    works = brute_force.first_rows(titles.toArrow().to_pylist(), "title", "date_added")
+    dated = [row for row in works if row["date_added"]]
     added = Counter((row["date_added"].year, row["date_added"].month, row["type"]) for row in dated)
     rows = tuples(forecast.backtest_additions(titles))
     naive = sum(abs(actual - added[month.year - 1, month.month, kind]) for month, kind, actual, _ in rows)

@@ -62,8 +62,8 @@ def cross_predict(titles: DataFrame, label: Column, features: Column, decide: De
     fold, sizes = _deal_folds(labelled.filter(F.isnotnull("label")))
     # Scoring multiplies the rows, so they are spread over more tasks than their bytes call for.
     tasks = max(titles.sparkSession.sparkContext.defaultParallelism, len(titles.inputFiles()))
-    examples = labelled.repartition(tasks, "row_id").select("row_id", "label", fold.alias("fold"), hashed.alias("features"))
-    examples = materialize(examples, "examples")
+    spread = labelled.repartition(tasks, "row_id")
+    examples = materialize(spread.select("row_id", "label", fold.alias("fold"), hashed.alias("features")), "examples")
     weights = _train(examples.filter(F.isnotnull("label")), sizes, all_labels=decide is not most_likely)
 
     mentions = examples.select("row_id", "fold", F.explode(F.array_append("features", _ANY)).alias("feature"))
@@ -120,7 +120,8 @@ def _train(examples: DataFrame, sizes: list[int], all_labels: bool) -> DataFrame
     gain = F.sum(n * F.log((n - 1) / prior + _SMOOTHING)) - seen * F.log(seen - 1 + _SMOOTHING)
     tells = gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)
     telling = materialize(counts.groupBy(key).agg(tells.alias("tells")).filter("tells").select(key), "features")
-    learned = lookup_join(counts, telling, key, spread_by="label").withColumn("weight", F.log1p(n / (_SMOOTHING * prior)))
+    weight = F.log1p(n / (_SMOOTHING * prior))
+    learned = lookup_join(counts, telling, key, spread_by="label").withColumn("weight", weight)
     always = priors if all_labels else first_per_key(priors, ["fold"], [prior.desc(), "label"])
     neutral = always.withColumns({"feature": F.lit(_ANY), "weight": F.lit(0.0)})
     weights = materialize(learned.drop("n").unionByName(neutral), "weights")

@@ -101,7 +101,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
                 return stored[0].select("node", "degree", "strength", "rank")
             carried = new_norm / norm if norm else 0.0
             norm, step = new_norm, new_norm / (curvature - (carried * new_norm / step if step else 0))
-            direction, change = F.col("residual") + carried * F.col("direction"), F.col("image") + carried * F.col("change")
+            direction = F.col("residual") + carried * F.col("direction")
+            change = F.col("image") + carried * F.col("change")
             moved = {"rank": F.col("rank") + step * direction, "residual": F.col("residual") - step * change}
             state = stored[0].withColumns({**moved, "direction": direction, "change": change}).drop("image")
     finally:
