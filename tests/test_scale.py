@@ -112,8 +112,9 @@ def test_cleaning_takes_one_shuffle_and_thins_out_duplicates_before_it(spark, su
     assert "Python" not in before + after
 
 
-def test_delivered_files_are_read_without_a_shuffle_or_python(spark, supplied_dir, plan):
-    text = plan(named_queries()["scan_csv"](spark, str(supplied_dir)))
+@pytest.mark.parametrize("name", ["scan_csv", "file_run_ledger"])
+def test_delivered_files_are_read_without_a_shuffle_or_python(spark, supplied_dir, plan, name):
+    text = plan(named_queries()[name](spark, str(supplied_dir)))
     assert "Exchange" not in text and "Python" not in text
 
 

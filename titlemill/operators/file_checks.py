@@ -8,8 +8,8 @@ from titlemill.functions.dates import parse_long_date
 from titlemill.functions.numbers import is_integer, is_number
 from titlemill.functions.text import null_if_marker
 from titlemill.operators.skew import lookup_join
-from titlemill.schemas import CATALOGUE_COLUMNS, DUPLICATE_KEY, REQUIRED_COLUMNS
-from titlemill.sources.deliveries import OK, explode_records, readable
+from titlemill.schemas import CATALOGUE_COLUMNS, DUPLICATE_KEY, MISSING_MARKERS, REQUIRED_COLUMNS
+from titlemill.sources.deliveries import OK, readable
 from titlemill.sources.scratch import materialize
 
 LOADED = "loaded"
@@ -90,22 +90,19 @@ def file_ledger(parsed: DataFrame) -> DataFrame:
     """Raw, cleaned and dropped rows of every file. A step that couldn't run leaves null, which subtracts as 0."""
     is_readable = F.col("status") == OK
     cleanable = is_readable & (F.size(_missing_columns()) == 0)
-    files = parsed.select(
+    title_at, date_at = (F.array_position("header", name).cast("int") - 1 for name in DUPLICATE_KEY)
+
+    def key(fields: Column) -> Column:
+        return F.struct(unquote(F.get(fields, title_at)).alias("title"), unquote(F.get(fields, date_at)).alias("date"))
+
+    # A file lies in one row, so its distinct keys are counted there. As texts, Spark finds them by hashing.
+    titled = F.filter(F.transform("records", key), lambda found: ~found["title"].isin(*MISSING_MARKERS))
+    keys = F.transform(titled, lambda found: F.to_json(found.withField("date", parse_long_date(found["date"]))))
+    return parsed.select(
         "file_id",
-        "header",
         F.when(is_readable, F.size("records").cast("bigint")).alias("raw_rows"),
-        cleanable.alias("cleanable"),
-        F.when(cleanable, F.col("records")).alias("records"),
-    )
-    title = null_if_marker("title")
-    key = F.when(title.isNotNull(), F.struct("title", parse_long_date(F.col("date_added"))))
-    return (
-        explode_records(files, DUPLICATE_KEY, keep=["file_id", "raw_rows", "cleanable"])
-        .groupBy("file_id", "raw_rows", "cleanable")
-        .agg(F.when(F.col("cleanable"), F.count_distinct(key)).alias("cleaned_rows"))
-        .withColumn("dropped_rows", F.zeroifnull("raw_rows") - F.zeroifnull("cleaned_rows"))
-        .drop("cleanable")
-    )
+        F.when(cleanable, F.size(F.array_distinct(keys)).cast("bigint")).alias("cleaned_rows"),
+    ).withColumn("dropped_rows", F.zeroifnull("raw_rows") - F.zeroifnull("cleaned_rows"))
 
 
 def resent_files(files: DataFrame) -> DataFrame:
