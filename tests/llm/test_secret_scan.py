@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 from titlemill.llm import queries, secret_scan
 
 HEX = "0123456789abcdef" * 2
@@ -79,7 +79,7 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     assert found == [[]] * len(ODD_TEXTS) + [["assign", "hex", "access"], ["literal"]]
     redacted = secret_scan.redact_secrets(docs)
     assert redacted.columns == docs.columns
-    assert [row[1] for row in sorted(tuples(redacted))] == [*ODD_TEXTS, *dirty.values()]
+    assert_same_rows(redacted, with_clashes(documents(spark, [*ODD_TEXTS, *dirty.values()])))
     assert secret_scan.find_secrets(documents(spark, [])).count() == 0
 
 

@@ -46,7 +46,8 @@ _DESCRIBING_WORDS = frozenset(
 )
 _WORD_OF_NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(
-    r"(?i)(?:your|example|dummy|placeholder|change_?me|redacted|todo)(?:[\W_].*)?|<.*>|\[.*\]|\$?\{.*\}|\$[a-z_]+|%.*[%s]"
+    r"(?i)(?:your|example|dummy|placeholder|change_?me|redacted|todo)(?:[\W_].*)?"
+    r"|<.*>|\[.*\]|\$?\{.*\}|\$[a-z_]+|%.*[%s]"
 )
 _SHORTEST_SECRET = 6
 
@@ -82,10 +83,17 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, replacement: str = "[REDACTED]", min_score: float = 0.5) -> DataFrame:
-    """Replace the secrets in ``text``, overlapping ones as one. All rows stay, and so do other texts and nulls."""
+    """Replace the secrets in ``text``, overlapping ones as one, and correct that row's ``n_chars`` if it has one.
+
+    All rows stay, and those without a secret, null texts among them, are unchanged.
+    """
     redact_all = partial(_on_suspects, lambda text: _redacted(text, replacement, min_score), None, pa.string())
     redacted = batch_function(docs.sparkSession, lambda: redact_all, "string")("text")
-    return docs.withColumn("text", F.coalesce(redacted, "text"))
+    changed = F.col("row").withField("text", F.col("redacted"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
+    scanned = docs.select(F.struct("*").alias("row"), redacted.alias("redacted"))
+    return scanned.select(F.nvl2("redacted", changed, "row").alias("row")).select("row.*")
 
 
 def scan(text: str, min_score: float = 0.5) -> list[Finding]:
