@@ -30,8 +30,8 @@ def fit_robust_covariances(
 ) -> DataFrame:
     """Per ``cohort`` of at least ``min_points`` vectors ``x``: its ``center``, ``precision`` matrix and ``log_det``.
 
-    ``points`` also has a column ``tie`` that varies within a cohort. Steps end when no cohort's ``log_det`` falls by
-    more than ``tolerance``.
+    ``points`` also has a column ``tie`` that varies within a cohort. Steps end when no cohort's ``log_det`` falls more
+    than ``tolerance`` below its lowest so far.
 
     :param support: the share of points that the estimate rests on. The last shell counts in part, so ties are shared.
     :param min_spread: this standard deviation is added in every direction, so that a statistic which is the same in
@@ -41,13 +41,13 @@ def fit_robust_covariances(
     identity = F.lit([float(row == column) / min_spread**2 for row, column in product(range(dimensions), repeat=2)])
     cohorts = points.groupBy("cohort").agg(F.count("*").alias("n"), medians.alias("center"))
     start = cohorts.filter(F.col("n") >= min_points).select("cohort", "center", identity, F.lit(math.inf))
-    models = materialize(start.toDF("cohort", "center", "precision", "log_det"), "covariances")
+    models = materialize(start.toDF("cohort", "center", "precision", "lowest"), "covariances")
     while True:
         concentrated = _concentrate(points, models, dimensions, support, min_spread)
         models, spent = materialize(concentrated, "covariances"), models
         release(spent)
         if models.filter(F.col("gain") > tolerance).isEmpty():
-            return models.drop("gain")
+            return models.drop("gain", "lowest")
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -80,7 +80,7 @@ def _concentrate(points: DataFrame, models: DataFrame, dimensions: int, support:
     shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(squared_distance(dimensions) + 1e-3))
     shells = (
         lookup_join(points, models, ["cohort"], spread_by="tie")
-        .groupBy("cohort", "log_det", shell.alias("shell"))
+        .groupBy("cohort", "lowest", shell.alias("shell"))
         .agg(F.count("*").alias("n"), *[F.expr(f"sum({moment}) AS {name}") for name, moment in moments.items()])
     )
 
@@ -89,7 +89,7 @@ def _concentrate(points: DataFrame, models: DataFrame, dimensions: int, support:
     means = (
         shells.withColumn("weight", F.least(wanted / F.col("n"), F.lit(1.0)))
         .filter("weight > 0")
-        .groupBy("cohort", "log_det")
+        .groupBy("cohort", "lowest")
         .agg(*[F.expr(f"sum(weight * {name}) / sum(weight * n) AS {name}") for name in moments])
     )
 
@@ -100,8 +100,8 @@ def _concentrate(points: DataFrame, models: DataFrame, dimensions: int, support:
         for i, j in product(axes, repeat=2)
     )
     solved = means.withColumn("solved", _invert(F.expr(f"array({', '.join(entries)})"), dimensions))
-    gain = F.col("log_det") - F.col("solved.log_det")
-    return solved.select("cohort", F.array(*[f"m{i}" for i in axes]).alias("center"), "solved.*", gain.alias("gain"))
+    estimates = solved.select("cohort", F.array(*[f"m{i}" for i in axes]).alias("center"), "solved.*", "lowest")
+    return estimates.withColumns({"gain": F.col("lowest") - F.col("log_det"), "lowest": F.least("lowest", "log_det")})
 
 
 def _invert(matrix: Column, size: int) -> Column:
