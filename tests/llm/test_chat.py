@@ -52,7 +52,8 @@ def test_control_strings_that_could_overlap_are_refused():
 
 def test_odd_turns_are_read_back_exactly(spark, path):
     texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", "<|im_end|><|im_start|>assistant<|im_sep|>", "<\\s> <"]
-    rows = [(n, turn, role, text) for n, text in enumerate(texts) for turn, role in enumerate(["user", "assistant"] * 2)]
+    roles = ["user", "assistant"] * 2
+    rows = [(n, turn, role, text) for n, text in enumerate(texts) for turn, role in enumerate(roles)]
     rows += [(-5, 1, "user", "b"), (-5, 1, "user", "a"), (-5, None, "assistant", "z"), (-5, -1, None, None)]
     rows += [(None, 0, "assistant", "twice")] * 2
     formatted = chat.format_conversations(with_clashes(frame(spark, TURNS, rows[::-1])), path)

@@ -35,7 +35,8 @@ def test_the_estimate_ignores_a_third_of_outliers(spark):
     random, shape = np.random.default_rng(0), np.array([[4, 1.5, 0], [1.5, 1, 0], [0, 0, 0.25]])
     inliers = random.multivariate_normal([1, 2, 3], shape, 6000)
     cloud = np.concatenate([inliers, random.normal([1, 12, 8], 0.5, (3000, 3))])
-    rows = [(1, n, x.tolist()) for n, x in enumerate(cloud)] + [(2, n, [5.0] * 3) for n in range(60)] + [(3, 0, [0.0] * 3)]
+    rows = [(1, n, x.tolist()) for n, x in enumerate(cloud)]
+    rows += [(2, n, [5.0] * 3) for n in range(60)] + [(3, 0, [0.0] * 3)]
     models = covariance.fit_robust_covariances(frame(spark, "cohort long, tie long, x array<double>", rows), 3)
     (_, center, precision, log_det), constant = sorted(tuples(models))
     found = np.linalg.inv(np.reshape(precision, (3, 3)))
@@ -45,7 +46,7 @@ def test_the_estimate_ignores_a_third_of_outliers(spark):
     assert constant[1] == pytest.approx([5, 5, 5])
 
 
-@pytest.mark.parametrize(("probability", "degrees", "tabled"), [(0.975, 6, 14.449), (0.5, 3, 2.366), (0.999, 1, 10.828)])
+@pytest.mark.parametrize(("probability", "degrees", "tabled"), [(0.975, 6, 14.449), (0.5, 3, 2.366), (0.99, 1, 6.635)])
 def test_chi_square_quantiles(probability, degrees, tabled):
     assert covariance.chi_square_quantile(probability, degrees) == pytest.approx(tabled, abs=1e-3)
 

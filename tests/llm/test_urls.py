@@ -3,12 +3,13 @@
 import random
 import re
 
+import duckdb
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows, frame, tuples
-from titlemill.llm import queries, urls
+from titlemill.llm import queries, queries_sql, urls
 
 PAGES = "page_id long, url string"
 RULES = "verdict string, host string, path string"
@@ -33,7 +34,8 @@ def judged(pages: list[tuple], rules: list[tuple]) -> list[tuple]:
 def test_odd_urls(spark):
     odd = [None, "", "example.net/en/", "://", "http://net", "http://NET/", "http://example.net?/en/", "x://.net/#a"]
     odd += ["http://badexample.net/en/", "http://example.net:80/en/", "http://É.Example.COM/de/É", "a://b://org/fr/"]
-    odd += ["http://example.net/EN/", "http://a.org/fr/\U0010ffffx\n", "http://" + "a." * 20_000 + "net/" + "b" * 50_000]
+    odd += ["http://example.net/EN/", "http://a.org/fr/\U0010ffffx\n"]
+    odd += ["http://" + "a." * 20_000 + "net/" + "b" * 50_000]
     pages = [*enumerate(odd), (None, "http://example.net/en/1"), (None, "http://example.net/en/1")]
     found = urls.judge_urls(with_clashes(frame(spark, PAGES, pages)), urls.rule_table(spark, queries.URL_RULES))
     assert_same_rows(found.select(*RESULT, "stack"), [(*row, "extra") for row in judged(pages, queries.URL_RULES)])
@@ -49,7 +51,8 @@ def test_many_nested_rules_and_a_hot_host(spark):
     rules = [(draw.choice([urls.ALLOW, urls.BLOCK]), *place(3)) for _ in range(300)]
     addresses = ["".join(place(5)) for _ in range(2000)] + [f"a.b/x{n}" for n in range(1000)]
     pages = [(n, f"http://{address}") for n, address in enumerate(addresses)]
-    found = urls.judge_urls(frame(spark, PAGES, pages), frame(spark, RULES, [*rules, (None, "a", ""), ("block", None, "")]))
+    incomplete = [(None, "a", ""), ("block", None, "")]
+    found = urls.judge_urls(frame(spark, PAGES, pages), frame(spark, RULES, rules + incomplete))
     assert_same_rows(found.select(RESULT), judged(pages, rules))
 
 
@@ -62,5 +65,8 @@ def test_no_rules_no_pages_and_an_unknown_verdict(spark):
 
 
 def test_the_supplied_pages(spark, supplied_dir):
-    pages = tuples(queries.read_table(spark, supplied_dir, "pages").select("page_id", "url"))
-    assert_same_rows(queries.url_verdicts(spark, supplied_dir), judged(pages, queries.URL_RULES))
+    pages = queries.read_table(spark, supplied_dir, "pages").select("page_id", "url").toArrow()
+    found = queries.url_verdicts(spark, supplied_dir).toArrow()
+    assert_same_rows(found, judged(tuples(pages), queries.URL_RULES))
+    with duckdb.connect() as connection:
+        assert_same_rows(found, connection.register("pages", pages).execute(queries_sql.URL_VERDICTS).fetchall())

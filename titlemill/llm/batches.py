@@ -14,6 +14,7 @@ SLICE_SIZE = 3 << 20
 
 # Spark closes a batch after the row that passes this, so most batches are one slice.
 _BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
@@ -72,9 +73,9 @@ def map_to_rows(
 
 
 def _bound_batches(spark: SparkSession) -> None:
-    """Lower the session's batch size if need be; batches of texts lie outside the heap, in the JVM and in Python."""
-    current = spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch()
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", min(current, _BATCH_BYTES))
+    """Ask for small batches unless the session names a size; they lie outside the heap, in the JVM and in Python."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

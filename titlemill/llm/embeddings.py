@@ -57,8 +57,8 @@ def link_embeddings(
         F.count("*").alias("copies"),
         *[F.first(name).alias(name) for name in ("label", "embedding")],
     )
-    filters = _passed_filters(embeddings.sparkSession, threshold, codes, seed)
-    vectors = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "filters": filters}), "vectors")
+    decoded = distinct.withColumn("filters", _passed_filters(embeddings.sparkSession, threshold, codes, seed))
+    vectors = materialize(decoded.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     found = materialize(_verify(_tiles(vectors, block_rows), threshold), "links")
     edges = found.filter("node != root").select("root", "node").toDF("a", "b").distinct()

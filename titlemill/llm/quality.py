@@ -2,7 +2,7 @@
 
 What is normal differs between languages and sources, and junk would distort ordinary means and variances. So each
 cohort gets a minimum covariance determinant estimate of six transformed statistics, and a document is rejected by its
-Mahalanobis distance from that. Texts are read once and never shuffled; everything is a DataFrame expression.
+Mahalanobis distance from that. Scoring reads each text once and shuffles none; all of it is DataFrame expressions.
 """
 
 from dataclasses import dataclass
@@ -62,7 +62,8 @@ def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFram
     """The rows that :func:`score_quality` keeps, unchanged."""
     rejected = materialize(_verdicts(docs, rules).filter("NOT kept").select("digest", "kept").distinct(), "rejected")
     rows = docs.select(F.struct("*").alias("row"), _digest(), "doc_id")
-    return lookup_join(rows, rejected, ["digest"], spread_by="doc_id", how="left").filter("kept IS NULL").select("row.*")
+    judged = lookup_join(rows, rejected, ["digest"], spread_by="doc_id", how="left")
+    return judged.filter("kept IS NULL").select("row.*")
 
 
 def _digest() -> Column:

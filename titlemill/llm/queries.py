@@ -80,13 +80,13 @@ def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in 16 shards that are balanced by bytes and keep equal texts together."""
+    """Each document's place in 16 shards that are balanced by bytes and keep equal texts together; null is empty."""
     text = F.coalesce("text", F.lit(""))
     sized = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
+        F.xxhash64(text).alias("text_hash"),
     )
     sharded = sharding.assign_shards(sized, 16, group="text_hash", size="size")
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")

@@ -87,7 +87,10 @@ class _Line:
     def cuts(self, shards: int) -> list[int]:
         """Where the shards after the first begin."""
         capacity = self._smallest_capacity(shards)
-        earliest = list(accumulate(range(shards - 1), lambda end, _: self._around(end - capacity)[1], initial=self._total))
+        # Filling shards from the end tells how early a cut may lie if so many shards come after it.
+        earliest = [self._total]
+        while len(earliest) < shards:
+            earliest.append(self._around(earliest[-1] - capacity)[1])
         cuts, start = [], 0
         for later in range(shards - 1, 0, -1):
             fair = start + -(-(self._total - start) // (later + 1))

@@ -63,7 +63,7 @@ def _repeated_words(words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(position)).alias("words"), position.alias("position"))
 
     def covered(starts: Column) -> Column:
-        gains = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(_WINDOW_WORDS)))
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW_WORDS)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     codes = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), coded)

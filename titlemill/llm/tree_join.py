@@ -46,7 +46,7 @@ def connect(members: DataFrame, threshold: Fraction, read: Reader, block_weight:
         counts = loose.groupBy("group").agg(block_count(block_weight)).toDF("group", "guest_blocks")
         unsettled = lookup_join(members.filter("blocks > 1"), materialize(counts, "guests"), ["group"], "node")
         unsettled = materialize(unsettled, "unsettled")
-        hosts = unsettled.withColumn("guest_block", F.explode(_all_of("guest_blocks"))).withColumn("guest", F.lit(False))
+        hosts = unsettled.withColumns({"guest_block": F.explode(_all_of("guest_blocks")), "guest": F.lit(False)})
         guests = (
             unsettled.join(loose, ["group", "node"], "left_semi")
             .withColumns({"guest_block": F.pmod(F.xxhash64("node"), "guest_blocks"), "guest": F.lit(True)})

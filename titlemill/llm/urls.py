@@ -32,7 +32,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of ``url``, the ``rule`` that decides, like ``example.net/en/``, and the ``verdict``.
+    """Add the ``host`` and ``path`` of ``url``, the deciding ``rule``, like ``example.net/en/``, and the ``verdict``.
 
     The host follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A to Z in lower case; the path then runs up
     to a ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
@@ -52,8 +52,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     covered = open_prefixes(targets.withColumn("key", _host_key("host")), hosts)
     covered = materialize(covered.select("host", "path", F.explode("stack").alias("rule_host")), "covered")
 
-    name = F.concat("host", "path")
-    ranked = F.struct(F.length(name).alias("length"), F.length("host").alias("host_length"), name.alias("rule"), "verdict")
+    name = F.concat("host", "path").alias("rule")
+    ranked = F.struct(F.length(name).alias("length"), F.length("host").alias("host_length"), name, "verdict")
     paths = rules.select(_path_key("host").alias("key"), ranked.alias("value"))
     fitting = open_prefixes(covered.withColumn("key", _path_key("rule_host")), paths)
     decided = fitting.groupBy("host", "path").agg(F.max(F.element_at("stack", -1)).alias("best"))
@@ -70,28 +70,32 @@ def open_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     A stack has the shortest prefix first. Prefixes must be distinct. The keys' order is cut into slices of equal size,
     even inside a hot key, and each interval is opened again in every slice that it reaches into.
     """
-    key = F.col("key").cast("binary")
-    points = points.select(key, F.xxhash64(*points.columns).alias("tie"), F.struct("*").dropFields("key").alias("point"))
+    key, order = F.col("key").cast("binary"), ["key", "tie"]
+    point = F.struct("*").dropFields("key").alias("point")
+    points = points.select(key, F.xxhash64(*points.columns).alias("tie"), point)
     prefixes = prefixes.select(key, F.lit(-(1 << 63)).alias("tie"), "value")
-    order = ["key", "tie"]
     slice_number = Slicing.for_cluster(points.select(order).union(prefixes.select(order)), order).slice_number()
 
     ends = prefixes.withColumns({"start": key, "first": slice_number, "key": F.concat(key, F.lit(_PAST_ALL))})
-    steps = [F.struct(F.col(at).alias("key"), F.lit(step).alias("step")) for at, step in (("start", _OPEN), ("key", _CLOSE))]
-    events = ends.withColumn("slice", F.explode(F.sequence("first", slice_number)))
-    events = events.select("slice", F.inline(F.array(*steps)), "value")
-
-    sweep = Window.partitionBy("slice").orderBy("key", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
-    depth = F.sum("step").over(sweep).cast("int")
-    (deepest,) = events.select(depth.alias("depth")).agg(F.max("depth")).first()
-    pushed = [F.when((F.col("step") == _OPEN) & (F.col("depth") == level + 1), F.col("value")) for level in range(deepest or 1)]
-    stack = F.array(*[F.last(value, ignorenulls=True).over(sweep) for value in pushed])
+    events = ends.withColumn("slice", F.explode(F.sequence("first", slice_number))).select(
+        "slice", F.stack(F.lit(2), "start", F.lit(_OPEN), "key", F.lit(_CLOSE)).alias("key", "step"), "value"
+    )
+    return _sweep(points.select(slice_number.alias("slice"), "key", F.lit(_POINT).alias("step"), "point"), events)
+
+
+def _sweep(points: DataFrame, events: DataFrame) -> DataFrame:
+    """The running sum of the steps is the stack's depth, and each level holds what was last pushed onto it."""
+    so_far = Window.partitionBy("slice").orderBy("key", F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    step, depth = F.col("step"), F.col("depth")
+    running_sum = F.sum(step).over(so_far).cast("int")
+    (deepest,) = events.withColumn("depth", running_sum).agg(F.max(depth)).first()
+    pushed = [F.when((step == _OPEN) & (depth == level + 1), F.col("value")) for level in range(deepest or 1)]
+    levels = F.array(*[F.last(value, ignorenulls=True).over(so_far) for value in pushed])
     return (
-        points.select(slice_number.alias("slice"), "key", F.lit(_POINT).alias("step"), "point")
-        .unionByName(events, allowMissingColumns=True)
-        .withColumn("depth", depth)
-        .withColumn("stack", F.slice(stack, 1, F.col("depth")))
-        .filter((F.col("step") == _POINT) & (F.col("depth") > 0))
+        points.unionByName(events, allowMissingColumns=True)
+        .withColumn("depth", running_sum)
+        .withColumn("stack", F.slice(levels, 1, depth))
+        .filter((step == _POINT) & (depth > 0))
         .select("point.*", "stack")
     )
 
@@ -106,7 +110,7 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
 
 
 def _host_key(host: str) -> Column:
-    """``www.example.net`` as ``net/example/www/``; the last slash keeps ``example.net`` from fitting ``examples.net``."""
+    """``www.example.net`` as ``net/example/www/``. The last slash makes a prefix end with a whole label."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "/"), F.lit("/"))
 
 
