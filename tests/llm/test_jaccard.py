@@ -1,5 +1,6 @@
 """The Jaccard join against a comparison of all pairs of sets."""
 
+import math
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -13,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.llm.plain import smallest_reachable
 from tests.support import assert_same_rows, tuples
 from titlemill.llm import jaccard, queries
+from titlemill.llm.shingles import meeting_keys
 from titlemill.llm.signature_tree import Traversal, bitmap_of, build_tree, leaf, may_reach
 from titlemill.operators import skew
 
@@ -44,6 +46,18 @@ def test_no_pair_of_nodes_is_pruned_that_holds_a_link(left, right):
     assert may_reach(tree_of(left, 8), tree_of(right, 8), best)
 
 
+@pytest.mark.parametrize("threshold", ["0.3", "0.5", "0.8", "0.9", "1"])
+def test_sets_right_at_the_threshold_share_a_key_even_if_their_rarest_shingles_differ(threshold):
+    draw, threshold, sketch = np.random.default_rng(0), Fraction(threshold), np.zeros(256)
+    for trial in range(4000):
+        union = np.sort(draw.integers(0, 2**64, draw.integers(1, (12, 200)[trial % 2]), np.uint64))
+        differing = len(union) - math.ceil(threshold * len(union))
+        side = np.where(np.arange(len(union)) < differing, draw.random(len(union)) < draw.choice([0, 0.5]), 2)
+        side = draw.permutation(side) if trial % 3 == 0 else side
+        one, other = (set(meeting_keys(union[side != lacking], threshold, sketch)) for lacking in (0, 1))
+        assert one & other
+
+
 def test_the_traversal_confirms_no_unrelated_sets_and_each_near_copy_once():
     draw, confirmed = random.Random(1), []
     unrelated = [[draw.getrandbits(64) for _ in range(100)] for _ in range(200)]
@@ -62,7 +76,8 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     chain = [prose(1, 200)]
     for seed in range(12):
         chain.append(edited(chain[-1], seed, 2))
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO\twords ", "éa", "Éa", *chain, prose(2, 30_000), edited(prose(2, 30_000), 1, 99)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "TWO\twords ", "éa", "Éa", *chain]
+    texts += [prose(2, 30_000), edited(prose(2, 30_000), 1, 99)]
     texts += [edited(base, seed, seed % 6) for seed in range(120)] + [" ".join(numbers[:n]) for n in (20, 22, 24, 29)]
     texts += [f"{prose(3, 30)} {prose(seed, seed % 9)}" for seed in range(80)]
     rows = list(zip(random.Random(0).sample(range(10_000), len(texts)), texts))

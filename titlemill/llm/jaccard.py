@@ -3,14 +3,13 @@
 One tree over a whole corpus would prune nothing, as the OR of many bitmaps has every bit set. So trees are built
 over groups that provably lose no link:
 
-1. Equal texts are merged. Two sets that reach the threshold share one of their rarest shingles, so each such shingle
+1. Equal texts are merged. Two sets that reach the threshold share a pair of their rarest shingles, so each such pair
    makes a group.
 2. Trees over these groups, which see only compact bitmaps, connect documents into neighbourhoods.
 3. Each text that has neighbours is shuffled, once. Trees with wider bitmaps are traversed over each neighbourhood,
    and the pairs of leaves that they can't prune are checked on the sets themselves.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -25,10 +24,10 @@ from titlemill.llm import tree_join
 from titlemill.llm.batches import batch_function, list_array, offsets_of
 from titlemill.llm.classes import with_leaders
 from titlemill.llm.columns import fingerprint
-from titlemill.llm.shingles import count_shingles, rarest, shingle_sets
+from titlemill.llm.shingles import count_shingles, meeting_keys, shingle_sets
 from titlemill.llm.signature_tree import bitmap_of
 from titlemill.operators.graphs import connected_components
-from titlemill.operators.skew import lookup_join
+from titlemill.operators.skew import lookup_join, sharing_a_key
 from titlemill.sources.scratch import materialize, release
 
 _COMPACT_BITS, _WIDE_BITS = 3, 16
@@ -66,7 +65,7 @@ def similar_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     signed = _sign(docs, similarity)
     rows = signed.select("doc_id", "size", "digest", "node")
     placed = lookup_join(rows, _classes(docs, signed, similarity), ["digest"], spread_by="node", how="left")
-    return placed.select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return placed.selectExpr("doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -81,9 +80,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per row: a unique ``node``, its text's ``digest``, and its set's ``size``, ``rarest`` shingles and bitmap."""
+    """Per row: a unique ``node``, its text's ``digest``, and its set's ``size``, meeting ``keys`` and bitmap."""
     signed = docs.select("doc_id", fingerprint("text").alias("digest"), _signature(docs, similarity).alias("signature"))
-    return materialize(signed.select("doc_id", "digest", "signature.*", F.monotonically_increasing_id().alias("node")), "signed")
+    node = F.monotonically_increasing_id().alias("node")
+    return materialize(signed.select("doc_id", "digest", "signature.*", node), "signed")
 
 
 def _signature(docs: DataFrame, similarity: Similarity) -> Column:
@@ -92,16 +92,15 @@ def _signature(docs: DataFrame, similarity: Similarity) -> Column:
 
     def sign(texts: pa.StringArray) -> pa.StructArray:
         sets = shingle_sets(texts, similarity.words)
-        # A partner may lack all but the threshold's share of a set, so it can't lack one more than that.
-        prefixes = [rarest(own, len(own) - math.ceil(threshold * len(own)) + 1, sketch.value) for own in sets]
+        keys = [meeting_keys(own, threshold, sketch.value) for own in sets]
         columns = {
             "size": pa.array(map(len, sets), pa.int64()),
-            "rarest": list_array(np.concatenate(prefixes).view(np.int64), offsets_of(list(map(len, prefixes)))),
+            "keys": list_array(np.concatenate(keys).view(np.int64), offsets_of(list(map(len, keys)))),
             "payload": pa.array([bitmap_of(own, _COMPACT_BITS) for own in sets], pa.binary()),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    return batch_function(docs.sparkSession, lambda: sign, "size long, rarest array<long>, payload binary")("text")
+    return batch_function(docs.sparkSession, lambda: sign, "size long, keys array<long>, payload binary")("text")
 
 
 def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -122,19 +121,18 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> Data
 
 
 def _candidate_edges(distinct: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    postings = distinct.select(F.explode("rarest").alias("group"), "node")
-    shared = materialize(postings.groupBy("group").count().filter("count > 1").select("group"), "shared")
-    postings = materialize(lookup_join(postings, shared, ["group"], spread_by="node"), "postings")
+    postings = distinct.select(F.explode("keys").alias("group"), "node")
+    postings = materialize(sharing_a_key(postings, ["group"], spread_by="node"), "postings")
     members = postings.join(signed.select("node", "size", "payload"), "node")
 
-    # Near copies share many of their rarest shingles. Of groups with the very same members, one is enough.
+    # Near copies share many of their keys. Of groups with the very same members, one is enough.
     groups = members.groupBy("group").agg(*_layout(similarity), F.bit_xor(F.xxhash64("node")).alias("members"))
     groups = groups.groupBy("members", "pivot", "blocks").agg(F.min("group").alias("group")).drop("members")
     members = lookup_join(members, materialize(groups, "groups"), ["group"], spread_by="node")
 
     # Texts that nearly link meet in many groups. With a lower bar they connect at once here, and are told apart
     # only once, in their neighbourhood.
-    return tree_join.connect(members, similarity.fraction**2, _trust_bitmaps, similarity.block_weight)
+    return tree_join.connect(members, similarity.fraction**3, _trust_bitmaps, similarity.block_weight)
 
 
 def _confirmed_edges(docs: DataFrame, neighbours: DataFrame, similarity: Similarity) -> DataFrame:

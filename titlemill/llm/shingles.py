@@ -1,6 +1,7 @@
 """Sets of word shingles as sorted 64-bit hashes, and how common each shingle is in a corpus."""
 
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
 from itertools import groupby
 
 import numpy as np
@@ -63,9 +64,39 @@ def count_shingles(docs: DataFrame, width: int, bits: int = 21) -> np.ndarray:
     return sketch.ravel()
 
 
-def rarest(shingles: np.ndarray, count: int, sketch: np.ndarray) -> np.ndarray:
-    """The first ``count`` of a sorted set in the order that all sets share: by the sketch, and then by hash."""
-    return shingles[np.argsort(sketch[_counters(shingles, sketch)], kind="stable")[:count]]
+def meeting_keys(shingles: np.ndarray, threshold: Fraction, sketch: np.ndarray) -> np.ndarray:
+    """Keys of a sorted set, one of which it shares with every set that reaches the threshold with it.
+
+    A key is a pair of rare shingles, which unrelated texts hardly ever share, however large the corpus (Wang and
+    others, "Local similarity search for unstructured text", 2016). Shingles are hashed into classes and taken rarest
+    first, until more of them have met an earlier one of their class than a partner may lack. So of two linked sets,
+    the one that stops first has a pair of one class that the other has taken too. Sets too small to stop also have
+    their rarest shingles as keys, which covers the case that neither stops.
+    """
+
+    def needed(size: int) -> int:
+        return size * (threshold.denominator - threshold.numerator) // threshold.denominator + 1
+
+    def classes(size: int) -> int:
+        return 1 << (3 * needed(size) // 2).bit_length() - 1
+
+    # A larger partner may have more classes, each a part of one of these; the meetings must hold in those as well.
+    size = len(shingles)
+    meetings, finest = needed(size), classes(size * threshold.denominator // threshold.numerator)
+    taken = shingles[np.argsort(sketch[_counters(shingles, sketch)], kind="stable")[: meetings + finest]]
+    later = np.ones(len(taken), bool)
+    later[np.unique(taken % finest, return_index=True)[1]] = False
+    stops = np.flatnonzero(later)[meetings - 1 :]
+    taken, keys = (taken[: stops[0] + 1], []) if len(stops) else (taken, [taken[:meetings]])
+
+    taken = taken[np.argsort(taken % classes(size))]
+    own_classes = taken % classes(size)
+    for gap in range(1, len(taken)):
+        paired = np.flatnonzero(own_classes[gap:] == own_classes[:-gap])
+        if not len(paired):
+            break
+        keys.append(taken[paired] + taken[paired + gap])
+    return np.concatenate(keys)
 
 
 def _counters(shingles: np.ndarray, sketch: np.ndarray) -> np.ndarray:
