@@ -3,8 +3,8 @@
 One tree over a whole corpus would prune nothing, as the OR of many bitmaps has every bit set. So trees are built
 over groups that provably lose no link:
 
-1. Equal texts are merged. Two sets that reach the threshold share a pair of their rarest shingles, so each such pair
-   makes a group.
+1. Equal texts are merged. Two sets that reach the threshold share a pair of their rarest shingles, so the holders of
+   each such pair are put into a group.
 2. Trees over these groups, which see only compact bitmaps, connect documents into neighbourhoods.
 3. Each text that has neighbours is shuffled, once. Trees with wider bitmaps are traversed over each neighbourhood,
    and the pairs of leaves that they can't prune are checked on the sets themselves.
@@ -121,24 +121,23 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> Data
 
 
 def _candidate_edges(distinct: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    postings = distinct.select(F.explode("keys").alias("group"), "node")
-    postings = materialize(sharing_a_key(postings, ["group"], spread_by="node"), "postings")
-    members = postings.join(signed.select("node", "size", "payload"), "node")
-
-    # Near copies share many of their keys. Of groups with the very same members, one is enough.
-    groups = members.groupBy("group").agg(*_layout(similarity), F.bit_xor(F.xxhash64("node")).alias("members"))
-    groups = groups.groupBy("members", "pivot", "blocks").agg(F.min("group").alias("group")).drop("members")
-    members = lookup_join(members, materialize(groups, "groups"), ["group"], spread_by="node")
-
-    # Texts that nearly link meet in many groups. With a lower bar they connect at once here, and are told apart
+    postings = distinct.select(F.explode("keys").alias("key"), "node")
+    postings = materialize(sharing_a_key(postings, ["key"], spread_by="node"), "postings")
+    # Long near copies share thousands of keys. All keys with the same lowest holder make one group, so that a bitmap
+    # is sent to a few groups and not to every key.
+    lowest = materialize(postings.groupBy("key").agg(F.min("node").alias("group")), "keys")
+    placed = lookup_join(postings, lowest, ["key"], spread_by="node").select("group", "node")
+    bitmaps = signed.select("node", "size", "payload")
+    members = _with_layout(materialize(placed.distinct(), "placed").join(bitmaps, "node"), similarity)
+    release(postings, lowest)
+
+    # Texts that nearly link meet in several groups. With a lower bar they connect at once here, and are told apart
     # only once, in their neighbourhood.
     return tree_join.connect(members, similarity.fraction**3, _trust_bitmaps, similarity.block_weight)
 
 
 def _confirmed_edges(docs: DataFrame, neighbours: DataFrame, similarity: Similarity) -> DataFrame:
-    neighbours = neighbours.withColumnRenamed("component", "group")
-    groups = materialize(neighbours.groupBy("group").agg(*_layout(similarity)), "groups")
-    wanted = materialize(lookup_join(neighbours, groups, ["group"], spread_by="node"), "neighbours")
+    wanted = materialize(_with_layout(neighbours.withColumnRenamed("component", "group"), similarity), "neighbours")
     texts = docs.select("doc_id", fingerprint("text").alias("digest"), F.col("text").alias("payload"))
     members = lookup_join(texts, wanted, ["digest"], spread_by="doc_id").filter("doc_id <=> first_id")
     threshold = similarity.fraction
@@ -155,8 +154,10 @@ def _confirmed_edges(docs: DataFrame, neighbours: DataFrame, similarity: Similar
     return tree_join.connect(members.dropDuplicates(["node"]), threshold, read, similarity.block_weight)
 
 
-def _layout(similarity: Similarity) -> list[Column]:
-    return [F.min("node").alias("pivot"), tree_join.block_count(similarity.block_weight)]
+def _with_layout(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each group's ``pivot`` and its number of ``blocks``."""
+    groups = members.groupBy("group").agg(F.min("node").alias("pivot"), tree_join.block_count(similarity.block_weight))
+    return lookup_join(members, materialize(groups, "groups"), ["group"], spread_by="node")
 
 
 def _trust_bitmaps(bitmaps: Sequence[bytes]):
