@@ -81,7 +81,8 @@ class KeyedTable:
         stored = self.table.read_versions(_BUCKET)
         touched = [str(bucket) for (bucket,) in records.select(_BUCKET.name).take(_LISTED_BUCKETS + 1)]
         if len(touched) <= _LISTED_BUCKETS:
-            stored = stored.filter(f"{_BUCKET.name} IN ({', '.join(touched) or 'NULL'})")
+            # Rows that another writer has added have no bucket.
+            stored = stored.filter(f"{_BUCKET.name} IS NULL OR {_BUCKET.name} IN ({', '.join(touched) or 'NULL'})")
         return null_safe_join(stored, records.select(*self._key.columns), self._key.columns, "left_semi")
 
     def _bucketed(self, records: DataFrame, across_files: bool = False) -> DataFrame:
