@@ -14,7 +14,7 @@ from titlemill.errors import SettingsError
 from titlemill.operators import cleaning, graphs, skew
 from titlemill.plans import analytics_sql, cleaning_sql, deliveries_sql, matching_sql, named_queries
 from titlemill.sources.datasets import read_dataset
-from titlemill.sources.scratch import materialize, scratch_path
+from titlemill.sources.scratch import materialize, materialized, release, scratch_path
 
 
 @pytest.fixture
@@ -137,6 +137,20 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     assert scratch_path(spark, "rows").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_tables_made_on_the_way_are_released(spark, tmp_path):
+    @materialized
+    def doubled(rows):
+        return materialize(rows, "half").union(rows)
+
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    earlier, scratch = materialize(given, "earlier"), Path(scratch_path(spark, "any")).parent
+    result = doubled(earlier)
+    release(given)
+    assert (given.count(), earlier.count(), result.count()) == (3, 3, 6)
+    assert not list(scratch.glob("half-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from titlemill.operators.ranking import first_per_key
 from titlemill.operators.skew import lookup_join
-from titlemill.sources.scratch import materialize, release
+from titlemill.sources.scratch import materialize, materialized
 
 FOLDS = 4
 
@@ -104,6 +104,7 @@ def _out_of_fold_counts(examples: DataFrame, *keys: str) -> DataFrame:
     return counts.select(*keys, F.posexplode("others").alias("fold", "n")).filter(F.col("n") > 0)
 
 
+@materialized
 def _train(examples: DataFrame, sizes: list[int], all_labels: bool) -> DataFrame:
     """Per ``fold``, telling ``feature`` and ``label`` seen with it: the label's ``prior`` and the feature's ``weight``.
 
@@ -124,6 +125,4 @@ def _train(examples: DataFrame, sizes: list[int], all_labels: bool) -> DataFrame
     learned = lookup_join(counts, telling, key, spread_by="label").withColumn("weight", weight)
     always = priors if all_labels else first_per_key(priors, ["fold"], [prior.desc(), "label"])
     neutral = always.withColumns({"feature": F.lit(_ANY), "weight": F.lit(0.0)})
-    weights = materialize(learned.drop("n").unionByName(neutral), "weights")
-    release(priors, counts, telling)
-    return weights
+    return learned.drop("n").unionByName(neutral)

@@ -3,7 +3,10 @@
 import atexit
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import suppress
+from contextvars import ContextVar
+from functools import wraps
 from itertools import accumulate
 from urllib.parse import unquote
 from weakref import WeakKeyDictionary
@@ -17,6 +20,7 @@ from titlemill.sources.files import Location
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_on_the_way: ContextVar[list[DataFrame]] = ContextVar("made_on_the_way")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -33,9 +37,28 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     rows.write.parquet(path)
     table = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _written[table] = path
+    _made_on_the_way.get([]).append(table)
     return table
 
 
+def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A decorator that materializes a function's result, and then releases every table that it made on the way."""
+
+    @wraps(build)
+    def build_and_store(*arguments, **options) -> DataFrame:
+        made = []
+        scope = _made_on_the_way.set(made)
+        try:
+            rows = build(*arguments, **options)
+        finally:
+            _made_on_the_way.reset(scope)
+        table = materialize(rows, build.__name__.strip("_"))
+        release(*made)
+        return table
+
+    return build_and_store
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the files of results of :func:`materialize` that nothing will read again; others are left alone."""
     for table in tables:
