@@ -22,7 +22,7 @@ from titlemill.llm.cap_filters import CapFilters
 from titlemill.llm.classes import with_leaders
 from titlemill.llm.columns import fingerprint
 from titlemill.operators.skew import lookup_join
-from titlemill.sources.scratch import materialize, release
+from titlemill.sources.scratch import materialize, materialized
 
 _BUCKET = ["label", "dimensions", "filter"]
 _FOUND_SCHEMA = pa.schema([(name, pa.int64()) for name in ("node", "root", "links")])
@@ -51,13 +51,26 @@ def link_embeddings(
     digest = F.when(usable, fingerprint("label", vector)).alias("digest")
     rows = embeddings.select("vec_id", "label", "embedding", digest)
 
+    linked = _linked(rows, threshold, _passed_filters(rows.sparkSession, threshold, codes, seed), block_rows)
+    component = F.coalesce("first_id", "vec_id")
+    return lookup_join(rows.select("vec_id", "digest"), linked, ["digest"], spread_by="vec_id", how="left").select(
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
+    )
+
+
+@materialized
+def _linked(rows: DataFrame, threshold: float, filters: Column, block_rows: int) -> DataFrame:
+    """Per ``digest`` whose rows have links: their number ``n_links``, and the ``first_id`` of their class."""
     merged = rows.filter(F.isnotnull("digest")).groupBy("digest")
     distinct = merged.agg(
         F.min("vec_id").alias("first_id"),
         F.count("*").alias("copies"),
         *[F.first(name).alias(name) for name in ("label", "embedding")],
     )
-    decoded = distinct.withColumn("filters", _passed_filters(embeddings.sparkSession, threshold, codes, seed))
+    decoded = distinct.withColumn("filters", filters)
     vectors = materialize(decoded.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
     found = materialize(_verify(_tiles(vectors, block_rows), threshold), "links")
@@ -65,16 +78,7 @@ def link_embeddings(
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = with_leaders(vectors.select("digest", "node", "first_id", "copies"), edges).join(links, "node", "left")
     n_links = (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links")
-    linked = materialize(classes.select("digest", n_links, "leader.first_id").filter("n_links > 0"), "linked")
-    release(vectors, found)
-
-    component = F.coalesce("first_id", "vec_id")
-    return lookup_join(rows.select("vec_id", "digest"), linked, ["digest"], spread_by="vec_id", how="left").select(
-        "vec_id",
-        F.zeroifnull("n_links").alias("n_links"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("vec_id")).alias("kept"),
-    )
+    return classes.select("digest", n_links, "leader.first_id").filter("n_links > 0")
 
 
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ from titlemill.llm.shingles import count_shingles, meeting_keys, shingle_sets
 from titlemill.llm.signature_tree import bitmap_of
 from titlemill.operators.graphs import connected_components
 from titlemill.operators.skew import lookup_join, sharing_a_key
-from titlemill.sources.scratch import materialize, release
+from titlemill.sources.scratch import materialize, materialized, release
 
 _COMPACT_BITS, _WIDE_BITS = 3, 16
 
@@ -103,6 +103,7 @@ def _signature(docs: DataFrame, similarity: Similarity) -> Column:
     return batch_function(docs.sparkSession, lambda: sign, "size long, keys array<long>, payload binary")("text")
 
 
+@materialized
 def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
     """Per ``digest`` in a class of several rows: the ``component_id``, and whether this text ``leads`` the class."""
     worded = signed.filter("size > 0")
@@ -114,10 +115,7 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> Data
     neighbourhoods = connected_components(_candidate_edges(distinct, signed, similarity))
     led = with_leaders(texts, _confirmed_edges(docs, texts.join(neighbourhoods, "node"), similarity))
     several = led.join(neighbourhoods, "node", "left").filter("copies > 1 OR component IS NOT NULL")
-    classes = several.selectExpr("digest", "leader.first_id AS component_id", "leader.node = node AS leads")
-    classes = materialize(classes, "classes")
-    release(texts, copied, neighbourhoods)
-    return classes
+    return several.selectExpr("digest", "leader.first_id AS component_id", "leader.node = node AS leads")
 
 
 def _candidate_edges(distinct: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:

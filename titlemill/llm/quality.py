@@ -14,7 +14,7 @@ from titlemill.llm.columns import fingerprint
 from titlemill.llm.covariance import chi_square_quantile, fit_robust_covariances, squared_distance
 from titlemill.llm.text_statistics import text_statistics
 from titlemill.operators.skew import lookup_join
-from titlemill.sources.scratch import materialize
+from titlemill.sources.scratch import materialize, materialized
 
 # Each transformed statistic, with the least spread that any cohort is granted in it. The arcsine of a share's root
 # varies about equally at every level. Repetition stays a plain share: most clean texts have none, and a root would
@@ -60,12 +60,16 @@ def score_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`score_quality` keeps, unchanged."""
-    rejected = materialize(_verdicts(docs, rules).filter("NOT kept").select("digest", "kept").distinct(), "rejected")
     rows = docs.select(F.struct("*").alias("row"), _digest(), "doc_id")
-    judged = lookup_join(rows, rejected, ["digest"], spread_by="doc_id", how="left")
+    judged = lookup_join(rows, _rejected(docs, rules), ["digest"], spread_by="doc_id", how="left")
     return judged.filter("kept IS NULL").select("row.*")
 
 
+@materialized
+def _rejected(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    return _verdicts(docs, rules).filter("NOT kept").select("digest", "kept").distinct()
+
+
 def _digest() -> Column:
     """Of all that a verdict depends on."""
     return fingerprint(F.to_json(F.struct("lang", "source")), "text").alias("digest")

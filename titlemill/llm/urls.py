@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from titlemill.llm.columns import ascii_lower, unwrap
 from titlemill.operators.skew import Slicing, lookup_join
-from titlemill.sources.scratch import materialize, release
+from titlemill.sources.scratch import materialize, materialized
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -45,6 +45,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
     parsed = pages.select(F.struct("*").alias("row"), ascii_lower(host).alias("host"), path.alias("path"))
     parsed = materialize(parsed.withColumn("tie", F.monotonically_increasing_id()), "pages")
+    judged = lookup_join(parsed, _decisions(parsed, rules), ["host", "path"], spread_by="tie", how="left")
+    return unwrap(judged.fillna({"verdict": default}), ["host", "path", "rule", "verdict"])
+
+
+@materialized
+def _decisions(parsed: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning ``rule`` and its ``verdict`` for each distinct ``host`` and ``path`` that some rule fits."""
     targets = materialize(parsed.select("host", "path").distinct(), "targets")
     rules = materialize(_distinct_rules(rules), "rules")
 
@@ -57,11 +64,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     paths = rules.select(_path_key("host").alias("key"), ranked.alias("value"))
     fitting = open_prefixes(covered.withColumn("key", _path_key("rule_host")), paths)
     decided = fitting.groupBy("host", "path").agg(F.max(F.element_at("stack", -1)).alias("best"))
-    decided = materialize(decided.select("host", "path", "best.rule", "best.verdict"), "verdicts")
-    release(targets, rules, covered)
-
-    judged = lookup_join(parsed, decided, ["host", "path"], spread_by="tie", how="left")
-    return unwrap(judged.fillna({"verdict": default}), ["host", "path", "rule", "verdict"])
+    return decided.select("host", "path", "best.rule", "best.verdict")
 
 
 def open_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
