@@ -49,10 +49,10 @@ def test_a_salted_join_spreads_hot_keys_and_keeps_every_row(cluster, skewed):
 
 
 def test_rows_that_share_a_key_are_found_without_gathering_a_hot_one(skewed):
-    rows = skewed.union(skewed.filter("id = 1"))
-    found = tuples(skew.sharing_a_key(rows, ["key"], "id").select("key", F.spark_partition_id()))
-    assert Counter(key for key, _ in found) == {0: 10_000, None: 10_000, 1: 2}
-    assert max(Counter(task for _, task in found).values()) < 20_000 / 3
+    rows = skewed.union(skewed.filter("id = 1").withColumn("id", -F.col("id")))
+    found = tuples(skew.sharing_a_key(rows, ["key"], "id").select("key", "lowest", F.spark_partition_id()))
+    assert Counter(row[:2] for row in found) == {(0, None): 10_000, (None, None): 10_000, (1, -1): 2}
+    assert max(Counter(task for *_, task in found).values()) < 20_000 / 3
 
 
 def test_a_lookup_is_broadcast_only_while_its_files_are_small(skewed, plan, monkeypatch):

@@ -59,10 +59,14 @@ def salted_join(
 
 
 def sharing_a_key(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """The rows whose key another row has too, in one shuffle. A hot key is known to be shared, so it is spread."""
+    """The rows whose key another row has too, with the ``lowest`` value of ``spread_by`` under it, in one shuffle.
+
+    A hot key is known to be shared, so its rows stay spread over many tasks; their ``lowest`` is null.
+    """
     salted = _salted(rows, keys, _hot_keys(rows, keys), lambda n: F.when(n > 1, F.pmod(F.xxhash64(spread_by), n)))
-    counted = salted.withColumn("_rows", F.count("*").over(Window.partitionBy(*keys, "_salt")))
-    return counted.filter("_rows > 1 OR _salt IS NOT NULL").drop("_rows", "_salt")
+    together, is_hot = Window.partitionBy(*keys, "_salt"), F.isnotnull("_salt")
+    summed = {"_rows": F.count("*").over(together), "lowest": F.when(~is_hot, F.min(spread_by).over(together))}
+    return salted.withColumns(summed).filter((F.col("_rows") > 1) | is_hot).drop("_rows", "_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
