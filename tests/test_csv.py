@@ -33,9 +33,11 @@ def scramble(dice: random.Random, alphabet: str, longest: int) -> str:
 
 
 def read(spark, path, limit=SINGLE_TASK_BYTES) -> list[tuple]:
-    """The header, then the records in their order."""
+    """The header, then the records in the order of their numbers, which must leave no gap."""
     with open_export(spark, str(path), limit) as export:
-        return [tuple(export.drop(SEQ).columns), *(row[1:] for row in sorted(tuples(export)))]
+        rows = sorted(tuples(export), key=lambda row: row[0])
+    assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
+    return [tuple(export.drop(SEQ).columns), *(row[1:] for row in rows)]
 
 
 @pytest.fixture

@@ -51,7 +51,8 @@ def inspect_files(lines: DataFrame, header: str) -> DataFrame:
     """One row per ``file`` that isn't blank: its ``file_size``, its ``traits``, and whether it ``has_header``.
 
     Until the first irregular line, the quotes before a line tell whether it starts inside a value. A split's lines
-    lie in order in one task, which folds their flags, so only one row per split is shuffled.
+    lie in order in one task, which folds their flags, so only one row per split is shuffled. ``records`` counts the
+    header too, and is right unless the file is irregular.
     """
     line = F.col("line")
     flips = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
@@ -71,6 +72,8 @@ def inspect_files(lines: DataFrame, header: str) -> DataFrame:
         "flips": flips,
         "if_outside": traits(line, flips),
         "if_inside": traits(continuing_quotes(line), ~flips),
+        "ends_if_outside": (~flips & ~F.col("blank")).cast("long"),
+        "ends_if_inside": flips.cast("long"),
     }
     flagged = lines.select("file", "file_size", "split", *[flag.alias(name) for name, flag in flags.items()])
     before = Window.partitionBy("file", "file_size").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,27 +83,35 @@ def inspect_files(lines: DataFrame, header: str) -> DataFrame:
         .groupBy("file", "file_size")
         .agg(
             F.expr(f"bit_or(if(flipped, if_inside, if_outside)) | count_if(flips) % 2 * {Trait.IRREGULAR:d} AS traits"),
+            F.expr("sum(if(flipped, ends_if_inside, ends_if_outside)) AS records"),
             F.expr("min_by(has_header, split) FILTER (WHERE has_header IS NOT NULL) AS has_header"),
         )
         .filter(F.isnotnull("has_header"))
     )
 
 
+def count_records(lines: DataFrame) -> DataFrame:
+    """The ``count`` of each ``file``'s records, its header among them, however irregular its quotes are."""
+    return join_lines(lines, on_unclosed_quote=F.lit(False)).groupBy("file").count()
+
+
 def _fold_splits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Restate the flags of :func:`inspect_files` for all lines of each split taken together."""
     splits, schema = {}, None
+    folds = {("if_outside", "if_inside"): np.bitwise_or, ("ends_if_outside", "ends_if_inside"): np.add}
     for batch in batches:
         schema = batch.schema
         changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file", "split")))
         borders = [0, *(np.flatnonzero(changes) + 1), len(batch)]
         for lines in (batch[start:end] for start, end in zip(borders, borders[1:])):
             (first,) = lines[:1].to_pylist()
-            empty = first | {"has_header": None, "flips": False, "if_outside": 0, "if_inside": 0}
+            empty = first | {"has_header": None, "flips": False} | {name: 0 for cases in folds for name in cases}
             split = splits.setdefault((first["file"], first["split"]), empty)
-            flips, outside, inside = (np.asarray(lines[name]) for name in ("flips", "if_outside", "if_inside"))
+            flips = np.asarray(lines["flips"])
             flipped = np.logical_xor.accumulate(flips) ^ flips ^ split["flips"]
-            split["if_outside"] |= int(np.bitwise_or.reduce(np.where(flipped, inside, outside)))
-            split["if_inside"] |= int(np.bitwise_or.reduce(np.where(flipped, outside, inside)))
+            for cases, fold in folds.items():
+                for own, opposite in (cases, cases[::-1]):
+                    split[own] = int(fold.reduce(np.where(flipped, lines[opposite], lines[own]), initial=split[own]))
             split["flips"] = bool(flipped[-1] ^ flips[-1])
             if split["has_header"] is None:
                 split["has_header"] = pc.first(lines["has_header"]).as_py()

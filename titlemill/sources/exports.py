@@ -11,41 +11,40 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote as unescape_uri
 
+import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.errors import MissingInputError, UnreadableInputError
 from titlemill.functions.csv_text import computed_once, split_fields, unquote
 from titlemill.schemas import CATALOGUE_COLUMNS, text_schema
 from titlemill.sources.csv_files import CSV_DIALECT, row_counter
-from titlemill.sources.csv_lines import Trait, inspect_files, join_lines, read_lines
+from titlemill.sources.csv_lines import Trait, count_records, inspect_files, join_lines, read_lines
 
 SEQ = "seq"
 
 # Sharing a file between tasks takes several times the work, so it is done only above this size.
 SINGLE_TASK_BYTES = 512 * 1024 * 1024
 
-# The files' numbers are broadcast while there are no more than this.
+# The files' offsets are broadcast while there are no more than this.
 _BROADCAST_FILES = 200_000
 
-# A record's seq is its file's number followed by this many bits for its place in the file.
-_RECORD_BITS = 40
-
 _COMPLAINT = "Can't read the CSV"
 
 
 class Inspection(NamedTuple):
-    """An export's ``header`` line, and the URI, size and traits of its ``files`` while they had this ``signature``."""
+    """An export's ``header``, and the URI, size, traits and data records of its ``files`` under this ``signature``."""
 
     signature: str
     header: str
-    files: Sequence[tuple[str, int, int]]
+    files: Sequence[tuple[str, int, int, int]]
 
 
 def inspect_export(spark: SparkSession, path: str, known: Inspection | None = None) -> Inspection:
@@ -55,14 +54,14 @@ def inspect_export(spark: SparkSession, path: str, known: Inspection | None = No
     if known and known.signature == signature:
         return known
     header = _header_line(lines, path)
-    return Inspection(signature, header, [file[:3] for file in _checked_files(lines, header)])
+    return Inspection(signature, header, _checked_files(lines, header))
 
 
 @contextmanager
 def open_export(
     spark: SparkSession, path: str, single_task_bytes: int = SINGLE_TASK_BYTES, known: Inspection | None = None
 ) -> Iterator[DataFrame]:
-    """The export as text columns named by its header, and ``seq``, which ascends in the order of the records.
+    """The export as text columns named by its header, and ``seq``, the number of each record from 1.
 
     Records end in LF or CRLF. Short records are padded with null, and empty fields are null. Run actions inside
     the ``with`` block: a record with too many fields is found when it is read.
@@ -75,17 +74,18 @@ def open_export(
     _, header, files = inspect_export(spark, path, known)
     names = _column_names(next(csv.reader([header])))
     by_line_end = defaultdict(list)
-    for uri, size, traits in files:
+    for uri, size, traits, _ in files:
         by_line_end[_line_end(Trait(traits)) if size <= single_task_bytes else None].append(_literal_path(uri))
     parts = [
         _read_whole_files(spark, paths, names, line_end) if line_end else _read_by_lines(spark, paths, names)
         for line_end, paths in by_line_end.items()
     ]
-    numbers = spark.createDataFrame(pa.table({"file": [uri for uri, *_ in files], "file_no": range(len(files))}))
+    before = list(accumulate((records for *_, records in files[:-1]), initial=0))
+    offsets = spark.createDataFrame(pa.table({"file": [uri for uri, *_ in files], "records_before": before}))
     export = (
         reduce(DataFrame.unionByName, parts)
-        .join(F.broadcast(numbers) if len(files) <= _BROADCAST_FILES else numbers, "file", "left")
-        .select(F.shiftleft("file_no", _RECORD_BITS) + F.col("record_no"), *_field_names(len(names)))
+        .join(F.broadcast(offsets) if len(files) <= _BROADCAST_FILES else offsets, "file", "left")
+        .select(F.col("records_before") + F.col("record_no"), *_field_names(len(names)))
         .toDF(SEQ, *names)
     )
     try:
@@ -135,8 +135,8 @@ def _column_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def _checked_files(lines: DataFrame, header: str) -> list[Row]:
-    """One row per file that isn't blank, in the order of the part numbers; as many as Spark has just listed."""
+def _checked_files(lines: DataFrame, header: str) -> list[tuple[str, int, int, int]]:
+    """One entry per file that isn't blank, in the order of the part numbers; as many as Spark has just listed."""
     files = inspect_files(lines, header).collect()
     files.sort(key=lambda file: re.sub(r"\d+", lambda digits: digits[0].zfill(20), unescape_uri(file.file)))
     for file in files:
@@ -144,7 +144,9 @@ def _checked_files(lines: DataFrame, header: str) -> list[Row]:
             raise UnreadableInputError(f"{_COMPLAINT} {file.file}: it isn't valid UTF-8")
         if not file.has_header:
             raise UnreadableInputError(f"{_COMPLAINT} {file.file}: its header differs from another part's, {header}")
-    return files
+    irregular = [_literal_path(file.file) for file in files if file.traits & Trait.IRREGULAR]
+    recounted = dict(count_records(read_lines(lines.sparkSession, irregular)).collect()) if irregular else {}
+    return [(file.file, file.file_size, file.traits, recounted.get(file.file, file.records) - 1) for file in files]
 
 
 def _line_end(traits: Trait) -> str | None:
@@ -177,15 +179,30 @@ def _read_whole_files(spark: SparkSession, paths: list[str], names: list[str], l
     # Spark keeps the text of a record that is shorter or longer than the schema, here under the one free name.
     reader = spark.read.schema(text_schema([*names, SEQ])).option("columnNameOfCorruptRecord", SEQ)
     records = reader.options(**CSV_DIALECT, multiLine=True, columnPruning=False).csv(paths, lineSep=line_end)
-    fields = _field_names(len(names))
+    fields, file = _field_names(len(names)), records.metadataColumn("_metadata")["file_path"]
     return (
-        records.select(records.metadataColumn("_metadata")["file_path"], row_counter(), "*")
+        records.select(file, _place_in_file(file), "*")
         .toDF("file", "record_no", *fields, "uneven")
         .filter(_fits_header(split_fields(F.col("uneven")), len(names), F.col(fields[0])))
         .drop("uneven")
     )
 
 
+def _place_in_file(file: Column) -> Column:
+    """A row's number from 1 in a file that one task reads whole. Spark has such an index only for Parquet."""
+
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, counted = None, 0
+        for files in map(np.asarray, batches):
+            places = []
+            for run in np.split(files, np.flatnonzero(np.diff(files)) + 1):
+                current, counted = run[0], len(run) + (counted if run[0] == current else 0)
+                places.append(np.arange(counted - len(run), counted) + 1)
+            yield pa.array(np.concatenate(places))
+
+    return F.arrow_udf(number, "long").asNondeterministic()(F.xxhash64(file))
+
+
 def _read_by_lines(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
     records = join_lines(read_lines(spark, paths), _refuse("a quote is never closed"))
     values = F.transform(split_fields(F.col("record")), unquote)
