@@ -59,9 +59,22 @@ def test_models_are_built_from_a_cleaned_file_and_can_be_queried_later(command,
     statement = "SELECT s.title FROM seed JOIN stg_titles s USING (country) JOIN mart_by_country USING (country)"
     assert "|Kite |" in command("sql", statement, "--models", tmp_path / "models")
 
+    (tmp_path / "seed.csv").write_text(EXPORT.replace("Peru", "Chad"))
+    lag = command("seed", tmp_path / "seed.csv", "--folder", tmp_path / "models").replace(" ", "")
+    assert "|Chad|1|1|0|" in lag and "|Peru|0|0|1|" in lag and "Japan" not in lag
+
+
+def test_titles_can_be_selected_by_their_dimensions(command, tmp_path):
+    command("append-new")
+    command("dimensions", "--folder", tmp_path / "models")
+    joined = "dim_titles JOIN title_genres USING (row_id) JOIN dim_genres USING (entry_id)"
+    shown = command("sql", f"SELECT title FROM {joined} WHERE entry = 'Talk'", "--models", tmp_path / "models")
+    assert "Sea" in shown and "Kite" not in shown
+
 
 def test_an_export_with_another_form_of_dates(command, tmp_path):
     (tmp_path / "input").write_text(EXPORT.replace("March 4, 2021", "04/03/2021"))
+    assert "|day_first|1|1|0|0|" in command("check-dates").replace(" ", "")
     command("append-new", "--dates", "iso, day_first", "--db", tmp_path / "other")
     assert "2021-03-04 00:00:00" in command("sql", "--table", tmp_path / "other")
 

@@ -7,17 +7,18 @@ from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, files_below, frame
 from titlemill import errors
-from titlemill.jobs import backfill
+from titlemill.jobs import backfill, dimensions
 from titlemill.jobs.batch import run_batch
 from titlemill.jobs.daily import STEPS, DailyRun
 from titlemill.jobs.deliveries import load_new_deliveries
+from titlemill.jobs.failures import FailureLog
 from titlemill.jobs.models import STAGING_VIEW, Models
 from titlemill.jobs.settings import Settings
 from titlemill.operators.feed import arrived_on_its_day
-from titlemill.operators.validation import failures_of
 from titlemill.sources import exports
 from titlemill.sources.csv_files import read_typed_csv, write_csv
 from titlemill.sources.deliveries import read_delivery_folder
@@ -70,7 +71,9 @@ def test_after_an_append_the_report_covers_the_batch_and_the_top_ten_the_table(s
     assert_same_rows(result.top_countries, [(1, "Japan", 2), (2, "Peru", 2)])
     assert result.sample_counts is None
     assert "1 rows fail accepted_values on type" in caplog.text
-    assert_same_rows(failures_of(result.table).read().select("title", "failure_case"), [("Sea", "Clip")])
+    failures = FailureLog(result.table).table.read()
+    assert_same_rows(failures.select("record_no", "title", "failure_case"), [(4, "Sea", "Clip")] * 2)
+    assert failures.select("run_id").distinct().count() == 2
     with pytest.raises(errors.TableExistsError):
         run_batch(spark, replace(settings, if_exists="fail"))
 
@@ -205,7 +208,7 @@ def test_every_failure_is_stored_and_lost_dates_are_counted(spark, settings, cap
     rows = [f"Work {n},Kind {n},Peru,2020,2021-03-0{day}" for n in range(100) for day in (4, 5)] + ["Sea,Movie,,,NA"]
     Path(settings.input).write_text("\n".join(["title,type,country,release_year,date_added", *rows]))
     job(spark, settings)
-    failures = failures_of(Table(spark, settings.table))
+    failures = FailureLog(Table(spark, settings.table)).table
     assert_same_rows(failures.read().select("title", "failure_case"), [(f"Work {n}", f"Kind {n}") for n in range(100)])
     assert f"100 rows fail accepted_values on type; see the table {failures.location}" in caplog.text
     assert "200 dates such as '2021-03-05'" in caplog.text and "--dates" in caplog.text
@@ -235,3 +238,38 @@ def test_a_file_of_no_bytes_is_logged_as_refused(spark, tmp_path):
     for _ in range(2):
         load_new_deliveries(read_delivery_folder(spark, inbox), Table(spark, tmp_path / "store"), log)
     assert_same_rows(log.read().select("status", "reason"), [("loaded", None), ("unreadable", "empty")])
+
+
+def test_all_loading_jobs_can_share_a_failure_table_and_each_run_is_listed_once(spark, settings, tmp_path, caplog):
+    shared = replace(settings, failures=str(tmp_path / "failures"))
+    run_batch(spark, shared)
+    for table in ("east", "west", "west"):
+        for step in ("load", "clean"):
+            DailyRun(spark, replace(shared, table=str(tmp_path / table)), "monday").run_step(step)
+        # As if the run had been stopped before it could record the step.
+        (tmp_path / table / "_runs/monday/clean.json").unlink()
+
+    caplog.clear()
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/titles.csv").write_text(EXPORT.replace("cast", "director"))
+    store, log = Table(spark, tmp_path / "store"), Table(spark, tmp_path / "log")
+    load_new_deliveries(read_delivery_folder(spark, tmp_path / "inbox"), store, log, failures=shared.failures)
+    assert "1 dates such as 'soon'" in caplog.text and "--dates" in caplog.text
+    assert f"see the table {shared.failures}" in caplog.text
+
+    listed = Table(spark, shared.failures).read().select("job", F.isnotnull("file_id"), "record_no", "failure_case")
+    assert_same_rows(listed, [(job, job == "files", 4, "Clip") for job in ("main", "daily", "daily", "files")])
+
+
+def test_dimensions_are_replaced_together_and_survive_colliding_hashes(spark, tmp_path):
+    def titles(country: str):
+        return frame(spark, "stored_titles", [{"row_id": 1, "title": "Kite", "country": country}])
+
+    star = dimensions.Dimensions(spark, tmp_path)
+    star.build(titles("Fiji"))
+    with patch.object(dimensions, "_entry_id", lambda seed: (F.ascii("entry") * seed).alias("entry_id")):
+        star.build(titles(" Peru,,Chad , Peru"))
+    with patch.object(dimensions, "_entry_id", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        star.build(titles("Mali").withColumn("title", F.lit("Sea")))
+    links = star.links().select("title", "place", "entry_id", "entry")
+    assert_same_rows(links, [("Kite", 1, 80, "Peru"), ("Kite", 2, 67, "Chad"), ("Kite", 1, 0, "Unknown")])

@@ -17,7 +17,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, session_with, tuples
 from titlemill.plans import named_queries
-from titlemill.schemas import MISSING_MARKERS, TITLE_TYPES
+from titlemill.schemas import CATALOGUE_COLUMNS, MISSING_MARKERS, TITLE_TYPES
 
 QUERIES = named_queries()
 
@@ -156,6 +156,37 @@ def test_export_files_job(result, files):
     assert_same_rows(result, [tuple(row.values()) for file in loaded for row in file.cleaned()])
 
 
+@query("validation_log_job")
+def test_validation_log_job(result, files, data):
+    in_order = sorted(data.rows("titles_raw"), key=lambda row: row["seq"])
+    records = [[row[name] for name in CATALOGUE_COLUMNS] for row in in_order]
+    runs = [("main", brute_force.Delivery(None, "ok", list(CATALOGUE_COLUMNS), records))]
+    runs += [("files", file) for file in files if file.verdict() == "loaded"]
+    allowed = {("type", "accepted_values"): TITLE_TYPES, ("release_year", "in_range"): range(1900, 2031)}
+    expected = [
+        (job, file.file_id, row["record_no"], row["show_id"], row["title"], column, check, str(row[column]))
+        for job, file in runs
+        for row in file.cleaned()
+        for (column, check), values in allowed.items()
+        if row[column] is not None and row[column] not in values
+    ]
+    assert_same_rows(result, expected)
+
+
+@query("catalog_dimensions_job")
+def test_catalog_dimensions_job(result, stored):
+    expected = [
+        (row["row_id"], row["title"], dimension, place, entry)
+        for row in stored
+        for dimension, column in (("country", "country"), ("genre", "listed_in"))
+        for place, entry in enumerate(brute_force.entries(row[column]) or ["Unknown"], 1)
+    ]
+    assert_same_rows(result.drop("entry_id"), expected)
+    keys = (["entry"], ["entry_id"], ["entry", "entry_id"])
+    assert len({len(set(tuples(result.select(["dimension", *key])))) for key in keys}) == 1
+    assert result["entry_id"].null_count == 0
+
+
 @query("stream_file_ingest")
 def test_stream_file_ingest(result, files):
     expected = [(f.file_id, f.verdict(), len(f.cleaned()) if f.verdict() == "loaded" else 0) for f in files]

@@ -16,9 +16,10 @@ from titlemill.functions.dates import DATE_FORMS
 from titlemill.jobs import backfill, daily, maintenance, statements
 from titlemill.jobs.batch import run_batch
 from titlemill.jobs.deliveries import load_new_deliveries
+from titlemill.jobs.dimensions import Dimensions
 from titlemill.jobs.models import Models
 from titlemill.jobs.settings import ENVIRONMENT, Settings
-from titlemill.operators import cleaning
+from titlemill.operators import audits, cleaning
 from titlemill.plans import named_queries
 from titlemill.session import create_session
 from titlemill.sources.datasets import SCHEMAS
@@ -52,6 +53,7 @@ _SETTING_HELP = {
     "report": "the JSON report; the HTML page goes beside it",
     "if_exists": "what to do if the table exists",
     "dates": f"the forms of date_added, separated by commas: {', '.join(DATE_FORMS)}",
+    "failures": "the table of validation failures, if not _failures inside the stored table",
 }
 
 
@@ -94,10 +96,31 @@ def _models(options: argparse.Namespace) -> int:
     return 0 if build.passed else TESTS_FAILED
 
 
-def _sql(options: argparse.Namespace) -> None:
-    """Query a table as 'titles', and built models as 'seed', 'stg_titles' and 'mart_by_country'."""
+def _seed(options: argparse.Namespace) -> None:
+    """Reload the seed alone from a cleaned CSV, and show the countries in which the mart now lags behind."""
+    models = Models(create_session(), options.folder)
+    models.load_seed_file(options.file)
+    if models.mart.exists():
+        _deliver(models.mart_lag().filter("staged_rows != mart_rows"), options)
+
+
+def _dimensions(options: argparse.Namespace) -> None:
+    """Split a table into titles, countries and genres with link tables, beside the models."""
     table = _table(options)
-    tables = Models(table.spark, options.models).relations() if options.statement else {}
+    Dimensions(table.spark, options.folder).build(table.read())
+
+
+def _check_dates(options: argparse.Namespace) -> None:
+    """Show the forms of the export's dates, and the dates and rows that are lost without --dates."""
+    with open_export(create_session(), _settings(options).input) as export:
+        audits.date_losses(export).orderBy("row_count", ascending=False).show()
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Query a table as 'titles', and built models and dimensions by their names."""
+    table, tables = _table(options), {}
+    if options.statement:
+        tables = Models(table.spark, options.models).relations() | Dimensions(table.spark, options.models).relations()
     if table.exists() or not tables:
         tables[options.table_name] = table.read()
     _deliver(statements.query_tables(tables, options.statement), options)
@@ -105,9 +128,9 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _load_files(options: argparse.Namespace) -> None:
     """Load the CSV files of a folder that weren't seen before, each cleaned or refused on its own."""
-    store = _table(options)
-    files = read_delivery_folder(store.spark, options.files)
-    outcomes = load_new_deliveries(files, store, Table(store.spark, options.log))
+    settings, store = _settings(options), _table(options)
+    files, log = read_delivery_folder(store.spark, options.files), Table(store.spark, options.log)
+    outcomes = load_new_deliveries(files, store, log, failures=settings.failures, date_forms=settings.date_forms)
     outcomes.groupBy("status").count().orderBy("status").show()
 
 
@@ -211,16 +234,23 @@ def _parser() -> argparse.ArgumentParser:
     steps.add_argument("--step", choices=daily.STEPS, help="do only this step, and leave retries to the scheduler")
     steps.add_argument("--retry-delay", type=float, default=daily.RETRY_DELAY_SECONDS, help="seconds before a retry")
 
-    models = command("models", _models, "input", "table", "report", "if_exists", "dates")
+    models = command("models", _models, "input", "table", "report", "if_exists", "dates", "failures")
     models.add_argument("--seed", help="build from this cleaned CSV instead of running the main job")
-    models.add_argument("--folder", default=_MODELS_FOLDER, help="where the models lie (default: %(default)s)")
+
+    seed = command("seed", _seed)
+    seed.add_argument("file", help="the cleaned CSV")
+
+    for building in (models, seed, command("dimensions", _dimensions, "table")):
+        building.add_argument("--folder", default=_MODELS_FOLDER, help="where the models lie (default: %(default)s)")
+
+    command("check-dates", _check_dates, "input")
 
     sql = command("sql", _sql, "table")
     sql.add_argument("statement", nargs="?", help="a Spark SQL query, with names in double quotes (default: all rows)")
     sql.add_argument("--models", default=_MODELS_FOLDER, help="where the models lie (default: %(default)s)")
     sql.add_argument("--table-name", default=statements.TABLE_NAME, help="another name for the table in the statement")
 
-    load_files = command("load-files", _load_files)
+    load_files = command("load-files", _load_files, "dates", "failures")
     load_files.add_argument("files", help="the folder of delivered files")
     load_files.add_argument("--table", required=True, help="the table of the files' rows")
     load_files.add_argument("--log", required=True, help="the table that records every file's outcome")
@@ -260,7 +290,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("queries", _queries)
 
-    for answering in (sql, stream, stream_result, query):
+    for answering in (sql, seed, stream, stream_result, query):
         answering.add_argument("--output", help="write the whole result as Parquet to this new folder")
         answering.add_argument("--rows", type=int, default=20, help="rows to show otherwise (default: %(default)s)")
     return parser

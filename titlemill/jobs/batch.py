@@ -1,15 +1,16 @@
 """The main job: from the CSV export to the cleaned file, the stored table and the reports."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from titlemill.errors import TableExistsError
 from titlemill.jobs import statements
+from titlemill.jobs.failures import FailureLog
 from titlemill.jobs.settings import Settings
-from titlemill.operators import breakdowns, cleaning, report, validation
-from titlemill.schemas import DUPLICATE_KEY
+from titlemill.operators import breakdowns, cleaning, report
 from titlemill.session import side_by_side
 from titlemill.sources.csv_files import write_csv
 from titlemill.sources.exports import SEQ, open_export
@@ -34,12 +35,12 @@ def run_batch(spark: SparkSession, settings: Settings, show_examples: bool = Fal
     """Clean the export, validate it, write it as CSV, store it and report on it.
 
     The reports cover this run's rows; the closing top 10 covers the whole table, which is more after an append.
-    Rows that fail validation are kept, and listed in the table ``_failures`` inside the stored one.
+    Rows that fail validation are kept, and listed in the :class:`FailureLog` under the id of their load.
 
     The export is cleaned once, straight into a new load of the table, and every other output is made from
     those Parquet files. The load is published last, so a run that fails can simply be started again.
     """
-    table = Table(spark, settings.table)
+    table, run_id = Table(spark, settings.table), uuid.uuid4().hex[:12]
     if settings.if_exists == "fail" and table.exists():
         raise TableExistsError(f"The table at {settings.table} already exists")
 
@@ -47,12 +48,12 @@ def run_batch(spark: SparkSession, settings: Settings, show_examples: bool = Fal
     with open_export(spark, settings.input) as export:
         columns, dates = export.drop(SEQ).columns, Observation()
         cleaned = cleaning.clean(export, date_forms=settings.date_forms, dates=dates)
-        with table.staging(cleaned, settings.if_exists, notes=[SEQ]) as load:
+        with table.staging(cleaned, settings.if_exists, load_id=run_id, notes=[SEQ]) as load:
             tally, *_ = side_by_side(
                 spark,
                 lambda: materialize(report.tally(load), "tally"),
                 lambda: write_csv(load.sortWithinPartitions(SEQ), settings.cleaned_output, columns),
-                lambda: validation.validate(load, [SEQ, *DUPLICATE_KEY], validation.failures_of(table)),
+                lambda: FailureLog(table, settings.failures).record(load, "main", run_id, record_no=SEQ),
                 lambda: cleaning.warn_of_lost_dates(dates, load),
             )
             write_tally(tally, settings.report)

@@ -13,9 +13,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from titlemill.errors import MissingInputError, SettingsError, StepOrderError
+from titlemill.jobs.failures import FailureLog
 from titlemill.jobs.settings import Settings
-from titlemill.operators import cleaning, validation
-from titlemill.schemas import DUPLICATE_KEY, cleaned_schema
+from titlemill.operators import cleaning
+from titlemill.schemas import cleaned_schema
 from titlemill.session import side_by_side
 from titlemill.sources.csv_files import read_typed_csv, write_csv
 from titlemill.sources.exports import SEQ, Inspection, inspect_export, open_export
@@ -108,7 +109,7 @@ class DailyRun:
         rows, failures, *_ = side_by_side(
             self.spark,
             cleaned.count,
-            lambda: validation.validate(cleaned, [SEQ, *DUPLICATE_KEY], validation.failures_of(self.table)).total,
+            lambda: FailureLog(self.table, self.settings.failures).record(cleaned, "daily", self.run_id, record_no=SEQ),
             # The file keeps the export's order, by which the report breaks ties.
             lambda: write_csv(cleaned.orderBy(SEQ), self.settings.cleaned_output, columns),
             lambda: cleaning.warn_of_lost_dates(dates, cleaned),

@@ -1,9 +1,14 @@
 """Loading many delivered CSV files into one table."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from titlemill.operators import cleaning, file_checks, validation
+from titlemill.functions.dates import EXPORT_FORMS
+from titlemill.jobs.failures import FailureLog
+from titlemill.operators import cleaning, file_checks
 from titlemill.session import side_by_side
 from titlemill.sources.deliveries import delivered_records, parse_deliveries
 from titlemill.sources.table import Table
@@ -14,34 +19,47 @@ def inspect_deliveries(files: DataFrame) -> DataFrame:
     return file_checks.with_verdict(parse_deliveries(files))
 
 
-def load_deliveries(parsed: DataFrame, store: Table, load_log: Table, load_id: str | None = None) -> DataFrame:
+def load_deliveries(
+    parsed: DataFrame,
+    store: Table,
+    load_log: Table,
+    load_id: str | None = None,
+    failures: str | None = None,
+    date_forms: Sequence[str] = EXPORT_FORMS,
+) -> DataFrame:
     """Clean each inspected file on its own and append its rows, with ``file_id`` and ``record_no``, to the store.
 
     A file that is unreadable or doesn't fit is refused whole, and the others still load. The load log gets one
     row per file: ``file_id``, ``file_name``, ``status``, ``reason`` and ``stored_rows``; these rows are
-    returned. Rows that fail validation are kept, and listed in the table ``_failures`` inside the store. Under one
-    ``load_id`` each table is written once, however often the job is started.
+    returned. Rows that fail validation are kept, and listed in the :class:`FailureLog` at ``failures``. Dates in none
+    of the ``date_forms`` are warned of. Under one ``load_id`` each table is written once, however often the job runs.
     """
     records = delivered_records(parsed.filter(F.col("verdict") == file_checks.LOADED))
-    stored = store.write(cleaning.clean(records, order=["record_no"], within=["file_id"]), "append", load_id=load_id)
+    load_id = load_id or uuid.uuid4().hex[:12]
+    # Rows that are stored already aren't cleaned again, so their dates would never be counted.
+    dates = None if store.holds(load_id) else Observation()
+    cleaned = cleaning.clean(records, order=["record_no"], within=["file_id"], date_forms=date_forms, dates=dates)
+    stored = store.write(cleaned, "append", load_id=load_id)
     # Cutting the files up a second time is cheaper than keeping all their records.
     outcomes = (
         parsed.select("file_id", "file_name", F.col("verdict").alias("status"), "reason")
         .join(stored.groupBy("file_id").agg(F.count("*").alias("stored_rows")), "file_id", "left")
         .fillna({"stored_rows": 0})
     )
-    logged, _ = side_by_side(
+    logged, *_ = side_by_side(
         parsed.sparkSession,
         lambda: load_log.write(outcomes, "append", load_id=load_id),
-        lambda: validation.validate(stored, ["file_id", "record_no"], validation.failures_of(store), "append", load_id),
+        lambda: FailureLog(store, failures).record(stored, "files", load_id, record_no="record_no", file_id="file_id"),
+        lambda: dates and cleaning.warn_of_lost_dates(dates, stored),
     )
     return logged
 
 
-def load_new_deliveries(files: DataFrame, store: Table, load_log: Table) -> DataFrame:
+def load_new_deliveries(files: DataFrame, store: Table, load_log: Table, **options) -> DataFrame:
     """Load the files that the load log doesn't know yet, and return their outcomes.
 
     The list of files is stored before they are loaded, so a run that was stopped is finished with the same files.
+    ``options`` are those of :func:`load_deliveries`.
     """
     lists = Table(load_log.spark, load_log.location / "_file_lists")
     unseen = files.select("file_id", "received_at")
@@ -54,4 +72,4 @@ def load_new_deliveries(files: DataFrame, store: Table, load_log: Table) -> Data
     parsed = inspect_deliveries(recent.join(chosen, "file_id", "left_semi"))
     # Runs with other logs may load into the same store, so the id also stands for the files.
     (fingerprint,) = chosen.agg(F.hex(F.zeroifnull(F.bit_xor("file_id")))).first()
-    return load_deliveries(parsed, store, load_log, f"{run}-{fingerprint}")
+    return load_deliveries(parsed, store, load_log, f"{run}-{fingerprint}", **options)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from titlemill.functions.numbers import strict_int
 from titlemill.jobs.batch import run_batch
 from titlemill.jobs.settings import Settings
+from titlemill.jobs.statements import query_tables
 from titlemill.operators import data_tests, marts
 from titlemill.schemas import seed_schema
 from titlemill.sources.csv_files import read_typed_csv
@@ -20,6 +21,15 @@ log = logging.getLogger(__name__)
 
 STAGING_VIEW = "stg_titles"
 
+_MART_LAG = """
+    SELECT coalesce(nullif(trim(country), ''), 'Unknown') AS country,
+           sum(seed_rows) AS seed_rows, sum(staged_rows) AS staged_rows, sum(mart_rows) AS mart_rows
+    FROM (
+        SELECT country, 1 AS seed_rows, 0 AS staged_rows, 0 AS mart_rows FROM seed
+        UNION ALL SELECT country, 0, 1, 0 FROM stg_titles
+        UNION ALL SELECT country, 0, 0, title_count FROM mart_by_country)
+    GROUP BY ALL"""
+
 
 @dataclass(frozen=True)
 class ModelRun:
@@ -40,9 +50,14 @@ class Models:
         self.mart = Table(spark, self.folder / "mart_by_country")
 
     def load_seed(self, rows: DataFrame) -> DataFrame:
-        """Replace the seed table's content."""
+        """Replace the seed table's content. The staging view follows it, and the mart stays as it was built."""
         return self.seed.write(rows)
 
+    def load_seed_file(self, seed_file: str) -> DataFrame:
+        """Like :meth:`load_seed` for a cleaned CSV as it was handed over. Only its empty fields are null."""
+        with open_export(self.spark, seed_file) as rows:
+            return self.load_seed(_typed_seed(rows))
+
     def publish_staging(self, seed: DataFrame) -> DataFrame:
         """Create the view ``stg_titles`` in the session."""
         marts.stage(seed).createOrReplaceTempView(STAGING_VIEW)
@@ -77,8 +92,7 @@ class Models:
         """Build the models from a cleaned CSV as it was handed over. Only its empty fields are null."""
         self._record({"status": "unfinished"})
         with open_export(self.spark, seed_file) as rows:
-            year = strict_int(rows["release_year"], "release_year").cast("bigint")
-            return self.build(rows.drop(SEQ).withColumn("release_year", year))
+            return self.build(_typed_seed(rows))
 
     def relations(self) -> dict[str, DataFrame]:
         """What earlier builds have left, by name. The staging view is defined anew over the stored seed."""
@@ -89,6 +103,10 @@ class Models:
             found["mart_by_country"] = self.mart.read()
         return found
 
+    def mart_lag(self) -> DataFrame:
+        """Each country's ``seed_rows``, ``staged_rows`` and ``mart_rows``; the last two differ until a rebuild."""
+        return query_tables({"seed": self.seed.read()} | self.relations(), _MART_LAG)
+
     def last_run(self) -> dict:
         """The last build's ``status``, 'passed', 'failed' or 'unfinished', and the ``tests`` of a finished one."""
         return json.loads((self.folder / "run.json").read_text())
@@ -97,6 +115,10 @@ class Models:
         (self.folder / "run.json").write_text([json.dumps(outcome, indent=2)])
 
 
+def _typed_seed(rows: DataFrame) -> DataFrame:
+    return rows.drop(SEQ).withColumn("release_year", strict_int(rows["release_year"], "release_year").cast("bigint"))
+
+
 def refresh_mart(mart: Table, batch: DataFrame, batch_id: str) -> DataFrame:
     """Take an appended batch into the country mart without reading the stored titles; a known id changes nothing.
 

@@ -16,6 +16,7 @@ ENVIRONMENT = {
     "report": "REPORT_PATH",
     "if_exists": "IF_EXISTS",
     "dates": "DATE_FORMS",
+    "failures": "FAILURES_PATH",
 }
 
 
@@ -29,6 +30,7 @@ class Settings:
     report: str = "outputs/report.json"
     if_exists: str = "replace"
     dates: str = ",".join(EXPORT_FORMS)
+    failures: str | None = None
 
     def __post_init__(self) -> None:
         check_write_mode(self.if_exists)
@@ -36,8 +38,8 @@ class Settings:
             raise SettingsError(f"The forms of dates must be among {', '.join(DATE_FORMS)}, not {self.dates!r}")
         # The cleaned output is a folder that each run overwrites as a whole.
         cleaned = os.path.abspath(self.cleaned_output)
-        for name in ("input", "table", "report"):
-            if os.path.commonpath([cleaned, os.path.abspath(getattr(self, name))]) == cleaned:
+        for name in ("input", "table", "report", "failures"):
+            if (path := getattr(self, name)) and os.path.commonpath([cleaned, os.path.abspath(path)]) == cleaned:
                 raise SettingsError(f"Writing the cleaned output to {self.cleaned_output} would overwrite the {name}")
 
     @property

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from titlemill.functions.dates import DATE_FORMS, parse_long_date
 from titlemill.functions.numbers import parse_whole_number
 from titlemill.functions.text import is_marker, named, null_if_marker, trimmed_or_unknown
-from titlemill.operators.cleaning import type_rows
+from titlemill.operators.cleaning import drop_untitled, type_rows
+from titlemill.operators.ranking import first_per_key
 from titlemill.operators.skew import lookup_join
 from titlemill.schemas import CATALOGUE_COLUMNS, DUPLICATE_KEY
 from titlemill.sources.scratch import materialize
 
+_DATE_LOSSES = ("row_count", "lost_dates", "dropped_rows", "recoverable_rows")
+
 
 def _with_duplicate_groups(rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join each row with the ``kept_seq`` and ``group_rows`` of its title and date, if that is repeated.
@@ -89,6 +92,27 @@ def recover_dates(raw: DataFrame, forms: Sequence[str] = tuple(DATE_FORMS)) -> D
     return raw.withColumns(readings).withColumns(recovered).drop(*readings)
 
 
+def date_losses(raw: DataFrame) -> DataFrame:
+    """What reading only the export's own form of dates costs, for each ``date_form`` of :func:`recover_dates`.
+
+    Of the form's ``row_count`` rows with a title, ``lost_dates`` have a date that cleaning turns into null, and
+    ``dropped_rows`` go as duplicates. Of those, ``recoverable_rows`` would stay if all known forms were read.
+    """
+    titled = drop_untitled(raw).select("seq", "title", "date_added", parse_long_date(F.col("date_added")).alias("read"))
+    alike = recover_dates(titled).groupBy("title", "read", "date_added", "date_form")
+    alike = materialize(alike.agg(F.min("seq").alias("seq"), F.count("*").alias("rows")), "date-forms")
+    kept, would_stay = (first_per_key(alike, ["title", date], ["seq"]) for date in ("read", "date_added"))
+    lost = F.when(F.isnull("read") & (F.col("date_form") != "missing"), F.col("rows")).otherwise(0)
+    return (
+        alike.select("date_form", "rows", lost, "rows", F.lit(0))
+        .union(kept.selectExpr("date_form", "0", "0", "-1", "0"))
+        .union(would_stay.join(kept, "seq", "left_anti").selectExpr("date_form", "0", "0", "0", "1"))
+        .toDF("date_form", *_DATE_LOSSES)
+        .groupBy("date_form")
+        .agg(*[F.sum(name).alias(name) for name in _DATE_LOSSES])
+    )
+
+
 def profile_columns(raw: DataFrame, columns: Sequence[str] = CATALOGUE_COLUMNS) -> DataFrame:
     """One row per text column: its nulls, markers and exact distinct values, and its longest and commonest value."""
     counts = raw.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()

@@ -56,8 +56,8 @@ def warn_of_lost_dates(dates: Observation, cleaned: DataFrame) -> None:
     if not cleaned.isEmpty() and dates.get["lost"]:
         log.warning(
             "%(lost)d dates such as %(example)r were in none of the named forms and are now null, so rows that differ "
-            "only in them count as duplicates; name other forms with --dates",
-            dates.get,
+            "only in them count as duplicates; have further forms read with --dates, from %(forms)s",
+            dates.get | {"forms": ",".join(DATE_FORMS)},
         )
 
 

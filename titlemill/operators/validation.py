@@ -113,7 +113,6 @@ def validate(
     rows: DataFrame,
     keep: Sequence[str],
     table: Table | None = None,
-    mode: str = "replace",
     load_id: str | None = None,
     checks: Sequence[Check] = CLEANED_CHECKS,
 ) -> Failures:
@@ -122,22 +121,17 @@ def validate(
     A warning gives the exact number of failing rows and the table that lists them. A column of the wrong type gets a
     warning too; its values are neither converted nor checked.
 
-    :param table: where the failures go, by ``mode`` and ``load_id``; by default a new table in scratch space.
+    :param table: the failures are appended to it, once per ``load_id``; by default it is a new one in scratch space.
     """
     mistyped = wrong_types(rows)
     for column, found in mistyped.items():
         log.warning("Validation: %s is %s, expected %s", column, found, CLEANED_TYPES[column].dataType.simpleString())
     table = table or Table(rows.sparkSession, scratch_path(rows.sparkSession, "failures"))
     usable = [check for check in checks if check.column not in mistyped]
-    cases = table.write(failure_cases(rows, keep, usable), mode, load_id=load_id)
+    cases = table.write(failure_cases(rows, keep, usable), "append", load_id=load_id)
     by_check = sorted(cases.groupBy("column_name", "check_name").count().collect())
     for column, check, count in by_check:
         log.warning("Validation: %d rows fail %s on %s; see the table %s", count, check, column, table.location)
     if not by_check:
         log.info("Validation: no value fails a check")
     return Failures(cases, len(mistyped) + sum(count for *_, count in by_check))
-
-
-def failures_of(table: Table) -> Table:
-    """Where the jobs that load a table list the rows that failed validation."""
-    return Table(table.spark, table.location / "_failures")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlemill.jobs.dimensions import Dimensions
 from titlemill.jobs.models import Models, refresh_mart
 from titlemill.operators import cleaning, marts
 from titlemill.plans.workspace import scratch_table
@@ -38,3 +39,10 @@ def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored titles' country mart, brought up to date with the cleaned export without being rebuilt."""
     mart = scratch_table(spark, "mart-by-country", marts.country_mart(read_dataset(spark, data_dir, "stored_titles")))
     return refresh_mart(mart, cleaning.clean(read_dataset(spark, data_dir, "titles_raw")), batch_id="export")
+
+
+def catalog_dimensions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the stored titles into tables of titles, countries, genres and their links, and read the links back."""
+    star = Dimensions(spark, scratch_path(spark, "dimensions"))
+    star.build(read_dataset(spark, data_dir, "stored_titles"))
+    return star.links()

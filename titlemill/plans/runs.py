@@ -1,15 +1,19 @@
 """Whole runs of the jobs, with ``titles_raw`` written out as their CSV export."""
 
 from contextlib import suppress
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlemill.jobs.batch import run_batch
 from titlemill.jobs.daily import DailyRun
+from titlemill.jobs.deliveries import inspect_deliveries, load_deliveries
 from titlemill.jobs.models import Models
-from titlemill.operators import report
-from titlemill.plans.workspace import job_settings, stored_catalogue
+from titlemill.operators import audits, report
+from titlemill.plans.workspace import job_settings, scratch_table, stored_catalogue
+from titlemill.session import side_by_side
+from titlemill.sources.datasets import read_dataset
 from titlemill.sources.reports import read_report
 from titlemill.sources.scratch import scratch_path
 
@@ -73,3 +77,32 @@ def model_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country mart at the end of the whole chain: main job, seed file, seed table, staging, mart and tests."""
     models = Models(spark, scratch_path(spark, "models"))
     return models.build_from_export(job_settings(spark, data_dir, "replace")).mart
+
+
+def model_reopen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the export's mart lags once ``title_handover`` is loaded as the seed, as a new session finds it."""
+    folder = scratch_path(spark, "models")
+    built = Models(spark, folder)
+    built.build_from_export(job_settings(spark, data_dir, "replace"))
+    built.load_seed(read_dataset(spark, data_dir, "title_handover"))
+    return scratch_table(spark, "mart-lag", Models(spark.newSession(), folder).mart_lag()).read()
+
+
+def validation_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure table after the main job and a load of ``export_files`` have both logged to it."""
+    failures = scratch_table(spark, "failures")
+    run_batch(spark, replace(job_settings(spark, data_dir, "replace"), failures=str(failures.location)))
+    files = inspect_deliveries(read_dataset(spark, data_dir, "export_files"))
+    store, load_log = scratch_table(spark, "titles"), scratch_table(spark, "load-log")
+    load_deliveries(files, store, load_log, failures=str(failures.location))
+    return failures.read().drop("run_id")
+
+
+def date_loss_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, which warns of lost dates, and show by form of date how many dates and rows that costs."""
+    losses, _ = side_by_side(
+        spark,
+        lambda: audits.date_losses(read_dataset(spark, data_dir, "titles_raw")),
+        lambda: run_batch(spark, job_settings(spark, data_dir, "replace")),
+    )
+    return losses

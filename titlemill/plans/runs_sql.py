@@ -1,6 +1,7 @@
 """The results of :mod:`titlemill.plans.runs` in DuckDB's SQL."""
 
 from titlemill.plans import shared_sql as sql
+from titlemill.plans.cleaning_sql import RECOVER_DATES
 
 _APPENDED = f"(FROM stored_titles UNION ALL BY NAME FROM {sql.CLEANED_EXPORT})"
 
@@ -27,3 +28,20 @@ DAILY_JOB_RESTART = f"SELECT {sql.CATALOGUE} FROM {_APPENDED}"
 MODEL_BUILD_JOB = sql.country_mart(
     f"(SELECT * REPLACE (CAST(release_year AS INTEGER) AS release_year) FROM {sql.CLEANED_EXPORT})"
 )
+
+MODEL_REOPEN_JOB = f"""
+    SELECT country, coalesce(seed_rows, 0) AS seed_rows, coalesce(staged_rows, 0) AS staged_rows,
+           coalesce(title_count, 0) AS mart_rows
+    FROM (SELECT {sql.MART_COUNTRY} AS country, count(*) AS seed_rows, count(title) AS staged_rows
+          FROM title_handover GROUP BY 1)
+    FULL JOIN ({MODEL_BUILD_JOB}) USING (country)"""
+
+DATE_LOSS_WARNING = f"""
+    SELECT date_form, count(*) AS row_count, count(*) FILTER (given AND parsed IS NULL) AS lost_dates,
+           count(*) FILTER (dropped) AS dropped_rows, count(*) FILTER (dropped AND would_stay) AS recoverable_rows
+    FROM (
+        SELECT date_form, raw.date_added NOT IN {sql.MARKERS} AS given, {sql.export_date("raw.date_added")} AS parsed,
+               seq > min(seq) OVER (PARTITION BY title, parsed) AS dropped,
+               seq = min(seq) OVER (PARTITION BY title, recovered.date_added) AS would_stay
+        FROM titles_raw AS raw JOIN ({RECOVER_DATES}) AS recovered USING (seq) WHERE title NOT IN {sql.MARKERS})
+    GROUP BY date_form"""
