@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples
 from titlemill.errors import SettingsError
 from titlemill.llm import language, queries
 
@@ -39,6 +39,14 @@ def test_odd_texts_get_a_learned_language_or_none(spark, model):
         assert extra == "extra"
 
 
+def test_texts_in_no_learned_language_are_dropped(spark, model):
+    known = [prose(seed, words, lang) for seed, lang in enumerate(LANGUAGES, 100) for words in (5, 500)]
+    known.append(prose(0, 100) + " 日本語のテキスト https://example.org/4711")
+    unknown = ["日本語のテキストです。" * 30, "Это просто выдуманный текст. " * 30, "xqzv jjkp vvbx zzqd " * 30]
+    kept = language.keep_identified(documents(spark, known + unknown), model)
+    assert_same_rows(kept.select("text"), [(text,) for text in known])
+
+
 def test_the_whole_of_a_long_text_counts_and_its_neighbours_do_not(model):
     long = prose(1, 20_000, "en") + " " + prose(2, 60_000, "de")
     together = model.predict(pa.array(["ge", long, "ge"])).to_pylist()

@@ -2,6 +2,9 @@
 
 Training counts every n-gram of every labelled text; tasks add up their own counts before Spark sums them. Hashing
 fixes the model's size whatever the corpus, so it is broadcast, and texts are scored where they are read.
+
+Among the learned languages alone, any long text has a near certain winner. So they also compete with noise, which
+makes all n-grams equally likely; a text of a language that was never learned loses to it.
 """
 
 from collections import defaultdict
@@ -20,6 +23,7 @@ from titlemill.llm.columns import with_fields
 
 UNDETERMINED = "und"
 
+_RESULTS = {"lang_pred": "string", "score": "double", "known": "double"}
 _LARGEST_MODEL_BYTES = 128 << 20
 _WINDOW_CHARACTERS = 1 << 16
 # The odd number nearest to 2^32 over the golden ratio, for multiplicative hashing.
@@ -58,7 +62,7 @@ class NgramHasher:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of each language, and a matrix with that of each bucket in each language."""
+    """The log-probability of each language, and a matrix with that of each bucket in each; noise comes last."""
 
     hasher: NgramHasher
     languages: tuple[str, ...]
@@ -66,16 +70,17 @@ class LanguageModel:
     log_likelihoods: np.ndarray
 
     def predict(self, texts: pa.StringArray) -> pa.StructArray:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        names, (scores, known) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         if self.languages:
             lettered = pc.match_substring_regex(texts.fill_null(""), r"\p{L}").to_numpy(zero_copy_only=False)
-            evidence = self._evidence(texts)[lettered]
+            evidence, noise = np.hsplit(self._evidence(texts)[lettered], [-1])
             names[lettered] = np.array(self.languages, object)[evidence.argmax(axis=1)]
             scores[lettered] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+            known[lettered] = np.exp(-np.logaddexp(0, noise[:, 0] - np.logaddexp.reduce(evidence, axis=1)))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores, known], list(_RESULTS))
 
     def _evidence(self, texts: pa.StringArray) -> np.ndarray:
-        totals = np.zeros((len(texts), len(self.languages)))
+        totals = np.zeros((len(texts), len(self.log_priors)))
         for first, starts, buckets in self.hasher.sparse_rows(texts):
             by_character = sum(self.log_likelihoods.take(line, axis=0) for line in buckets)
             totals[first : first + len(starts)] += np.add.reduceat(by_character, starts, dtype=np.float64)
@@ -115,33 +120,39 @@ def train_language_model(docs: DataFrame, hasher: NgramHasher = NgramHasher(), s
     seen = counts.any(axis=1)
     smoothed = counts[seen] + smoothing
     counts[seen] = np.log(smoothed / smoothed.sum(axis=0, dtype=np.float64))
-    priors = np.array([documents[language] / sum(documents.values()) for language in languages])
-    return LanguageModel(hasher, languages, np.log(priors), counts)
+    # Such a bucket does speak for noise, and the more so the more text has been read without meeting it.
+    surprise = np.log1p(cells["n"].to_numpy().sum() / (smoothing * len(counts)))
+    noise = np.where(seen, -np.log(len(counts)), surprise).astype(np.float32)
+    sizes = np.array([*map(documents.get, languages), 1])
+    return LanguageModel(hasher, languages, np.log(sizes / sizes.sum()), np.column_stack((counts, noise)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the likeliest language of the whole ``text``, and ``score``, its probability.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model knows no language.
+    The score compares the learned languages; ``known`` is the probability that the text is in one of them at all.
+    A text that is null or has no letter is ``und`` with both 0, as is every text if the model knows no language.
     Of equally likely languages the first by name wins. Each row is judged alone; no other column is read.
     """
-    return with_fields(docs, _prediction(docs.sparkSession, model), ["lang_pred", "score"])
+    return with_fields(docs, _prediction(docs.sparkSession, model), list(_RESULTS))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
-    """The rows, unchanged, whose language is known with ``min_score`` or more; null and letterless texts go.
+    """The rows, unchanged, whose language is known with ``min_score`` or more: ``score`` times ``known``.
 
-    A model that knows no language has no ground to reject any other text.
+    Null and letterless texts go, and those in no learned language. A model that knows no language has no ground to
+    reject a text that has a letter.
     """
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     judged = docs.select(F.struct("*").alias("row"), _prediction(docs.sparkSession, model).alias("found"))
-    return judged.filter((F.col("found.score") > 0) & (F.col("found.score") >= min_score)).select("row.*")
+    score = F.col("found.score")
+    return judged.filter((score > 0) & (score * F.col("found.known") >= min_score)).select("row.*")
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     # Plain arrays are broadcast, as executors may not be able to import this module.
     matrix = spark.sparkContext.broadcast(model.log_likelihoods)
     small_parts = model.hasher, model.languages, model.log_priors
-    result_type = "lang_pred string, score double"
+    result_type = ", ".join(map(" ".join, _RESULTS.items()))
     return batch_function(spark, lambda: LanguageModel(*small_parts, matrix.value).predict, result_type)("text")
