@@ -2,8 +2,9 @@
 
 import math
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -27,12 +28,13 @@ def all_pairs(rows: list[tuple], similarity: jaccard.Similarity) -> list[tuple]:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - similarity.words + 1, 1) if words else 0)
         sets.append({b" ".join(words[start : start + similarity.words]) for start in starts})
-    links = (
+    links = [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) and 100 * len(a & b) >= percent * len(a | b)
-    )
-    return list(zip(ids, map(len, sets), smallest_reachable(ids, links)))
+    ]
+    counts = Counter(chain.from_iterable(links))
+    return list(zip(ids, map(len, sets), smallest_reachable(ids, links), (counts[n] for n in range(len(ids)))))
 
 
 def tree_of(sets: list, bits: int):
@@ -82,7 +84,7 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     texts += [f"{prose(3, 30)} {prose(seed, seed % 9)}" for seed in range(80)]
     rows = list(zip(random.Random(0).sample(range(10_000), len(texts)), texts))
     docs = with_clashes(documents(spark, texts, ids=[row[0] for row in rows]))
-    assert_same_rows(jaccard.similar_classes(docs, similarity), all_pairs(rows, similarity))
+    assert_same_rows(jaccard.similar_classes(docs, similarity, count_links=True), all_pairs(rows, similarity))
 
 
 def test_one_row_of_each_class_stays_even_if_ids_repeat(spark):
@@ -102,4 +104,5 @@ def test_no_rows_give_none(spark):
 
 def test_the_supplied_corpus(spark, supplied_dir):
     rows = tuples(queries.read_table(spark, supplied_dir, "documents").select("doc_id", "text"))
-    assert_same_rows(queries.shingle_classes(spark, supplied_dir), all_pairs(rows, jaccard.Similarity(3, 0.9)))
+    classes = [row[:3] for row in all_pairs(rows, jaccard.Similarity(3, 0.9))]
+    assert_same_rows(queries.shingle_classes(spark, supplied_dir), classes)

@@ -54,18 +54,22 @@ class Similarity:
         return Fraction(str(self.threshold))
 
 
-def similar_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def similar_classes(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that it reaches by links.
 
     Words are split at ASCII white space, with A to Z in lower case. A text with too few words has them all as one
     shingle. A null text or one without words has no shingles and links with nothing, not even its equals. Repeated
     rows are all returned, and a null id is never a component's. No rows give none, and other columns are ignored.
     Shingles are compared by 64-bit hashes.
+
+    :param count_links: adds ``n_links``, the other rows linked directly. Every pair of near copies is then confirmed,
+        where the classes alone take about one comparison per text.
     """
     signed = _sign(docs, similarity)
     rows = signed.select("doc_id", "size", "digest", "node")
-    placed = lookup_join(rows, _classes(docs, signed, similarity), ["digest"], spread_by="node", how="left")
-    return placed.selectExpr("doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id")
+    placed = lookup_join(rows, _classes(docs, signed, similarity, count_links), ["digest"], "node", how="left")
+    counts = ["zeroifnull(n_links) AS n_links"] if count_links else []
+    return placed.selectExpr("doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id", *counts)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -104,7 +108,7 @@ def _signature(docs: DataFrame, similarity: Similarity) -> Column:
 
 
 @materialized
-def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
     """Per ``digest`` in a class of several rows: the ``component_id``, and whether this text ``leads`` the class."""
     worded = signed.filter("size > 0")
     firsts = [F.min(name).alias(alias) for name, alias in (("node", "node"), ("doc_id", "first_id"), ("size", "size"))]
@@ -113,9 +117,14 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> Data
     distinct = lookup_join(worded, copied, ["digest"], "node", "left").filter("original IS NULL OR original = node")
 
     neighbourhoods = connected_components(_candidate_edges(distinct, signed, similarity))
-    led = with_leaders(texts, _confirmed_edges(docs, texts.join(neighbourhoods, "node"), similarity))
+    members, read = _with_texts(texts.join(neighbourhoods, "node"), docs, similarity), _text_reader(similarity)
+    led = with_leaders(texts, tree_join.connect(members, similarity.fraction, read, similarity.block_weight))
     several = led.join(neighbourhoods, "node", "left").filter("copies > 1 OR component IS NOT NULL")
-    return several.selectExpr("digest", "leader.first_id AS component_id", "leader.node = node AS leads")
+    columns = "digest", "leader.first_id AS component_id", "leader.node = node AS leads"
+    if not count_links:
+        return several.selectExpr(*columns)
+    counted = several.join(tree_join.count_links(members, similarity.fraction, read), "node", "left")
+    return counted.selectExpr(*columns, "copies - 1 + zeroifnull(links) AS n_links")
 
 
 def _candidate_edges(distinct: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,10 +143,14 @@ def _candidate_edges(distinct: DataFrame, signed: DataFrame, similarity: Similar
     return tree_join.connect(members, similarity.fraction**3, _trust_bitmaps, similarity.block_weight)
 
 
-def _confirmed_edges(docs: DataFrame, neighbours: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_texts(neighbours: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = materialize(_with_layout(neighbours.withColumnRenamed("component", "group"), similarity), "neighbours")
     texts = docs.select("doc_id", fingerprint("text").alias("digest"), F.col("text").alias("payload"))
     members = lookup_join(texts, wanted, ["digest"], spread_by="doc_id").filter("doc_id <=> first_id")
+    return members.dropDuplicates(["node"])
+
+
+def _text_reader(similarity: Similarity) -> tree_join.Reader:
     threshold = similarity.fraction
 
     def read(payloads: Sequence[str]):
@@ -149,7 +162,7 @@ def _confirmed_edges(docs: DataFrame, neighbours: DataFrame, similarity: Similar
 
         return [bitmap_of(own, _WIDE_BITS) for own in sets], confirm
 
-    return tree_join.connect(members.dropDuplicates(["node"]), threshold, read, similarity.block_weight)
+    return read
 
 
 def _with_layout(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,6 +5,7 @@ member with the lowest number. Members that reach the pivot are connected with e
 rest are then joined with the other blocks, so a large group of near copies takes work in proportion to its size.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from itertools import groupby
@@ -18,12 +19,17 @@ from titlemill.llm.signature_tree import Traversal, build_tree, leaf
 from titlemill.operators.skew import lookup_join
 from titlemill.sources.scratch import materialize
 
-# From the members' payloads: their signatures, and a function that confirms a pair by their positions.
-Reader = Callable[[Sequence], tuple[Sequence[bytes], Callable[[int, int], bool]]]
+# Confirms a pair of members by their positions.
+Confirm = Callable[[int, int], bool]
+# From the members' payloads: their signatures, and how to confirm a pair.
+Reader = Callable[[Sequence], tuple[Sequence[bytes], Confirm]]
+# The columns of the members that one task joins at once.
+_Tile = dict[str, tuple]
 
 # A member weighs its elements and this much, which bounds the number of members in a block too.
 _MEMBER_WEIGHT = 1000
 _TILE = ["group", "block", "guest_block"]
+_NO_GUESTS = -1
 
 
 def block_count(block_weight: int) -> Column:
@@ -38,8 +44,8 @@ def connect(members: DataFrame, threshold: Fraction, read: Reader, block_weight:
     """
     members = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     homes = F.when(F.col("node") == F.col("pivot"), _all_of("blocks")).otherwise(F.array("block"))
-    alone = members.withColumn("block", F.explode(homes)).withColumns({"guest_block": F.lit(-1), "guest": F.lit(False)})
-    roots = materialize(_traverse(alone, threshold, read), "roots")
+    alone = members.withColumns({"block": F.explode(homes), "guest_block": F.lit(_NO_GUESTS), "guest": F.lit(False)})
+    roots = materialize(_roots(alone, threshold, read), "roots")
 
     loose = roots.filter("loose")
     if not loose.isEmpty():
@@ -52,35 +58,74 @@ def connect(members: DataFrame, threshold: Fraction, read: Reader, block_weight:
             .withColumns({"guest_block": F.pmod(F.xxhash64("node"), "guest_blocks"), "guest": F.lit(True)})
             .withColumn("block", F.explode(F.array_remove(_all_of("blocks"), F.col("block"))))
         )
-        roots = roots.union(_traverse(hosts.unionByName(guests), threshold, read))
+        roots = roots.union(_roots(hosts.unionByName(guests), threshold, read))
     return roots.filter("node != root").select("root", "node").toDF("a", "b").distinct()
 
 
+def count_links(members: DataFrame, threshold: Fraction, read: Reader) -> DataFrame:
+    """Per linked ``node``: as ``links``, the sum of the ``copies`` of all members of its one group that it links with.
+
+    A count can't pass over members that are connected already, so every pair of a group's blocks is a tile.
+    """
+
+    def counts(tile: _Tile) -> Iterable[tuple]:
+        (signatures, confirm), links = read(tile["payload"]), Counter()
+
+        def tally(one: int, other: int) -> bool:
+            if confirm(one, other):
+                links[tile["node"][one]] += tile["copies"][other]
+                links[tile["node"][other]] += tile["copies"][one]
+            return False
+
+        _traverse(tile, signatures, threshold, tally)
+        return links.items()
+
+    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
+    guest_block = F.when(own != other, F.greatest(own, other)).otherwise(_NO_GUESTS)
+    tiles = members.withColumn("other", F.explode(_all_of("blocks")))
+    tiles = tiles.withColumns({"block": F.least(own, other), "guest_block": guest_block, "guest": own > other})
+    counted = _per_tile(tiles, ["copies"], counts, "node long, links long")
+    return counted.groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def _all_of(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _traverse(tiles: DataFrame, threshold: Fraction, read: Reader) -> DataFrame:
+def _roots(tiles: DataFrame, threshold: Fraction, read: Reader) -> DataFrame:
     """The ``root`` of each member that has one, and the ``loose`` members of split groups, which miss their pivot."""
 
-    def roots(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for (group, _, guest_block, pivot, blocks), tile in groupby(rows_of(batches), lambda row: row[:5]):
-            nodes, sizes, guests, payloads = zip(*(row[5:] for row in tile))
-            signatures, confirm = read(payloads)
-            sides = [], []
-            for member, guest in enumerate(guests):
-                sides[guest].append(leaf(member, sizes[member], signatures[member]))
-            traversal = Traversal(len(nodes), threshold, confirm)
-            if guest_block < 0:
-                traversal.within(build_tree(sides[0]))
-            elif all(sides):
-                traversal.between(*map(build_tree, sides))
-            for member, node in enumerate(nodes):
-                root = nodes[traversal.root(member)]
-                loose = guest_block < 0 and blocks > 1 and root != pivot
-                if loose or root != node:
-                    yield group, node, root, sizes[member], loose
-
-    ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "node")
-    columns = [*_TILE, "pivot", "blocks", "node", "size", "guest", "payload"]
-    return map_to_rows(ordered.select(columns), roots, "group long, node long, root long, size long, loose boolean")
+    def roots(tile: _Tile) -> Iterator[tuple]:
+        signatures, confirm = read(tile["payload"])
+        traversal = _traverse(tile, signatures, threshold, confirm)
+        split = tile["guest_block"][0] == _NO_GUESTS and tile["blocks"][0] > 1
+        for member, node in enumerate(tile["node"]):
+            root = tile["node"][traversal.root(member)]
+            loose = split and root != tile["pivot"][0]
+            if loose or root != node:
+                yield tile["group"][0], node, root, tile["size"][member], loose
+
+    return _per_tile(tiles, ["pivot", "blocks"], roots, "group long, node long, root long, size long, loose boolean")
+
+
+def _traverse(tile: _Tile, signatures: Sequence[bytes], threshold: Fraction, confirm: Confirm) -> Traversal:
+    """Join a tile's tree with itself, or that of its hosts with that of its guests."""
+    sides = [], []
+    for member, (size, guest) in enumerate(zip(tile["size"], tile["guest"])):
+        sides[guest].append(leaf(member, size, signatures[member]))
+    traversal = Traversal(len(signatures), threshold, confirm)
+    if tile["guest_block"][0] == _NO_GUESTS:
+        traversal.within(build_tree(sides[0]))
+    elif all(sides):
+        traversal.between(*map(build_tree, sides))
+    return traversal
+
+
+def _per_tile(tiles: DataFrame, extra: list[str], work: Callable[[_Tile], Iterable[tuple]], schema: str) -> DataFrame:
+    columns = [*_TILE, "node", "size", "guest", "payload", *extra]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for _, rows in groupby(rows_of(batches), lambda row: row[: len(_TILE)]):
+            yield from work(dict(zip(columns, zip(*rows))))
+
+    return map_to_rows(tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "node").select(columns), run, schema)
