@@ -18,6 +18,8 @@ from titlemill.operators.skew import lookup_join
 from titlemill.sources.scratch import materialize, release
 
 _SHELLS_PER_DOUBLING = 32
+# Medians are read from bins that are about this share of their values wide.
+_BIN_WIDTH = 1 / 256
 
 
 def fit_robust_covariances(
@@ -37,10 +39,8 @@ def fit_robust_covariances(
     :param min_spread: this standard deviation is added in every direction, so that a statistic which is the same in
         most points leaves the matrix invertible (Boudt and others, 2020).
     """
-    medians = F.array(*[F.percentile_approx(F.col("x")[axis], 0.5, 1000) for axis in range(dimensions)])
     identity = F.lit([float(row == column) / min_spread**2 for row, column in product(range(dimensions), repeat=2)])
-    cohorts = points.groupBy("cohort").agg(F.count("*").alias("n"), medians.alias("center"))
-    start = cohorts.filter(F.col("n") >= min_points).select("cohort", "center", identity, F.lit(math.inf))
+    start = _medians(points, min_points, min_spread).select("cohort", "center", identity, F.lit(math.inf))
     models = materialize(start.toDF("cohort", "center", "precision", "lowest"), "covariances")
     while True:
         concentrated = _concentrate(points, models, dimensions, support, min_spread)
@@ -73,6 +73,21 @@ def _chi_square_cdf(value: float, degrees: int) -> float:
     return math.fsum(math.exp(power * math.log(value / 2) - value / 2 - math.lgamma(power + 1)) for power in powers)
 
 
+def _medians(points: DataFrame, min_points: int, min_spread: float) -> DataFrame:
+    """Each large enough ``cohort``'s ``center``, from histograms, which are the same however the points are dealt."""
+    place = F.round(F.asinh(F.col("value") / min_spread) / _BIN_WIDTH).alias("bin")
+    bins = points.select("cohort", F.posexplode("x").alias("axis", "value")).groupBy("cohort", "axis", place).count()
+    axis = Window.partitionBy("cohort", "axis")
+    return (
+        bins.withColumns({"n": F.sum("count").over(axis), "so_far": F.sum("count").over(axis.orderBy("bin"))})
+        .filter((F.col("n") >= min_points) & (2 * F.col("so_far") >= F.col("n")))
+        .groupBy("cohort", "axis")
+        .agg((min_spread * F.sinh(F.min("bin") * _BIN_WIDTH)).alias("median"))
+        .groupBy("cohort")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "median")))["median"].alias("center"))
+    )
+
+
 def _concentrate(points: DataFrame, models: DataFrame, dimensions: int, support: float, min_spread: float) -> DataFrame:
     axes = range(dimensions)
     moments = {f"m{i}": f"x[{i}]" for i in axes}
