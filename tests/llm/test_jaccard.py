@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
 from tests.llm.plain import smallest_reachable
 from tests.support import assert_same_rows, tuples
-from titlemill.llm import jaccard, queries
+from titlemill.llm import jaccard, queries, tree_join
 from titlemill.llm.shingles import meeting_keys
 from titlemill.llm.signature_tree import Traversal, bitmap_of, build_tree, leaf, may_reach
 from titlemill.operators import skew
@@ -87,6 +87,22 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch, similarity):
     assert_same_rows(jaccard.similar_classes(docs, similarity, count_links=True), all_pairs(rows, similarity))
 
 
+def test_a_long_chain_of_near_misses_is_not_joined_with_itself(spark, monkeypatch):
+    per_tile, sent = tree_join._per_tile, []
+
+    def counting(tiles, *arguments):
+        sent.append(tiles.count())
+        return per_tile(tiles, *arguments)
+
+    monkeypatch.setattr(tree_join, "_per_tile", counting)
+    starts = [*range(0, 14 * 400, 14), 7, 1401, 2807]
+    rows = [(n, " ".join(f"w{start + word}" for word in range(100))) for n, start in enumerate(starts)]
+    similarity = jaccard.Similarity(5, 0.8, block_weight=12_000)
+    found = jaccard.similar_classes(documents(spark, [text for _, text in rows]), similarity)
+    assert_same_rows(found, [row[:3] for row in all_pairs(rows, similarity)])
+    assert max(sent) < 10 * len(rows)
+
+
 def test_one_row_of_each_class_stays_even_if_ids_repeat(spark):
     first, second, third = (prose(seed, 120) for seed in range(3))
     staying = [(1, first), (1, second), (None, third), (7, None), (8, None), (9, "")]

@@ -7,7 +7,8 @@ over groups that provably lose no link:
    each such pair are put into a group.
 2. Trees over these groups, which see only compact bitmaps, connect documents into neighbourhoods.
 3. Each text that has neighbours is shuffled, once. Trees with wider bitmaps are traversed over each neighbourhood,
-   and the pairs of leaves that they can't prune are checked on the sets themselves.
+   and the pairs of leaves that they can't prune are checked on the sets themselves. A very large neighbourhood may be
+   a sparse chain, so it is traversed group by group instead.
 """
 
 from collections.abc import Sequence
@@ -31,6 +32,8 @@ from titlemill.operators.skew import lookup_join, sharing_a_key
 from titlemill.sources.scratch import materialize, materialized, release
 
 _COMPACT_BITS, _WIDE_BITS = 3, 16
+# Joining up to this many blocks with each other moves fewer texts than sending each to all its groups.
+_WHOLE_BLOCKS = 4
 
 
 @dataclass(frozen=True)
@@ -79,8 +82,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     release(signed)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", fingerprint("text").alias("digest"))
     placed = lookup_join(rows, classes, ["digest"], spread_by="doc_id", how="left")
-    leaders = placed.filter("leads AND doc_id <=> component_id").dropDuplicates(["digest"])
-    return placed.filter("leads IS NULL").unionByName(leaders).select("row.*")
+    alone, leading = F.isnull("leads"), F.expr("leads AND doc_id <=> component_id")
+    if classes.filter("leads AND repeated").isEmpty():
+        return placed.filter(alone | leading).select("row.*")
+    return placed.filter(alone).unionByName(placed.filter(leading).dropDuplicates(["digest"])).select("row.*")
 
 
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -111,43 +116,68 @@ def _signature(docs: DataFrame, similarity: Similarity) -> Column:
 def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
     """Per ``digest`` in a class of several rows: the ``component_id``, and whether this text ``leads`` the class."""
     worded = signed.filter("size > 0")
-    firsts = [F.min(name).alias(alias) for name, alias in (("node", "node"), ("doc_id", "first_id"), ("size", "size"))]
-    texts = materialize(worded.groupBy("digest").agg(*firsts, F.count("*").alias("copies")), "texts")
+    texts = _texts(worded)
     copied = materialize(texts.filter("copies > 1").select("digest", F.col("node").alias("original")), "copied")
     distinct = lookup_join(worded, copied, ["digest"], "node", "left").filter("original IS NULL OR original = node")
 
-    neighbourhoods = connected_components(_candidate_edges(distinct, signed, similarity))
-    members, read = _with_texts(texts.join(neighbourhoods, "node"), docs, similarity), _text_reader(similarity)
+    groups = _groups(distinct)
+    neighbourhoods = connected_components(_candidate_edges(groups, signed, similarity))
+    neighbours = _with_layout(texts.join(neighbourhoods.toDF("node", "group"), "node"), similarity)
+    neighbours = materialize(neighbours, "neighbours")
+    members, read = _with_texts(_split_large(neighbours, groups, similarity), docs), _text_reader(similarity)
     led = with_leaders(texts, tree_join.connect(members, similarity.fraction, read, similarity.block_weight))
     several = led.join(neighbourhoods, "node", "left").filter("copies > 1 OR component IS NOT NULL")
-    columns = "digest", "leader.first_id AS component_id", "leader.node = node AS leads"
+    columns = "digest", "leader.first_id AS component_id", "leader.node = node AS leads", "repeated"
     if not count_links:
         return several.selectExpr(*columns)
-    counted = several.join(tree_join.count_links(members, similarity.fraction, read), "node", "left")
-    return counted.selectExpr(*columns, "copies - 1 + zeroifnull(links) AS n_links")
+    links = tree_join.count_links(_with_texts(neighbours, docs), similarity.fraction, read)
+    return several.join(links, "node", "left").selectExpr(*columns, "copies - 1 + zeroifnull(links) AS n_links")
 
 
-def _candidate_edges(distinct: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    postings = distinct.select(F.explode("keys").alias("key"), "node")
-    postings = materialize(sharing_a_key(postings, ["key"], spread_by="node"), "postings")
-    # Long near copies share thousands of keys. All keys with the same lowest holder make one group, so that a bitmap
-    # is sent to a few groups and not to every key.
-    lowest = materialize(postings.groupBy("key").agg(F.min("node").alias("group")), "keys")
-    placed = lookup_join(postings, lowest, ["key"], spread_by="node").select("group", "node")
-    bitmaps = signed.select("node", "size", "payload")
-    members = _with_layout(materialize(placed.distinct(), "placed").join(bitmaps, "node"), similarity)
-    release(postings, lowest)
+@materialized
+def _texts(signed: DataFrame) -> DataFrame:
+    """Per ``digest``: its lowest ``node`` and ``first_id``, its ``copies``, and whether any id is ``repeated``."""
+    node = F.min("node").alias("node")
+    rows = signed.groupBy("digest", "size", "doc_id").agg(node, F.count("*").alias("rows"))
+    summaries = "min(doc_id) AS first_id", "sum(rows) AS copies", "max(rows) > 1 AS repeated"
+    return rows.groupBy("digest", "size").agg(node, *map(F.expr, summaries))
+
+
+@materialized
+def _groups(distinct: DataFrame) -> DataFrame:
+    """Each ``node`` once in every ``group``, which is the lowest holder of a key that the node shares.
+
+    Long near copies share thousands of keys; this way a bitmap is sent to a few groups and not to every key.
+    """
+    shared = sharing_a_key(distinct.select(F.explode("keys").alias("key"), "node"), ["key"], spread_by="node")
+    placed = materialize(shared.selectExpr("nvl2(lowest, NULL, key) AS hot_key", "lowest", "node").distinct(), "placed")
+    hot, settled = placed.filter("lowest IS NULL").drop("lowest"), placed.filter("lowest IS NOT NULL")
+    holders = materialize(hot.groupBy("hot_key").agg(F.min("node").alias("lowest")), "holders")
+    together = settled.unionByName(lookup_join(hot, holders, ["hot_key"], spread_by="node"))
+    return together.selectExpr("lowest AS group", "node").distinct()
+
 
+def _candidate_edges(groups: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
+    members = _with_layout(groups.join(signed.select("node", "size", "payload"), "node"), similarity)
     # Texts that nearly link meet in several groups. With a lower bar they connect at once here, and are told apart
     # only once, in their neighbourhood.
     return tree_join.connect(members, similarity.fraction**3, _trust_bitmaps, similarity.block_weight)
 
 
-def _with_texts(neighbours: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    wanted = materialize(_with_layout(neighbours.withColumnRenamed("component", "group"), similarity), "neighbours")
+@materialized
+def _split_large(neighbours: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put the members of large neighbourhoods back into their ``groups``, numbered below 0 to keep them apart."""
+    large = F.col("blocks") > _WHOLE_BLOCKS
+    split = neighbours.filter(large).drop("group", "pivot", "blocks").join(groups, "node")
+    renumbered = split.withColumn("group", F.bitwise_not("group"))
+    return neighbours.filter(~large).unionByName(_with_layout(renumbered, similarity))
+
+
+def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", fingerprint("text").alias("digest"), F.col("text").alias("payload"))
     members = lookup_join(texts, wanted, ["digest"], spread_by="doc_id").filter("doc_id <=> first_id")
-    return members.dropDuplicates(["node"])
+    # Digest and id pick one row unless rows repeat, so only then do the texts need a shuffle to be made distinct.
+    return members if wanted.filter("repeated").isEmpty() else members.dropDuplicates(["group", "node"])
 
 
 def _text_reader(similarity: Similarity) -> tree_join.Reader:
