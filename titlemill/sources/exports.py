@@ -53,8 +53,7 @@ def inspect_export(spark: SparkSession, path: str, known: Inspection | None = No
     signature = _signature(spark, path)
     if known and known.signature == signature:
         return known
-    header = _header_line(lines, path)
-    return Inspection(signature, header, _checked_files(lines, header))
+    return _inspect(lines, path, signature)
 
 
 @contextmanager
@@ -71,7 +70,7 @@ def open_export(
     :raises UnreadableInputError: for an empty file, invalid UTF-8, part files with different headers, an
         unclosed quote, or a record with more fields than the header.
     """
-    _, header, files = inspect_export(spark, path, known)
+    _, header, files = inspect_export(spark, path, known) if known else _inspect(_existing_lines(spark, path), path)
     names = _column_names(next(csv.reader([header])))
     by_line_end = defaultdict(list)
     for uri, size, traits, _ in files:
@@ -96,6 +95,11 @@ def open_export(
         raise
 
 
+def _inspect(lines: DataFrame, path: str, signature: str = "") -> Inspection:
+    header = _header_line(lines, path)
+    return Inspection(signature, header, _checked_files(lines, header))
+
+
 def _existing_lines(spark: SparkSession, path: str) -> DataFrame:
     try:
         return read_lines(spark, [str(path)])
