@@ -62,6 +62,42 @@ def test_a_crowded_group_is_counted_exactly_across_blocks(spark):
     assert_same_rows(embeddings.link_embeddings(with_clashes(table), block_rows=16), all_pairs(tuples(table)))
 
 
+def test_crowds_that_overlap_or_fit_in_no_ball_are_counted_exactly(spark):
+    random = np.random.default_rng(5)
+    centres = unit(random.standard_normal((2, 32)))
+    beside = turned(centres[:1], 0.94, random)
+    clouds = [(centres[0], 0.995, 90), (centres[0], 0.96, 30), (beside[0], 0.995, 60), (centres[1], 0.965, 80)]
+    vectors = np.concatenate([turned(np.tile(centre, (rows, 1)), cosine, random) for centre, cosine, rows in clouds])
+    table = frame(spark, VECTORS, [(n, (vector * (1 + n)).tolist(), 1) for n, vector in enumerate(vectors)])
+    assert_same_rows(embeddings.link_embeddings(table, codes=60, block_rows=32), all_pairs(tuples(table)))
+
+
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Gets the number of vectors that are shuffled to be verified."""
+    verify, counts = embeddings._verify, []
+    monkeypatch.setattr(embeddings, "_verify", lambda tiles, bar: counts.append(tiles.count()) or verify(tiles, bar))
+    return counts
+
+
+def test_among_many_vectors_pairs_at_the_threshold_are_found_and_few_others_compared(spark, compared):
+    random = np.random.default_rng(7)
+    lone = unit(random.standard_normal((20_000, 64)))
+    vectors = np.concatenate([lone, turned(lone[:1000], 0.9301, random)])
+    table = frame(spark, VECTORS, [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)])
+    found = tuples(embeddings.link_embeddings(table).filter("NOT kept").select("vec_id", "component_id"))
+    assert len(found) >= 990 and all(copy == original + len(lone) for copy, original in found)
+    assert compared[0] < 3000
+
+
+def test_the_members_of_a_tight_crowd_are_not_compared_with_each_other(spark, compared):
+    random = np.random.default_rng(6)
+    crowd = turned(np.tile(unit(random.standard_normal((1, 32))), (3000, 1)), 0.995, random)
+    table = frame(spark, VECTORS, [(n, vector.tolist(), 1) for n, vector in enumerate(crowd)])
+    assert_same_rows(embeddings.link_embeddings(table), [(n, 2999, 0, n == 0) for n in range(3000)])
+    assert compared[0] < len(crowd)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)] + [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]

@@ -1,8 +1,10 @@
 """Near duplicates among embeddings: vectors meet in the spherical-cap filters that they pass, and are verified there.
 
-Equal vectors are merged first, and only ids are shuffled until it is known which filters hold several vectors. A
-crowded filter is cut into blocks whose pairs go to different tasks. A task returns counts and a spanning forest,
-never the pairs themselves.
+1. Equal vectors are merged, and each lists the filters that it passes. A filter with several is a bucket.
+2. Only ids and small sketches are shuffled to set aside the vectors that share a bucket by chance.
+3. The near copies that crowd a bucket form a tight ball, whose members need to meet only the vectors outside it.
+4. What must meet is cut into blocks whose pairs go to different tasks. A task returns counts and a spanning forest,
+   never the pairs themselves.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,14 +19,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from titlemill.errors import SettingsError
+from titlemill.llm import sign_sketch
+from titlemill.llm.balls import tight_balls
 from titlemill.llm.batches import batch_function, list_array, map_batches, offsets_of, rows_of, runs
 from titlemill.llm.cap_filters import CapFilters
 from titlemill.llm.classes import with_leaders
-from titlemill.llm.columns import fingerprint
+from titlemill.llm.columns import fingerprint, with_fields
+from titlemill.operators.ranking import first_per_key
 from titlemill.operators.skew import lookup_join
 from titlemill.sources.scratch import materialize, materialized
 
-_BUCKET = ["label", "dimensions", "filter"]
+# A bucket with more vectors than this is searched for a ball; a smaller one is screened by sketches.
+_CROWDED_ROWS = 32
 _FOUND_SCHEMA = pa.schema([(name, pa.int64()) for name in ("node", "root", "links")])
 
 
@@ -51,7 +57,7 @@ def link_embeddings(
     digest = F.when(usable, fingerprint("label", vector)).alias("digest")
     rows = embeddings.select("vec_id", "label", "embedding", digest)
 
-    linked = _linked(rows, threshold, _passed_filters(rows.sparkSession, threshold, codes, seed), block_rows)
+    linked = _linked(rows, threshold, _filters_and_sketch(rows.sparkSession, threshold, codes, seed), block_rows)
     component = F.coalesce("first_id", "vec_id")
     return lookup_join(rows.select("vec_id", "digest"), linked, ["digest"], spread_by="vec_id", how="left").select(
         "vec_id",
@@ -62,7 +68,7 @@ def link_embeddings(
 
 
 @materialized
-def _linked(rows: DataFrame, threshold: float, filters: Column, block_rows: int) -> DataFrame:
+def _linked(rows: DataFrame, threshold: float, filters_and_sketch: Column, block_rows: int) -> DataFrame:
     """Per ``digest`` whose rows have links: their number ``n_links``, and the ``first_id`` of their class."""
     merged = rows.filter(F.isnotnull("digest")).groupBy("digest")
     distinct = merged.agg(
@@ -70,10 +76,16 @@ def _linked(rows: DataFrame, threshold: float, filters: Column, block_rows: int)
         F.count("*").alias("copies"),
         *[F.first(name).alias(name) for name in ("label", "embedding")],
     )
-    decoded = distinct.withColumn("filters", filters)
+    decoded = with_fields(distinct, filters_and_sketch, ["filters", "sketch"])
     vectors = materialize(decoded.withColumn("node", F.monotonically_increasing_id()), "vectors")
 
-    found = materialize(_verify(_tiles(vectors, block_rows), threshold), "links")
+    members = _bucket_members(vectors, threshold)
+    fullest = F.max(F.struct("rows", "bucket"))["bucket"].alias("crowd")
+    crowds = members.filter(F.col("rows") > _CROWDED_ROWS).groupBy("node").agg(fullest)
+    balls = tight_balls(vectors.join(crowds, "node"), threshold)
+    members = members.join(balls.selectExpr("node", "root AS ball"), "node", "left")
+
+    found = materialize(_verify(_tiles(vectors, members, block_rows), threshold).union(balls), "links")
     edges = found.filter("node != root").select("root", "node").toDF("a", "b").distinct()
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     classes = with_leaders(vectors.select("digest", "node", "first_id", "copies"), edges).join(links, "node", "left")
@@ -88,66 +100,107 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _passed_filters(spark: SparkSession, threshold: float, codes: int, seed: int) -> Column:
+def _filters_and_sketch(spark: SparkSession, threshold: float, codes: int, seed: int) -> Column:
     def prepare():
         filters_for = cache(lambda dimensions: CapFilters(dimensions, threshold, codes, seed))
+        planes_for = cache(lambda dimensions: sign_sketch.draw_planes(dimensions, seed))
 
-        def decode(vectors: pa.ListArray) -> pa.ListArray:
+        def decode(vectors: pa.ListArray) -> pa.StructArray:
             sizes, owners, numbers = pc.list_value_length(vectors).to_numpy(), [], []
+            sketches = np.empty((len(vectors), sign_sketch.WORDS), np.int64)
             for size in np.unique(sizes).tolist():
                 chosen = np.flatnonzero(sizes == size)
-                matrix = vectors.take(chosen).flatten().to_numpy().reshape(-1, size)
-                rows, passed = filters_for(size).passed(_unit_rows(matrix))
+                units = _unit_rows(vectors.take(chosen).flatten().to_numpy().reshape(-1, size))
+                rows, passed = filters_for(size).passed(units)
                 owners.append(chosen[rows])
                 numbers.append(passed)
+                sketches[chosen] = sign_sketch.sketches_of(units, planes_for(size))
             owners, numbers = np.concatenate(owners), np.concatenate(numbers)
-            return list_array(numbers[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners)))
+            filters = list_array(numbers[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners)))
+            sketch = list_array(sketches.ravel(), np.arange(len(vectors) + 1) * sign_sketch.WORDS)
+            return pa.StructArray.from_arrays([filters, sketch], ["filters", "sketch"])
 
         return decode
 
-    return batch_function(spark, prepare, "array<long>", size=1 << 16)("embedding")
+    return batch_function(spark, prepare, "filters array<long>, sketch array<long>", size=1 << 16)("embedding")
+
+
+@materialized
+def _bucket_members(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` in every ``bucket`` of its label in which it may find a link, with that bucket's ``rows``."""
+    key = ["label", "dimensions", "filter"]
+    postings = vectors.selectExpr("node", "sketch", "label", "size(embedding) dimensions", "explode(filters) filter")
+    shared = postings.groupBy(key).count().filter("count > 1").withColumn("bucket", F.monotonically_increasing_id())
+    placed = lookup_join(postings, materialize(shared, "filters"), key, spread_by="node")
+    members = materialize(_screened(placed, threshold), "members")
+
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    # Of buckets that hold the very same vectors, one is enough.
+    distinct = buckets.groupBy("members", "rows").agg(F.min("bucket").alias("bucket")).drop("members")
+    return lookup_join(members, materialize(distinct, "buckets"), ["bucket"], spread_by="node")
+
+
+def _screened(placed: DataFrame, threshold: float) -> DataFrame:
+    """The ``bucket`` and ``node`` of rows whose sketch is close to another there. A crowded bucket isn't gathered."""
+    in_crowd = F.when(F.col("count") > _CROWDED_ROWS, F.col("node")).alias("in_crowd")
+    gathered = placed.groupBy("bucket", in_crowd).agg(F.collect_list(F.struct("node", "sketch")).alias("held"))
 
+    def may_link(one: Column, other: Column) -> Column:
+        return (one["node"] != other["node"]) & sign_sketch.may_be_close(one["sketch"], other["sketch"], threshold)
+
+    staying = F.filter("held", lambda one: F.isnotnull("in_crowd") | F.exists("held", lambda two: may_link(one, two)))
+    return gathered.select("bucket", F.explode(staying["node"]).alias("node"))
+
+
+def _places(members: DataFrame, block_rows: int) -> DataFrame:
+    """Per ``node``, its ``places``: in each bucket, its ``block`` and how many of the first blocks it ``meets``.
+
+    A bucket's largest ``ball`` is its core. The core's blocks come last and don't meet each other.
+    """
+    shares = members.filter(F.isnotnull("ball")).groupBy("bucket", "ball").count()
+    cores = first_per_key(shares, ["bucket"], [F.desc("count"), "ball"]).toDF("bucket", "core", "core_rows")
+    core_rows, in_core, spread = F.zeroifnull("core_rows"), F.col("ball") == F.col("core"), F.xxhash64("node")
+    outer, inner = F.ceil((F.col("rows") - core_rows) / block_rows), F.ceil(core_rows / block_rows)
+    block = F.when(in_core, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)).alias("block")
+    meets = F.when(in_core, outer).otherwise(outer + inner).alias("meets")
+    return (
+        lookup_join(members, materialize(cores, "cores"), ["bucket"], spread_by="node", how="left")
+        .filter(outer > 0)
+        .groupBy("node", "ball")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", block, meets))).alias("places"))
+    )
 
-def _tiles(vectors: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once for every block that it must meet in each of its filters, with its ``earlier`` filters."""
-    vectors = vectors.withColumn("dimensions", F.size("embedding"))
-    postings = vectors.select("label", "dimensions", F.explode("filters").alias("filter"), "node")
-    shared = postings.groupBy(_BUCKET).agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("node")).alias("members"))
-    # Of filters that hold the very same vectors, one is enough.
-    buckets = shared.filter("rows > 1").groupBy("label", "dimensions", "members", "rows")
-    buckets = materialize(buckets.agg(F.min("filter").alias("filter")).drop("members"), "buckets")
 
-    places = F.sort_array(F.collect_list(F.struct("filter", F.ceil(F.col("rows") / block_rows).alias("blocks"))))
-    placed = lookup_join(postings, buckets, _BUCKET, spread_by="node").groupBy("node").agg(places.alias("places"))
-    block = F.pmod(F.xxhash64("node"), "place.blocks")
+def _tiles(vectors: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
+    """Each vector once for every block that it must meet in each of its buckets, with its ``earlier`` buckets."""
     return (
-        vectors.join(placed, "node")
+        vectors.join(_places(members, block_rows), "node")
         .select("*", F.posexplode("places").alias("rank", "place"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("place.blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("place.meets") - 1)))
         .select(
-            "label",
-            "dimensions",
-            "place.filter",
-            F.least(block, "other").alias("low"),
-            F.greatest(block, "other").alias("high"),
-            block.alias("block"),
+            "place.bucket",
+            F.least("place.block", "other").alias("low"),
+            F.greatest("place.block", "other").alias("high"),
+            "place.block",
             "node",
+            F.coalesce("ball", "node").alias("ball"),
             "copies",
             "embedding",
-            F.slice("places.filter", 1, F.col("rank")).alias("earlier"),
+            F.slice("places.bucket", 1, F.col("rank")).alias("earlier"),
         )
     )
 
 
 def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
-    """Per tile and linked ``node``: the rows that it ``links`` with there, and the ``root`` of its tree."""
-    key = [*_BUCKET, "low", "high"]
+    """Per tile and linked ``node``: the rows outside its ball that it ``links`` with, and its tree's ``root``."""
+    key = ["bucket", "low", "high"]
 
     def verified(rows: Iterable[tuple]) -> Iterator[np.ndarray]:
         for (*_, low, high), tile in groupby(rows, lambda row: row[: len(key)]):
             *columns, earlier = zip(*(row[len(key) :] for row in tile))
-            blocks, nodes, copies, vectors = map(np.array, columns)
+            blocks, nodes, balls, copies, vectors = map(np.array, columns)
             linked = _links(_unit_rows(vectors), earlier, blocks == low, blocks == high, threshold)
+            linked &= balls[:, None] != balls
             members = np.flatnonzero(linked.any(axis=1))
             if len(members):
                 yield np.stack((nodes, nodes[_roots(linked, members)], linked @ copies))[:, members]
@@ -161,14 +214,13 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
 
 
 def _links(vectors: np.ndarray, earlier: tuple, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-    """The symmetric matrix of links between two blocks. A pair counts only in the first filter that it shares."""
+    """The symmetric matrix of links between two blocks. A pair counts only in the first bucket that it shares."""
     close = vectors[left] @ vectors[right].T >= threshold
     filters, columns = np.unique(np.concatenate(earlier), return_inverse=True)
     passes = np.zeros((len(vectors), len(filters)), np.float32)
     passes[np.repeat(np.arange(len(vectors)), list(map(len, earlier))), columns] = 1
     linked = np.zeros((len(vectors), len(vectors)), bool)
     linked[np.ix_(left, right)] = close & (passes[left] @ passes[right].T == 0)
-    np.fill_diagonal(linked, False)
     return linked | linked.T
 
 
