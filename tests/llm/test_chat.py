@@ -1,5 +1,6 @@
 """Chat formatting by exact round trips. All turns in this file are made up for the tests."""
 
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -61,6 +62,17 @@ def test_odd_turns_are_read_back_exactly(spark, path):
     assert chat_audit.read_back(chat.format_conversations(frame(spark, TURNS, []), path), path).count() == 0
 
 
+def test_ids_and_masks_equal_those_of_the_library_and_its_offsets(spark, path):
+    roles = ["user", "assistant"] * 2
+    rows = [(n, turn, role, text) for n, text in enumerate(ODD_TEXTS) for turn, role in enumerate(roles)]
+    tokenizer = TEMPLATE.tokenizer(path.read_bytes())
+    for *_, text, ids, mask in tuples(chat.format_conversations(frame(spark, TURNS, rows), path)):
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        spans = [said.span(1) for said in re.finditer(r"(?s)assistant<\|im_sep\|>(.*?)<\|im_end\|>", text)]
+        assert ids == encoding.ids
+        assert mask == [any(start <= at < end for start, end in spans) for at, _ in encoding.offsets]
+
+
 def test_the_parts_of_a_very_long_conversation_equal_the_whole(spark, path):
     turns = frame(spark, TURNS, [(1, n, ("user", "assistant")[n % 2], prose(n, 9, "fr")) for n in range(300)])
     (whole,) = tuples(chat.format_conversations(turns, path))
@@ -71,6 +83,14 @@ def test_the_parts_of_a_very_long_conversation_equal_the_whole(spark, path):
     assert_same_rows(chat_audit.read_back(split, path), [(*expected_digests(tuples(turns))[0], len(whole[3]))])
 
 
+def test_only_a_row_that_is_a_whole_conversation_has_no_part(spark, path):
+    rows = [(1, 0, "user", "Hi"), (2, 0, "user", "x" * 99), (2, 1, "assistant", "y" * 99)]
+    rows += [(None, turn, "user", "Hi") for turn in (0, 5000)]
+    formatted = chat.format_conversations(frame(spark, TURNS, rows), path, part_characters=150)
+    assert_same_rows(formatted.select("conv_id", "part"), [(1, None), (2, 0), (2, 1), (None, 0), (None, 0)])
+    assert_same_rows(chat_audit.read_back(formatted, path).drop("formatted_chars"), expected_digests(rows))
+
+
 def test_the_end_marker_can_be_learned_too(spark, path):
     template = chat.ChatTemplate(train_on_end=True)
     turns = frame(spark, TURNS, [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello 🙂")])

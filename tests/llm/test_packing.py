@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import tuples
 from titlemill.errors import SettingsError
 from titlemill.llm import packing, queries
-from titlemill.llm.byte_bpe import byte_bpe_encoder
+from titlemill.llm.byte_bpe import byte_bpe_encoder, load_byte_bpe
 from titlemill.llm.chunks import vocabulary_path
 
 
@@ -32,7 +32,7 @@ def ids_of(path):
 
 @pytest.fixture(scope="module")
 def encode(path):
-    return byte_bpe_encoder(path.read_bytes())
+    return byte_bpe_encoder(load_byte_bpe(path.read_bytes()))
 
 
 @settings(deadline=None, max_examples=300)
@@ -43,7 +43,7 @@ def test_encoding_by_table_equals_the_library(encode, ids_of, texts):
 
 def test_a_tokenizer_that_alters_texts_is_refused():
     with pytest.raises(SettingsError):
-        byte_bpe_encoder(vocabulary_path("word_bpe_49k.json").read_bytes())
+        load_byte_bpe(vocabulary_path("word_bpe_49k.json").read_bytes())
 
 
 @given(st.dictionaries(st.integers(1, 40), st.integers(0, 9), max_size=6), st.integers(0, 90))

@@ -32,18 +32,23 @@ def load_byte_bpe(definition: bytes) -> Tokenizer:
     return tokenizer
 
 
-def byte_bpe_encoder(definition: bytes) -> Callable[[pa.StringArray], pa.ListArray]:
+def token_widths(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for; their running sum gives the offsets of a text's tokens."""
+    vocabulary = tokenizer.get_vocab()
+    widths = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    # The vocabulary spells each byte as one character; added tokens are spelled as they are.
+    widths[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        widths[number] = len(token.content.encode())
+    return widths
+
+
+def byte_bpe_encoder(tokenizer: Tokenizer) -> Callable[[pa.StringArray], pa.ListArray]:
     """A function that encodes batches of texts in one task.
 
     No token of such a tokenizer runs from a word into the space after it, so texts can be cut there.
     """
-    tokenizer = load_byte_bpe(definition)
-    vocabulary = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-    # The vocabulary spells each byte as one character; added tokens are spelled as they are.
-    token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-    for number, token in tokenizer.get_added_tokens_decoder().items():
-        token_bytes[number] = len(token.content.encode())
+    token_bytes = token_widths(tokenizer)
 
     def segment(chunks: list[str]) -> pa.ListArray:
         calls = runs(_lines(chunks), _LINES_PER_CALL)

@@ -7,7 +7,7 @@ spans of the assistant's texts and the spans of the tokens are both sorted; bina
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, chain, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from titlemill.errors import SettingsError
-from titlemill.llm.batches import map_to_rows, rows_of, runs
-from titlemill.llm.byte_bpe import load_byte_bpe
+from titlemill.llm.batches import list_rows, map_to_rows, offsets_of, rows_of, runs
+from titlemill.llm.byte_bpe import byte_bpe_encoder, load_byte_bpe, token_widths
 from titlemill.llm.chunks import share_vocabulary
+from titlemill.operators.skew import lookup_join
+from titlemill.sources.scratch import materialize
 
+_CHARACTERS_PER_CALL = 1 << 20
 _FORMATTED_SCHEMA = "conv_id long, section long, part long, text string, token_ids array<int>, loss_mask array<boolean>"
 
 
@@ -44,27 +47,30 @@ class ChatTemplate:
         openers = {control[:1] for control in controls} | {"\\"}
         if any(len(control) < 2 or control[0] == "\\" or openers & set(control[1:]) for control in controls):
             raise SettingsError("A control string needs two characters, and may hold no backslash or start of another")
+        if " " in "".join(self.markers):
+            raise SettingsError("A marker may hold no space")
+        spellings = "|".join(rf"{re.escape(control[0])}\\*+{re.escape(control[1:])}" for control in controls)
+        object.__setattr__(self, "_controls", re.compile(spellings))
 
     @property
     def markers(self) -> tuple[str, str, str]:
         return self.start, self.separator, self.end
 
     def escape(self, text: str) -> str:
-        return self._controls(r"\\*+").sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text)
+        return self._controls.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text)
 
     def unescape(self, text: str) -> str:
-        return self._controls(r"\\++").sub(lambda found: found[0][0] + found[0][2:], text)
+        return self._controls.sub(lambda found: found[0].replace("\\", "", 1), text)
 
     def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-        """The text of the ``(role, text)`` turns, and the spans in it, in code points, that are to be learned."""
+        """The text of the ``(role, text)`` turns, and the spans in it, in UTF-8 bytes, that are to be learned."""
         rendered, spans, length = [], [], 0
         for role, text in turns:
-            header, body = self.start + self.escape(role) + self.separator, self.escape(text)
-            length += len(header)
+            parts = self.start + self.escape(role) + self.separator, self.escape(text), self.end
+            _, start, end, length = accumulate((len(part.encode()) for part in parts), initial=length)
             if role in self.trained_roles:
-                spans.append((length, length + len(body) + self.train_on_end * len(self.end)))
-            length += len(body) + len(self.end)
-            rendered += [header, body, self.end]
+                spans.append((start, length if self.train_on_end else end))
+            rendered += parts
         return "".join(rendered), spans
 
     def parse(self, rendered: str) -> list[tuple[str, str]]:
@@ -78,10 +84,6 @@ class ChatTemplate:
         tokenizer.add_special_tokens(list(self.markers))
         return tokenizer
 
-    def _controls(self, backslashes: str) -> re.Pattern:
-        controls = self.markers + self.reserved
-        return re.compile("|".join(re.escape(c[0]) + backslashes + re.escape(c[1:]) for c in controls))
-
 
 def format_conversations(
     turns: DataFrame,
@@ -93,9 +95,9 @@ def format_conversations(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, each conversation's ``text``, ``token_ids`` and
     ``loss_mask``.
 
-    A conversation is one row unless it is far longer than any model's context. Then it has a ``section`` for every
-    ``section_turns`` turn numbers, which different tasks format, and these have a ``part`` for about every
-    ``part_characters``. Rows are cut at markers, so put together in that order they equal the whole.
+    A conversation is one row with a null ``part``, unless it is far longer than any model's context. Then it has a
+    ``section`` for every ``section_turns`` turn numbers, which different tasks format, and these have a ``part`` for
+    about every ``part_characters``. Rows are cut at markers, so put together in that order they equal the whole.
 
     A null text or role is empty. Every row is a turn, repeated ones too; equal turn numbers are ordered by role and
     text, and a null turn number comes last. Rows with a null ``conv_id`` form one conversation. No rows give none,
@@ -103,29 +105,36 @@ def format_conversations(
     """
     vocabulary = share_vocabulary(turns.sparkSession, tokenizer_path)
 
+    def rendered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for (*key, spread), section in groupby(rows_of(batches), lambda row: row[:3]):
+            parts = runs((row[3:] for row in section), part_characters, lambda turn: 32 + sum(map(len, turn)))
+            for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
+                yield *key, number if spread or number or following else None, *template.render(part)
+
     def formatted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer = None
-        for key, section in groupby(rows_of(batches), lambda row: row[:2]):
-            tokenizer = tokenizer or template.tokenizer(vocabulary.value)
-            said = (row[2:] for row in section)
-            for number, part in enumerate(runs(said, part_characters, lambda turn: 32 + sum(map(len, turn)))):
-                text, spans = template.render(part)
-                encoding = tokenizer.encode(text, add_special_tokens=False)
-                yield *key, number, text, np.array(encoding.ids, np.int32), span_mask(encoding.offsets, spans)
+        for run in runs(rendered(batches), _CHARACTERS_PER_CALL, lambda row: len(row[3])):
+            if tokenizer is None:
+                tokenizer = template.tokenizer(vocabulary.value)
+                encode, widths = byte_bpe_encoder(tokenizer), token_widths(tokenizer)
+            for (*row, spans), ids in zip(run, list_rows(encode(pa.array([row[3] for row in run])))):
+                yield *row, ids, span_mask(offsets_of(widths[ids]), spans)
 
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    turns = turns.select("conv_id", F.floor(F.col("turn") / section_turns).alias("section"), "turn", *texts)
+    sections = turns.groupBy("conv_id").agg((F.count_distinct(F.array("section")) > 1).alias("spread"))
     ordered = (
-        turns.select("conv_id", F.floor(F.col("turn") / section_turns).alias("section"), "turn", *texts)
+        lookup_join(turns, materialize(sections.filter("spread"), "spread"), ["conv_id"], spread_by="turn", how="left")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-        .drop("turn")
+        .select("conv_id", "section", "spread", "role", "text")
     )
     return map_to_rows(ordered, formatted, _FORMATTED_SCHEMA, row_bytes=lambda row: 256 + 3 * len(row[3]))
 
 
-def span_mask(token_spans: Sequence[tuple[int, int]], spans: Sequence[tuple[int, int]]) -> np.ndarray:
-    """Whether each token overlaps one of the spans. Tokens are in order; those of one character share its span."""
-    starts, ends = np.array(token_spans, np.int64).reshape(-1, 2).T.copy()
+def span_mask(offsets: np.ndarray, spans: Sequence[tuple[int, int]]) -> np.ndarray:
+    """Whether each token, which runs from its offset to the next, overlaps one of the spans."""
+    starts, ends = offsets[:-1], offsets[1:]
     mask = np.zeros(len(starts), bool)
     for start, end in spans:
         mask[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end, "left")] |= start < end

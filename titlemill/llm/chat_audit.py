@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from titlemill.llm.batches import map_to_rows, rows_of
 from titlemill.llm.chat import ChatTemplate, masked_texts
 from titlemill.llm.chunks import share_vocabulary
+from titlemill.sources.scratch import materialize
 
+_SPELLED_SCHEMA = (
+    "conv_id long, n_turns long, said string, loss_chars long, learned string, chars long, section long, part long"
+)
 _DIGEST_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -21,24 +25,37 @@ _DIGEST_SCHEMA = (
 def read_back(formatted: DataFrame, tokenizer_path: Path | str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per conversation, the number and digest of the turns parsed from its text, and of the characters under its mask.
 
-    A turn is digested as its role and its text, each followed by a line feed. The parts of a conversation stream
-    through the digests in order, so only one is in memory at a time.
+    A turn is digested as its role and its text, each followed by a line feed. A conversation of one row is digested
+    where it is read. The parts of a longer one stream through the digests in order, only one in memory at a time.
     """
     vocabulary = share_vocabulary(formatted.sparkSession, tokenizer_path)
 
-    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         tokenizer = None
-        for conv_id, parts in groupby(rows_of(batches), lambda row: row[0]):
+        for conv_id, text, ids, mask, *place in rows_of(batches):
             tokenizer = tokenizer or template.tokenizer(vocabulary.value)
-            turn_digest, loss_digest, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
-            for _, text, ids, mask in parts:
-                turns, learned = template.parse(text), "".join(masked_texts(tokenizer, template, ids, mask))
-                turn_digest.update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
-                loss_digest.update(learned.encode())
-                n_turns += len(turns)
-                loss_chars += len(learned)
-                formatted_chars += len(text)
-            yield conv_id, n_turns, turn_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
-
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
-    return map_to_rows(ordered.select("conv_id", "text", "token_ids", "loss_mask"), digests, _DIGEST_SCHEMA)
+            turns, learned = template.parse(text), "".join(masked_texts(tokenizer, template, ids, mask))
+            said = "".join(f"{role}\n{words}\n" for role, words in turns)
+            yield conv_id, len(turns), said, len(learned), learned, len(text), *place
+
+    rows = formatted.select("conv_id", "text", "token_ids", "loss_mask", "section", "part")
+    spelled = map_to_rows(rows, spell, _SPELLED_SCHEMA, row_bytes=lambda row: 256 + 2 * len(row[2]))
+    if_whole = {name: F.nvl2("part", name, F.sha2(name, 256)) for name in ("said", "learned")}
+    spelled = materialize(spelled.withColumns(if_whole), "spelled")
+
+    parts = spelled.filter("part IS NOT NULL").repartition("conv_id")
+    parts = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part").drop("section", "part")
+    whole = spelled.filter("part IS NULL").drop("section", "part")
+    return map_to_rows(parts, _digest_parts, _DIGEST_SCHEMA).union(whole)
+
+
+def _digest_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for conv_id, parts in groupby(rows_of(batches), lambda row: row[0]):
+        turn_digest, loss_digest, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0
+        for _, turns, said, learned_chars, learned, chars in parts:
+            turn_digest.update(said.encode())
+            loss_digest.update(learned.encode())
+            n_turns += turns
+            loss_chars += learned_chars
+            formatted_chars += chars
+        yield conv_id, n_turns, turn_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars

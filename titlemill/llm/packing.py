@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from titlemill.errors import SettingsError
 from titlemill.llm.batches import list_rows, map_to_rows, slices
-from titlemill.llm.byte_bpe import byte_bpe_encoder
+from titlemill.llm.byte_bpe import byte_bpe_encoder, load_byte_bpe
 from titlemill.llm.chunks import share_vocabulary
 
 _TOKEN = np.dtype("<u4")
@@ -65,7 +65,7 @@ def pack_documents(
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         encode, end = None, np.array([end_id], _TOKEN)
         for batch in batches:
-            encode = encode or byte_bpe_encoder(vocabulary.value)
+            encode = encode or byte_bpe_encoder(load_byte_bpe(vocabulary.value))
             encoded = (ids for texts in slices(batch["text"]) for ids in list_rows(encode(texts)))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 yield doc_id, np.concatenate((ids, end), dtype=_TOKEN, casting="unsafe")
