@@ -105,3 +105,9 @@ def test_the_supplied_corpus_is_packed_with_little_padding_and_no_shuffle(spark,
     rows = tuples(pieces)
     assert all(crc == zlib.crc32(ids[doc_id][start : start + length]) for doc_id, start, length, crc, *_ in rows)
     assert sum(row[2] for row in rows) == sum(map(len, ids.values())) > 0.99 * 2048 * len({row[5] for row in rows})
+
+
+def test_sequences_keep_their_ids_when_partitions_are_merged_afterwards(spark, path):
+    docs = documents(spark, [prose(seed, 40) for seed in range(30)]).repartition(3, "doc_id")
+    pieces = packing.pack_documents(docs, path, end_id=1, window=256)
+    assert sorted(tuples(pieces.coalesce(1))) == sorted(tuples(pieces))

@@ -11,12 +11,12 @@ reads through a pool of bounded size, and no token is shuffled.
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,12 +71,13 @@ def pack_documents(
                 yield doc_id, np.concatenate((ids, end), dtype=_TOKEN, casting="unsafe")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        return _placed(_sequences(tokenized(batches), window, max_padding, pool_tokens), first_id)
+        for first_id, own in groupby(batches, lambda batch: batch["partition"][0].as_py() << _SEQUENCE_BITS):
+            yield from _placed(_sequences(tokenized(own), window, max_padding, pool_tokens), first_id)
 
     # In a fixed order, a task that is run again makes the same sequences.
     ordered = docs.select(F.col("doc_id").cast("long"), "text").sortWithinPartitions("doc_id", "text")
-    return map_to_rows(ordered, pack, _PIECE_SCHEMA, row_bytes=lambda row: 256 + len(row[-1]))
+    numbered = ordered.withColumn("partition", F.spark_partition_id())
+    return map_to_rows(numbered, pack, _PIECE_SCHEMA, row_bytes=lambda row: 256 + len(row[-1]))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
