@@ -33,6 +33,13 @@ def test_ids_and_decoded_texts_equal_the_librarys(spark, path, library, table_by
     assert found == [(doc_id, ids, library.decode(ids) or "", "extra") for doc_id, ids in enumerate(wanted)]
 
 
+@pytest.mark.parametrize("texts", [ODD_TEXTS, []], ids=["odd", "none"])
+def test_a_round_trip_in_one_pass_equals_its_two_steps(spark, path, texts):
+    docs = with_clashes(documents(spark, texts))
+    stepwise = pieces.decode_pieces(pieces.encode_pieces(docs, path), path).toArrow()
+    assert_same_rows(pieces.round_trip(docs, path).toArrow().select(stepwise.column_names), tuples(stepwise))
+
+
 @pytest.mark.parametrize("texts", [[], [None], [""]])
 def test_a_corpus_without_any_character(spark, path, texts):
     decoded = pieces.decode_pieces(pieces.encode_pieces(documents(spark, texts), path), path)

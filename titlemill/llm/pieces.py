@@ -8,7 +8,7 @@ and tasks join its ids back to the words by position. A word that the table lack
 meets it. Only distinct words are shuffled, never their occurrences.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -24,14 +24,16 @@ from sentencepiece import SentencePieceProcessor
 from titlemill.errors import SettingsError
 from titlemill.llm.batches import batch_function, list_array, list_rows, map_batches, offsets_of, runs, slices
 from titlemill.llm.chunks import CHUNK_SCHEMA, ChunkTable, cut_at_spaces, share_vocabulary
+from titlemill.llm.columns import with_fields
 from titlemill.sources.scratch import materialize, release
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
+_TABLE_BYTES = 64 << 20
 _LISTING_BYTES = 16 << 20
 _CHARACTERS_PER_CALL = 1 << 18
 
 
-def encode_pieces(docs: DataFrame, model_path: Path | str, table_bytes: int = 64 << 20) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: Path | str, table_bytes: int = _TABLE_BYTES) -> DataFrame:
     """Add ``token_ids``: exactly what the ``sentencepiece`` library gives for the whole ``text``, with no added ids.
 
     A null or empty text has no ids. Every row is encoded, repeated ones too, and no rows give none. A model whose
@@ -40,26 +42,49 @@ def encode_pieces(docs: DataFrame, model_path: Path | str, table_bytes: int = 64
     :param table_bytes: bounds the broadcast table, which takes the most widespread words first. It decides only
         where a word is segmented, never its ids.
     """
+    encoder = _encoder(docs, share_vocabulary(docs.sparkSession, model_path), table_bytes)
+    return docs.withColumn("token_ids", batch_function(docs.sparkSession, encoder, "array<int>")("text"))
+
+
+def decode_pieces(encoded: DataFrame, model_path: Path | str) -> DataFrame:
+    """Add ``decoded``, the text that the library reads from ``token_ids``; null or no ids give the empty text."""
+    model = share_vocabulary(encoded.sparkSession, model_path)
+    decoded = batch_function(encoded.sparkSession, lambda: partial(_decode, _load(model)), "string")
+    return encoded.withColumn("decoded", decoded("token_ids"))
+
+
+def round_trip(docs: DataFrame, model_path: Path | str, table_bytes: int = _TABLE_BYTES) -> DataFrame:
+    """:func:`encode_pieces` and then :func:`decode_pieces`, with one Python worker per task instead of two."""
     model = share_vocabulary(docs.sparkSession, model_path)
+    encoder, results = _encoder(docs, model, table_bytes), ["token_ids", "decoded"]
+
+    def prepare():
+        encode, processor = encoder(), _load(model)
+
+        def both_ways(texts: pa.StringArray) -> pa.StructArray:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, _decode(processor, ids)], results)
+
+        return both_ways
+
+    coded = batch_function(docs.sparkSession, prepare, "token_ids array<int>, decoded string")
+    return with_fields(docs, coded("text"), results)
+
+
+def _encoder(docs: DataFrame, model: Broadcast, table_bytes: int) -> Callable[[], Callable]:
+    """Build the table of the documents' words, and return what gives a task its encoding function."""
     _require_word_bound_pieces(_load(model))
     table = docs.sparkSession.sparkContext.broadcast(_shared_words(docs, model, table_bytes))
 
-    def encoder():
+    def prepare():
         words = ChunkTable(partial(_segment, _load(model)), table.value, table.value.nbytes + _LISTING_BYTES)
         return lambda texts: words.encode(*_marked_words(texts))
 
-    return docs.withColumn("token_ids", batch_function(docs.sparkSession, encoder, "array<int>")("text"))
-
-
-def decode_pieces(encoded: DataFrame, model_path: Path | str) -> DataFrame:
-    """Add ``decoded``, the text that the library reads from ``token_ids``; null or no ids give the empty text."""
-    model = share_vocabulary(encoded.sparkSession, model_path)
+    return prepare
 
-    def decoder():
-        processor = _load(model)
-        return lambda lists: pa.array([processor.decode(ids.tolist()) or "" for ids in list_rows(lists)], pa.string())
 
-    return encoded.withColumn("decoded", batch_function(encoded.sparkSession, decoder, "string")("token_ids"))
+def _decode(processor: SentencePieceProcessor, lists: pa.ListArray) -> pa.StringArray:
+    return pa.array([processor.decode(ids.tolist()) or "" for ids in list_rows(lists)], pa.string())
 
 
 def _load(model: Broadcast) -> SentencePieceProcessor:

@@ -46,15 +46,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and the digest of each document's SentencePiece ids, and the digest of their decoded text."""
-    model = vocabulary_path(PIECE_MODEL_FILE)
-    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents"), model).select(
+    return pieces.round_trip(read_table(spark, data_dir, "documents"), vocabulary_path(PIECE_MODEL_FILE)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = pieces.decode_pieces(encoded, model)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
