@@ -158,7 +158,8 @@ def _groups(distinct: DataFrame) -> DataFrame:
 
 
 def _candidate_edges(groups: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    members = _with_layout(groups.join(signed.select("node", "size", "payload"), "node"), similarity)
+    bitmaps = lookup_join(signed.select("node", "size", "payload"), groups, ["node"], spread_by="node")
+    members = _with_layout(materialize(bitmaps, "bitmaps"), similarity)
     # Texts that nearly link meet in several groups. With a lower bar they connect at once here, and are told apart
     # only once, in their neighbourhood.
     return tree_join.connect(members, similarity.fraction**3, _trust_bitmaps, similarity.block_weight)
