@@ -55,6 +55,22 @@ def test_rows_that_share_a_key_are_found_without_gathering_a_hot_one(skewed):
     assert max(Counter(task for *_, task in found).values()) < 20_000 / 3
 
 
+def test_hot_keys_can_be_taken_from_a_superset_of_the_rows(skewed):
+    found = skew.sharing_a_key(skewed.filter("id IN (0, 1)"), ["key"], "id", among=skewed)
+    assert tuples(found.select("id", "lowest")) == [(0, None)]
+
+
+@pytest.mark.parametrize(
+    "value",
+    ["repeat('x', 8000)", "array_repeat(1L, 1000)", "map(1, named_struct('a.b', array(repeat('x', 8000), NULL)))"],
+    ids=["text", "numbers", "nested"],
+)
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, value):
+    lookup = materialize(spark.range(10_000).selectExpr("id", f"IF(id > 0, {value}, NULL) AS value"), "lookup")
+    assert skew.can_broadcast(lookup.filter("id < 5000"))
+    assert not skew.can_broadcast(lookup)
+
+
 def test_a_lookup_is_broadcast_only_while_its_files_are_small(skewed, plan, monkeypatch):
     lookup = materialize(skewed.select("key").distinct(), "lookup")
     assert "SortMergeJoin" not in plan(skew.lookup_join(skewed, lookup, ["key"], "id"))

@@ -11,12 +11,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructField, StructType
 
 from titlemill.sources.scratch import fits_in, materialize
 
-# A lookup table is broadcast if its Parquet files are no larger than this.
+# A lookup table is broadcast if neither its Parquet files nor its rows, once decoded, are larger than this.
 BROADCAST_BYTES = 8 * 1024 * 1024
+BROADCAST_DECODED_BYTES = 64 * 1024 * 1024
 
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 20
@@ -58,12 +59,16 @@ def salted_join(
     return null_safe_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def sharing_a_key(rows: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+def sharing_a_key(rows: DataFrame, keys: Sequence[str], spread_by: str, among: DataFrame | None = None) -> DataFrame:
     """The rows whose key another row has too, with the ``lowest`` value of ``spread_by`` under it, in one shuffle.
 
     A hot key is known to be shared, so its rows stay spread over many tasks; their ``lowest`` is null.
+
+    :param among: a superset of the rows that is cheaper to read. A key counts as hot if it is hot there, and the rows
+        themselves are then computed only once.
     """
-    salted = _salted(rows, keys, _hot_keys(rows, keys), lambda n: F.when(n > 1, F.pmod(F.xxhash64(spread_by), n)))
+    hot = _hot_keys(rows if among is None else among, keys)
+    salted = _salted(rows, keys, hot, lambda n: F.when(n > 1, F.pmod(F.xxhash64(spread_by), n)))
     together, is_hot = Window.partitionBy(*keys, "_salt"), F.isnotnull("_salt")
     summed = {"_rows": F.count("*").over(together), "lowest": F.when(~is_hot, F.min(spread_by).over(together))}
     return salted.withColumns(summed).filter((F.col("_rows") > 1) | is_hot).drop("_rows", "_salt")
@@ -85,12 +90,39 @@ def _salted(rows: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Callable
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Like :func:`salted_join` for a ``lookup`` that is read from files; while those are small it is broadcast."""
-    if fits_in(lookup, BROADCAST_BYTES):
+    """Like :func:`salted_join` for a ``lookup`` that is read from files; while it is small it is broadcast."""
+    if can_broadcast(lookup):
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, spread_by, how)
 
 
+def can_broadcast(lookup: DataFrame) -> bool:
+    """Whether the lookup is read from small files and is small in memory too.
+
+    Repeated values compress to almost nothing, so the rows of small files are measured as well.
+    """
+    if not fits_in(lookup, BROADCAST_BYTES):
+        return False
+    rows = lookup.select(F.struct("*").alias("row"))
+    (decoded,) = rows.agg(F.sum(F.lit(_decoded_bytes(F.col("row"), lookup.schema)))).first()
+    return (decoded or 0) <= BROADCAST_DECODED_BYTES
+
+
+def _decoded_bytes(value: Column, kind: DataType) -> Column | int:
+    """About the memory that a value takes in a row: a slot of 8 bytes, and any content with its header or padding."""
+    if isinstance(kind, StringType | BinaryType):
+        return 16 + F.zeroifnull(F.octet_length(value).cast("long"))
+    if isinstance(kind, StructType):
+        return 16 + sum(_decoded_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        halves = (F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType)
+        return sum(_decoded_bytes(half, ArrayType(element)) for half, element in halves)
+    if isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: F.lit(_decoded_bytes(element, kind.elementType)))
+        return 24 + F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("long"), lambda total, size: total + size))
+    return 8
+
+
 class Slicing:
     """Cut points that divide an order into slices of about equal size, whatever the distribution of its values."""
 
