@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage. The junk and the credential here are made up for the tests."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -8,10 +9,13 @@ from tests.llm.corpus import documents, edited, prose, with_clashes
 from tests.support import tuples
 from titlemill.llm import queries
 from titlemill.llm.chunks import vocabulary_path
+from titlemill.operators import skew
 from titlemill.sources.scratch import materialize
 
 
-def test_each_stage_removes_what_it_is_for(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_BYTES, 0], ids=["small lookups", "large lookups"])
+def test_each_stage_removes_what_it_is_for(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     clean = [prose(seed, 20_000 if seed == 9 else 120) for seed in range(80)]
     leaking = f'{prose(99, 200)} pwd = "m@de-up!1"'
     going = {

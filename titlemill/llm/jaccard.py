@@ -26,6 +26,7 @@ from titlemill.llm.batches import batch_function, list_array, offsets_of
 from titlemill.llm.classes import with_leaders
 from titlemill.llm.columns import fingerprint
 from titlemill.llm.shingles import count_shingles, meeting_keys, shingle_sets
+from titlemill.llm.sieve import sparse_join
 from titlemill.llm.signature_tree import bitmap_of
 from titlemill.operators.graphs import connected_components
 from titlemill.operators.skew import lookup_join, sharing_a_key
@@ -81,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     classes = _classes(docs, signed, similarity)
     release(signed)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", fingerprint("text").alias("digest"))
-    placed = lookup_join(rows, classes, ["digest"], spread_by="doc_id", how="left")
+    placed = sparse_join(rows, classes, ["digest"], spread_by="doc_id", how="left")
     alone, leading = F.isnull("leads"), F.expr("leads AND doc_id <=> component_id")
     if classes.filter("leads AND repeated").isEmpty():
         return placed.filter(alone | leading).select("row.*")
@@ -118,9 +119,8 @@ def _classes(docs: DataFrame, signed: DataFrame, similarity: Similarity, count_l
     worded = signed.filter("size > 0")
     texts = _texts(worded)
     copied = materialize(texts.filter("copies > 1").select("digest", F.col("node").alias("original")), "copied")
-    distinct = lookup_join(worded, copied, ["digest"], "node", "left").filter("original IS NULL OR original = node")
 
-    groups = _groups(distinct)
+    groups = _groups(worded.select("digest", "node", "keys"), copied)
     neighbourhoods = connected_components(_candidate_edges(groups, signed, similarity))
     neighbours = _with_layout(texts.join(neighbourhoods.toDF("node", "group"), "node"), similarity)
     neighbours = materialize(neighbours, "neighbours")
@@ -144,12 +144,14 @@ def _texts(signed: DataFrame) -> DataFrame:
 
 
 @materialized
-def _groups(distinct: DataFrame) -> DataFrame:
-    """Each ``node`` once in every ``group``, which is the lowest holder of a key that the node shares.
+def _groups(keyed: DataFrame, copied: DataFrame) -> DataFrame:
+    """Each distinct text's ``node`` once in every ``group``, which is the lowest holder of a key that the node shares.
 
     Long near copies share thousands of keys; this way a bitmap is sent to a few groups and not to every key.
     """
-    shared = sharing_a_key(distinct.select(F.explode("keys").alias("key"), "node"), ["key"], spread_by="node")
+    distinct = sparse_join(keyed, copied, ["digest"], "node", "left").filter("original IS NULL OR original = node")
+    held = F.explode("keys").alias("key"), "node"
+    shared = sharing_a_key(distinct.select(*held), ["key"], spread_by="node", among=keyed.select(*held))
     placed = materialize(shared.selectExpr("nvl2(lowest, NULL, key) AS hot_key", "lowest", "node").distinct(), "placed")
     hot, settled = placed.filter("lowest IS NULL").drop("lowest"), placed.filter("lowest IS NOT NULL")
     holders = materialize(hot.groupBy("hot_key").agg(F.min("node").alias("lowest")), "holders")
@@ -158,7 +160,7 @@ def _groups(distinct: DataFrame) -> DataFrame:
 
 
 def _candidate_edges(groups: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    bitmaps = lookup_join(signed.select("node", "size", "payload"), groups, ["node"], spread_by="node")
+    bitmaps = sparse_join(signed.select("node", "size", "payload"), groups, ["node"], spread_by="node")
     members = _with_layout(materialize(bitmaps, "bitmaps"), similarity)
     # Texts that nearly link meet in several groups. With a lower bar they connect at once here, and are told apart
     # only once, in their neighbourhood.
@@ -176,7 +178,7 @@ def _split_large(neighbours: DataFrame, groups: DataFrame, similarity: Similarit
 
 def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", fingerprint("text").alias("digest"), F.col("text").alias("payload"))
-    members = lookup_join(texts, wanted, ["digest"], spread_by="doc_id").filter("doc_id <=> first_id")
+    members = sparse_join(texts, wanted, ["digest"], spread_by="doc_id").filter("doc_id <=> first_id")
     # Digest and id pick one row unless rows repeat, so only then do the texts need a shuffle to be made distinct.
     return members if wanted.filter("repeated").isEmpty() else members.dropDuplicates(["group", "node"])
 

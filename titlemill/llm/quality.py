@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from titlemill.llm.columns import fingerprint
 from titlemill.llm.covariance import chi_square_quantile, fit_robust_covariances, squared_distance
+from titlemill.llm.sieve import sparse_join
 from titlemill.llm.text_statistics import text_statistics
 from titlemill.operators.skew import lookup_join
 from titlemill.sources.scratch import materialize, materialized
@@ -61,7 +62,7 @@ def score_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`score_quality` keeps, unchanged."""
     rows = docs.select(F.struct("*").alias("row"), _digest(), "doc_id")
-    judged = lookup_join(rows, _rejected(docs, rules), ["digest"], spread_by="doc_id", how="left")
+    judged = sparse_join(rows, _rejected(docs, rules), ["digest"], spread_by="doc_id", how="left")
     return judged.filter("kept IS NULL").select("row.*")
 
 
