@@ -49,6 +49,23 @@ def test_pairs_right_at_the_threshold_share_a_filter(dimensions):
     assert len({row for row, _ in shared}) >= 0.98 * len(vectors)
 
 
+@pytest.mark.parametrize(("dimensions", "population"), [(1, 10**9), (2, 10**9), (5, 10**9), (24, 10**9), (64, 10**10)])
+def test_the_narrow_caps_of_a_huge_table_find_as_many_pairs(dimensions, population):
+    random, filters = np.random.default_rng(3), CapFilters(dimensions, 0.93, codes=20, seed=0, population=population)
+    vectors = unit(random.standard_normal((500, dimensions)))
+    others = turned(vectors, 0.93, random) if dimensions > 1 else vectors
+    shared = set(zip(*filters.passed(vectors))) & set(zip(*filters.passed(others)))
+    assert len({row for row, _ in shared}) >= 0.98 * len(vectors)
+
+
+@pytest.mark.parametrize("population", [5000, 100_000])
+def test_a_bucket_holds_few_unrelated_vectors_however_many_there_are(population):
+    filters = CapFilters(24, 0.93, codes=1, seed=0, population=population)
+    _, passed = filters.passed(unit(np.random.default_rng(8).standard_normal((population, 24))))
+    sizes = np.unique(passed, return_counts=True)[1]
+    assert sizes.mean() < 6 and sizes.max() < 32
+
+
 def test_a_crowded_group_is_counted_exactly_across_blocks(spark):
     random = np.random.default_rng(4)
     lone = unit(random.standard_normal((150, 32)))

@@ -6,17 +6,24 @@ pass many of the same filters, and unrelated ones almost none.
 A product code cuts a randomly rotated space into blocks and draws a few hundred directions in each. Every choice of
 one direction per block is a filter. So there are millions, yet those that a vector passes can be listed without
 looking at the others.
+
+The more vectors there are, the more and the narrower the caps, so that a filter holds only a few by chance.
 """
 
 import math
 
 import numpy as np
 
-_MOST_BLOCKS = 3
+_USUAL_BLOCKS = 3
 _FEWEST_BLOCK_DIMENSIONS = 8
 _MOST_WORDS = 512
 # The filters of one code that a vector passes on average.
 _FILTERS_PER_CODE = 3
+# Caps are narrowed until no more unrelated vectors than this pass one filter on average.
+_CHANCE_MEMBERS = 4
+# The least chance that a code with the widest caps finds a pair at the threshold.
+_WIDE_CHANCE = 0.25
+_TRIAL_PAIRS = 2000
 
 
 class CapFilters:
@@ -24,20 +31,35 @@ class CapFilters:
 
     Caps are as small as they can be while two vectors at the ``threshold`` cosine still share about a third of their
     filters. Each code then finds such a pair with a chance of a quarter or more, whatever the others do.
+
+    A ``population`` that would crowd those caps gets narrower ones, and as many more codes than ``codes`` as find
+    the same share of the pairs.
     """
 
-    def __init__(self, dimensions: int, threshold: float, codes: int, seed: int):
-        blocks = min(max(dimensions // _FEWEST_BLOCK_DIMENSIONS, 1), _MOST_BLOCKS)
+    def __init__(self, dimensions: int, threshold: float, codes: int, seed: int, population: int = 0):
         angles = np.linspace(0, math.pi, 20_001)[1:]
         areas = np.cumsum(np.sin(angles) ** max(dimensions - 2, 0))
         areas /= areas[-1]
-        radius = math.atan(math.sqrt(dimensions + 2) * math.tan(math.acos(threshold) / 2))
-        wanted = _FILTERS_PER_CODE / max(np.interp(radius, angles, areas), 1e-30)
+
+        def filters_of(radius: float) -> float:
+            return _FILTERS_PER_CODE / max(np.interp(radius, angles, areas), 1e-30)
+
+        angle, most_blocks = math.acos(threshold), max(dimensions // _FEWEST_BLOCK_DIMENSIONS, 1)
+        blocks = min(most_blocks, _USUAL_BLOCKS)
+        fewest = min(filters_of(math.atan(math.sqrt(dimensions + 2) * math.tan(angle / 2))), _MOST_WORDS**blocks)
+        # What crowds a cap no wider than the threshold's angle are links, and narrower caps would only miss them.
+        wanted = max(fewest, min(_FILTERS_PER_CODE * population / _CHANCE_MEMBERS, filters_of(angle)))
+        while blocks < most_blocks and _MOST_WORDS**blocks < wanted:
+            blocks += 1
         self._words = min(math.ceil(wanted ** (1 / blocks)), _MOST_WORDS)
         self.height = math.cos(np.interp(_FILTERS_PER_CODE / self._words**blocks, areas, angles))
 
         random = np.random.default_rng([seed, dimensions])
         self.codes = [self._draw_code(random, dimensions, blocks) for _ in range(codes)]
+        if wanted > fewest:
+            chance = min(self._chance_to_find(np.random.default_rng(seed), dimensions, angle), _WIDE_CHANCE)
+            needed = math.ceil(codes * (math.log1p(-_WIDE_CHANCE) / math.log1p(-chance)))
+            self.codes += [self._draw_code(random, dimensions, blocks) for _ in range(needed - codes)]
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a row of the unit ``vectors`` and the number of a filter that it passes.
@@ -47,6 +69,13 @@ class CapFilters:
         found = [self._list_decode(number, vectors) for number in range(len(self.codes))]
         return tuple(np.concatenate(column) for column in zip(*found))
 
+    def _chance_to_find(self, random: np.random.Generator, dimensions: int, angle: float) -> float:
+        """How often random pairs at this angle share a filter of one code. Rotation makes all pairs alike."""
+        ones, asides = np.linalg.qr(random.standard_normal((_TRIAL_PAIRS, dimensions, 2)))[0].transpose(2, 0, 1)
+        others = math.cos(angle) * ones + math.sin(angle) * asides
+        shared = set(zip(*self._list_decode(0, ones))) & set(zip(*self._list_decode(0, others)))
+        return max(len({row for row, _ in shared}), 1) / _TRIAL_PAIRS
+
     def _draw_code(self, random: np.random.Generator, dimensions: int, blocks: int) -> list[np.ndarray]:
         """Per block, a matrix whose columns are its words; one word of each block add up to a unit vector."""
         rotation, _ = np.linalg.qr(random.standard_normal((dimensions, dimensions)))

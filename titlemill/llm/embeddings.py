@@ -43,7 +43,8 @@ def link_embeddings(
     id that it reaches) and whether it is ``kept``, which it is if that id is its own.
 
     Every link is verified in double precision. The default ``codes`` find over 99% of the pairs right at the
-    threshold and more of the closer ones; equal vectors are always linked.
+    threshold and more of the closer ones; equal vectors are always linked. The filters grow in number with the
+    commonest label's rows, so that buckets stay small and recall stays the same.
 
     A row links with nothing if its label is null, or if its vector is null, empty, zero, or has a null or non-finite
     component. Vectors of different lengths don't link. Repeated rows count as links of each other, and a null id is
@@ -57,7 +58,9 @@ def link_embeddings(
     digest = F.when(usable, fingerprint("label", vector)).alias("digest")
     rows = embeddings.select("vec_id", "label", "embedding", digest)
 
-    linked = _linked(rows, threshold, _filters_and_sketch(rows.sparkSession, threshold, codes, seed), block_rows)
+    (population,) = rows.groupBy("label").agg(F.count("label").alias("rows")).agg(F.zeroifnull(F.max("rows"))).first()
+    filters_and_sketch = _filters_and_sketch(rows.sparkSession, threshold, codes, seed, population)
+    linked = _linked(rows, threshold, filters_and_sketch, block_rows)
     component = F.coalesce("first_id", "vec_id")
     return lookup_join(rows.select("vec_id", "digest"), linked, ["digest"], spread_by="vec_id", how="left").select(
         "vec_id",
@@ -100,9 +103,9 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _filters_and_sketch(spark: SparkSession, threshold: float, codes: int, seed: int) -> Column:
+def _filters_and_sketch(spark: SparkSession, threshold: float, codes: int, seed: int, population: int) -> Column:
     def prepare():
-        filters_for = cache(lambda dimensions: CapFilters(dimensions, threshold, codes, seed))
+        filters_for = cache(lambda dimensions: CapFilters(dimensions, threshold, codes, seed, population))
         planes_for = cache(lambda dimensions: sign_sketch.draw_planes(dimensions, seed))
 
         def decode(vectors: pa.ListArray) -> pa.StructArray:
