@@ -25,6 +25,7 @@ from titlemill.llm.batches import batch_function, list_array, map_batches, offse
 from titlemill.llm.cap_filters import CapFilters
 from titlemill.llm.classes import with_leaders
 from titlemill.llm.columns import fingerprint, with_fields
+from titlemill.llm.sieve import sparse_join
 from titlemill.operators.ranking import first_per_key
 from titlemill.operators.skew import lookup_join
 from titlemill.sources.scratch import materialize, materialized
@@ -85,7 +86,7 @@ def _linked(rows: DataFrame, threshold: float, filters_and_sketch: Column, block
     members = _bucket_members(vectors, threshold)
     fullest = F.max(F.struct("rows", "bucket"))["bucket"].alias("crowd")
     crowds = members.filter(F.col("rows") > _CROWDED_ROWS).groupBy("node").agg(fullest)
-    balls = tight_balls(vectors.join(crowds, "node"), threshold)
+    balls = tight_balls(_with_vectors(crowds, vectors), threshold)
     members = members.join(balls.selectExpr("node", "root AS ball"), "node", "left")
 
     found = materialize(_verify(_tiles(vectors, members, block_rows), threshold).union(balls), "links")
@@ -96,6 +97,11 @@ def _linked(rows: DataFrame, threshold: float, filters_and_sketch: Column, block
     return classes.select("digest", n_links, "leader.first_id").filter("n_links > 0")
 
 
+def _with_vectors(wanted: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add each wanted ``node``'s ``embedding`` and ``copies``; the vectors of other nodes stay where they are."""
+    return sparse_join(vectors.select("node", "copies", "embedding"), materialize(wanted, "wanted"), ["node"], "node")
+
+
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
     # Scaling first keeps the squares of extreme components finite.
@@ -177,7 +183,7 @@ def _places(members: DataFrame, block_rows: int) -> DataFrame:
 def _tiles(vectors: DataFrame, members: DataFrame, block_rows: int) -> DataFrame:
     """Each vector once for every block that it must meet in each of its buckets, with its ``earlier`` buckets."""
     return (
-        vectors.join(_places(members, block_rows), "node")
+        _with_vectors(_places(members, block_rows), vectors)
         .select("*", F.posexplode("places").alias("rank", "place"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("place.meets") - 1)))
         .select(
