@@ -4,7 +4,7 @@ import json
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
-from unittest.mock import Mock, patch
+from unittest.mock import DEFAULT, Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from titlemill import errors
 from titlemill.jobs import backfill, dimensions
 from titlemill.jobs.batch import run_batch
 from titlemill.jobs.daily import STEPS, DailyRun
-from titlemill.jobs.deliveries import load_new_deliveries
+from titlemill.jobs.deliveries import load_folder, load_new_deliveries
 from titlemill.jobs.failures import FailureLog
 from titlemill.jobs.models import STAGING_VIEW, Models
 from titlemill.jobs.settings import Settings
@@ -189,6 +189,35 @@ def test_each_file_of_a_folder_loads_once_even_across_a_stop(spark, tmp_path):
     assert store.read().count() == 2
 
 
+def test_large_files_load_like_small_ones_and_only_once_across_a_stop(spark, tmp_path):
+    inbox, fitting = tmp_path / "in box", EXPORT.replace("cast", "director").encode()
+    # These files are made up, and most are broken on purpose.
+    contents = {
+        "fits [50%].csv": fitting,
+        "marked.csv": b"\xef\xbb\xbf" + fitting.replace(b"\n", b"\r\n"),
+        "too-wide.csv": EXPORT.encode(),
+        "latin.csv": fitting + b"\ns9,Movie,Caf\xe9\n",
+        "overlong.csv": fitting + b"\n" + b"x," * 30,
+        "unclosed.csv": fitting + b'\ns9,"Movie',
+        "nothing.csv": b"",
+    }
+    inbox.mkdir()
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content)
+    whole, whole_log, store, log = (Table(spark, tmp_path / name) for name in ("whole", "whole-log", "store", "log"))
+    wanted = load_folder(inbox, whole, whole_log)
+
+    # The second entry of the log is that of the first large file, whose rows are stored by then.
+    stopping = patch.object(log, "write", wraps=log.write, side_effect=[DEFAULT, InterruptedError])
+    with stopping, pytest.raises(InterruptedError):
+        load_folder(inbox, store, log, whole_file_bytes=10)
+    assert load_folder(inbox, store, log, whole_file_bytes=10).count() > 0
+    assert load_folder(inbox, store, log, whole_file_bytes=10).count() == 0
+    assert_same_rows(log.read().drop("reason"), wanted.drop("reason"))
+    assert_same_rows(store.read(), whole.read())
+    assert store.read().count() == 4
+
+
 def test_folders_with_logs_of_their_own_can_share_a_store(spark, tmp_path):
     store = Table(spark, tmp_path / "store")
     for inbox in (tmp_path / "east", tmp_path / "west"):

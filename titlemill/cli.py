@@ -15,7 +15,7 @@ from titlemill.errors import CatalogueError, SettingsError
 from titlemill.functions.dates import DATE_FORMS
 from titlemill.jobs import backfill, daily, maintenance, statements
 from titlemill.jobs.batch import run_batch
-from titlemill.jobs.deliveries import load_new_deliveries
+from titlemill.jobs.deliveries import load_folder
 from titlemill.jobs.dimensions import Dimensions
 from titlemill.jobs.models import Models
 from titlemill.jobs.settings import ENVIRONMENT, Settings
@@ -23,7 +23,6 @@ from titlemill.operators import audits, cleaning
 from titlemill.plans import named_queries
 from titlemill.session import create_session
 from titlemill.sources.datasets import SCHEMAS
-from titlemill.sources.deliveries import read_delivery_folder
 from titlemill.sources.exports import SEQ, open_export
 from titlemill.sources.table import WRITE_MODES, Table
 from titlemill.streaming import catalogue, deliveries, events
@@ -129,8 +128,8 @@ def _sql(options: argparse.Namespace) -> None:
 def _load_files(options: argparse.Namespace) -> None:
     """Load the CSV files of a folder that weren't seen before, each cleaned or refused on its own."""
     settings, store = _settings(options), _table(options)
-    files, log = read_delivery_folder(store.spark, options.files), Table(store.spark, options.log)
-    outcomes = load_new_deliveries(files, store, log, failures=settings.failures, date_forms=settings.date_forms)
+    log = Table(store.spark, options.log)
+    outcomes = load_folder(options.files, store, log, failures=settings.failures, date_forms=settings.date_forms)
     outcomes.groupBy("status").count().orderBy("status").show()
 
 

@@ -1,16 +1,27 @@
 """Loading many delivered CSV files into one table."""
 
+import csv
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from titlemill.errors import UnreadableInputError
 from titlemill.functions.dates import EXPORT_FORMS
 from titlemill.jobs.failures import FailureLog
 from titlemill.operators import cleaning, file_checks
+from titlemill.schemas import CATALOGUE_COLUMNS
 from titlemill.session import side_by_side
-from titlemill.sources.deliveries import delivered_records, parse_deliveries
+from titlemill.sources.deliveries import (
+    OK,
+    WHOLE_FILE_BYTES,
+    delivered_records,
+    list_large_deliveries,
+    parse_deliveries,
+    read_delivery_folder,
+)
+from titlemill.sources.exports import SEQ, escape_wildcards, inspect_export, open_export
 from titlemill.sources.table import Table
 
 
@@ -20,22 +31,30 @@ def inspect_deliveries(files: DataFrame) -> DataFrame:
 
 
 def load_deliveries(
-    parsed: DataFrame,
-    store: Table,
-    load_log: Table,
-    load_id: str | None = None,
-    failures: str | None = None,
-    date_forms: Sequence[str] = EXPORT_FORMS,
+    parsed: DataFrame, store: Table, load_log: Table, load_id: str | None = None, **options
 ) -> DataFrame:
     """Clean each inspected file on its own and append its rows, with ``file_id`` and ``record_no``, to the store.
 
     A file that is unreadable or doesn't fit is refused whole, and the others still load. The load log gets one
     row per file: ``file_id``, ``file_name``, ``status``, ``reason`` and ``stored_rows``; these rows are
-    returned. Rows that fail validation are kept, and listed in the :class:`FailureLog` at ``failures``. Dates in none
-    of the ``date_forms`` are warned of. Under one ``load_id`` each table is written once, however often the job runs.
+    returned. Under one ``load_id`` each table is written once, however often the job runs.
+
+    There are two ``options``. Rows that fail validation are kept, and listed in the :class:`FailureLog` at
+    ``failures``. Dates in none of the ``date_forms`` are warned of.
     """
     records = delivered_records(parsed.filter(F.col("verdict") == file_checks.LOADED))
-    load_id = load_id or uuid.uuid4().hex[:12]
+    return _load_records(records, parsed, store, load_log, load_id or uuid.uuid4().hex[:12], **options)
+
+
+def _load_records(
+    records: DataFrame,
+    parsed: DataFrame,
+    store: Table,
+    load_log: Table,
+    load_id: str,
+    failures: str | None = None,
+    date_forms: Sequence[str] = EXPORT_FORMS,
+) -> DataFrame:
     # Rows that are stored already aren't cleaned again, so their dates would never be counted.
     dates = None if store.holds(load_id) else Observation()
     cleaned = cleaning.clean(records, order=["record_no"], within=["file_id"], date_forms=date_forms, dates=dates)
@@ -73,3 +92,40 @@ def load_new_deliveries(files: DataFrame, store: Table, load_log: Table, **optio
     # Runs with other logs may load into the same store, so the id also stands for the files.
     (fingerprint,) = chosen.agg(F.hex(F.zeroifnull(F.bit_xor("file_id")))).first()
     return load_deliveries(parsed, store, load_log, f"{run}-{fingerprint}", **options)
+
+
+def load_folder(
+    path: str, store: Table, load_log: Table, whole_file_bytes: int = WHOLE_FILE_BYTES, **options
+) -> DataFrame:
+    """Load a folder's new files, whatever their size, and return their outcomes.
+
+    Files of up to ``whole_file_bytes`` load together, each as one value. A larger one is then read like an export,
+    record by record. It is stored or refused by the same rules; if it is unreadable, the ``reason`` is a sentence.
+    """
+    small = read_delivery_folder(store.spark, path, whole_file_bytes)
+    outcomes = load_new_deliveries(small, store, load_log, **options)
+    large = list_large_deliveries(store.spark, path, whole_file_bytes)
+    unseen = large.join(load_log.read(), "file_id", "left_anti").orderBy("received_at", "file_name").collect()
+    for file in unseen:
+        _load_large_file(file, store, load_log, **options)
+    return outcomes.unionByName(load_log.read().filter(F.col("file_id").isin([file.file_id for file in unseen])))
+
+
+def _load_large_file(file: Row, store: Table, load_log: Table, **options) -> None:
+    spark, path, load_id = store.spark, escape_wildcards(file.file_name), f"file-{file.file_id % 2**64:x}"
+    named = spark.range(1).select(F.lit(file.file_id).cast("long"), F.lit(file.file_name)).toDF("file_id", "file_name")
+    try:
+        inspection = inspect_export(spark, path)
+        header = next(csv.reader([inspection.header]))
+        judged = file_checks.with_verdict(named.withColumns({"status": F.lit(OK), "header": F.lit(header)}))
+        verdict, reason = judged.select("verdict", "reason").first()
+        if verdict == file_checks.LOADED:
+            texts = [(F.col(name) if name in header else F.lit("")).alias(name) for name in CATALOGUE_COLUMNS]
+            place = F.lit(file.file_id).cast("long").alias("file_id"), F.col(SEQ).alias("record_no")
+            with open_export(spark, path, known=inspection) as export:
+                _load_records(export.select(*place, *texts), judged, store, load_log, load_id, **options)
+            return
+    except UnreadableInputError as error:
+        verdict, reason = file_checks.UNREADABLE, str(error)
+    refusal = {"status": F.lit(verdict), "reason": F.lit(reason), "stored_rows": F.lit(0).cast("long")}
+    load_log.write(named.withColumns(refusal), "append", load_id=load_id)

@@ -12,7 +12,7 @@ from titlemill.schemas import CATALOGUE_COLUMNS, DUPLICATE_KEY, MISSING_MARKERS,
 from titlemill.sources.deliveries import OK, readable
 from titlemill.sources.scratch import materialize
 
-LOADED = "loaded"
+LOADED, UNREADABLE = "loaded", "unreadable"
 
 
 def _missing_columns() -> Column:
@@ -57,7 +57,7 @@ def with_verdict(parsed: DataFrame) -> DataFrame:
         return F.struct(F.lit(verdict).alias("verdict"), reason.alias("reason"))
 
     decision = (
-        F.when(F.col("status") != OK, outcome("unreadable", F.col("status")))
+        F.when(F.col("status") != OK, outcome(UNREADABLE, F.col("status")))
         .when(F.size(_missing_columns()) > 0, outcome("missing_columns", F.array_join(_missing_columns(), ",")))
         .when(F.size(surplus) > 0, outcome("extra_columns", F.array_join(surplus, ",")))
         .otherwise(outcome(LOADED, F.lit(None).cast("string")))

@@ -17,17 +17,33 @@ from titlemill.sources.files import Location
 
 OK = "ok"
 
+# Cut into fields, a file takes several times its size in one task's memory.
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The files in a folder as deliveries. A file gets a new ``file_id`` whenever it is written again."""
-    files = spark.read.format("binaryFile").load(str(path)).select("path", "modificationTime", "content")
-    return files.union(_empty_files(files)).select(
+def read_delivery_folder(spark: SparkSession, path: str, largest: int | None = None) -> DataFrame:
+    """The files in a folder as deliveries. A file gets a new ``file_id`` whenever it is written again.
+
+    :param largest: files of more bytes aren't opened, and are left to :func:`list_large_deliveries`.
+    """
+    files = spark.read.format("binaryFile").load(str(path))
+    whole = files if largest is None else files.filter(F.col("length") <= largest)
+    return _as_deliveries(whole.select("path", "modificationTime", "content").union(_empty_files(files)), "content")
+
+
+def list_large_deliveries(spark: SparkSession, path: str, above: int) -> DataFrame:
+    """The deliveries of more bytes than ``above``, without their ``content``."""
+    return _as_deliveries(spark.read.format("binaryFile").load(str(path)).filter(F.col("length") > above))
+
+
+def _as_deliveries(files: DataFrame, *kept: str) -> DataFrame:
+    return files.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").alias("received_at"),
-        "content",
+        *kept,
     )
 
 

@@ -160,9 +160,13 @@ def _line_end(traits: Trait) -> str | None:
     return "\r\n" if traits == Trait.CRLF_AFTER_RECORD else None
 
 
+def escape_wildcards(path: str) -> str:
+    """The path with everything escaped that Spark would take for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _literal_path(uri: str) -> str:
-    """The path of a listed file, with everything escaped that Spark would take for a wildcard."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unescape_uri(uri))
+    return escape_wildcards(unescape_uri(uri))
 
 
 def _field_names(width: int) -> list[str]:
