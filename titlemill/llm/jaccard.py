@@ -177,8 +177,8 @@ def _split_large(neighbours: DataFrame, groups: DataFrame, similarity: Similarit
 
 
 def _with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = docs.select("doc_id", fingerprint("text").alias("digest"), F.col("text").alias("payload"))
-    members = sparse_join(texts, wanted, ["digest"], spread_by="doc_id").filter("doc_id <=> first_id")
+    texts = docs.select("doc_id", fingerprint("text"), "text").toDF("first_id", "digest", "payload")
+    members = sparse_join(texts, wanted, ["digest", "first_id"], spread_by="first_id")
     # Digest and id pick one row unless rows repeat, so only then do the texts need a shuffle to be made distinct.
     return members if wanted.filter("repeated").isEmpty() else members.dropDuplicates(["group", "node"])
 
