@@ -63,7 +63,63 @@ def test_literals_are_found_by_the_name_they_end_up_in(text, expected):
     assert lexed(text) == expected
 
 
-@pytest.mark.parametrize("line", ["a = a + a\n", "a=", 'a="', 'a = "x" ', 'a="""', "a.", "--a ", 'a="b=\'', "a=b+"])
+# Each form holds the made-up secret where the braces stand.
+FORMS = [
+    "db:\n  pwd: |\n    {}\n  host: a\n",
+    "pwd: >-\r\n  {}\r\nhost: a",
+    'pwd:\n  "{}"\n',
+    'pwd = \\\n    "{}"',
+    'pwd = (\n    "{}"\n)',
+    "- name: DB_PASSWORD\n  value: {}\n- name: HOST\n  value: h0st-name",
+    '["name": "DB_PASSWORD", "value": "{}"]',
+    '<add key="DbPassword" value="{}"/>',
+    "<property><name>store.secret.key</name><value>{}</value></property>",
+    'connection.setPassword("{}");',
+    'settings.put("db.password", "{}");',
+    'System.setProperty("db.password", "{}");',
+    "define('DB_PASSWORD', '{}');",
+    'chosen = os.getenv("DB_PASSWORD", "{}")',
+    'a = "{}"; log("a", 1); builder.withCredentials(a)',
+    'connect("host", pwd="{}")',
+    'set_login(pwd="{}")',
+    'var pwd string = "{}"',
+    'char pwd[16] = "{}";',
+    'pwd, user = "{}", "s0me-one!"',
+    'const pwd = process.env.PW || "{}";',
+    'pwd = os.environ.get("PW") or "{}"',
+    "link=postgres://someone:{}@host:5432/db",
+]
+
+
+def test_the_secret_alone_is_redacted_in_every_form(spark):
+    docs = documents(spark, [form.format("m4de-Up!1") for form in FORMS])
+    assert_same_rows(secret_scan.redact_secrets(docs), documents(spark, [form.format("[REDACTED]") for form in FORMS]))
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('pwd = (\n    "m@de"\n    "-up!1"\n)', ["m@de", "-up!1"]),
+        ('pwd = "m@de" \\\n    "-up!1"', ["m@de", "-up!1"]),
+        ('pwd = "m@de"\npwd += "-up!1"', ["m@de", "-up!1"]),
+        ("private_key: |\n  m4de\n  up-key\nuser: someone", ["m4de\n  up-key"]),
+        ("credentials: |\n  user: someone\n  pwd: m@de-up!1", ["m@de-up!1"]),
+        ('rows.select("password", "user_name")', []),
+        ('credentials = ("user_name", "pass_word")', []),
+        ('class Credentials:\n    """Made up, 1 line."""', []),
+        ('credentials:\n  "user-1": someone', []),
+        ("postgres://user:password@host http://host:8080?to=a1@b.example", []),
+    ],
+)
+def test_values_over_several_lines_and_what_only_looks_like_one(text, expected):
+    assert lexed(text) == expected
+
+
+@pytest.mark.parametrize(
+    "line",
+    ["a = a + a\n", "a=", 'a="', 'a = "x" ', 'a="""', "a.", "--a ", 'a="b=\'', "a=b+"]
+    + ["a, ", " a: |\n", 'pwd += "x"\n', 'a = ("x"\n', '("a", ', "setA(", 'a = "x" or ', "://a:", "\n"],
+)
 def test_hostile_texts_take_no_quadratic_time(line):
     assert lexed('a = "m@de"\n' + line * 30_000 + '\n"""\npwd = "m@de-up!1"')[-1] == "m@de-up!1"
 

@@ -1,8 +1,14 @@
 """A lexer for the assignments of source and configuration files, with constant propagation.
 
-It reads ``name = value``, ``name: value``, ``name := value`` and ``"name" => value``, with type annotations and
-subscripts; ``<name>value</name>``; and ``ENV name value``, ``#define name value`` and ``--name value``. A value is a
-quoted or bare literal, a name that was assigned before, or a concatenation or interpolation of those.
+A name gets its value in any of these ways:
+
+- ``name = value``, also with ``:``, ``:=``, ``=>`` or ``+=``, a type or a subscript, and as ``a, b = x, y``;
+- ``<name>value</name>``, ``ENV name value``, ``#define name value`` and ``--name value``;
+- by a call, as in ``setName(value)`` and ``put("name", value)``;
+- by an entry ``name`` or ``key`` that is followed by an entry ``value``, as in lists of environment variables.
+
+A value is a quoted, bare or block literal, a name that was assigned before, or a concatenation or interpolation of
+those. It may begin on the next line, and a fallback after ``or``, ``||`` or ``??`` is a value of the same name.
 
 Lexing starts anew at each target, so code is found inside prose, and a stray quote spoils nothing after it.
 """
@@ -10,27 +16,52 @@ Lexing starts anew at each target, so code is found inside prose, and a stray qu
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
+
+# Every text with an assignment matches this, which a vectorised search can test.
+MAY_ASSIGN = r"""[:=>]|--|ENV|#define|\([ \t\r\n]*["']|(?:[Ss]et|[Ww]ith)[A-Z_]\w*\("""
 
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""
-      (?<![\w.-]) -{{0,2}} (?P<assigned>{_NAME}) ["']? \]?
-      (?: :[ \t]*+ &?(?i:str|string|bytes|final|optional) [\w\[\]?]*+ (?=[ \t]*+=) )?
-      [ \t]*+ (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*+
+      ^ [ \t]*+ (?P<unpacked> {_NAME} (?: ,[ ]?{_NAME} )++ ) [ ] :?= [ ]
+    | (?<![\w.-]) -{{0,2}} (?P<assigned>{_NAME}) ["']? (?: \] | \[\d*+\] )?
+      (?: :[ \t]*+ &?(?i:str|string|bytes|final|optional) [\w\[\]?]*+ (?=[ \t]*+=) | [ ]string (?=[ ]=) )?
+      [ \t]*+ (?: (?P<appended>[+.]=) | := | => | =(?!=) | :(?![:/]) ) [ \t]*+
     | < (?P<element>{_NAME}) > [ \t]*+
     | (?: \bENV[ \t]++ | \#define[ \t]++ | (?<![\w.-])-- ) (?P<declared>{_NAME}) [ \t]++ (?![=:-])
+    | \b (?P<setter> (?:[Ss]et|[Ww]ith) [A-Z_]\w*+ ) \( \s*+ (?! ["']?{_NAME}["']? [ ]?[,=:] )
+    | (?<=\() [ \t\r\n]*+ ["'] (?P<keyed>{_NAME}) ["'] , \s*+ (?! {_NAME} [ ]?[=:] )
     """,
-    re.VERBOSE | re.ASCII,
+    re.VERBOSE | re.ASCII | re.MULTILINE,
 )
+_TARGET_KINDS = "unpacked", "assigned", "element", "declared", "setter", "keyed"
+# A line that has a key of its own is no part of a block literal.
+_BLOCK_LINE = r"(?: [^:\r\n] | :(?!\s) )++ (?![^\r\n])"
 _TERM = re.compile(
-    r"""
-      [rbuf]{0,2} (?P<fence>"{3}|'{3}) (?P<fenced> (?s:.*?) ) (?P=fence)
-    | [rbuf]{0,2} (?P<quote>["'`]) (?P<quoted> (?: \\. | (?!(?P=quote))[^\\\n] )*+ ) (?P=quote)
-    | (?P<bare> (?: \$\{\w++\} | [^\s"'`,;&<>()\[\]{}] )++ ) (?P<called>[(\[])?
+    rf"""
+      [rbuf]{{0,2}} (?P<fence>"{{3}}|'{{3}}) (?P<fenced> (?s:.*?) ) (?P=fence)
+    | [rbuf]{{0,2}} (?P<quote>["'`]) (?P<quoted> (?: \\. | (?!(?P=quote))[^\\\n] )*+ ) (?P=quote)
+    | (?<=:[ ]) [|>][+-]? (?P<margin> \r?\n[ ]++ ) (?P<block> {_BLOCK_LINE} (?: (?P=margin) {_BLOCK_LINE} )*+ )
+    | (?P<bare> (?: \$\{{\w++\}} | [^\s"'`,;&<>()\[\]{{}}] )++ ) (?P<called>[(\[])?
     """,
     re.VERBOSE | re.ASCII,
 )
-_CONCATENATION = re.compile(r"""[ \t]*+(?:\+|\.{1,2}(?=[ \t$"']))\s*+|[ \t]*+(?=["'])""")
+_LEAD_IN = re.compile(
+    r"""
+      (?P<grouped> \( \s*+ (?=[rbuf]{0,2}["']) )
+    | \\ \r?\n [ \t]*+
+    | \r?\n [ \t]++ (?= ["'] [^"'\n]++ ["'] [ \t\r]*+ (?:[;,+]|$) )
+    |
+    """,
+    re.VERBOSE | re.ASCII | re.MULTILINE,
+)
+_CONCATENATION = re.compile(r"""[ \t]*+(?:\\\r?\n[ \t]*+)?(?:(?:\+|\.{1,2}(?=[ \t$"']))\s*+|(?=["']))""")
+_GROUPED_CONCATENATION = re.compile(r"""\s*+(?:\+\s*+|(?=[rbuf]{0,2}["']))""")
+_NEXT_ITEM = re.compile(r",[ \t]*+")
+# The value before a fallback may be a lookup, whose one argument is passed over.
+_FALLBACK = re.compile(r"""(?:["'\w.-]*+[)\]])?[ \t]++(?:or|\|\||\?\?|\?:)[ \t]++(?=["'`])""", re.ASCII)
+_URL_PASSWORD = re.compile(r"""://[^\s/?#@"':]*+:([^\s/?#@"']++)@""")
 _VARIABLE = re.compile(r"\$\{(\w++)\}|\$([A-Za-z_]\w*+)|\{\{?[ ]?(\w++)[ ]?\}\}?", re.ASCII)
 _LONGEST_COUNTED = 1 << 30
 
@@ -50,55 +81,96 @@ class Constant:
     parts: tuple["Constant", ...] = ()
 
 
+class _Expression(NamedTuple):
+    """Its ``value`` if that is constant, its ``end``, and where to ``resume``: quotes may hold further assignments."""
+
+    value: Constant | None
+    end: int
+    resume: int
+
+
 def assignments(text: str) -> Iterator[tuple[str, Constant]]:
-    """Each target's name with the constant that it is given, in the order of the text.
+    """Each target's name with the constant that it is given, in the order of the text; then each URL's ``password``.
 
     A name stands for its latest constant; assigning it anything else, such as the result of a call, forgets that.
     """
+    label = ""
+    for name, value in _statements(text):
+        yield label if label and name.lower() == "value" else name, value
+        label = value.literal if name.lower() in ("name", "key") and re.fullmatch(_NAME, value.literal) else ""
+    for login in _URL_PASSWORD.finditer(text):
+        yield "password", _literal(text, *login.span(1), quoted=False)
+
+
+def _statements(text: str) -> Iterator[tuple[str, Constant]]:
     known: dict[str, Constant] = {}
     position = 0
     while target := _TARGET.search(text, position):
-        name = target[target.lastgroup]
-        value, position = _expression(text, target.end(), known)
-        if value is None:
-            known.pop(name, None)
-        else:
-            known[name] = value
-            yield name, value
-
-
-def _expression(text: str, position: int, known: Mapping[str, Constant]) -> tuple[Constant | None, int]:
-    """The constant at ``position``, and where to look for the next target: quotes may hold further assignments."""
-    parts, resume = [], position
+        kind = next(kind for kind in _TARGET_KINDS if target[kind])
+        names = _NEXT_ITEM.split(target[kind])
+        given = list(_expressions(text, target.end(), _NEXT_ITEM if kind == "unpacked" else _FALLBACK, known))
+        position = given[-1].resume
+        for name, (value, *_) in zip(names if len(names) == len(given) else names[-1:] * len(given), given):
+            if kind not in ("setter", "keyed"):
+                value = _bind(known, name, value, appended=bool(target["appended"]))
+            if value and kind == "keyed":
+                # Two strings in a call are as often two names, so quotes prove nothing here.
+                yield name, Constant(value.length, value.alphabet, quoted=False, parts=(value,))
+            elif value:
+                yield name, value
+
+
+def _bind(known: dict[str, Constant], name: str, value: Constant | None, appended: bool) -> Constant | None:
+    """Assign or append to a name, and return what it then stands for."""
+    before = known.pop(name, None)
+    if value:
+        known[name] = _concatenation([before, value]) if appended and before else value
+    return known.get(name)
+
+
+def _expressions(text: str, start: int, separator: re.Pattern, known: Mapping[str, Constant]) -> Iterator[_Expression]:
+    yield (last := _expression(text, start, known))
+    while following := separator.match(text, last.end):
+        yield (last := _expression(text, following.end(), known))
+
+
+def _expression(text: str, start: int, known: Mapping[str, Constant]) -> _Expression:
+    lead_in = _LEAD_IN.match(text, start)
+    concatenation = _GROUPED_CONCATENATION if lead_in["grouped"] else _CONCATENATION
+    parts = []
+    position = end = resume = lead_in.end()
     while term := _TERM.match(text, position):
+        end = term.end()
         if term["bare"] and not parts:
-            resume = term.end()
+            resume = end
         if term["called"]:
-            return None, resume
+            return _Expression(None, end, resume)
         parts.append(_term(term, known))
-        joiner = _CONCATENATION.match(text, term.end())
+        joiner = concatenation.match(text, end)
         if not joiner or term["bare"] and not joiner[0].strip():
             break
-        position = joiner.end()
-        resume = position
-    return (_concatenation(parts) if parts else None), resume
+        position = resume = joiner.end()
+    # A comma in the brackets makes them a tuple.
+    is_constant = parts and not (lead_in["grouped"] and text.startswith(",", end))
+    return _Expression(_concatenation(parts) if is_constant else None, end, resume)
 
 
 def _term(term: re.Match, known: Mapping[str, Constant]) -> Constant:
     if term["bare"] in known:
         return known[term["bare"]]
-    kind = next(kind for kind in ("quoted", "fenced", "bare") if term[kind] is not None)
-
-    def literal(start: int, end: int) -> Constant:
-        spelled = term.string[start:end]
-        return Constant(len(spelled), frozenset(spelled), kind != "bare", spelled, start)
-
+    kind = next(kind for kind in ("quoted", "fenced", "block", "bare") if term[kind] is not None)
+    text, quoted = term.string, kind != "bare"
     parts, (position, end) = [], term.span(kind)
-    for variable in _VARIABLE.finditer(term.string, position, end):
+    for variable in _VARIABLE.finditer(text, position, end):
         if variable[variable.lastindex] in known:
-            parts += [literal(position, variable.start()), known[variable[variable.lastindex]]]
+            parts += [_literal(text, position, variable.start(), quoted), known[variable[variable.lastindex]]]
             position = variable.end()
-    return _concatenation([*parts, literal(position, end)])
+    return _concatenation([*parts, _literal(text, position, end, quoted)])
+
+
+def _literal(text: str, start: int, end: int, quoted: bool) -> Constant:
+    spelled = text[start:end]
+    return Constant(len(spelled), frozenset(spelled), quoted, spelled, start)
 
 
 def _concatenation(parts: Sequence[Constant]) -> Constant:

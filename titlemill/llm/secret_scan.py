@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from titlemill.llm.assignments import Constant, assignments
+from titlemill.llm.assignments import MAY_ASSIGN, Constant, assignments
 from titlemill.llm.batches import batch_function
 
 # Each kind's pattern, whose group "value" is the secret, and the fewest characters that this must have.
@@ -30,7 +30,7 @@ PATTERNS = {
 LEXED = "literal"
 
 _KINDS = [*PATTERNS, LEXED]
-_MAY_HOLD_A_SECRET = r"[:=>]|--|ENV|#define|AKIA|[0-9a-f]{32}"
+_MAY_HOLD_A_SECRET = MAY_ASSIGN + "|AKIA|[0-9a-f]{32}"
 
 # How strongly a word of a name, or two words written together, suggest a secret.
 _SENSITIVE_WORDS = {
