@@ -41,6 +41,20 @@ def test_odd_urls(spark):
     assert_same_rows(found.select(*RESULT, "stack"), [(*row, "extra") for row in judged(pages, queries.URL_RULES)])
 
 
+def test_other_spellings_of_an_address_meet_its_rule_once_normalized(spark):
+    spellings = {
+        "http://someone:a@b@Example.COM.:8080//./de//x": "http://example.com/de/x",
+        "http://example.com/de/.": "http://example.com/de/",
+        "http://example.org@other.net?a": "http://other.net/",
+        "http://[::1]:80/.well/known./": "http://[::1]/.well/known./",
+        "no address": None,
+        None: None,
+    }
+    rules = urls.rule_table(spark, queries.URL_RULES)
+    found = urls.judge_urls(frame(spark, PAGES, enumerate(spellings)), rules, normalize=True)
+    assert_same_rows(found.select(RESULT), judged([*enumerate(spellings.values())], queries.URL_RULES))
+
+
 def test_many_nested_rules_and_a_hot_host(spark):
     draw = random.Random(8)
 

@@ -31,7 +31,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     )
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, normalize: bool = False) -> DataFrame:
     """Add the ``host`` and ``path`` of ``url``, the deciding ``rule``, like ``example.net/en/``, and the ``verdict``.
 
     The host follows the first ``://`` up to a ``/``, ``?`` or ``#``, with A to Z in lower case; the path then runs up
@@ -41,14 +41,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     path starts with its own. The longest rule wins, then the longer host, then block over allow. Where none fits, the
     rule is null and the verdict is ``default``. A rule's null path is empty, and a rule without a host or a verdict
     is ignored. Every page is returned, repeated ones too.
+
+    :param normalize: keeps other spellings of an address from slipping past its rule. The host loses any login, port
+        and final dot, an empty path becomes ``/``, and repeated slashes and ``.`` segments are dropped.
     """
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
+    if normalize:
+        host, path = _normalized(host, path)
     parsed = pages.select(F.struct("*").alias("row"), ascii_lower(host).alias("host"), path.alias("path"))
     parsed = materialize(parsed.withColumn("tie", F.monotonically_increasing_id()), "pages")
     judged = lookup_join(parsed, _decisions(parsed, rules), ["host", "path"], spread_by="tie", how="left")
     return unwrap(judged.fillna({"verdict": default}), ["host", "path", "rule", "verdict"])
 
 
+def _normalized(host: Column, path: Column) -> tuple[Column, Column]:
+    bare_host = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
+    rooted = F.when((host != "") & (path == ""), "/").otherwise(path)
+    return bare_host, F.regexp_replace(F.regexp_replace(rooted, r"(?<=/)\.(?=/|\z)", ""), "/{2,}", "/")
+
+
 @materialized
 def _decisions(parsed: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning ``rule`` and its ``verdict`` for each distinct ``host`` and ``path`` that some rule fits."""
