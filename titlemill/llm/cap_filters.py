@@ -61,6 +61,11 @@ class CapFilters:
             needed = math.ceil(codes * (math.log1p(-_WIDE_CHANCE) / math.log1p(-chance)))
             self.codes += [self._draw_code(random, dimensions, blocks) for _ in range(needed - codes)]
 
+    @property
+    def usually_passed(self) -> int:
+        """About how many filters a vector passes."""
+        return len(self.codes) * _FILTERS_PER_CODE
+
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a row of the unit ``vectors`` and the number of a filter that it passes.
 
@@ -82,17 +87,19 @@ class CapFilters:
         code = []
         for basis in np.array_split(rotation, blocks, axis=1):
             words = basis @ random.standard_normal((basis.shape[1], self._words))
-            code.append(words / (np.linalg.norm(words, axis=0) * math.sqrt(blocks)))
+            code.append(np.float32(words / (np.linalg.norm(words, axis=0) * math.sqrt(blocks))))
         return code
 
     def _list_decode(self, number: int, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Extend choices block by block, while what they lose against the best words still leaves them in the cap."""
+        vectors = vectors.astype(np.float32)
         scores = [vectors @ words for words in self.codes[number]]
-        allowed = np.maximum(sum(score.max(axis=1) for score in scores) - self.height, 0)
-        rows, filters, spare = np.arange(len(vectors)), np.full(len(vectors), number), allowed
-        for score in scores:
-            loss = score.max(axis=1, keepdims=True) - score
-            choices, words = np.nonzero(loss[rows] <= spare[:, None])
+        rows, filters = np.arange(len(vectors)), np.full(len(vectors), number)
+        bests = [score[rows, score.argmax(axis=1)] for score in scores]
+        spare = np.maximum(sum(bests) - self.height, 0)
+        for score, best in zip(scores, bests):
+            affordable = score[rows] >= (best[rows] - spare)[:, None]
+            choices, words = np.divmod(np.flatnonzero(affordable), self._words)
             rows = rows[choices]
-            filters, spare = filters[choices] * self._words + words, spare[choices] - loss[rows, words]
+            filters, spare = filters[choices] * self._words + words, spare[choices] - (best[rows] - score[rows, words])
         return rows, filters

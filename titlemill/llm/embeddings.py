@@ -14,24 +14,26 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from titlemill.errors import SettingsError
 from titlemill.llm import sign_sketch
 from titlemill.llm.balls import tight_balls
-from titlemill.llm.batches import batch_function, list_array, map_batches, offsets_of, rows_of, runs
+from titlemill.llm.batches import map_batches, rows_of, runs
 from titlemill.llm.cap_filters import CapFilters
 from titlemill.llm.classes import with_leaders
-from titlemill.llm.columns import fingerprint, with_fields
+from titlemill.llm.columns import fingerprint
+from titlemill.llm.postings import CROWDED_ROWS, close_holders
 from titlemill.llm.sieve import sparse_join
 from titlemill.operators.ranking import first_per_key
 from titlemill.operators.skew import lookup_join
 from titlemill.sources.scratch import materialize, materialized
 
-# A bucket with more vectors than this is searched for a ball; a smaller one is screened by sketches.
-_CROWDED_ROWS = 32
+_DECODED_AT_ONCE = 1024
+# The odd number nearest to 2^64 over the golden ratio, for multiplicative hashing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FOUND_SCHEMA = pa.schema([(name, pa.int64()) for name in ("node", "root", "links")])
 
 
@@ -59,9 +61,7 @@ def link_embeddings(
     digest = F.when(usable, fingerprint("label", vector)).alias("digest")
     rows = embeddings.select("vec_id", "label", "embedding", digest)
 
-    (population,) = rows.groupBy("label").agg(F.count("label").alias("rows")).agg(F.zeroifnull(F.max("rows"))).first()
-    filters_and_sketch = _filters_and_sketch(rows.sparkSession, threshold, codes, seed, population)
-    linked = _linked(rows, threshold, filters_and_sketch, block_rows)
+    linked = _linked(rows, threshold, codes, block_rows, seed)
     component = F.coalesce("first_id", "vec_id")
     return lookup_join(rows.select("vec_id", "digest"), linked, ["digest"], spread_by="vec_id", how="left").select(
         "vec_id",
@@ -72,7 +72,7 @@ def link_embeddings(
 
 
 @materialized
-def _linked(rows: DataFrame, threshold: float, filters_and_sketch: Column, block_rows: int) -> DataFrame:
+def _linked(rows: DataFrame, threshold: float, codes: int, block_rows: int, seed: int) -> DataFrame:
     """Per ``digest`` whose rows have links: their number ``n_links``, and the ``first_id`` of their class."""
     merged = rows.filter(F.isnotnull("digest")).groupBy("digest")
     distinct = merged.agg(
@@ -80,12 +80,12 @@ def _linked(rows: DataFrame, threshold: float, filters_and_sketch: Column, block
         F.count("*").alias("copies"),
         *[F.first(name).alias(name) for name in ("label", "embedding")],
     )
-    decoded = with_fields(distinct, filters_and_sketch, ["filters", "sketch"])
-    vectors = materialize(decoded.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    numbered = distinct.withColumns({"dimensions": F.size("embedding"), "node": F.monotonically_increasing_id()})
+    vectors = materialize(numbered, "vectors")
 
-    members = _bucket_members(vectors, threshold)
+    members = _bucket_members(_filter_holders(vectors, threshold, codes, seed), vectors)
     fullest = F.max(F.struct("rows", "bucket"))["bucket"].alias("crowd")
-    crowds = members.filter(F.col("rows") > _CROWDED_ROWS).groupBy("node").agg(fullest)
+    crowds = members.filter(F.col("rows") > CROWDED_ROWS).groupBy("node").agg(fullest)
     balls = tight_balls(_with_vectors(crowds, vectors), threshold)
     members = members.join(balls.selectExpr("node", "root AS ball"), "node", "left")
 
@@ -109,56 +109,51 @@ def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _filters_and_sketch(spark: SparkSession, threshold: float, codes: int, seed: int, population: int) -> Column:
-    def prepare():
-        filters_for = cache(lambda dimensions: CapFilters(dimensions, threshold, codes, seed, population))
-        planes_for = cache(lambda dimensions: sign_sketch.draw_planes(dimensions, seed))
+def _filter_holders(vectors: DataFrame, threshold: float, codes: int, seed: int) -> DataFrame:
+    """Each ``node`` under every ``filter`` that it passes together with a vector that may be close to it."""
+    cohorts = vectors.groupBy("label", "dimensions").count()
+    total, largest = cohorts.agg(F.zeroifnull(F.sum("count")), F.max(F.struct("count", "dimensions"))).first()
+    population, usual_dimensions = largest or (0, 1)
 
-        def decode(vectors: pa.ListArray) -> pa.StructArray:
-            sizes, owners, numbers = pc.list_value_length(vectors).to_numpy(), [], []
-            sketches = np.empty((len(vectors), sign_sketch.WORDS), np.int64)
-            for size in np.unique(sizes).tolist():
-                chosen = np.flatnonzero(sizes == size)
-                units = _unit_rows(vectors.take(chosen).flatten().to_numpy().reshape(-1, size))
-                rows, passed = filters_for(size).passed(units)
-                owners.append(chosen[rows])
-                numbers.append(passed)
-                sketches[chosen] = sign_sketch.sketches_of(units, planes_for(size))
-            owners, numbers = np.concatenate(owners), np.concatenate(numbers)
-            filters = list_array(numbers[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners)))
-            sketch = list_array(sketches.ravel(), np.arange(len(vectors) + 1) * sign_sketch.WORDS)
-            return pa.StructArray.from_arrays([filters, sketch], ["filters", "sketch"])
+    def drawn(dimensions: int) -> tuple[CapFilters, np.ndarray]:
+        return CapFilters(dimensions, threshold, codes, seed, population), sign_sketch.draw_planes(dimensions, seed)
 
-        return decode
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        drawn_once = cache(drawn)
+        for batch in batches:
+            for dimensions in batch["dimensions"].unique().to_pylist():
+                alike = batch.filter(pc.equal(batch["dimensions"], dimensions))
+                for start in range(0, len(alike), _DECODED_AT_ONCE):
+                    yield _postings(alike.slice(start, _DECODED_AT_ONCE), *drawn_once(dimensions))
 
-    return batch_function(spark, prepare, "filters array<long>, sketch array<long>", size=1 << 16)("embedding")
+    rows = vectors.select("node", "dimensions", "embedding", F.xxhash64("label", "dimensions").alias("cohort"))
+    n_postings = total * drawn(usual_dimensions)[0].usually_passed
+    return close_holders(rows, decode, n_postings, sign_sketch.most_differing_bits(threshold))
+
+
+def _postings(batch: pa.RecordBatch, filters: CapFilters, planes: np.ndarray) -> np.ndarray:
+    """For each filter that a vector passes: a hash of it and the cohort, the node, and a word of the sketch."""
+    units = _unit_rows(batch["embedding"].flatten().to_numpy().reshape(len(batch), -1))
+    rows, passed = filters.passed(units)
+    hashes = (batch["cohort"].to_numpy()[rows] + passed).view(np.uint64) * _MULTIPLIER
+    hashes ^= hashes >> np.uint64(32)
+    words = sign_sketch.sketches_of(units, planes)[rows, passed % sign_sketch.WORDS]
+    return np.stack((hashes.view(np.int64), batch["node"].to_numpy()[rows], words))
 
 
 @materialized
-def _bucket_members(vectors: DataFrame, threshold: float) -> DataFrame:
+def _bucket_members(holders: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each ``node`` in every ``bucket`` of its label in which it may find a link, with that bucket's ``rows``."""
+    # Labels were told apart by a hash so far, and from here on exactly.
     key = ["label", "dimensions", "filter"]
-    postings = vectors.selectExpr("node", "sketch", "label", "size(embedding) dimensions", "explode(filters) filter")
-    shared = postings.groupBy(key).count().filter("count > 1").withColumn("bucket", F.monotonically_increasing_id())
-    placed = lookup_join(postings, materialize(shared, "filters"), key, spread_by="node")
-    members = materialize(_screened(placed, threshold), "members")
+    held = holders.groupBy("node").agg(F.collect_set("filter").alias("filters")).join(vectors, "node")
+    members = materialize(held.withColumn("filter", F.explode("filters")).select("node", *key), "members")
 
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("node")).alias("members"))
+    buckets = members.groupBy(key).agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("node")).alias("members"))
     # Of buckets that hold the very same vectors, one is enough.
-    distinct = buckets.groupBy("members", "rows").agg(F.min("bucket").alias("bucket")).drop("members")
-    return lookup_join(members, materialize(distinct, "buckets"), ["bucket"], spread_by="node")
-
-
-def _screened(placed: DataFrame, threshold: float) -> DataFrame:
-    """The ``bucket`` and ``node`` of rows whose sketch is close to another there. A crowded bucket isn't gathered."""
-    in_crowd = F.when(F.col("count") > _CROWDED_ROWS, F.col("node")).alias("in_crowd")
-    gathered = placed.groupBy("bucket", in_crowd).agg(F.collect_list(F.struct("node", "sketch")).alias("held"))
-
-    def may_link(one: Column, other: Column) -> Column:
-        return (one["node"] != other["node"]) & sign_sketch.may_be_close(one["sketch"], other["sketch"], threshold)
-
-    staying = F.filter("held", lambda one: F.isnotnull("in_crowd") | F.exists("held", lambda two: may_link(one, two)))
-    return gathered.select("bucket", F.explode(staying["node"]).alias("node"))
+    distinct = first_per_key(buckets.filter("rows > 1"), ["members", "rows"], key)
+    numbered = materialize(distinct.select(*key, "rows", F.monotonically_increasing_id().alias("bucket")), "buckets")
+    return lookup_join(members, numbered, key, spread_by="node").select("bucket", "node", "rows")
 
 
 def _places(members: DataFrame, block_rows: int) -> DataFrame:

@@ -1,25 +1,26 @@
-"""Sketches of 32 bytes that tell most unrelated vectors apart, so that the vectors needn't be brought together.
+"""Sketches that tell most unrelated vectors apart, so that the vectors needn't be brought together.
 
 Each bit says on which side of a random plane a vector lies. A plane parts two vectors with a chance of their angle
 over pi (Charikar, 2002), so the bits in which two sketches differ are binomially distributed.
+
+A sketch has several independent words. Each filter compares one of them, so a close pair that one word takes for
+unrelated is still found under its other filters.
 """
 
 import math
 from itertools import accumulate
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 WORDS = 4
 
-_BITS = 64 * WORDS
-# The chance that a pair right at the threshold is taken for unrelated.
-_MISS = 1e-5
+_BITS = 64
+# The chance that one word takes a pair right at the threshold for unrelated.
+_MISS = 0.01
 
 
 def draw_planes(dimensions: int, seed: int) -> np.ndarray:
-    return np.random.default_rng([seed, dimensions, _BITS]).standard_normal((dimensions, _BITS))
+    return np.random.default_rng([seed, dimensions, WORDS * _BITS]).standard_normal((dimensions, WORDS * _BITS))
 
 
 def sketches_of(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
@@ -27,9 +28,8 @@ def sketches_of(vectors: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return np.packbits(vectors @ planes > 0, axis=1).view(np.int64)
 
 
-def may_be_close(one: Column, other: Column, threshold: float) -> Column:
-    """Whether two sketches differ in few enough bits for their vectors to have a cosine of ``threshold``."""
+def most_differing_bits(threshold: float) -> int:
+    """In how many bits of one word two vectors may differ and still be taken to have a cosine of ``threshold``."""
     parted = math.acos(threshold) / math.pi
     chances = (math.comb(_BITS, bits) * parted**bits * (1 - parted) ** (_BITS - bits) for bits in range(_BITS + 1))
-    most_bits = sum(at_most < 1 - _MISS for at_most in accumulate(chances))
-    return sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(WORDS)) <= most_bits
+    return sum(at_most < 1 - _MISS for at_most in accumulate(chances))
