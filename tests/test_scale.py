@@ -55,6 +55,12 @@ def test_rows_that_share_a_key_are_found_without_gathering_a_hot_one(skewed):
     assert max(Counter(task for *_, task in found).values()) < 20_000 / 3
 
 
+def test_hot_keys_are_set_apart_whole(skewed):
+    usual, hot = skew.split_by_heat(skewed, ["key"])
+    assert sorted(tuples(usual)) == [(key, key) for key in range(1, 30_000, 3)]
+    assert Counter(key for _, key in tuples(hot)) == {0: 10_000, None: 10_000}
+
+
 def test_hot_keys_can_be_taken_from_a_superset_of_the_rows(skewed):
     found = skew.sharing_a_key(skewed.filter("id IN (0, 1)"), ["key"], "id", among=skewed)
     assert tuples(found.select("id", "lowest")) == [(0, None)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from titlemill.functions.text import entries_or_unknown
 from titlemill.operators.ranking import top, top_per_key
+from titlemill.operators.skew import split_by_heat
 from titlemill.schemas import MAX_YEAR, MIN_YEAR
 
 _CUBE_DIMENSIONS = ("type", "country", "release_year")
@@ -55,20 +56,13 @@ def cube(titles: DataFrame) -> DataFrame:
     ``grouped_by`` names the subset, which tells a subtotal from a null value.
 
     ``DataFrame.cube`` with a distinct count would shuffle every title eight times. Here a title's distinct
-    combinations are brought together first, and the eight subsets are formed and made distinct on the spot.
+    combinations are brought together first, and the eight subsets are formed and made distinct on the spot. Only a
+    hot title, such as a placeholder, is shuffled cell by cell, so that no task gets all of it.
     """
-    subsets = [subset for size in range(len(_CUBE_DIMENSIONS) + 1) for subset in combinations(_CUBE_DIMENSIONS, size)]
-    labels = [",".join(subset) or "all" for subset in subsets]
-    blanked = {name: F.when(F.col("grouped_by").contains(name), F.col(name)) for name in _CUBE_DIMENSIONS}
-    sums = [F.sum("rows").alias("rows"), F.sum("undated").alias("undated")]
+    usual, hot = map(_title_combinations, split_by_heat(titles, ["title"]))
     return (
-        titles.groupBy("title", *_CUBE_DIMENSIONS)
-        .agg(F.count("*").alias("rows"), F.count_if(F.isnull("date_added")).alias("undated"))
-        .repartition("title")
-        .withColumn("grouped_by", F.explode(F.lit(labels)))
-        .withColumns(blanked)
-        .groupBy("title", "grouped_by", *_CUBE_DIMENSIONS)
-        .agg(*sums)
+        _title_cells(usual.repartition("title"))
+        .union(_title_cells(hot))
         .groupBy("grouped_by", *_CUBE_DIMENSIONS)
         .agg(
             F.sum("rows").alias("title_count"),
@@ -78,6 +72,24 @@ def cube(titles: DataFrame) -> DataFrame:
     )
 
 
+def _title_combinations(titles: DataFrame) -> DataFrame:
+    counts = F.count("*").alias("rows"), F.count_if(F.isnull("date_added")).alias("undated")
+    return titles.groupBy("title", *_CUBE_DIMENSIONS).agg(*counts)
+
+
+def _title_cells(counted: DataFrame) -> DataFrame:
+    """Each title's ``rows`` and ``undated`` rows in every cell of the cube that it belongs to."""
+    subsets = [subset for size in range(len(_CUBE_DIMENSIONS) + 1) for subset in combinations(_CUBE_DIMENSIONS, size)]
+    labels = [",".join(subset) or "all" for subset in subsets]
+    blanked = {name: F.when(F.col("grouped_by").contains(name), F.col(name)) for name in _CUBE_DIMENSIONS}
+    return (
+        counted.withColumn("grouped_by", F.explode(F.lit(labels)))
+        .withColumns(blanked)
+        .groupBy("title", "grouped_by", *_CUBE_DIMENSIONS)
+        .agg(F.sum("rows").alias("rows"), F.sum("undated").alias("undated"))
+    )
+
+
 def release_lag(titles: DataFrame) -> DataFrame:
     """How many years after its release a title joins the catalogue, per year of joining and type.
 

@@ -74,6 +74,12 @@ def sharing_a_key(rows: DataFrame, keys: Sequence[str], spread_by: str, among: D
     return salted.withColumns(summed).filter((F.col("_rows") > 1) | is_hot).drop("_rows", "_salt")
 
 
+def split_by_heat(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key one task can take whole, and the rows of the hot keys."""
+    marked = _salted(rows, keys, _hot_keys(rows, keys), lambda salts: salts > 1)
+    return marked.filter("NOT _salt").drop("_salt"), marked.filter("_salt").drop("_salt")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``_key_hash`` of each key that is too large for one piece, and the ``_salts`` that it needs."""
     sampled = _sample(rows.select(F.xxhash64(*keys).alias("_key_hash"))).groupBy("_key_hash")
