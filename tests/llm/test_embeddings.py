@@ -115,6 +115,14 @@ def test_the_members_of_a_tight_crowd_are_not_compared_with_each_other(spark, co
     assert compared[0] < len(crowd)
 
 
+def test_a_small_group_is_compared_in_about_one_of_its_many_buckets(spark, compared):
+    random = np.random.default_rng(9)
+    vectors = turned(np.repeat(unit(random.standard_normal((40, 64))), 12, axis=0), 0.995, random)
+    table = frame(spark, VECTORS, [(n, vector.tolist(), 1) for n, vector in enumerate(vectors)])
+    assert_same_rows(embeddings.link_embeddings(table), all_pairs(tuples(table)))
+    assert compared[0] < 2 * len(vectors)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable)] + [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None)]

@@ -84,8 +84,7 @@ def _linked(rows: DataFrame, threshold: float, codes: int, block_rows: int, seed
     vectors = materialize(numbered, "vectors")
 
     members = _bucket_members(_filter_holders(vectors, threshold, codes, seed), vectors)
-    fullest = F.max(F.struct("rows", "bucket"))["bucket"].alias("crowd")
-    crowds = members.filter(F.col("rows") > CROWDED_ROWS).groupBy("node").agg(fullest)
+    crowds = members.filter(f"bucket = fullest AND rows > {CROWDED_ROWS}").selectExpr("node", "bucket AS crowd")
     balls = tight_balls(_with_vectors(crowds, vectors), threshold)
     members = members.join(balls.selectExpr("node", "root AS ball"), "node", "left")
 
@@ -153,7 +152,17 @@ def _bucket_members(holders: DataFrame, vectors: DataFrame) -> DataFrame:
     # Of buckets that hold the very same vectors, one is enough.
     distinct = first_per_key(buckets.filter("rows > 1"), ["members", "rows"], key)
     numbered = materialize(distinct.select(*key, "rows", F.monotonically_increasing_id().alias("bucket")), "buckets")
-    return lookup_join(members, numbered, key, spread_by="node").select("bucket", "node", "rows")
+    return _without_nested(lookup_join(members, numbered, key, spread_by="node").select("bucket", "node", "rows"))
+
+
+def _without_nested(members: DataFrame) -> DataFrame:
+    """Add each node's ``fullest`` bucket. If that is one other bucket for all of a bucket's nodes, they meet there."""
+    places = members.groupBy("node").agg(F.collect_list(F.struct("rows", "bucket")).alias("places"))
+    fullest = F.array_max("places")["bucket"].alias("fullest")
+    members = materialize(places.select("*", fullest).select("node", "fullest", F.inline("places")), "members")
+    needed = F.expr("min(fullest) != max(fullest) OR min(fullest) = bucket AS needed")
+    buckets = members.groupBy("bucket").agg(needed).filter("needed").select("bucket")
+    return lookup_join(members, materialize(buckets, "buckets"), ["bucket"], spread_by="node")
 
 
 def _places(members: DataFrame, block_rows: int) -> DataFrame:
