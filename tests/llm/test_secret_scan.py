@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_same_rows, tuples
 from titlemill.llm import queries, secret_scan
+from titlemill.llm.assignments import MAY_ASSIGN, assignments
 
 HEX = "0123456789abcdef" * 2
 
@@ -35,6 +36,14 @@ def test_pattern_matches_equal_a_plain_search(parts):
     assert all(0 <= found.start <= found.value_start < found.end <= len(text) for found in findings)
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from(["pwd", "setPwd", '"pwd"', '"m4de-Up"', " or ", ": |\n ", "://", *" =:,()\"+@\\\n"])))
+def test_any_text_is_lexed_and_the_quick_search_misses_no_assignment(parts):
+    text = "".join(parts)
+    assert re.search(MAY_ASSIGN, text) or not list(assignments(text))
+    assert all(0 <= found.start < found.end <= len(text) for found in secret_scan.scan(text))
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
