@@ -66,6 +66,27 @@ def test_nine_in_ten_of_the_best_suggestions_are_found_in_a_larger_catalogue(spa
     assert sum(likeness >= fifth_best[row_id] - 1e-6 for row_id, likeness in found) >= 0.9 * 5 * len(asked)
 
 
+@pytest.mark.parametrize("tile_rows", [8192, 40], ids=["whole", "tiled"])
+def test_the_best_suggestions_are_found_however_the_buckets_part_them(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(similar, "_TILE_ROWS", tile_rows, raising=False)
+    draw = random.Random(0)
+
+    def some(stem: str, kinds: int, most: int) -> str:
+        numbers = draw.choices(range(kinds), [1 / (n + 1) for n in range(kinds)], k=draw.randint(0, most))
+        return ", ".join(f"{stem}{number}" for number in numbers)
+
+    # A made-up catalogue with copies, ties, titles without words and titles that are like no other.
+    rows = [{"listed_in": some("Kind", 8, 3), "description": some("word", 900, 12)} for _ in range(600)]
+    rows += rows[:3] * 8 + [{"listed_in": f"Lone {number}", "description": None} for number in range(3)]
+    exact = brute_force.likeness(rows).round(6)
+    np.fill_diagonal(exact, -1)
+    best = np.argsort(-exact, kind="stable")[:, :5]
+    suggested = similar.similar_titles(stored(spark, rows), trees=2, bucket_rows=24)
+    found = np.array(sorted(tuples(suggested.select("row_id", "place", "similar_row_id", "likeness"))))
+    assert np.array_equal(found[:, 2], best.ravel())
+    assert found[:, 3] == pytest.approx(np.take_along_axis(exact, best, axis=1).ravel(), abs=1e-6)
+
+
 def test_titles_with_one_description_suggest_each_other(spark):
     rows = [{"listed_in": "Drama", "description": "the same"}] * 2000 + [{"listed_in": f"Kind {n}"} for n in range(50)]
     found = similar.similar_titles(stored(spark, rows), bucket_rows=20)
