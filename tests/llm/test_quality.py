@@ -65,6 +65,19 @@ def test_what_is_junk_in_one_source_is_usual_in_another(spark):
     assert_same_rows(kept.select("text", "source"), good)
 
 
+def test_repetition_just_under_the_fixed_rule_is_an_outlier(spark):
+    def text(seed: int, echoed_words: int = 0, copied_lines: int = 0) -> str:
+        """Made up for the test: a line of 391 words that ends as it begins, and nine lines of one word."""
+        words = prose(seed, 400).split()
+        line = " ".join(words[: 391 - echoed_words] + words[:echoed_words])
+        return "\n".join([line, *words[391 : 400 - copied_lines], *[words[391]] * copied_lines])
+
+    good = [text(seed) for seed in range(100)] + [text(100, 40, 2)]
+    junk = [text(101, 80, 5), text(102, 98, 2), text(103, 0, 7)]
+    scored = quality.score_quality(documents(spark, good + junk)).select("doc_id", "base_failed", "kept")
+    assert_same_rows(scored, [(doc_id, False, doc_id < len(good)) for doc_id in range(len(good + junk))])
+
+
 def test_the_supplied_corpus_against_its_labels(spark, supplied_dir):
     rows = tuples(queries.quality_verdicts(spark, supplied_dir))
     texts = tuples(queries.read_table(spark, supplied_dir, "documents").select("doc_id", "text"))

@@ -19,14 +19,15 @@ from titlemill.sources.scratch import materialize, materialized
 
 # Each transformed statistic, with the least spread that any cohort is granted in it. The arcsine of a share's root
 # varies about equally at every level. Repetition stays a plain share: most clean texts have none, and a root would
-# blow up one repeated footer.
+# blow up one repeated footer. In a cohort without repetition, a share of about a half is an outlier by itself, and so
+# are about 35% of both words and lines; narrower spreads reject clean texts with repeated boilerplate.
 _FEATURES = {
     "ln((word_chars + 1) / (n_words + 1))": 0.05,
     "asin(sqrt(n_symbols / (word_chars + 1)))": 0.04,
     "asin(sqrt(n_capitals / (word_chars + 1)))": 0.06,
     "asin(sqrt(n_non_letters / (word_chars + 1)))": 0.06,
-    "n_repeat_words / (n_words + 1)": 0.1,
-    "n_dup_lines / (n_lines + 1)": 0.15,
+    "n_repeat_words / (n_words + 1)": 0.08,
+    "n_dup_lines / (n_lines + 1)": 0.08,
 }
 _DIMENSIONS = len(_FEATURES)
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
