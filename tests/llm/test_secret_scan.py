@@ -72,6 +72,25 @@ def test_literals_are_found_by_the_name_they_end_up_in(text, expected):
     assert lexed(text) == expected
 
 
+# The keys are made up for the test.
+@pytest.mark.parametrize("name", ["ENCRYPTION_KEY", "masterKey", "salt", "DSN", "session_cookie"])
+@pytest.mark.parametrize(
+    "key", ["M4deUpK3yQ7xZr9TbW2nLs8VcH5jF6gA", "m4deupk3yq7xzr9t", "M4DEUPK3YQ7XZR9T", "mAdEuPkQxZrTbWnL", HEX[4:20]]
+)
+def test_a_key_of_letters_and_digits_is_found_under_a_weak_name(name, key):
+    assert lexed(f'{name} = "{key}"') == [key]
+    assert lexed(f'a = "{key[:7]}"\n{name} = a + "{key[7:]}"') == [key[:7], key[7:]]
+    assert lexed(f'title = "{key}"; public_key = "{key}"; {name}_id = "{key}"') == []
+
+
+def test_a_generated_key_is_redacted_and_lookup_keys_stay(spark):
+    plain = ["title2", "releaseYearDescending", "customer_address_line_2", "1234567890123456"]
+    texts = [f'sort_key = "{value}"' for value in plain]
+    # The key is made up for the test.
+    redacted = secret_scan.redact_secrets(documents(spark, [*texts, "MASTER_KEY=m4deupk3yq7xzr9t"]))
+    assert_same_rows(redacted, documents(spark, [*texts, "MASTER_KEY=[REDACTED]"]))
+
+
 # Each form holds the made-up secret where the braces stand.
 FORMS = [
     "db:\n  pwd: |\n    {}\n  host: a\n",

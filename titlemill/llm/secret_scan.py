@@ -50,6 +50,8 @@ _PLACEHOLDER = re.compile(
     r"|<.*>|\[.*\]|\$?\{.*\}|\$[a-z_]+|%.*[%s]"
 )
 _SHORTEST_SECRET = 6
+# A generated key has at least this many characters, and this many different ones.
+_KEY_LENGTH, _KEY_ALPHABET = 16, 8
 
 _FINDINGS_TYPE = pa.list_(
     pa.struct(
@@ -141,6 +143,8 @@ def _value_weight(value: Constant) -> float:
     """From 0 to 1; it rises with the kinds of characters and with the number of different ones."""
     if value.length < _SHORTEST_SECRET or len(value.alphabet) < 4 or _PLACEHOLDER.fullmatch(value.literal):
         return 0.0
+    if _looks_generated(value):
+        return 1.0
     tests = (str.islower, str.isupper, str.isdigit, lambda character: not character.isalnum())
     lower, upper, digit, other = (any(map(test, value.alphabet)) for test in tests)
     if not value.quoted and not (digit and (lower or upper)):
@@ -149,6 +153,15 @@ def _value_weight(value: Constant) -> float:
     return 0.35 + 0.1 * (lower + upper + digit + other) + 0.25 * min(len(value.alphabet) / 16, 1)
 
 
+def _looks_generated(value: Constant) -> bool:
+    """A long, varied run of letters with digits, or of both cases mixed more evenly than in a camel-case name."""
+    alphabet = "".join(value.alphabet)
+    if value.length < _KEY_LENGTH or len(alphabet) < _KEY_ALPHABET or not (alphabet.isascii() and alphabet.isalnum()):
+        return False
+    lower, upper, digits = (sum(map(test, alphabet)) for test in (str.islower, str.isupper, str.isdigit))
+    return 0 < digits < len(alphabet) or (value.quoted and 4 * min(lower, upper) > len(alphabet))
+
+
 def _redacted(text: str, replacement: str, min_score: float) -> str | None:
     pieces, position = [], 0
     for start, end in sorted((finding.value_start, finding.end) for finding in scan(text, min_score)):
