@@ -6,10 +6,11 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, frame, session_with, tuples
+from tests.support import assert_same_rows, frame, metric_values, session_with, tuples
 from titlemill.learning import forecast, proposals, similar
 from titlemill.operators import sketches
 from titlemill.sources.datasets import read_dataset
@@ -20,6 +21,25 @@ def stored(spark, rows: list[dict]):
     return frame(spark, "stored_titles", filled)
 
 
+@pytest.fixture
+def largest_shuffle(monkeypatch):
+    """A metric's highest value among the shuffles of a result and of the scratch tables written for it."""
+
+    def measure(build, metric: str) -> int:
+        values, write = [], DataFrameWriter.parquet
+
+        def measured(writer, path):
+            values.extend(metric_values(writer._df, "Exchange", metric))
+            write(writer, path)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", measured)
+            result = build()
+        return max(values + metric_values(result, "Exchange", metric))
+
+    return measure
+
+
 def test_no_row_is_scored_by_a_model_that_saw_its_title(spark):
     others = [{"type": "Movie", "listed_in": "Drama"}, {"type": "TV Show", "listed_in": "Talk"}] * 30
 
@@ -87,6 +107,15 @@ def test_the_best_suggestions_are_found_however_the_buckets_part_them(spark, mon
     assert found[:, 3] == pytest.approx(np.take_along_axis(exact, best, axis=1).ravel(), abs=1e-6)
 
 
+def test_titles_are_not_shuffled_anew_for_every_tile(spark, monkeypatch, largest_shuffle):
+    monkeypatch.setattr(similar, "_TILE_ROWS", 40)
+    draw = random.Random(0)
+    # A made-up catalogue in which every word is too common for one tile.
+    texts = [" ".join(f"word{number}" for number in draw.sample(range(16), 8)) for _ in range(400)]
+    titles = stored(spark, [{"listed_in": "Drama", "description": text} for text in texts])
+    assert largest_shuffle(lambda: similar.similar_titles(titles, trees=1), "shuffleRecordsWritten") <= 10 * len(texts)
+
+
 def test_titles_with_one_description_suggest_each_other(spark):
     rows = [{"listed_in": "Drama", "description": "the same"}] * 2000 + [{"listed_in": f"Kind {n}"} for n in range(50)]
     found = similar.similar_titles(stored(spark, rows), bucket_rows=20)
