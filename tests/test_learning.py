@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, metric_values, session_with, tuples
-from titlemill.learning import forecast, proposals, similar
+from titlemill.learning import bayes, forecast, proposals, similar
 from titlemill.operators import sketches
 from titlemill.sources.datasets import read_dataset
 
@@ -74,6 +74,36 @@ def test_thousands_of_countries_are_all_learned(spark):
     assert guesses.filter("predicted_country = known_country").count() >= 0.95 * len(rows)
 
 
+def widely_labelled(count: int) -> list[dict]:
+    """A made-up catalogue in which each genre points to 50 countries and years, and each director to one."""
+    return [
+        {"country": f"Land {n}", "release_year": 1900 + n, "listed_in": f"Kind {n // 50}", "director": f"Director {n}"}
+        for n in random.Random(0).choices(range(100), k=count)
+    ]
+
+
+def test_more_candidate_countries_are_scored_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(bayes, "_TASK_CANDIDATES", 5000, raising=False)
+    per_task, most_likely = [], bayes.most_likely
+
+    def counting(candidates):
+        per_task.extend(count for _, count in tuples(candidates.groupBy(F.spark_partition_id()).count()))
+        return most_likely(candidates)
+
+    monkeypatch.setattr(bayes, "most_likely", counting)
+    proposals.propose_country(stored(spark, widely_labelled(4000)))
+    assert sum(per_task) >= 50 * 4000
+    assert max(per_task) <= 2 * 5000
+
+
+@pytest.mark.parametrize("room", [0, 40_000], ids=["joined", "mixed"])
+def test_proposals_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, monkeypatch, room):
+    titles = stored(spark, widely_labelled(2000))
+    expected = tuples(proposals.propose_country(titles))
+    monkeypatch.setattr(bayes, "BROADCAST_DECODED_BYTES", room)
+    assert_same_rows(proposals.propose_country(titles), expected)
+
+
 def test_nine_in_ten_of_the_best_suggestions_are_found_in_a_larger_catalogue(spark, supplied_dir):
     titles = read_dataset(spark, supplied_dir.with_name("sf0.1"), "stored_titles")
     works = brute_force.first_rows(titles.toArrow().to_pylist(), "title")

@@ -4,15 +4,17 @@ Titles are dealt into folds, and a row is scored by the counts of the other fold
 takes part in its model. MLlib would train once per fold; here one aggregation counts for all folds.
 
 The model is a table of weights that is joined to the rows' features, so it may have any number of labels and features.
+Scoring makes a candidate of every row and label. The rows are dealt out before that, so candidates are never shuffled.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlemill.operators.ranking import first_per_key
-from titlemill.operators.skew import lookup_join
+from titlemill.operators.skew import BROADCAST_DECODED_BYTES, lookup_join
 from titlemill.sources.scratch import materialize, materialized
 
 FOLDS = 4
@@ -27,6 +29,9 @@ _LEAST_GAIN_PER_ROW = 0.02
 # Every row has this feature. It favours no label, and so leaves the choice to the prior where nothing else tells.
 _ANY = 0
 
+# A task scores about this many candidates, which it can sum and sort in memory.
+_TASK_CANDIDATES = 500_000
+
 # Reduces the rows of ``row_id``, ``label``, ``prior`` and ``evidence`` to each row's ``guess`` and its ``probability``.
 Decision = Callable[[DataFrame], DataFrame]
 
@@ -60,19 +65,58 @@ def cross_predict(titles: DataFrame, label: Column, features: Column, decide: De
     hashed = F.transform(features, lambda feature: F.xxhash64(feature))
     labelled = titles.withColumn("label", label)
     fold, sizes = _deal_folds(labelled.filter(F.isnotnull("label")))
-    # Scoring multiplies the rows, so they are spread over more tasks than their bytes call for.
+    # Finding the features takes far longer than reading, so it gets more tasks than the bytes call for.
     tasks = max(titles.sparkSession.sparkContext.defaultParallelism, len(titles.inputFiles()))
     spread = labelled.repartition(tasks, "row_id")
     examples = materialize(spread.select("row_id", "label", fold.alias("fold"), hashed.alias("features")), "examples")
-    weights = _train(examples.filter(F.isnotnull("label")), sizes, all_labels=decide is not most_likely)
+    model = _train(examples.filter(F.isnotnull("label")), sizes, all_labels=decide is not most_likely)
+    return examples.select("row_id", "label").join(decide(_candidates(examples, model)), "row_id", "left")
+
 
-    mentions = examples.select("row_id", "fold", F.explode(F.array_append("features", _ANY)).alias("feature"))
-    candidates = (
-        lookup_join(mentions, weights, ["fold", "feature"], spread_by="row_id")
+def _candidates(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """Per ``row_id`` and ``label`` that a feature votes for: its ``prior`` and ``evidence``, partitioned by row.
+
+    Common features vote for many labels, so their votes are broadcast and meet the rows after the shuffle.
+    The rarer ones that don't fit in the broadcast are joined before it.
+    """
+    key, is_common = ["fold", "feature"], _fits_in_broadcast(model)
+    common, rare = model.filter(is_common), model.filter(~is_common)
+    rows = examples.select("row_id", "fold", F.array_append("features", _ANY).alias("features"))
+    votes = ["common_votes"]
+    if not rare.isEmpty():
+        mentions = rows.select("row_id", "fold", F.explode("features").alias("feature"))
+        mentions = mentions.join(F.broadcast(common.select(key)), key, "anti")
+        voted = lookup_join(mentions, rare, key, spread_by="row_id").select("row_id", "votes")
+        rows, votes = rows.unionByName(voted, allowMissingColumns=True), [*votes, "votes"]
+    return (
+        rows.repartition(_scoring_tasks(examples, model), "row_id")
+        .withColumn("feature", F.explode_outer("features"))
+        .join(F.broadcast(common.select(*key, F.col("votes").alias("common_votes"))), key, "left")
+        .select("row_id", F.inline(F.coalesce(*votes)))
         .groupBy("row_id", "label", "prior")
         .agg(F.sum("weight").alias("evidence"))
     )
-    return examples.select("row_id", "label").join(decide(candidates), "row_id", "left")
+
+
+def _fits_in_broadcast(model: DataFrame) -> Column:
+    """Whether a feature is among the commonest, of which as many are taken as can be broadcast."""
+    band = F.floor(4 * F.log2("share"))
+    label_bytes = F.octet_length(F.col("votes.label").cast("string"))
+    bands = model.groupBy(band).agg(F.sum(64 + 48 * F.size("votes") + label_bytes))
+    room = BROADCAST_DECODED_BYTES
+    for number, size in sorted(bands.collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return band > number
+    return F.lit(True)
+
+
+def _scoring_tasks(examples: DataFrame, model: DataFrame) -> int:
+    """Enough tasks for the candidates, of which a row has no more than there are labels or than it gets votes."""
+    rows, labels = examples.agg(F.count("*"), F.approx_count_distinct("label")).first()
+    (votes,) = model.agg(F.sum(F.col("share") * F.size("votes")) / FOLDS).first()
+    tasks = math.ceil(rows * min(labels, votes or 0) / _TASK_CANDIDATES)
+    return max(tasks, examples.sparkSession.sparkContext.defaultParallelism)
 
 
 def _with_mass(candidates: DataFrame) -> DataFrame:
@@ -106,8 +150,9 @@ def _out_of_fold_counts(examples: DataFrame, *keys: str) -> DataFrame:
 
 @materialized
 def _train(examples: DataFrame, sizes: list[int], all_labels: bool) -> DataFrame:
-    """Per ``fold``, telling ``feature`` and ``label`` seen with it: the label's ``prior`` and the feature's ``weight``.
+    """Per ``fold`` and telling ``feature``: the ``share`` of the examples that have it, and its ``votes``.
 
+    A vote is a ``label`` seen with the feature, the label's ``prior`` and the feature's ``weight``.
     Under Dirichlet smoothing all labels that a feature was never seen with get one and the same factor. It
     cancels out, so they need no rows. The feature that every row has lists the commonest label, or ``all_labels``.
     """
@@ -120,9 +165,11 @@ def _train(examples: DataFrame, sizes: list[int], all_labels: bool) -> DataFrame
     seen = F.sum(n)
     gain = F.sum(n * F.log((n - 1) / prior + _SMOOTHING)) - seen * F.log(seen - 1 + _SMOOTHING)
     tells = gain >= F.greatest(F.lit(_LEAST_GAIN), seen * _LEAST_GAIN_PER_ROW)
-    telling = materialize(counts.groupBy(key).agg(tells.alias("tells")).filter("tells").select(key), "features")
+    features = counts.groupBy(key).agg(tells.alias("tells"), (seen / taught_by).alias("share"))
+    telling = materialize(features.filter("tells").drop("tells"), "features")
     weight = F.log1p(n / (_SMOOTHING * prior))
     learned = lookup_join(counts, telling, key, spread_by="label").withColumn("weight", weight)
     always = priors if all_labels else first_per_key(priors, ["fold"], [prior.desc(), "label"])
-    neutral = always.withColumns({"feature": F.lit(_ANY), "weight": F.lit(0.0)})
-    return learned.drop("n").unionByName(neutral)
+    neutral = always.withColumns({"feature": F.lit(_ANY), "weight": F.lit(0.0), "share": F.lit(1.0)})
+    votes = F.sort_array(F.collect_list(F.struct("label", "prior", "weight")))
+    return learned.drop("n").unionByName(neutral).groupBy(*key, "share").agg(votes.alias("votes"))
