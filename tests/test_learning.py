@@ -104,6 +104,11 @@ def test_proposals_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, mo
     assert_same_rows(proposals.propose_country(titles), expected)
 
 
+def test_candidate_years_are_never_shuffled(spark, largest_shuffle):
+    titles = stored(spark, widely_labelled(4000))
+    assert largest_shuffle(lambda: proposals.propose_release_year(titles), "shuffleRecordsWritten") <= 4000
+
+
 def test_nine_in_ten_of_the_best_suggestions_are_found_in_a_larger_catalogue(spark, supplied_dir):
     titles = read_dataset(spark, supplied_dir.with_name("sf0.1"), "stored_titles")
     works = brute_force.first_rows(titles.toArrow().to_pylist(), "title")

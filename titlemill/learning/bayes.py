@@ -10,7 +10,7 @@ Scoring makes a candidate of every row and label. The rows are dealt out before
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from titlemill.operators.ranking import first_per_key
@@ -41,15 +41,17 @@ def most_likely(candidates: DataFrame) -> DataFrame:
     # A label without evidence keeps its prior, and can't beat the commonest label, which is always a candidate.
     others = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("evidence"))
     best = F.min(F.struct(-F.col("mass"), "label"))["label"]
-    rows = _with_mass(candidates).groupBy("row_id")
+    rows = _with_mass(candidates, Window.partitionBy("row_id")).groupBy("row_id")
     return rows.agg(best.alias("guess"), (F.max("mass") / (F.sum("mass") + others)).alias("probability"))
 
 
 def median(candidates: DataFrame) -> DataFrame:
     """The guess with the least absolute error. Every label is a candidate, so there should be few."""
-    row = Window.partitionBy("row_id")
-    total, so_far = F.sum("mass").over(row), F.sum("mass").over(row.orderBy("label"))
-    upper_half = _with_mass(candidates).withColumns({"total": total, "so_far": so_far}).filter("so_far >= total / 2")
+    # All windows have the same order, so the candidates are sorted only once.
+    by_label = Window.partitionBy("row_id").orderBy("label")
+    row = by_label.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"total": F.sum("mass").over(row), "so_far": F.sum("mass").over(by_label)}
+    upper_half = _with_mass(candidates, row).withColumns(sums).filter("so_far >= total / 2")
     probability = F.min_by(F.col("mass") / F.col("total"), "label")
     return upper_half.groupBy("row_id").agg(F.min("label").alias("guess"), probability.alias("probability"))
 
@@ -119,9 +121,9 @@ def _scoring_tasks(examples: DataFrame, model: DataFrame) -> int:
     return max(tasks, examples.sparkSession.sparkContext.defaultParallelism)
 
 
-def _with_mass(candidates: DataFrame) -> DataFrame:
+def _with_mass(candidates: DataFrame, row: WindowSpec) -> DataFrame:
     """Add each label's probability up to a factor; the strongest evidence is taken out so that nothing overflows."""
-    strongest = F.max("evidence").over(Window.partitionBy("row_id"))
+    strongest = F.max("evidence").over(row)
     return candidates.withColumn("mass", F.col("prior") * F.exp(F.col("evidence") - strongest))
 
 
